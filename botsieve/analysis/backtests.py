@@ -161,7 +161,7 @@ def rule_disagreement(
     )
     flagged = batched.select("ip", "clock")
     for name, rule in (("windowed", windowed), ("running", running)):
-        detections = detection.batch_detections(updates.where(~lateness.is_late(rule)), rule)
+        detections = detection.offences(updates.where(~lateness.is_late(rule)), rule)
         schedule = tagging.listing_schedule(tagging.detection_periods(detections, rule))
         flagged = tagging.with_listed_at_clock(flagged, materialize(schedule), name)
     return (

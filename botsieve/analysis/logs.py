@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.positional import field_layout
-from botsieve.operators.parsing import EVENT_COLUMNS, with_column_once
+from botsieve.operators.parsing import EVENT_COLUMNS, with_columns_once
 
 
 def layout_drift(lines: DataFrame) -> DataFrame:
     """The sequences of field names in each file. The positional parser accepts them all alike."""
     return (
-        with_column_once(lines, "layout", field_layout("value"))
+        with_columns_once(lines, layout=field_layout("value"))
         .where("layout != ''")
         .groupBy("file_name", "layout")
         .agg(

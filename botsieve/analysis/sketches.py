@@ -65,6 +65,8 @@ def heavy_addresses(events: DataFrame, share: float = 0.002) -> DataFrame:
         .select("ip", (F.spark_partition_id() % shuffle_partitions(events)).alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(ip, {tracked}) AS sketch"), F.count("*").alias("seen"))
+        # A constant key, because combining fails in a global aggregation that has no input.
+        .groupBy(F.lit("all"))
         .agg(F.expr(top).alias("top"), F.sum("seen").alias("total_events"))
         .select(F.inline("top").alias("ip", "requests"), "total_events")
         .where(F.col("requests") >= F.col("total_events") * (0.75 * share))
@@ -83,24 +85,27 @@ class RegistryFilter:
     _ENTRIES_PER_BLOCK = 40
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, "block INT, blocks INT, words ARRAY<BIGINT>")
+        self._table = SnapshotTable(spark, path, "block INT, words ARRAY<BIGINT>")
 
     def build(self, registry: DataFrame) -> None:
         """Replace the filter by one for ``registry``."""
         blocks = max(1, math.ceil(registry.count() / self._ENTRIES_PER_BLOCK))
-        words = F.array(*(F.bit_or(bit) for bit in self._bits()))
-        filled = registry.groupBy(self._block(blocks).alias("block")).agg(words.alias("words"))
-        self._table.replace(filled.withColumn("blocks", F.lit(blocks)))
+        entries = registry.select(self._block(blocks), F.array(*self._bits()))
+        # The last block is always stored, because its number tells a reader how many there are.
+        blank = F.array_repeat(F.lit(0), self._WORDS)
+        last = registry.sparkSession.range(1).select(F.lit(blocks - 1), blank)
+        words = F.array(*(F.bit_or(F.col("bits")[word]) for word in range(self._WORDS)))
+        filled = entries.union(last).toDF("block", "bits").groupBy("block").agg(words.alias("words"))
+        self._table.replace(filled)
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """Add ``maybe_listed`` for each row's ``ip``, from the filter alone."""
         stored = self._table.read()
-        any_block = stored.select("blocks").first()
-        block = self._block(1 if any_block is None else any_block.blocks)
+        block = self._block(1 + (stored.agg(F.max("block")).collect()[0][0] or 0))
         passes = F.col("words").isNotNull()
         for index, bit in enumerate(self._bits()):
             passes &= F.col("words")[index].bitwiseAND(bit) != 0
-        probed = lookup(rows.withColumn("block", block), stored.drop("blocks"), ["block"])
+        probed = lookup(rows.withColumn("block", block), stored, ["block"])
         return probed.select(*rows.columns, passes.alias("maybe_listed"))
 
     @staticmethod

@@ -46,11 +46,11 @@ def _escape(piece: Column) -> Column:
 
 def json_object(members: Mapping[str, Column]) -> Column:
     """An object from values that are already JSON text, in the given order, nulls included."""
-    pairs = [
-        F.concat(F.lit(f'"{name}": '), F.coalesce(value.cast("string"), F.lit("null")))
-        for name, value in members.items()
-    ]
-    return F.concat(F.lit("{"), F.concat_ws(", ", *pairs), F.lit("}"))
+    pieces = []
+    for name, value in members.items():
+        pieces.append(F.lit(f', "{name}": ' if pieces else f'{{"{name}": '))
+        pieces.append(F.coalesce(value.cast("string"), F.lit("null")))
+    return F.concat(*pieces, F.lit("}"))
 
 
 def read_members(text: Column, names: Sequence[str]) -> Column:

@@ -19,6 +19,12 @@ _WELL_FORMED = rf"\A{_TOKEN}(?:,{_TOKEN}){{3,}}+(?=,*+\z)"
 _FOUR_TOKENS = r"\A(?:[^,]*+,){3},*+[^,]"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 
+# How nearly all lines look. Their values can be cut out directly, which is several times faster.
+_USUAL = (
+    r'\A\[?\{"unix_time": [0-9]++, "category_id": [0-9]++, '
+    r'"ip": "[0-9.]++", "type": "[a-z]++"\}[,\]]?\z'
+)
+
 
 def _unframed(line: Column | str) -> Column:
     return F.regexp_replace(line, _FRAMING, "")
@@ -31,7 +37,19 @@ def _tokens(line: Column | str) -> Column:
 
 def field_values(line: Column | str) -> Column:
     """A line's values in order; none unless it is four or more tokens with one value each."""
-    return F.regexp_extract_all(_tokens(line), F.lit(":([^,:]++)"), 1)
+    usual = F.array(
+        _cut(line, " ", ",", 1),
+        _cut(line, " ", ",", 2),
+        _cut(line, '"', '"', 8),
+        _cut(line, '"', '"', 12),
+    )
+    general = F.regexp_extract_all(_tokens(line), F.lit(":([^,:]++)"), 1)
+    return F.when(F.rlike(line, F.lit(_USUAL)), usual).otherwise(general)
+
+
+def _cut(line: Column | str, opener: str, closer: str, occurrence: int) -> Column:
+    """The text between that occurrence of ``closer`` and the last ``opener`` before it."""
+    return F.substring_index(F.substring_index(line, closer, occurrence), opener, -1)
 
 
 def field_layout(line: Column | str) -> Column:

@@ -35,16 +35,10 @@ def stamp_added_time(bots: DataFrame, now: int | None = None) -> DataFrame:
     return bots.withColumn("added_time", stamp)
 
 
-def batch_detections(updates: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
-    """``(ip, clock, requests)`` for each batch in which an offending count of an address grew."""
-    return offences(updates, rule).groupBy("ip", "clock").agg(F.max("requests").alias("requests"))
-
-
 def latest_detections(detections: DataFrame) -> DataFrame:
-    """The registry entry that each address's last detection writes."""
-    return detections.groupBy("ip").agg(
-        F.max_by("requests", "clock").alias("requests"), F.max("clock").alias("added_time")
-    )
+    """From offending count updates, each address's entry: the highest count of its last batch."""
+    last = detections.groupBy("ip").agg(F.max(F.struct("clock", "requests")).alias("last"))
+    return last.selectExpr("ip", "last.requests", "last.clock AS added_time")
 
 
 def listed_seconds(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:

@@ -32,10 +32,18 @@ def lookup(
 
 
 def fits_broadcast(entries: DataFrame) -> bool:
-    """Whether the rows' measured size in memory is within ``spark.botsieve.broadcastBytes``."""
-    limit = entries.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    """Whether the rows' measured size in memory is within ``spark.botsieve.broadcastBytes``.
+
+    Files so small that Spark would broadcast them unasked need no measuring.
+    """
+    spark = entries.sparkSession
+    if entries.inputFiles():
+        stored_bytes = entries._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if int(str(stored_bytes)) <= spark._jconf.autoBroadcastJoinThreshold():
+            return True
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(_field_bytes(field) for field in entries.schema)
-    return (entries.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= int(limit)
+    return (entries.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
 
 
 def _field_bytes(field: StructField) -> Column:

@@ -16,18 +16,20 @@ from botsieve.rules import WINDOWED, Rule
 MARK = "clock BIGINT, newest BIGINT, newest_before BIGINT"
 
 
-def high_water_marks(batched: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """For each ``clock``, the ``newest`` event second in its batch and the ``newest_before`` it.
+def high_water_marks(batched: DataFrame) -> DataFrame:
+    """For each ``clock``, the ``newest`` event second in its batch and the ``newest_before`` it."""
+    return _marks(batched, segments=[floor_to("clock", DAY)])
 
-    ``earlier`` holds the marks of the part of the stream that came before, if any.
-    """
+
+def continued_marks(batched: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The marks of one trigger's few batches, given those of the trigger before."""
+    history = earlier.selectExpr(f"{BEFORE_ALL_TIME} AS clock", "newest AS second")
+    return _marks(batched.select("clock", "second").unionByName(history), segments=[])
+
+
+def _marks(batched: DataFrame, segments: list[Column]) -> DataFrame:
     batches = batched.groupBy("clock").agg(F.max("second").alias("newest"))
-    if earlier is not None:
-        history = earlier.agg(F.max("newest").alias("newest"))
-        batches = batches.unionByName(history.withColumn("clock", F.lit(BEFORE_ALL_TIME)))
-    return with_preceding(
-        batches, [], [floor_to("clock", DAY)], ["clock"], maxima={"newest_before": "newest"}
-    )
+    return with_preceding(batches, [], segments, ["clock"], maxima={"newest_before": "newest"})
 
 
 def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:

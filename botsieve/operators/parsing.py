@@ -11,9 +11,10 @@ from botsieve.functions.times import checked_timestamp
 EVENT_COLUMNS = ["unix_time", "category_id", "ip", "type"]
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator, so that later filters cannot inline and repeat it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns behind a generator, so that later filters cannot inline and repeat them."""
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def decode_value(records: DataFrame) -> DataFrame:
@@ -24,8 +25,7 @@ def decode_value(records: DataFrame) -> DataFrame:
 
 def parse_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, each line's values by position. A null or malformed line has none."""
-    values = positional.field_values(F.coalesce("value", F.lit("")))
-    return with_column_once(lines, "fields", values)
+    return with_columns_once(lines, fields=F.coalesce(positional.field_values("value"), F.array()))
 
 
 def drop_malformed(parsed: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def typed_events(parsed: DataFrame, on_bad_number: Literal["drop", "fail"] = "dr
         readable = F.assert_true(readable, message).isNull()
     elif on_bad_number != "drop":
         raise ValueError(f"on_bad_number must be 'drop' or 'fail', got {on_bad_number!r}")
-    typed = parsed.withColumns(positional.event_columns("fields"))
+    typed = with_columns_once(parsed, **positional.event_columns("fields"))
     return typed.where(readable).drop("value", "fields")
 
 
@@ -78,19 +78,16 @@ def json_events(lines: DataFrame) -> DataFrame:
     ``different`` or ``dropped``.
     """
     text, members = F.col("_text"), F.col("_members")
-    bare = with_column_once(lines, "_text", F.regexp_replace("value", r"\A\[|[,\]]\z", ""))
-    objects = with_column_once(bare, "_members", json_text.read_members(text, EVENT_COLUMNS))
-    by_name = F.struct(
-        checked_timestamp(json_text.member_of_type(members.unix_time, "BIGINT")).alias("unix_time"),
-        json_text.member_of_type(members.category_id, "BIGINT").try_cast("int").alias("category_id"),
-        json_text.member_of_type(members.ip, "STRING").alias("ip"),
-        json_text.member_of_type(members.type, "STRING").alias("type"),
-    )
-    events = (
-        objects.where(json_text.is_one_object(text, members))
-        .select(*lines.columns, F.inline(F.array(by_name)))
-        .dropna(subset=EVENT_COLUMNS)
+    bare = with_columns_once(lines, _text=F.regexp_replace("value", r"\A\[|[,\]]\z", ""))
+    objects = with_columns_once(bare, _members=json_text.read_members(text, EVENT_COLUMNS))
+    events = with_columns_once(
+        objects.where(json_text.is_one_object(text, members)),
+        unix_time=checked_timestamp(json_text.member_of_type(members.unix_time, "BIGINT")),
+        category_id=json_text.member_of_type(members.category_id, "BIGINT").try_cast("int"),
+        ip=json_text.member_of_type(members.ip, "STRING"),
+        type=json_text.member_of_type(members.type, "STRING"),
     )
+    events = events.dropna(subset=EVENT_COLUMNS).drop("_text", "_members")
     by_position = positional.event_columns("fields")
     same = F.struct(*(by_position[name].alias(name) for name in EVENT_COLUMNS))
     result = (

@@ -27,20 +27,31 @@ def upsert_outcomes(registry: DataFrame, bots: DataFrame) -> DataFrame:
     return bots.select("ip").join(known, "ip", "left").fillna({"outcome": "inserted"})
 
 
-def expire_sweep(registry: DataFrame, now: int, rule: Rule = WINDOWED) -> DataFrame:
-    """Every entry that is older than the rule allows at ``now``, with its ``age_seconds``."""
-    return _stale(registry, F.lit(now).cast("bigint"), rule)
+def age_at(registry: DataFrame, now: int, rule: Rule = WINDOWED) -> DataFrame:
+    """Every entry with its ``age_seconds`` at ``now`` and whether it has ``expired`` by then."""
+    return _aged(registry, F.lit(now).cast("bigint"), rule)
 
 
-def expire_on_return(registry: DataFrame, visits: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
-    """The entries that were too old when their address was last seen, with their ``age_seconds``.
+def age_at_last_visit(registry: DataFrame, visits: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
+    """Like :func:`age_at`, but each entry is judged when its address was last seen.
 
-    ``visits`` holds ``(ip, clock)`` any number of times. A silent address never expires.
+    ``visits`` holds ``(ip, clock)`` any number of times. A silent address has no age and stays.
     """
     last_seen = visits.groupBy("ip").agg(F.max("clock").alias("clock"))
-    return _stale(registry.join(last_seen, "ip"), F.col("clock"), rule)
+    return _aged(registry.join(last_seen, "ip", "left"), F.col("clock"), rule)
+
+
+def _aged(entries: DataFrame, now: Column, rule: Rule) -> DataFrame:
+    expired = F.coalesce(F.col("added_time") < now - rule.ttl_seconds, F.lit(False))
+    age = F.try_subtract(now, "added_time")
+    return entries.select(*REGISTRY_COLUMNS, age.alias("age_seconds"), expired.alias("expired"))
 
 
-def _stale(entries: DataFrame, now: Column, rule: Rule) -> DataFrame:
-    stale = entries.where(F.col("added_time") < now - rule.ttl_seconds)
-    return stale.select(*REGISTRY_COLUMNS, F.try_subtract(now, "added_time").alias("age_seconds"))
+def expire_sweep(registry: DataFrame, now: int, rule: Rule = WINDOWED) -> DataFrame:
+    """Every entry that is older than the rule allows at ``now``, with its ``age_seconds``."""
+    return age_at(registry, now, rule).where("expired").drop("expired")
+
+
+def expire_on_return(registry: DataFrame, visits: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
+    """The entries that were too old when their address was last seen, with their ``age_seconds``."""
+    return age_at_last_visit(registry, visits, rule).where("expired").drop("expired")

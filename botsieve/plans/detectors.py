@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from botsieve.plans import sql
 from botsieve.plans.detection import TAG_EVENTS_SQL
 from botsieve.rules import PRESETS, RUNNING, WINDOWED, Rule
+from botsieve.session import new_folder
 from botsieve.sources.captures import read_events, read_registry, read_table
-from botsieve.sources.replay import replay_table
+from botsieve.sources.replay import TableReplay
 from botsieve.streaming.detector import RegistryKeeper, TopicDetector
 from botsieve.streaming.live import LiveDetector, serving
 from botsieve.streaming.registry import ChangeLogTagger, RegistryTagger
@@ -18,7 +19,7 @@ from botsieve.streaming.registry import ChangeLogTagger, RegistryTagger
 def _detect_on_topic(spark: SparkSession, data_dir: str, rule: Rule) -> DataFrame:
     job = TopicDetector.in_new_folder(spark, rule=rule)
     job.registry.seed(read_registry(spark, data_dir))
-    return job.replay(replay_table(read_table(spark, data_dir, "topic_records")))
+    return job.play(TableReplay(read_table(spark, data_dir, "topic_records"))).result()
 
 
 def _tagged_topic(tables: str, hits: str) -> str:
@@ -52,7 +53,7 @@ RUNNING_BOT_JOB_SQL = _tagged_topic(sql.RUNNING_HITS, "running_hits")
 def _keep_registry(spark: SparkSession, data_dir: str, rule: Rule) -> DataFrame:
     job = RegistryKeeper.in_new_folder(spark, rule=rule)
     job.registry.seed(read_registry(spark, data_dir))
-    return job.replay(replay_table(read_events(spark, data_dir)))
+    return job.play(TableReplay(read_events(spark, data_dir))).result()
 
 
 def _final_registry(tables: str, hits: str, last_check: str) -> str:
@@ -90,7 +91,7 @@ RUNNING_REGISTRY_JOB_SQL = _final_registry(
 def stream_tag_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag streaming events against the registry as each trigger finds it."""
     job = RegistryTagger.in_new_folder(spark, read_registry=partial(read_registry, spark, data_dir))
-    return job.replay(replay_table(read_events(spark, data_dir)))
+    return job.play(TableReplay(read_events(spark, data_dir))).result()
 
 
 STREAM_TAG_EVENTS_SQL = TAG_EVENTS_SQL
@@ -103,7 +104,7 @@ def event_tagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_registry=partial(read_registry, spark, data_dir),
         read_changes=partial(read_table, spark, data_dir, "registry_changes"),
     )
-    return job.replay(replay_table(read_events(spark, data_dir)))
+    return job.play(TableReplay(read_events(spark, data_dir))).result()
 
 
 EVENT_TAGGING_JOB_SQL = f"""
@@ -128,7 +129,8 @@ def live_bot_service(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = {name: LiveDetector.in_new_folder(spark, rule=rule) for name, rule in PRESETS.items()}
     for job in jobs.values():
         job.registry.seed(read_registry(spark, data_dir))
-    for records in replay_table(read_table(spark, data_dir, "topic_records"), deliveries=1):
+    capture = TableReplay(read_table(spark, data_dir, "topic_records"), deliveries=1)
+    for records in capture.play(new_folder(spark, "topic")):
         with serving(records, *jobs.values()) as queries:
             for query in queries:
                 query.processAllAvailable()

@@ -10,7 +10,7 @@ from botsieve.plans import sql
 from botsieve.session import new_folder
 from botsieve.sources import logs, topic
 from botsieve.sources.captures import read_table
-from botsieve.sources.replay import replay_logs
+from botsieve.sources.replay import LogReplay
 from botsieve.streaming.ingest import LogForwarder, LogIngest
 
 _PARSED = sql.parsed("log_lines")
@@ -45,7 +45,7 @@ TOPIC_PUBLISH_SQL = "SELECT 'user-click-data' AS topic, value FROM log_lines"
 
 def log_forward_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a folder in which logs appear and forward every raw line exactly once."""
-    return LogForwarder.in_new_folder(spark).replay(replay_logs(_lines(spark, data_dir)))
+    return LogForwarder.in_new_folder(spark).play(LogReplay(_lines(spark, data_dir))).result()
 
 
 LOG_FORWARD_JOB_SQL = TOPIC_PUBLISH_SQL
@@ -91,7 +91,7 @@ SELECT file_name, line_no, unix_time, category_id, ip, type FROM parsed
 
 def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse a folder of logs into a stored event table, reading each file once over all runs."""
-    return LogIngest.in_new_folder(spark).replay(replay_logs(_lines(spark, data_dir)))
+    return LogIngest.in_new_folder(spark).play(LogReplay(_lines(spark, data_dir))).result()
 
 
 LOG_INGEST_JOB_SQL = f"WITH {_PARSED} SELECT unix_time, category_id, ip, type FROM parsed"

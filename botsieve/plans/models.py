@@ -6,7 +6,7 @@ from botsieve.models import anomalies, classifier, clusters, paths, suspicion
 from botsieve.plans import sql
 from botsieve.session import new_folder
 from botsieve.sources.captures import read_events, read_registry, read_table
-from botsieve.sources.replay import replay_table
+from botsieve.sources.replay import TableReplay
 from botsieve.streaming.scores import EarlyScores
 
 
@@ -20,7 +20,7 @@ def stream_early_bot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on first events, then score each streaming address when its tenth event arrives."""
     events, model = read_events(spark, data_dir), new_folder(spark, "opening-model")
     classifier.train_opening_model(events, read_table(spark, data_dir, "ip_labels"), model)
-    return EarlyScores.in_new_folder(spark, model=model).replay(replay_table(events))
+    return EarlyScores.in_new_folder(spark, model=model).play(TableReplay(events)).result()
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from botsieve.plans import sql
 from botsieve.rules import RUNNING, WINDOWED
 from botsieve.session import new_folder
 from botsieve.sources.captures import read_events, read_registry, read_table
-from botsieve.sources.replay import replay_table
+from botsieve.sources.replay import TableReplay
 from botsieve.sources.stored import SnapshotTable
 from botsieve.streaming.registry import ChangeFollower
 
@@ -140,7 +140,7 @@ def registry_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream late and repeated puts and deletes into a stored registry."""
     job = ChangeFollower.in_new_folder(spark)
     job.output.seed(read_registry(spark, data_dir))
-    return job.replay(replay_table(_changes(spark, data_dir), arrival="changed_at"))
+    return job.play(TableReplay(_changes(spark, data_dir), arrival="changed_at")).result()
 
 
 REGISTRY_APPLY_CHANGES_SQL = f"WITH {sql.AMENDED} FROM amended"

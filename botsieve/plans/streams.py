@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.plans import sql
 from botsieve.sources.captures import read_events
-from botsieve.sources.replay import replay_table
+from botsieve.sources.replay import TableReplay
 from botsieve.streaming import counts, monitors
 from botsieve.streaming.alerts import BotAlerts
 from botsieve.streaming.base import StreamJob
 
 
 def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job.in_new_folder(spark).replay(replay_table(read_events(spark, data_dir)))
+    return job.in_new_folder(spark).play(TableReplay(read_events(spark, data_dir))).result()
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from botsieve.analysis import offsets
 from botsieve.operators import parsing
 from botsieve.plans import sql
 from botsieve.sources.captures import read_table
-from botsieve.sources.replay import replay_table
+from botsieve.sources.replay import TableReplay
 from botsieve.streaming.ingest import TopicArchive, TopicIngest
 
 
@@ -25,7 +25,7 @@ def decode_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table of events that can be traced back to their records."""
-    return TopicIngest.in_new_folder(spark).replay(replay_table(_records(spark, data_dir)))
+    return TopicIngest.in_new_folder(spark).play(TableReplay(_records(spark, data_dir))).result()
 
 
 TOPIC_INGEST_STREAM_SQL = f"""
@@ -38,7 +38,7 @@ FROM parsed
 
 def topic_archive_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into an archive that holds each record once."""
-    return TopicArchive.in_new_folder(spark).replay(replay_table(_records(spark, data_dir)))
+    return TopicArchive.in_new_folder(spark).play(TableReplay(_records(spark, data_dir))).result()
 
 
 TOPIC_ARCHIVE_ONCE_SQL = f"""

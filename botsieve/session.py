@@ -19,6 +19,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A trigger runs the same few dozen stages every time, more than the default cache can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression dominates the planning of a short trigger.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -56,6 +58,11 @@ def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> AbstractCont
     return overriding(spark, unset)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -65,12 +72,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        context.setCheckpointDir(configured or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 
-def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _temporary_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="botsieve-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.session import new_folder
 
+# For folders that nobody reads before the write has returned.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A path, with the few file system calls that the DataFrame API lacks."""
@@ -27,6 +30,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def numbered(self, label: str) -> list[int]:
+        """The numbers of the subfolders named ``<label>=<number>``, in ascending order."""
+        names = (name.partition("=") for name in self.children())
+        return sorted(int(number) for found, _, number in names if found == label)
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -66,5 +74,5 @@ class Scratch:
         """Compute ``rows`` once into a table that survives the loss of an executor."""
         self._tables += 1
         path = f"{self.path}/table-{self._tables}"
-        rows.write.parquet(path)
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

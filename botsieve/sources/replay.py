@@ -1,10 +1,8 @@
-"""Playing a captured table back as a stream, to backfill a streaming job or to try out a rule.
-
-The rows are written unchanged as a few deliveries, which then appear in an inbox one after the
-other. After each the caller gets the inbox as a stream, to drain with the same checkpoint.
-"""
+"""Playing a captured table back as a stream, to backfill a streaming job or to try out a rule."""
 
 import math
+import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +11,12 @@ from pyspark.sql import functions as F
 from botsieve.functions.times import slot_start
 from botsieve.rules import WINDOWED
 from botsieve.session import WRITE_DEFAULTS, defaulting
-from botsieve.sources.folders import Folder, Scratch
+from botsieve.sources.folders import Folder, OwnFolder
 from botsieve.sources.logs import log_scan, restore_log_files
 
 _LEAST_DELIVERIES = 2
 _ROWS_PER_CORE_AND_DELIVERY = 5_000_000
+_DELIVERY = "delivery"
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -25,49 +24,92 @@ def folder_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def replay_table(
-    table: DataFrame,
-    arrival: str = "received_at",
-    deliveries: int | None = None,
-    batch_seconds: int = WINDOWED.batch_seconds,
-) -> Iterator[DataFrame]:
-    """Deliver ``table`` in order of ``arrival``, cutting only between batches.
+class Replay(ABC):
+    """Captured rows, written unchanged as a few deliveries that then reach an inbox one by one."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self.spark = rows.sparkSession
+
+    def play(self, folder: str) -> Iterator[DataFrame]:
+        """Yield the inbox as a stream after each delivery, to be drained under one checkpoint.
+
+        The progress is kept in ``folder``, so a replay that was interrupted goes on where it was
+        and one that has finished yields nothing.
+        """
+        finished, staged, inbox = (
+            Folder(self.spark, f"{folder}/{name}") for name in ("finished", "staged", "inbox")
+        )
+        if finished.exists():
+            return
+        if not staged.exists():
+            pending = Folder(self.spark, f"{folder}/pending-{uuid.uuid4().hex}")
+            self._stage(pending.path)
+            pending.move_to(staged)
+        own_inbox = None
+        if inbox.exists():
+            yield self._stream(inbox.path)
+        else:
+            own_inbox = OwnFolder(self.spark, inbox.path)
+            own_inbox.create()
+        for number in staged.numbered(_DELIVERY):
+            waiting = Folder(self.spark, f"{staged.path}/{_DELIVERY}={number}")
+            waiting.move_to(Folder(self.spark, f"{inbox.path}/{_DELIVERY}-{number}"))
+            yield self._stream(inbox.path)
+        finished.create()
+        if own_inbox is not None:
+            own_inbox.remove()
+
+    @abstractmethod
+    def _stage(self, folder: str) -> None:
+        """Write the rows to ``folder``, partitioned by delivery."""
+
+    @abstractmethod
+    def _stream(self, inbox: str) -> DataFrame:
+        """The delivered rows as a stream."""
+
+
+class TableReplay(Replay):
+    """Delivers a table in order of ``arrival``, cutting only between batches.
 
     By default the number of deliveries grows with the table, which bounds the work and the
     working state of a trigger.
     """
-    spark = table.sparkSession
-    slot = slot_start(arrival, batch_seconds)
-    first, last, size = table.agg(F.min(slot), F.max(slot), F.count("*")).collect()[0]
-    if size == 0:
-        return
-    if deliveries is None:
-        capacity = spark.sparkContext.defaultParallelism * _ROWS_PER_CORE_AND_DELIVERY
-        deliveries = max(_LEAST_DELIVERIES, math.ceil(size / capacity))
-    delivery = F.floor((slot - first) / math.ceil((last - first + 1) / deliveries))
-    with Scratch(spark) as scratch:
-        staged, inbox = f"{scratch.path}/staged", f"{scratch.path}/inbox"
-        with defaulting(spark, WRITE_DEFAULTS):
-            table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
-        for _ in _deliver(spark, staged, inbox, deliveries):
-            yield folder_stream(spark, inbox, table.schema.toDDL())
-
-
-def replay_logs(lines: DataFrame, deliveries: int = _LEAST_DELIVERIES) -> Iterator[DataFrame]:
-    """Deliver captured log lines as text files, each log whole and in one delivery."""
-    spark = lines.sparkSession
-    delivery = F.pmod(F.hash("file_name"), deliveries)
-    with Scratch(spark) as scratch:
-        staged, inbox = f"{scratch.path}/staged", f"{scratch.path}/inbox"
-        restore_log_files(lines.withColumn("delivery", delivery), staged, ["delivery"])
-        for _ in _deliver(spark, staged, inbox, deliveries):
-            yield log_scan(spark, inbox, streaming=True)
-
-
-def _deliver(spark: SparkSession, staged: str, inbox: str, deliveries: int) -> Iterator[None]:
-    Folder(spark, inbox).create()
-    for number in range(deliveries):
-        waiting = Folder(spark, f"{staged}/delivery={number}")
-        if waiting.exists():
-            waiting.move_to(Folder(spark, f"{inbox}/delivery-{number}"))
-            yield
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        arrival: str = "received_at",
+        deliveries: int | None = None,
+        batch_seconds: int = WINDOWED.batch_seconds,
+    ):
+        super().__init__(rows)
+        self._slot = slot_start(arrival, batch_seconds)
+        self._deliveries = deliveries
+
+    def _stage(self, folder: str) -> None:
+        extent = self.rows.agg(F.min(self._slot), F.max(self._slot), F.count("*"))
+        first, last, size = (value or 0 for value in extent.collect()[0])
+        capacity = self.spark.sparkContext.defaultParallelism * _ROWS_PER_CORE_AND_DELIVERY
+        deliveries = self._deliveries or max(_LEAST_DELIVERIES, math.ceil(size / capacity))
+        delivery = F.floor((self._slot - first) / math.ceil((last - first + 1) / deliveries))
+        with defaulting(self.spark, WRITE_DEFAULTS):
+            self.rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(folder)
+
+    def _stream(self, inbox: str) -> DataFrame:
+        return folder_stream(self.spark, inbox, self.rows.schema.toDDL())
+
+
+class LogReplay(Replay):
+    """Delivers captured log lines as text files, each log whole and in one delivery."""
+
+    def __init__(self, rows: DataFrame, deliveries: int = _LEAST_DELIVERIES):
+        super().__init__(rows)
+        self._deliveries = deliveries
+
+    def _stage(self, folder: str) -> None:
+        delivery = F.pmod(F.xxhash64("file_name"), self._deliveries)
+        restore_log_files(self.rows.withColumn(_DELIVERY, delivery), folder, [_DELIVERY])
+
+    def _stream(self, inbox: str) -> DataFrame:
+        return log_scan(self.spark, inbox, streaming=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from botsieve.session import WRITE_DEFAULTS, defaulting
-from botsieve.sources.folders import Folder, OwnFolder
+from botsieve.sources.folders import NO_SUCCESS_MARKER, Folder, OwnFolder
 
 SEED_VERSION = -1
 
@@ -58,10 +58,8 @@ class _NumberedFolders:
         return f"{self._path}/{self._label}={number}"
 
     def numbers(self, before: int | None = None) -> list[int]:
-        prefix = f"{self._label}="
-        names = Folder(self._spark, self._path).children()
-        found = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return sorted(number for number in found if before is None or number < before)
+        found = Folder(self._spark, self._path).numbered(self._label)
+        return [number for number in found if before is None or number < before]
 
     def commit(self, rows: DataFrame, number: int) -> None:
         if Folder(self._spark, self.path_of(number)).exists():
@@ -69,7 +67,7 @@ class _NumberedFolders:
         pending = Folder(self._spark, f"{self._path}/_pending-{uuid.uuid4().hex}")
         writer = rows.select(*self.columns).write.format(self._format)
         with defaulting(rows.sparkSession, WRITE_DEFAULTS):
-            writer.partitionBy(*self._partition_by).save(pending.path)
+            writer.options(**NO_SUCCESS_MARKER).partitionBy(*self._partition_by).save(pending.path)
         self._own[number] = OwnFolder(self._spark, self.path_of(number))
         pending.move_to(self._own[number])
 

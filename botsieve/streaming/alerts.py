@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.times import floor_to
-from botsieve.operators.detection import batch_detections
+from botsieve.operators.detection import offences
 from botsieve.operators.ordered import with_chain_number
 from botsieve.rules import RUNNING, Rule
 from botsieve.sources.folders import Scratch
@@ -25,7 +25,7 @@ class BotAlerts(CountingJob):
         )
 
     def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        detections = batch_detections(self.updates(batched, totals, batch_id), self.rule)
+        detections = offences(self.updates(batched, totals, batch_id), self.rule)
         known = self._alerted.read(before=batch_id).join(totals, "ip", "left_semi")
         listings = scratch.keep(self._listings(detections, known))
         new = listings.where("alerts IS NULL").withColumn("alerted_at", F.timestamp_seconds("first"))
@@ -41,7 +41,7 @@ class BotAlerts(CountingJob):
         pieces = detections.groupBy("ip", floor_to("clock", ttl).alias("piece")).agg(
             F.min("clock").alias("first"),
             F.max("clock").alias("last"),
-            F.min_by("requests", "clock").alias("requests"),
+            F.min_by("requests", F.struct("clock", -F.col("requests"))).alias("requests"),
         )
         pieces = pieces.unionByName(known.withColumn("first", F.col("last")), allowMissingColumns=True)
         earlier_alerts = F.coalesce(F.max("alerts").over(Window.partitionBy("ip")) - 1, F.lit(0))

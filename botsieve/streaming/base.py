@@ -1,14 +1,14 @@
 """What all streaming jobs share: how they start, stop and resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from botsieve.session import WRITE_DEFAULTS, defaulting, new_folder, overriding
+from botsieve.session import WRITE_DEFAULTS, defaulting, is_local, new_folder, overriding
 from botsieve.sources.folders import Folder, Scratch
+from botsieve.sources.replay import Replay
 from botsieve.sources.stored import SEED_VERSION, Table, no_rows
 
 TRIGGER_SECONDS = 5
@@ -30,6 +30,23 @@ _LOCAL_DISK_DEFAULTS = {
 }
 
 
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every_seconds: int | None
+) -> StreamingQuery:
+    """Start a query that runs until it is stopped or, with no interval, until it has caught up."""
+    if every_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    settings = dict(_DEFAULTS)
+    if Folder(spark, checkpoint).is_local():
+        settings |= _LOCAL_DISK_DEFAULTS
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with defaulting(spark, settings):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and working state in the folder ``work``.
 
@@ -47,15 +64,11 @@ class StreamJob(ABC):
         home = new_folder(spark, cls.__name__)
         return cls(spark, f"{home}/output", f"{home}/work", **settings)
 
-    def start(self, stream: DataFrame, every_seconds: int | None = TRIGGER_SECONDS) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, every_seconds: int | None = TRIGGER_SECONDS
+    ) -> StreamingQuery:
         """Run on ``stream`` until stopped or, with no interval, until it has caught up."""
-        writer = self.writer(stream).option("checkpointLocation", self.checkpoint)
-        if every_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-        with defaulting(stream.sparkSession, self._default_settings()):
-            return writer.start()
+        return start_query(stream.sparkSession, self.writer(stream), self.checkpoint, every_seconds)
 
     def drain(self, stream: DataFrame) -> None:
         """Process whatever ``stream`` holds beyond the checkpoint, then stop."""
@@ -65,17 +78,11 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """The result after a replay. The job stops after each delivery and resumes for the next."""
-        for stream in deliveries:
+    def play(self, capture: Replay) -> Self:
+        """Run through a replay, stopping after each delivery and resuming for the next."""
+        for stream in capture.play(f"{self.work}/replay"):
             self.drain(stream)
-        return self.result()
-
-    def _default_settings(self) -> dict[str, str]:
-        if not Folder(self.spark, self.checkpoint).is_local():
-            return _DEFAULTS
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        return _DEFAULTS | _LOCAL_DISK_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+        return self
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:

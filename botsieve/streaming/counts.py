@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from botsieve import schemas
 from botsieve.operators import counting, lateness
+from botsieve.operators.joins import fits_broadcast
 from botsieve.rules import RUNNING, WINDOWED, Rule
 from botsieve.sources.folders import Scratch
 from botsieve.sources.stored import AppendTable, KeyedTable, SnapshotTable, Table
@@ -45,7 +46,7 @@ class HighWaterMarks:
     def advance(self, batched: DataFrame, batch_id: int) -> DataFrame:
         """The marks of a trigger's batches."""
         earlier = self._stored.read(before=batch_id)
-        self._stored.replace(lateness.high_water_marks(batched, earlier), batch_id)
+        self._stored.replace(lateness.continued_marks(batched, earlier), batch_id)
         return self._stored.read(before=batch_id + 1)
 
 
@@ -82,7 +83,10 @@ class CountingJob(BatchwiseJob):
 
         A closed window never reopens, so no late event is part of an update that is on time.
         """
-        updates = counting.count_updates(batched, totals)
+        relevant = batched
+        if self.offending_totals_only and fits_broadcast(totals):
+            relevant = batched.join(F.broadcast(totals), ["ip", "window"], "left_semi")
+        updates = counting.count_updates(relevant, totals)
         if self.rule.lateness_seconds is None:
             return updates
         return lateness.on_time(updates, self._marks.advance(batched, batch_id), self.rule)

@@ -7,13 +7,7 @@ from botsieve import schemas
 from botsieve.operators import detection, tagging
 from botsieve.operators.counting import ARRIVAL_ORDER
 from botsieve.operators.parsing import parse_records
-from botsieve.operators.registry import (
-    REGISTRY_COLUMNS,
-    expire_on_return,
-    expire_sweep,
-    registry_delete,
-    registry_upsert,
-)
+from botsieve.operators.registry import age_at, age_at_last_visit, registry_upsert
 from botsieve.rules import WINDOWED, Expiry, Rule
 from botsieve.sources.folders import Scratch
 from botsieve.sources.stored import AppendTable, Sink, SnapshotTable, Table
@@ -45,7 +39,7 @@ class RegistryKeeper(CountingJob):
         span = tagging.clock_span(batched)
         if span is not None:
             updates = self.updates(batched, totals, batch_id)
-            found = scratch.keep(detection.batch_detections(updates, self.rule))
+            found = scratch.keep(detection.offences(updates, self.rule))
             self.apply(batched, found, span, batch_id, scratch)
 
     def apply(
@@ -64,14 +58,14 @@ class RegistryKeeper(CountingJob):
         bots = detection.latest_detections(detections)
         entries = registry_upsert(self.registry.read(before=batch_id), bots)
         if self.rule.expiry == Expiry.SWEEP:
-            expired = expire_sweep(entries, span.last, self.rule)
+            aged = age_at(entries, span.last, self.rule)
         else:
-            expired = expire_on_return(entries, batched, self.rule)
-        self.registry.replace(registry_delete(entries, expired), batch_id)
+            aged = age_at_last_visit(entries, batched, self.rule)
+        self.registry.replace(aged.where("NOT expired"), batch_id)
         if self.mirror is not None:
-            listed = registry_delete(bots, expired).withColumn("deleted", F.lit(False))
-            removed = expired.select(*REGISTRY_COLUMNS, F.lit(True).alias("deleted"))
-            self.mirror.write(listed.unionByName(removed), batch_id)
+            listed = aged.where("NOT expired").join(bots, "ip", "left_semi")
+            changed = listed.unionByName(aged.where("expired")).drop("age_seconds")
+            self.mirror.write(changed.withColumnRenamed("expired", "deleted"), batch_id)
 
 
 class BotDetector(RegistryKeeper):
