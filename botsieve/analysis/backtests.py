@@ -162,8 +162,8 @@ def rule_disagreement(
     flagged = batched.select("ip", "clock")
     for name, rule in (("windowed", windowed), ("running", running)):
         detections = detection.offences(updates.where(~lateness.is_late(rule)), rule)
-        schedule = tagging.listing_schedule(tagging.detection_periods(detections, rule))
-        flagged = tagging.with_listed_at_clock(flagged, materialize(schedule), name)
+        schedule = tagging.listing_schedule(tagging.detection_periods(detections, rule), rule)
+        flagged = tagging.with_listed_at_clock(flagged, materialize(schedule), rule, name)
     return (
         flagged.groupBy("ip")
         .agg(

@@ -107,19 +107,20 @@ def count_updates(batched: DataFrame, totals: DataFrame | None = None) -> DataFr
 def running_counts(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     """Number the events of each address and window 1, 2, 3 and so on, by their own time."""
     ranked = _ranked_copies(in_windows(events, rule), ["ip", "window"], EVENT_ORDER)
-    return _numbered_events(ranked, rule)
+    return numbered_events(ranked, rule)
 
 
-def running_counts_by_arrival(
-    batched: DataFrame, totals: DataFrame | None = None, rule: Rule = WINDOWED
-) -> DataFrame:
-    """Number events in order of arrival. The arguments are those of :func:`count_updates`.
+def ranked_by_arrival(batched: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Prepare :func:`numbered_events` in order of arrival, from :func:`count_updates`' arguments.
 
     Each batch of a window is sorted on its own and starts from the count that it found.
     """
     group = ["ip", "window", "clock"]
-    ranked = _ranked_copies(batched, group, ARRIVAL_ORDER).join(count_updates(batched, totals), group)
-    return _numbered_events(ranked.withColumn("before", F.expr("before + requests - added")), rule)
+    return (
+        _ranked_copies(batched, group, ARRIVAL_ORDER)
+        .join(count_updates(batched, totals), group)
+        .selectExpr("ip", *EVENT_ORDER, "copies", "before + requests - added AS before")
+    )
 
 
 def _ranked_copies(events: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -132,7 +133,8 @@ def _ranked_copies(events: DataFrame, group: Sequence[str], order: Sequence[str]
     return distinct.withColumn("before", F.coalesce(F.sum("copies").over(earlier), F.lit(0)))
 
 
-def _numbered_events(ranked: DataFrame, rule: Rule) -> DataFrame:
+def numbered_events(ranked: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
+    """One row per copy of the ranked events, with its window and its ``running_count``."""
     events = ranked.select("unix_time", "category_id", "ip", "type", "before", "copies")
     return window_bounds(number_copies(events, "running_count"), rule)
 

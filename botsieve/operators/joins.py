@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,18 +35,25 @@ def lookup(
 def fits_broadcast(entries: DataFrame) -> bool:
     """Whether the rows' measured size in memory is within ``spark.botsieve.broadcastBytes``.
 
-    Files so small that Spark would broadcast them unasked need no measuring.
+    Files or cached rows so small that Spark would broadcast them unasked need no measuring.
     """
     spark = entries.sparkSession
-    if entries.inputFiles():
-        stored_bytes = entries._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if int(str(stored_bytes)) <= spark._jconf.autoBroadcastJoinThreshold():
-            return True
+    if _known_bytes(entries) <= spark._jconf.autoBroadcastJoinThreshold():
+        return True
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(_field_bytes(field) for field in entries.schema)
     return (entries.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
 
 
+def _known_bytes(entries: DataFrame) -> float:
+    """The planner's size for rows of one stored or cached table. For others it only guesses."""
+    plan = entries.select("*")._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    if sources.size() == 1 and sources.head().nodeName() in ("LogicalRelation", "InMemoryRelation"):
+        return int(str(plan.stats().sizeInBytes()))
+    return math.inf
+
+
 def _field_bytes(field: StructField) -> Column:
     """A generous size for a value in a hash table. Arrays here hold numbers or pairs of them."""
     overhead = F.lit(16).cast("long")

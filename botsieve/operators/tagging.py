@@ -2,10 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.times import HOUR, floor_to
+from botsieve.functions.times import floor_to
 from botsieve.operators.detection import listed_seconds
 from botsieve.operators.joins import lookup
 from botsieve.rules import WINDOWED, Rule
@@ -13,6 +13,9 @@ from botsieve.session import materialize
 
 TAGGED_COLUMNS = ["ip", "category_id", "unix_time", "type", "is_bot"]
 
+_PAGE_SHIFT = 9
+_PAGE_BITS = 2**_PAGE_SHIFT
+
 
 class ClockSpan(NamedTuple):
     """The clocks of the first and the last of a run of batches."""
@@ -38,25 +41,39 @@ def tag_events(events: DataFrame, registry: DataFrame) -> DataFrame:
     return with_listed(events, registry).select(*TAGGED_COLUMNS)
 
 
-def with_listed_at_clock(rows: DataFrame, schedule: DataFrame, name: str = "is_bot") -> DataFrame:
+def with_listed_at_clock(
+    rows: DataFrame, schedule: DataFrame, rule: Rule = WINDOWED, name: str = "is_bot"
+) -> DataFrame:
     """Add whether each row's address is listed at its ``clock``, by a :func:`listing_schedule`."""
-    clock = F.col("clock")
-    covered = F.exists("periods", lambda p: clock.between(p.listed_from, p.listed_until))
-    found = lookup(rows.withColumn("hour", floor_to(clock, HOUR)), schedule, ["ip", "hour"])
-    return found.select(*rows.columns, F.coalesce(covered, F.lit(False)).alias(name))
+    batch = f"(clock DIV {rule.batch_seconds})"
+    paged = rows.withColumn("page", F.expr(f"shiftright({batch}, {_PAGE_SHIFT})"))
+    place = f"CAST({batch} & {_PAGE_BITS - 1} AS INT)"
+    listed = F.expr(f"getbit(words[shiftright({place}, 6)], {place} & 63) <=> 1")
+    return lookup(paged, schedule, ["ip", "page"]).select(*rows.columns, listed.alias(name))
 
 
-def listing_schedule(periods: DataFrame) -> DataFrame:
-    """File ``(ip, listed_from, listed_until)`` periods under every hour that they touch.
+def listing_schedule(periods: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
+    """``(ip, listed_from, listed_until)`` periods as pages of a bitmap with one bit per batch.
 
-    That turns a range join into an equi-join with one row per key. Periods start on batch clocks,
-    so the number of batches in an hour bounds its list.
+    That turns a range join into an equi-join with one small row per key, and an event costs the
+    same to look up however often its address is listed and unlisted.
     """
-    hours = F.sequence(floor_to("listed_from", HOUR), "listed_until", F.lit(HOUR))
+
+    def word(start: int) -> Column:
+        from_first = f"shiftleft(-1L, CAST(greatest(first - {start}, 0) AS INT))"
+        up_to_last = f"shiftrightunsigned(-1L, CAST(greatest({start + 63} - last, 0) AS INT))"
+        overlaps = f"first <= {start + 63} AND last >= {start}"
+        return F.expr(f"bit_or(if({overlaps}, {from_first} & {up_to_last}, 0))")
+
+    first = F.ceil(F.col("listed_from") / rule.batch_seconds)
+    last = F.floor(F.col("listed_until") / rule.batch_seconds)
+    pages = F.sequence(F.shiftright(first, _PAGE_SHIFT), F.shiftright(last, _PAGE_SHIFT))
+    page_start = F.col("page") * _PAGE_BITS
     return (
-        periods.withColumn("hour", F.explode(hours))
-        .groupBy("ip", "hour")
-        .agg(F.collect_list(F.struct("listed_from", "listed_until")).alias("periods"))
+        periods.withColumn("page", F.explode(pages))
+        .withColumns({"first": first - page_start, "last": last - page_start})
+        .groupBy("ip", "page")
+        .agg(F.array(*map(word, range(0, _PAGE_BITS, 64))).alias("words"))
     )
 
 

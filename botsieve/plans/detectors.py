@@ -11,6 +11,7 @@ from botsieve.rules import PRESETS, RUNNING, WINDOWED, Rule
 from botsieve.session import new_folder
 from botsieve.sources.captures import read_events, read_registry, read_table
 from botsieve.sources.replay import TableReplay
+from botsieve.streaming.base import catch_up
 from botsieve.streaming.detector import RegistryKeeper, TopicDetector
 from botsieve.streaming.live import LiveDetector, serving
 from botsieve.streaming.registry import ChangeLogTagger, RegistryTagger
@@ -130,10 +131,11 @@ def live_bot_service(spark: SparkSession, data_dir: str) -> DataFrame:
     for job in jobs.values():
         job.registry.seed(read_registry(spark, data_dir))
     capture = TableReplay(read_table(spark, data_dir, "topic_records"), deliveries=1)
-    for records in capture.play(new_folder(spark, "topic")):
-        with serving(records, *jobs.values()) as queries:
+    with capture.opened(new_folder(spark, "topic")) as inbox:
+        inbox.deliver_next()
+        with serving(inbox.stream, *jobs.values()) as queries:
             for query in queries:
-                query.processAllAvailable()
+                catch_up(query)
     windowed, running = (
         job.result().select(F.lit(name).alias("detector"), "*") for name, job in jobs.items()
     )

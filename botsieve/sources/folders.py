@@ -15,9 +15,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -4,6 +4,8 @@ import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,35 @@ from botsieve.sources.logs import log_scan, restore_log_files
 
 _LEAST_DELIVERIES = 2
 _ROWS_PER_CORE_AND_DELIVERY = 5_000_000
+_LEAST_ROWS_PER_FILE = 30_000
 _DELIVERY = "delivery"
 
+# With a few files open at once, a task need not sort its rows by delivery.
+_STAGING_DEFAULTS = {**WRITE_DEFAULTS, "spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def folder_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``, as a stream."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
+@dataclass(frozen=True)
+class Inbox:
+    """A stream of the deliveries made so far, and the means to make the next one."""
+
+    stream: DataFrame
+    folder: Folder
+    staged: Folder
+
+    def deliver_next(self) -> bool:
+        """Let the next delivery appear all at once. False if there is none left."""
+        waiting = self.staged.numbered(_DELIVERY)
+        if waiting:
+            delivery = self.staged.child(f"{_DELIVERY}={waiting[0]}")
+            delivery.move_to(self.folder.child(f"{_DELIVERY}-{waiting[0]}"))
+        return bool(waiting)
+
+
 class Replay(ABC):
     """Captured rows, written unchanged as a few deliveries that then reach an inbox one by one."""
 
@@ -31,34 +54,23 @@ class Replay(ABC):
         self.rows = rows
         self.spark = rows.sparkSession
 
-    def play(self, folder: str) -> Iterator[DataFrame]:
-        """Yield the inbox as a stream after each delivery, to be drained under one checkpoint.
+    @contextmanager
+    def opened(self, path: str) -> Iterator[Inbox]:
+        """The replay's inbox under ``path``, as an earlier run left it if there was one.
 
-        The progress is kept in ``folder``, so a replay that was interrupted goes on where it was
-        and one that has finished yields nothing.
+        Read the inbox to its end inside the block, because the copied rows are removed after it.
         """
-        finished, staged, inbox = (
-            Folder(self.spark, f"{folder}/{name}") for name in ("finished", "staged", "inbox")
-        )
-        if finished.exists():
-            return
+        home = Folder(self.spark, path)
+        staged, inbox = home.child("staged"), home.child("inbox")
         if not staged.exists():
-            pending = Folder(self.spark, f"{folder}/pending-{uuid.uuid4().hex}")
+            pending = home.child(f"pending-{uuid.uuid4().hex}")
             self._stage(pending.path)
             pending.move_to(staged)
-        own_inbox = None
-        if inbox.exists():
-            yield self._stream(inbox.path)
-        else:
-            own_inbox = OwnFolder(self.spark, inbox.path)
-            own_inbox.create()
-        for number in staged.numbered(_DELIVERY):
-            waiting = Folder(self.spark, f"{staged.path}/{_DELIVERY}={number}")
-            waiting.move_to(Folder(self.spark, f"{inbox.path}/{_DELIVERY}-{number}"))
-            yield self._stream(inbox.path)
-        finished.create()
-        if own_inbox is not None:
-            own_inbox.remove()
+        made_now = None if inbox.exists() else OwnFolder(self.spark, inbox.path)
+        inbox.create()
+        yield Inbox(self._stream(inbox.path), inbox, staged)
+        if made_now is not None:
+            made_now.remove()
 
     @abstractmethod
     def _stage(self, folder: str) -> None:
@@ -90,11 +102,14 @@ class TableReplay(Replay):
     def _stage(self, folder: str) -> None:
         extent = self.rows.agg(F.min(self._slot), F.max(self._slot), F.count("*"))
         first, last, size = (value or 0 for value in extent.collect()[0])
-        capacity = self.spark.sparkContext.defaultParallelism * _ROWS_PER_CORE_AND_DELIVERY
-        deliveries = self._deliveries or max(_LEAST_DELIVERIES, math.ceil(size / capacity))
+        rows_per_core = size / self.spark.sparkContext.defaultParallelism
+        needed = math.ceil(rows_per_core / _ROWS_PER_CORE_AND_DELIVERY)
+        deliveries = self._deliveries or max(_LEAST_DELIVERIES, needed)
         delivery = F.floor((self._slot - first) / math.ceil((last - first + 1) / deliveries))
-        with defaulting(self.spark, WRITE_DEFAULTS):
-            self.rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(folder)
+        file_rows = max(_LEAST_ROWS_PER_FILE, math.ceil(rows_per_core / deliveries))
+        writer = self.rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
+        with defaulting(self.spark, _STAGING_DEFAULTS):
+            writer.option("maxRecordsPerFile", file_rows).parquet(folder)
 
     def _stream(self, inbox: str) -> DataFrame:
         return folder_stream(self.spark, inbox, self.rows.schema.toDDL())

@@ -7,8 +7,8 @@ from botsieve.functions.times import floor_to
 from botsieve.operators.detection import offences
 from botsieve.operators.ordered import with_chain_number
 from botsieve.rules import RUNNING, Rule
-from botsieve.sources.folders import Scratch
 from botsieve.sources.stored import AppendTable, KeyedTable
+from botsieve.streaming.base import TriggerCache
 from botsieve.streaming.counts import CountingJob
 
 
@@ -24,10 +24,10 @@ class BotAlerts(CountingJob):
             spark, f"{work}/alerted", "ip STRING, last BIGINT, alerts BIGINT", ["ip"]
         )
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         detections = offences(self.updates(batched, totals, batch_id), self.rule)
         known = self._alerted.read(before=batch_id).join(totals, "ip", "left_semi")
-        listings = scratch.keep(self._listings(detections, known))
+        listings = cache.keep(self._listings(detections, known))
         new = listings.where("alerts IS NULL").withColumn("alerted_at", F.timestamp_seconds("first"))
         self.output.write(new, batch_id)
         latest = listings.groupBy("ip").agg(

@@ -4,10 +4,11 @@ from abc import ABC, abstractmethod
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from botsieve.session import WRITE_DEFAULTS, defaulting, is_local, new_folder, overriding
-from botsieve.sources.folders import Folder, Scratch
+from botsieve.sources.folders import Folder
 from botsieve.sources.replay import Replay
 from botsieve.sources.stored import SEED_VERSION, Table, no_rows
 
@@ -19,9 +20,17 @@ _DEFAULTS = {
     # State may outgrow the heap, and a trigger should save only the keys that it changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_INTERNALS}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job emits anything without input, and closed windows are evicted by the next trigger.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_TRIGGER_SETTINGS = {
+    # Spark turns adaptive execution off for a stateful query, but what follows the state is batch.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Compressing costs more than it saves for rows that are held for seconds.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 # On a local disk, Spark's default checkpoint writer starts several processes for each rename.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -47,6 +56,36 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that its source holds."""
+    query.processAllAvailable()
+    if not query.isActive:
+        raise query.exception() or RuntimeError("the query was stopped before it had caught up")
+
+
+class TriggerCache:
+    """Holds the intermediate results of one trigger on the executors until the trigger ends.
+
+    They keep their lineage, so Spark recomputes whatever is lost with an executor.
+    """
+
+    def __init__(self) -> None:
+        self._held: list[DataFrame] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        for rows in reversed(self._held):
+            rows.unpersist()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute all of ``rows`` now, which also tells Spark their true size."""
+        self._held.append(rows.persist())
+        rows.select().write.format("noop").mode("append").save()
+        return rows
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and working state in the folder ``work``.
 
@@ -79,9 +118,15 @@ class StreamJob(ABC):
             query.stop()
 
     def play(self, capture: Replay) -> Self:
-        """Run through a replay, stopping after each delivery and resuming for the next."""
-        for stream in capture.play(f"{self.work}/replay"):
-            self.drain(stream)
+        """Run through a replay, or through the rest of one that was interrupted, then stop."""
+        with capture.opened(f"{self.work}/replay") as inbox:
+            query = self.start(inbox.stream, every_seconds=0)
+            try:
+                catch_up(query)
+                while inbox.deliver_next():
+                    catch_up(query)
+            finally:
+                query.stop()
         return self
 
     @abstractmethod
@@ -119,7 +164,7 @@ class BatchwiseJob(StreamJob):
     """A job that finishes each trigger with batch operators and writes under the trigger's id.
 
     A stateful job does its streaming aggregation in :meth:`prepare`. The updated rows are then
-    stored before :meth:`process` sees them, so that Spark's state advances exactly once per
+    cached before :meth:`process` sees them, so that Spark's state advances exactly once per
     trigger however often they are read.
     """
 
@@ -134,7 +179,7 @@ class BatchwiseJob(StreamJob):
         return stream
 
     @abstractmethod
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         """Handle one trigger's rows. Doing so twice must leave the same tables."""
 
     def published_tables(self) -> list[Table]:
@@ -157,7 +202,8 @@ class BatchwiseJob(StreamJob):
                 raise ValueError(f"{table.path} was not written under {self.checkpoint}")
 
     def _on_trigger(self, rows: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for a stateful query, but from here on all is batch.
-        adaptive = overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-        with adaptive, Scratch(self.spark) as scratch:
-            self.process(scratch.keep(rows) if self.stateful else rows, batch_id, scratch)
+        with overriding(rows.sparkSession, _TRIGGER_SETTINGS), TriggerCache() as cache:
+            if self.stateful:
+                # Spark fails to cache the rows of a sorting aggregation unless they are projected.
+                rows = cache.keep(rows.withColumn("_projected", F.lit(True))).drop("_projected")
+            self.process(rows, batch_id, cache)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from botsieve.operators.counting import with_clock
 from botsieve.operators.tagging import clock_span
 from botsieve.rules import WINDOWED, Rule
-from botsieve.sources.folders import Scratch
 from botsieve.sources.stored import AppendTable, SnapshotTable
-from botsieve.streaming.base import BatchwiseJob
+from botsieve.streaming.base import BatchwiseJob, TriggerCache
 
 
 class WholeBatches(BatchwiseJob):
@@ -29,7 +28,7 @@ class WholeBatches(BatchwiseJob):
         self.rule = rule
         self._held = SnapshotTable(spark, f"{work}/held", schema, retained=2)
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         part = 2 * batch_id
         flushed = self.output.newest(before=part) == part - 1
         if not flushed:

@@ -16,9 +16,8 @@ from botsieve import schemas
 from botsieve.operators import counting, lateness
 from botsieve.operators.joins import fits_broadcast
 from botsieve.rules import RUNNING, WINDOWED, Rule
-from botsieve.sources.folders import Scratch
 from botsieve.sources.stored import AppendTable, KeyedTable, SnapshotTable, Table
-from botsieve.streaming.base import BatchwiseJob
+from botsieve.streaming.base import BatchwiseJob, TriggerCache
 
 
 def window_totals(events: DataFrame, rule: Rule) -> DataFrame:
@@ -69,13 +68,13 @@ class CountingJob(BatchwiseJob):
             totals = totals.where(F.col("total") >= self.rule.least_offence)
         return events.unionByName(totals, allowMissingColumns=True)
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         events = rows.where("total IS NULL").select(*self.event_columns)
         totals = rows.where("total IS NOT NULL").select("ip", "window", "total")
-        self.count(counting.in_batches(events, self.rule), totals, batch_id, scratch)
+        self.count(counting.in_batches(events, self.rule), totals, batch_id, cache)
 
     @abstractmethod
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         """Handle one trigger's events, given the totals at its end."""
 
     def updates(self, batched: DataFrame, totals: DataFrame, batch_id: int) -> DataFrame:
@@ -99,9 +98,17 @@ class WindowCounts(CountingJob):
         schema = "window_start TIMESTAMP, window_end TIMESTAMP, ip STRING, requests BIGINT"
         super().__init__(spark, KeyedTable(spark, output, schema, ["window_start", "ip"]), work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        updates = self.updates(batched, totals, batch_id)
-        latest = updates.groupBy("ip", "window").agg(F.max("requests").alias("requests"))
+    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+        if self.rule.lateness_seconds is not None:
+            batched = lateness.with_marks(batched, self._marks.advance(batched, batch_id))
+        # A window that gained an event on time had no late ones in its total before this trigger.
+        latest = (
+            batched.select("ip", "window", lateness.is_late(self.rule).alias("late"))
+            .unionByName(totals, allowMissingColumns=True)
+            .groupBy("ip", "window")
+            .agg(F.expr("max(total) - count_if(late) AS requests"), F.every("late").alias("closed"))
+            .where("NOT closed")
+        )
         self.output.merge(latest.select("*", *counting.window_edges(self.rule)), batch_id)
 
 
@@ -114,7 +121,7 @@ class CountUpdates(CountingJob):
         )
         super().__init__(spark, AppendTable(spark, output, schema), work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         batch_time = F.timestamp_seconds("clock").alias("batch_time")
         updates = self.updates(batched, totals, batch_id)
         self.output.write(updates.select("*", batch_time, *counting.window_edges(self.rule)), batch_id)
@@ -133,10 +140,11 @@ class RunningCounts(CountingJob):
         schema = f"time_from TIMESTAMP, time_to TIMESTAMP, {schemas.EVENT}, running_count BIGINT"
         super().__init__(spark, AppendTable(spark, output, schema), work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         if self.rule.lateness_seconds is not None:
             batched = lateness.on_time(batched, self._marks.advance(batched, batch_id), self.rule)
-        self.output.write(counting.running_counts_by_arrival(batched, totals, self.rule), batch_id)
+        ranked = cache.keep(counting.ranked_by_arrival(batched, totals))
+        self.output.write(counting.numbered_events(ranked, self.rule), batch_id)
 
 
 class LateEvents(BatchwiseJob):
@@ -153,6 +161,6 @@ class LateEvents(BatchwiseJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return counting.in_batches(stream, self.rule)
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         marks = self._marks.advance(rows, batch_id)
         self.output.write(lateness.late_events(rows, marks, self.rule), batch_id)

@@ -1,7 +1,6 @@
 """The detectors: from a stream of events to a current registry and a table of flagged events."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from botsieve import schemas
 from botsieve.operators import detection, tagging
@@ -9,8 +8,8 @@ from botsieve.operators.counting import ARRIVAL_ORDER
 from botsieve.operators.parsing import parse_records
 from botsieve.operators.registry import age_at, age_at_last_visit, registry_upsert
 from botsieve.rules import WINDOWED, Expiry, Rule
-from botsieve.sources.folders import Scratch
 from botsieve.sources.stored import AppendTable, Sink, SnapshotTable, Table
+from botsieve.streaming.base import TriggerCache
 from botsieve.streaming.counts import CountingJob
 
 
@@ -35,12 +34,12 @@ class RegistryKeeper(CountingJob):
         self.mirror = mirror
         super().__init__(spark, self.registry, work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         span = tagging.clock_span(batched)
         if span is not None:
             updates = self.updates(batched, totals, batch_id)
-            found = scratch.keep(detection.offences(updates, self.rule))
-            self.apply(batched, found, span, batch_id, scratch)
+            found = cache.keep(detection.offences(updates, self.rule))
+            self.apply(batched, found, span, batch_id, cache)
 
     def apply(
         self,
@@ -48,7 +47,7 @@ class RegistryKeeper(CountingJob):
         detections: DataFrame,
         span: tagging.ClockSpan,
         batch_id: int,
-        scratch: Scratch,
+        cache: TriggerCache,
     ) -> None:
         """Bring the registry to where a trigger's batches, taken one by one, would leave it.
 
@@ -97,15 +96,15 @@ class BotDetector(RegistryKeeper):
         detections: DataFrame,
         span: tagging.ClockSpan,
         batch_id: int,
-        scratch: Scratch,
+        cache: TriggerCache,
     ) -> None:
-        super().apply(batched, detections, span, batch_id, scratch)
+        super().apply(batched, detections, span, batch_id, cache)
         entries = self.registry.read(before=batch_id)
         periods = tagging.detection_periods(detections, self.rule).unionByName(
             tagging.entry_periods(entries, detections, span, self.rule)
         )
-        schedule = scratch.keep(tagging.listing_schedule(periods))
-        flagged = tagging.with_listed_at_clock(batched, schedule)
+        schedule = cache.keep(tagging.listing_schedule(periods, self.rule))
+        flagged = tagging.with_listed_at_clock(batched, schedule, self.rule)
         self.tagged.write(flagged.select(*tagging.TAGGED_COLUMNS), batch_id)
 
     def published_tables(self) -> list[Table]:

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from botsieve import schemas
 from botsieve.functions.times import utc_date
 from botsieve.operators.parsing import parse_lines, parse_records
-from botsieve.sources.folders import Scratch
 from botsieve.sources.stored import AppendTable
 from botsieve.sources.topic import DEFAULT_TOPIC, as_messages
-from botsieve.streaming.base import AppendingJob, BatchwiseJob
+from botsieve.streaming.base import AppendingJob, BatchwiseJob, TriggerCache
 
 
 class LogForwarder(AppendingJob):
@@ -65,7 +64,7 @@ class TopicArchive(BatchwiseJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("received_date", utc_date("received_at"))
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         arrival = F.unix_micros("received_at")
         bounds = rows.agg(F.min(arrival), F.max(arrival)).collect()[0]
         first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)

@@ -13,9 +13,8 @@ from botsieve.operators.counting import countable, in_windows, is_click, is_view
 from botsieve.operators.detection import offends
 from botsieve.operators.ordered import with_chain_number
 from botsieve.rules import WINDOWED, Rule
-from botsieve.sources.folders import Scratch
 from botsieve.sources.stored import KeyedTable, SnapshotTable
-from botsieve.streaming.base import BatchwiseJob
+from botsieve.streaming.base import BatchwiseJob, TriggerCache
 from botsieve.streaming.counts import CountingJob
 
 
@@ -67,7 +66,7 @@ class SustainedRates(BatchwiseJob):
         sliding = counts.select("ip", F.inline(F.array(*windows)))
         return sliding.where(F.col("requests") >= self.least_requests)
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         self.output.merge(rows.withColumn("deleted", offends(self.rule, "peak_requests")), batch_id)
 
 
@@ -99,8 +98,8 @@ class Sessions(CountingJob):
         super().__init__(spark, table, work, replace(rule, lateness_seconds=None))
         self.gap_seconds = gap_seconds
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        pieces = scratch.keep(self._pieces(batched, totals))
+    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+        pieces = cache.keep(self._pieces(batched, totals))
         stored = (
             self.output.read(before=batch_id)
             .join(pieces, "ip", "left_semi")
@@ -178,7 +177,7 @@ class ClicksWithoutView(BatchwiseJob):
         clicks = events.where(is_click()).select(*self._CLICK)
         return clicks.unionByName(views.drop("clicked"), allowMissingColumns=True)
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         views = rows.where("stretch IS NOT NULL").drop("unix_time")
         clicks = rows.where("stretch IS NULL").select(*self._CLICK, F.lit(1).alias("click_count"))
         reported = self.output.read(before=batch_id).withColumn("reported", F.lit(True))
@@ -216,7 +215,7 @@ class TopTalkers(BatchwiseJob):
         events = countable(stream).select(utc_hour("unix_time").alias("hour_start"), sender_and_all)
         return events.groupBy("hour_start", "ip").agg(F.count("*").alias("requests"))
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         hours = rows.where("ip IS NULL").select("hour_start", F.col("requests").alias("traffic"))
         ranking = self.output.read(before=batch_id)
         contenders = (

@@ -8,9 +8,8 @@ from botsieve import schemas
 from botsieve.operators import changes, tagging
 from botsieve.operators.counting import with_clock
 from botsieve.rules import WINDOWED, Rule
-from botsieve.sources.folders import Scratch
 from botsieve.sources.stored import AppendTable, SnapshotTable
-from botsieve.streaming.base import BatchwiseJob
+from botsieve.streaming.base import BatchwiseJob, TriggerCache
 
 
 class ChangeFollower(BatchwiseJob):
@@ -27,7 +26,7 @@ class ChangeFollower(BatchwiseJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return changes.last_changes(stream)
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         registry = self.output.read(before=batch_id)
         self.output.replace(changes.apply_last_changes(registry, rows), batch_id)
 
@@ -46,7 +45,7 @@ class RegistryTagger(BatchwiseJob):
         super().__init__(spark, AppendTable(spark, output, schemas.TAGGED_EVENT), work)
         self.read_registry = read_registry
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         self.output.write(tagging.tag_events(rows, self.read_registry()), batch_id)
 
 
@@ -73,10 +72,10 @@ class ChangeLogTagger(RegistryTagger):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_clock(stream, self.rule)
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         span = tagging.clock_span(rows)
         if span is None:
             return
         periods = changes.change_periods(self.read_registry(), self.read_changes(), span, self.rule)
-        schedule = scratch.keep(tagging.listing_schedule(periods))
-        self.output.write(tagging.with_listed_at_clock(rows, schedule), batch_id)
+        schedule = cache.keep(tagging.listing_schedule(periods, self.rule))
+        self.output.write(tagging.with_listed_at_clock(rows, schedule, self.rule), batch_id)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from botsieve.models import features
 from botsieve.models.classifier import Classifier
-from botsieve.sources.folders import Scratch
 from botsieve.sources.stored import AppendTable, KeyedTable
-from botsieve.streaming.base import BatchwiseJob
+from botsieve.streaming.base import BatchwiseJob, TriggerCache
 
 
 class EarlyScores(BatchwiseJob):
@@ -26,10 +25,10 @@ class EarlyScores(BatchwiseJob):
             spark, f"{work}/openings", f"{features.OPENING_SCHEMA}, scored BOOLEAN", ["ip"]
         )
 
-    def process(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
         seen = self._seen.read(before=batch_id).withColumnRenamed("opening", "earlier")
         continued = F.slice(F.sort_array(F.concat("earlier", "opening")), 1, self.length)
-        grown = scratch.keep(
+        grown = cache.keep(
             features.openings(rows, self.length)
             .join(seen, "ip", "left")
             .where("scored IS NOT TRUE")

@@ -17,8 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Not a whole number of hours from UTC, to expose anything that depends on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -77,9 +77,11 @@ def test_a_stream_cut_inside_batches_is_put_together_first(spark, tmp_path):
 
 def test_an_interrupted_replay_goes_on_and_a_finished_one_adds_nothing(spark):
     job, replay = seeded_detector(spark), odd_replay(spark, deliveries=5)
-    deliveries = replay.play(f"{job.work}/replay")
-    job.drain(next(deliveries))
-    next(deliveries)
+    with pytest.raises(KeyboardInterrupt), replay.opened(f"{job.work}/replay") as inbox:
+        inbox.deliver_next()
+        job.drain(inbox.stream)
+        inbox.deliver_next()
+        raise KeyboardInterrupt
     for _ in range(2):
         assert_detected_batch_by_batch(BotDetector(spark, job.tagged.path, job.work).play(replay))
 

@@ -3,11 +3,14 @@ from functools import partial
 import pytest
 
 from botsieve import WINDOWED, schemas
+from botsieve.session import overriding
 from botsieve.streaming import counts, monitors
 from botsieve.streaming.alerts import BotAlerts
 from botsieve.streaming.registry import ChangeFollower, ChangeLogTagger
 from tests.traffic import T0, Inbox, assert_rows, burst, frame
 
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 
 @pytest.fixture
 def inbox(spark, tmp_path):
@@ -39,7 +42,8 @@ def test_closed_windows_leave_the_state(spark, inbox):
     job, held = counts.WindowCounts.in_new_folder(spark), []
     crowd = [event for ip in range(50) for event in burst(str(ip), 1, 0)]
     for events in (crowd, burst("a", 1, 100), burst("a", 1, 105)):
-        query = job.start(inbox.deliver(events), every_seconds=None)
+        with overriding(spark, {COUNT_STATE_ROWS: "true"}):
+            query = job.start(inbox.deliver(events), every_seconds=None)
         query.awaitTermination()
         held.append(query.lastProgress.stateOperators[0].numRowsTotal)
     assert (held[0], held[-1]) == (50, 1)
