@@ -25,7 +25,8 @@ def _total(value: Column | str, where: Column | None = None) -> Column:
 def _one_row_each(rows: DataFrame, reports: Sequence[dict[str, Column | int]]) -> DataFrame:
     """Aggregate all ``rows``, even none, into one output row per report."""
     structs = [
-        F.struct(*(F.lit(value).alias(name) for name, value in report.items())) for report in reports
+        F.struct(*(F.lit(value).alias(name) for name, value in report.items()))
+        for report in reports
     ]
     return rows.agg(F.array(*structs).alias("reports")).select(F.inline("reports"))
 

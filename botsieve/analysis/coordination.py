@@ -73,7 +73,8 @@ def _bursts(events: DataFrame, least_shared: int, rule: Rule) -> DataFrame:
         window_counts(events, rule)
         # Nested so that only offences, and not all events, have their address checked.
         .where(F.when(offends(rule), is_ipv4("ip")))
-        .select("ip", leading_octets("ip", 2).alias("network"), F.col("window_start").alias("window"))
+        .select("ip", F.col("window_start").alias("window"))
+        .withColumn("network", leading_octets("ip", 2))
         .withColumn("crowd", F.count("*").over(Window.partitionBy(*_CROWD)))
         .withColumn("rank", F.row_number().over(address.orderBy(F.desc("crowd"), "window")))
         .withColumns({"offences": F.count("*").over(address), "aside": F.sort_array(aside)})
@@ -85,14 +86,12 @@ def _obvious_links(bursts: DataFrame, least_shared: int) -> DataFrame:
     """Link addresses that agree on enough of their most crowded windows to the least of them."""
     considered = least_shared + _SPARE_WINDOWS
     choices = combinations(range(considered), least_shared)
-    signatures = ", ".join(
-        "array(" + ", ".join(f"get(windows, {index})" for index in choice) + ")" for choice in choices
-    )
+    signatures = F.array(*(F.array(*(F.get("windows", i) for i in choice)) for choice in choices))
     return (
         bursts.where(F.col("rank") <= considered)
         .groupBy("ip", "network")
         .agg(F.sort_array(F.collect_list("window")).alias("windows"))
-        .withColumn("signature", F.expr(f"explode(array({signatures}))"))
+        .withColumn("signature", F.explode(signatures))
         .where(F.col("signature")[least_shared - 1].isNotNull())
         .select("ip", F.min("ip").over(Window.partitionBy("network", "signature")).alias("least"))
     )

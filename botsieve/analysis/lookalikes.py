@@ -45,8 +45,8 @@ def bot_lookalikes(
     suspects = profiles.where("NOT offender")
 
     # One bot per bucket settles most members of a large botnet. Only the rest meet all the bots.
-    spokesmen = materialize(bots.groupBy("bucket").agg(F.min("bot").alias("bot")))
-    tried = lookup(suspects.select("profile", bucket), spokesmen, ["bucket"], "inner")
+    delegates = materialize(bots.groupBy("bucket").agg(F.min("bot").alias("bot")))
+    tried = lookup(suspects.select("profile", bucket), delegates, ["bucket"], "inner")
     settled = materialize(_best_matches(tried, least_similarity))
     remaining = suspects.join(settled, "profile", "left_anti").select("profile", bucket)
     others = _best_matches(tiled_join(remaining, bots, ["bucket"]), least_similarity)
@@ -98,7 +98,7 @@ def _best_matches(candidates: DataFrame, least_similarity: float) -> DataFrame:
     shared = F.size(F.array_intersect("profile", "bot.profile"))
     similarity = shared / (F.size("profile") + F.size("bot.profile") - shared)
     return (
-        candidates.select("profile", F.col("bot.ip").alias("bot_ip"), similarity.alias("similarity"))
+        candidates.withColumns({"bot_ip": F.col("bot.ip"), "similarity": similarity})
         .where(F.col("similarity") >= least_similarity)
         .groupBy("profile")
         .agg(F.max(F.struct("similarity", "bot_ip")).alias("best"))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.times import floor_to
+from botsieve.functions.times import DAY, floor_to
 from botsieve.operators import counting
 from botsieve.operators.detection import offences, offends, one_per_ip
 from botsieve.operators.joins import lookup
-from botsieve.operators.ordered import in_time_segments, with_rank
+from botsieve.operators.lateness import is_late
+from botsieve.operators.ordered import in_time_segments, with_preceding, with_rank
 from botsieve.rules import RUNNING, WINDOWED, Rule
 from botsieve.session import materialize
 
@@ -75,6 +76,35 @@ def boundary_evaders(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     )
 
 
+def watermark_pushers(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
+    """The addresses whose fast clocks closed windows early, and the events that this cost.
+
+    One event from the future moves the watermark for everybody, so a single sender can blind the
+    windowed detector. An event is lost if it is late although its window was still open by
+    the batch's clock. It is charged to the sender of the newest event time at that moment.
+    """
+    batched = counting.in_batches(events, rule)
+    batches = batched.groupBy("clock").agg(F.max(F.struct("second", "ip")).alias("newest"))
+    days = [floor_to("clock", DAY)]
+    ahead = materialize(
+        with_preceding(batches, [], days, ["clock"], maxima={"holder": "newest"})
+        .selectExpr("clock", "holder.second AS newest_before", "holder.ip AS pusher")
+        .where("newest_before > clock")
+    )
+    return (
+        lookup(batched, ahead, ["clock"], "inner")
+        .where(is_late(rule) & ~is_late(rule, newest="clock"))
+        .groupBy("pusher")
+        .agg(
+            F.count("*").alias("lost_events"),
+            F.timestamp_seconds(F.min("clock")).alias("first_loss"),
+            F.timestamp_seconds(F.max("clock")).alias("last_loss"),
+            F.expr("max(newest_before - clock)").alias("lead_seconds"),
+        )
+        .withColumnRenamed("pusher", "ip")
+    )
+
+
 def review_sample(
     events: DataFrame, labels: DataFrame, per_band: int = 50, seed: int = 0, rule: Rule = WINDOWED
 ) -> DataFrame:

@@ -59,12 +59,13 @@ def heavy_addresses(events: DataFrame, share: float = 0.002) -> DataFrame:
     in two levels, so that no task has to take one from every input partition.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(ip, {tracked})")
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
         events.where("ip IS NOT NULL")
         .select("ip", (F.spark_partition_id() % shuffle_partitions(events)).alias("merger"))
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(ip, {tracked}) AS sketch"), F.count("*").alias("seen"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("seen"))
         # A constant key, because combining fails in a global aggregation that has no input.
         .groupBy(F.lit("all"))
         .agg(F.expr(top).alias("top"), F.sum("seen").alias("total_events"))
@@ -95,8 +96,8 @@ class RegistryFilter:
         blank = F.array_repeat(F.lit(0), self._WORDS)
         last = registry.sparkSession.range(1).select(F.lit(blocks - 1), blank)
         words = F.array(*(F.bit_or(F.col("bits")[word]) for word in range(self._WORDS)))
-        filled = entries.union(last).toDF("block", "bits").groupBy("block").agg(words.alias("words"))
-        self._table.replace(filled)
+        filled = entries.union(last).toDF("block", "bits").groupBy("block")
+        self._table.replace(filled.agg(words.alias("words")))
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """Add ``maybe_listed`` for each row's ``ip``, from the filter alone."""

@@ -18,7 +18,7 @@ from botsieve.rules import PRESETS, Rule
 from botsieve.session import build_session
 from botsieve.sources import external, topic
 from botsieve.sources.logs import log_scan
-from botsieve.sources.replay import TableReplay, folder_stream
+from botsieve.sources.replay import TableReplay
 from botsieve.streaming.base import TRIGGER_SECONDS, start_query
 from botsieve.streaming.detector import BotDetector, TopicDetector
 from botsieve.streaming.ingest import LogForwarder, LogIngest
@@ -40,7 +40,8 @@ def serve(args: argparse.Namespace) -> None:
         subscription = topic.Subscription(args.servers, args.topic, args.starting_offsets)
         records = topic.topic_scan(spark, subscription)
     else:
-        records = folder_stream(spark, args.records, schemas.TOPIC_RECORD)
+        bookmark = f"{args.work}/bookmark" if args.starting_offsets == "latest" else None
+        records = topic.folder_scan(spark, args.records, bookmark)
     job = _detector(LiveDetector, spark, args)
     _run_until_stopped(job.start(records, args.every_seconds))
 
@@ -104,7 +105,9 @@ def _rule(args: argparse.Namespace) -> Rule:
     return replace(PRESETS[args.rule], **given)
 
 
-def _detector(kind: type[BotDetector], spark: SparkSession, args: argparse.Namespace) -> BotDetector:
+def _detector(
+    kind: type[BotDetector], spark: SparkSession, args: argparse.Namespace
+) -> BotDetector:
     output = external.cassandra_sink(*args.cassandra) if args.cassandra else args.output
     mirror = external.redis_sink(args.redis, f"{_ORIGINS[args.rule]}:") if args.redis else None
     job = kind(spark, output, args.work, _rule(args), args.registry, mirror)
@@ -141,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--servers", help="Kafka bootstrap servers")
     source.add_argument("--records", help="folder of Parquet topic records, in place of a broker")
     options.add_argument("--topic", default=topic.DEFAULT_TOPIC)
-    options.add_argument("--starting-offsets", default="latest", help="used on the first start")
+    options.add_argument("--starting-offsets", choices=["latest", "earliest"], default="latest")
     _add_detector_options(options)
     _add_trigger_options(options)
 
@@ -177,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(query)
     options.add_argument("name", choices=all_queries(), metavar="name", help="see 'queries'")
     options.add_argument("tables", help="folder of captured tables")
-    options.add_argument("--output", help="new folder for the result; by default a preview is shown")
+    options.add_argument("--output", help="new folder for the result, in place of a preview")
 
     command(queries)
     return parser
@@ -197,7 +200,7 @@ def _add_detector_options(options: argparse.ArgumentParser) -> None:
 def _add_rule_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--rule", choices=PRESETS, default="windowed")
     for name in _RULE_OPTIONS:
-        options.add_argument(f"--{name.replace('_', '-')}", type=int, help="overrides the rule's own")
+        options.add_argument(f"--{name.replace('_', '-')}", type=int, help="overrides the rule")
 
 
 def _add_work_option(options: argparse.ArgumentParser) -> None:
@@ -206,7 +209,7 @@ def _add_work_option(options: argparse.ArgumentParser) -> None:
 
 def _add_trigger_options(options: argparse.ArgumentParser) -> None:
     timing = options.add_mutually_exclusive_group()
-    timing.add_argument("--every-seconds", type=int, default=TRIGGER_SECONDS, help="trigger interval")
+    timing.add_argument("--every-seconds", type=int, default=TRIGGER_SECONDS)
     timing.add_argument(
         "--drain",
         dest="every_seconds",

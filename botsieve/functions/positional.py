@@ -21,7 +21,7 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 
 # How nearly all lines look. Their values can be cut out directly, which is several times faster.
 _USUAL = (
-    r'\A\[?\{"unix_time": [0-9]++, "category_id": [0-9]++, '
+    r'\A\[?\{"unix_time": [1-9][0-9]*+, "category_id": [1-9][0-9]*+, '
     r'"ip": "[0-9.]++", "type": "[a-z]++"\}[,\]]?\z'
 )
 
@@ -35,6 +35,11 @@ def _tokens(line: Column | str) -> Column:
     return F.regexp_extract(_unframed(line), _WELL_FORMED, 0)
 
 
+def is_usual(line: Column | str) -> Column:
+    """Whether a line is in the plain form that reads the same by position and as JSON."""
+    return F.rlike(line, F.lit(_USUAL))
+
+
 def field_values(line: Column | str) -> Column:
     """A line's values in order; none unless it is four or more tokens with one value each."""
     usual = F.array(
@@ -44,7 +49,7 @@ def field_values(line: Column | str) -> Column:
         _cut(line, '"', '"', 12),
     )
     general = F.regexp_extract_all(_tokens(line), F.lit(":([^,:]++)"), 1)
-    return F.when(F.rlike(line, F.lit(_USUAL)), usual).otherwise(general)
+    return F.when(is_usual(line), usual).otherwise(general)
 
 
 def _cut(line: Column | str, opener: str, closer: str, occurrence: int) -> Column:

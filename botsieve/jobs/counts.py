@@ -11,6 +11,7 @@ from botsieve.rules import WINDOWED, Rule
 from botsieve.sources.folders import Folder
 from botsieve.sources.stored import KeyedTable
 
+_SCHEMA = "window_start TIMESTAMP, ip STRING, requests BIGINT, loads BIGINT, last_load TIMESTAMP"
 _KEY = ["window_start", "ip"]
 
 
@@ -31,9 +32,8 @@ class IncrementalCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: Rule = WINDOWED):
-        schema = "window_start TIMESTAMP, ip STRING, requests BIGINT, loads BIGINT, last_load TIMESTAMP"
         self._spark = spark
-        self._table = KeyedTable(spark, path, schema, _KEY)
+        self._table = KeyedTable(spark, path, _SCHEMA, _KEY)
         self._rule = rule
 
     def merge_load(self, start: int, events: DataFrame) -> None:
@@ -47,7 +47,7 @@ class IncrementalCounts:
         newest = self._table.newest()
         if newest is not None and start < newest:
             raise ValueError(f"load {start} is older than load {newest}, which is already merged")
-        stored = self._table.read(before=start).select(*_KEY, F.col("requests").alias("old"), "loads")
+        stored = self._table.read(before=start).selectExpr(*_KEY, "requests AS old", "loads")
         merged = (
             window_counts(events, self._rule)
             .join(stored, _KEY, "left")

@@ -34,7 +34,7 @@ OPENING_SCHEMA = (
 
 
 def behaviour_features(events: DataFrame) -> DataFrame:
-    """Each address with its number of ``events`` and the ``BEHAVIOUR`` features over all of them."""
+    """Each address with its number of ``events`` and the ``BEHAVIOUR`` features over them."""
     features = [f"{formula} AS {name}" for name, formula in BEHAVIOUR.items()]
     return behaviour_profiles(events).selectExpr("ip", "events", *features)
 
@@ -61,7 +61,7 @@ def opening_features(rows: DataFrame, length: int) -> DataFrame:
     features = [f"{formula} AS {name}" for name, formula in OPENING.items()]
     return (
         rows.where(F.size("opening") == length)
-        .withColumn("seconds", F.expr("sort_array(transform(opening, e -> unix_seconds(e.unix_time)))"))
+        .withColumn("seconds", F.sort_array(F.transform("opening.unix_time", F.unix_seconds)))
         .withColumn("gaps", F.expr(_LOG_GAPS))
         .selectExpr("ip", "element_at(opening, -1).received_at AS completed_at", *features)
     )

@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node's neighbours meet in one task, so this suits graphs whose components have a bounded
     size, however many edges and components there are.
     """
-    pairs = edges.toDF("a", "b").where("a != b")
-    links = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    pairs = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    links = materialize(pairs.where("node != root").distinct())
     while not _all_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())

@@ -110,15 +110,15 @@ def running_counts(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     return numbered_events(ranked, rule)
 
 
-def ranked_by_arrival(batched: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """Prepare :func:`numbered_events` in order of arrival, from :func:`count_updates`' arguments.
+def ranked_by_arrival(batched: DataFrame, updates: DataFrame) -> DataFrame:
+    """Rank the events behind some count ``updates`` by arrival, for :func:`numbered_events`.
 
     Each batch of a window is sorted on its own and starts from the count that it found.
     """
     group = ["ip", "window", "clock"]
     return (
         _ranked_copies(batched, group, ARRIVAL_ORDER)
-        .join(count_updates(batched, totals), group)
+        .join(updates, group)
         .selectExpr("ip", *EVENT_ORDER, "copies", "before + requests - added AS before")
     )
 

@@ -76,7 +76,7 @@ def _salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how:
     run again sends every row where it went before.
     """
     ways = shuffle_partitions(rows)
-    key = F.xxhash64(*keys)
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     heaviest = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count")).take(_SALTED_KEYS)
     is_heavy = key.isin([row.key for row in heaviest])
     salt = F.when(is_heavy, F.spark_partition_id() % ways).otherwise(0)

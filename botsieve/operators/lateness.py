@@ -37,12 +37,12 @@ def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return lookup(rows, marks.select("clock", "newest_before"), ["clock"])
 
 
-def is_late(rule: Rule = WINDOWED) -> Column:
-    """Whether a marked row's ``window`` had closed before its batch. Once closed, it stays so."""
+def is_late(rule: Rule = WINDOWED, newest: str = "newest_before") -> Column:
+    """Whether a row's ``window`` is closed once event time has reached ``newest``."""
     if rule.lateness_seconds is None:
         return F.lit(False)
     closes_at = F.col("window") + (rule.window_seconds + rule.lateness_seconds)
-    return F.coalesce(closes_at <= F.col("newest_before"), F.lit(False))
+    return F.coalesce(closes_at <= F.col(newest), F.lit(False))
 
 
 def on_time(rows: DataFrame, marks: DataFrame, rule: Rule = WINDOWED) -> DataFrame:

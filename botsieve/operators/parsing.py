@@ -12,7 +12,7 @@ EVENT_COLUMNS = ["unix_time", "category_id", "ip", "type"]
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns behind a generator, so that later filters cannot inline and repeat them."""
+    """Add costly columns behind a generator, so that later filters do not compute them again."""
     others = [name for name in rows.columns if name not in columns]
     return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
@@ -77,6 +77,12 @@ def json_events(lines: DataFrame) -> DataFrame:
     ``parser_result`` says what the positional parser makes of the same line: ``same``,
     ``different`` or ``dropped``.
     """
+    usual = positional.is_usual("value")
+    agreed = parse_lines(lines.where(usual)).withColumn("parser_result", F.lit("same"))
+    return agreed.unionByName(_read_both_ways(lines.where(~usual)))
+
+
+def _read_both_ways(lines: DataFrame) -> DataFrame:
     text, members = F.col("_text"), F.col("_members")
     bare = with_columns_once(lines, _text=F.regexp_replace("value", r"\A\[|[,\]]\z", ""))
     objects = with_columns_once(bare, _members=json_text.read_members(text, EVENT_COLUMNS))

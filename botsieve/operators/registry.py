@@ -53,5 +53,5 @@ def expire_sweep(registry: DataFrame, now: int, rule: Rule = WINDOWED) -> DataFr
 
 
 def expire_on_return(registry: DataFrame, visits: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
-    """The entries that were too old when their address was last seen, with their ``age_seconds``."""
+    """The entries that were too old when their address was last seen, with ``age_seconds``."""
     return age_at_last_visit(registry, visits, rule).where("expired").drop("expired")

@@ -89,6 +89,22 @@ LEFT JOIN addresses USING (delay_seconds) GROUP BY ALL
 """
 
 
+def watermark_pushers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses whose clocks ran ahead and made punctual events count as late."""
+    return offenders.watermark_pushers(read_events(spark, data_dir))
+
+
+WATERMARK_PUSHERS_SQL = f"""
+WITH {sql.TIMED}, {sql.MARKED},
+holders AS (
+    SELECT m.clock, max(ip) AS pusher
+    FROM marks m JOIN timed e ON t = newest AND e.clock < m.clock GROUP BY m.clock)
+SELECT pusher AS ip, count(*) AS lost_events, {sql.at("min(clock)")} AS first_loss,
+       {sql.at("max(clock)")} AS last_loss, max(newest - clock) AS lead_seconds
+FROM marked JOIN holders USING (clock) WHERE late AND w + 10 + 20 > clock GROUP BY pusher
+"""
+
+
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count rule measured against the labelled addresses at every threshold."""
     labels = read_table(spark, data_dir, "ip_labels")

@@ -20,7 +20,18 @@ from botsieve.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (detectors, detection, streams, logs, topic, registry, backtests, reports, estimates, models)
+_MODULES = (
+    detectors,
+    detection,
+    streams,
+    logs,
+    topic,
+    registry,
+    backtests,
+    reports,
+    estimates,
+    models,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from botsieve import schemas
 from botsieve.jobs.counts import IncrementalCounts, split_into_loads
 from botsieve.jobs.tagged import RevisableTags, append_tagged
 from botsieve.operators import changes, counting, detection, tagging
@@ -9,6 +10,7 @@ from botsieve.plans import sql
 from botsieve.rules import RUNNING, WINDOWED
 from botsieve.session import materialize, new_folder
 from botsieve.sources.captures import read_events, read_registry, read_table
+from botsieve.sources.external import ConnectorSink
 
 
 def flagged_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.running_counts(read_events(spark, data_dir))
 
 
-RUNNING_COUNTS_SQL = sql.numbered_events("t, category_id NULLS FIRST, type NULLS FIRST")
+RUNNING_COUNTS_SQL = sql.numbered_events(sql.EVENT_ORDER)
 
 
 def peak_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def window_peak_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.peak_per_window(read_events(spark, data_dir), counting.ARRIVAL_ORDER)
 
 
-WINDOW_PEAK_EVENTS_SQL = _peaks(sql.NUMBERED_BY_ARRIVAL)
+WINDOW_PEAK_EVENTS_SQL = _peaks(sql.numbered_events(sql.ARRIVAL_ORDER))
 
 
 def window_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +154,16 @@ def tag_events_by_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 TAG_EVENTS_BY_REGISTRY_SQL = TAG_EVENTS_SQL
 
 
+def tagged_sink(spark: SparkSession, data_dir: str, connector: str = "orc") -> DataFrame:
+    """Append the flagged events through a Spark connector and read them back through it."""
+    options = {"path": new_folder(spark, "tagged")}
+    ConnectorSink(connector, options).write(flagged_events(spark, data_dir), batch_id=0)
+    return spark.read.format(connector).schema(schemas.TAGGED_EVENT).options(**options).load()
+
+
+TAGGED_SINK_SQL = FLAGGED_EVENTS_SQL
+
+
 def tagged_table_retag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store flagged events, apply all registry changes, and correct the stored flags."""
     registry = read_registry(spark, data_dir)
@@ -196,7 +208,8 @@ opened AS (
     FROM detected),
 periods AS (
     SELECT ip, period_no, min(d) AS since, max(d) + 600 AS until
-    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ip ORDER BY d) AS period_no FROM opened)
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ip ORDER BY d) AS period_no
+          FROM opened)
     GROUP BY ALL)
 SELECT ip, period_no, {sql.at("since")} AS listed_from, {sql.at("until")} AS listed_until,
        count(*) AS events

@@ -11,6 +11,7 @@ from botsieve.rules import PRESETS, RUNNING, WINDOWED, Rule
 from botsieve.session import new_folder
 from botsieve.sources.captures import read_events, read_registry, read_table
 from botsieve.sources.replay import TableReplay
+from botsieve.sources.topic import folder_scan
 from botsieve.streaming.base import catch_up
 from botsieve.streaming.detector import RegistryKeeper, TopicDetector
 from botsieve.streaming.live import LiveDetector, serving
@@ -112,7 +113,8 @@ EVENT_TAGGING_JOB_SQL = f"""
 WITH {sql.CHANGES},
 states AS (SELECT ip, changed, arg_max(change_kind, change_id) AS kind FROM changes GROUP BY ALL),
 clocked AS (
-    SELECT *, {sql.at(sql.floored(sql.seconds_of("received_at"), 5) + " + 5")} AS clock FROM ad_events)
+    SELECT *, {sql.at(sql.floored(sql.seconds_of("received_at"), 5) + " + 5")} AS clock
+    FROM ad_events)
 SELECT e.ip, category_id, {sql.utc("unix_time")} AS unix_time, type,
        coalesce(kind = 'put', added_time IS NOT NULL) AS is_bot
 FROM clocked e
@@ -124,16 +126,17 @@ LEFT JOIN bot_registry r ON e.ip = r.ip
 def live_bot_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both detectors live, on timed triggers and the wall clock, until they have caught up.
 
-    A folder stands in for the broker, and the whole capture reaches it at once. Returns the events
-    that each ``detector`` stored.
+    A folder stands in for the broker. The detectors subscribe at its latest offsets, and then the
+    whole capture arrives at once. Returns the events that each ``detector`` stored.
     """
     jobs = {name: LiveDetector.in_new_folder(spark, rule=rule) for name, rule in PRESETS.items()}
     for job in jobs.values():
         job.registry.seed(read_registry(spark, data_dir))
     capture = TableReplay(read_table(spark, data_dir, "topic_records"), deliveries=1)
     with capture.opened(new_folder(spark, "topic")) as inbox:
+        records = folder_scan(spark, inbox.folder.path, bookmark=new_folder(spark, "bookmark"))
         inbox.deliver_next()
-        with serving(inbox.stream, *jobs.values()) as queries:
+        with serving(records, *jobs.values()) as queries:
             for query in queries:
                 catch_up(query)
     windowed, running = (

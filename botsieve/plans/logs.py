@@ -72,7 +72,8 @@ FROM judged
 
 def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the well-formed lines, before their numbers are checked."""
-    return _with_joined_fields(parsing.drop_malformed(parsing.parse_fields(_lines(spark, data_dir))))
+    parsed = parsing.parse_fields(_lines(spark, data_dir))
+    return _with_joined_fields(parsing.drop_malformed(parsed))
 
 
 DROP_MALFORMED_SQL = f"{PARSE_FIELDS_SQL} WHERE well_formed"
@@ -111,10 +112,9 @@ SELECT ip, category_id, unix_time, type, ip IN (FROM bots) AS is_bot FROM parsed
 """
 
 
-def log_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the events as a log of JSON lines and return the lines as read back."""
-    events = read_table(spark, data_dir, "ad_events")
-    return jobs.export_log(events, new_folder(spark, "export")).read()
+def log_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event as a JSON log line."""
+    return parsing.render_lines(read_table(spark, data_dir, "ad_events"))
 
 
 def _json_string(text: str) -> str:
@@ -127,7 +127,7 @@ def _json_string(text: str) -> str:
         END FOR c IN string_split({text}, '')], '') || '"', 'null')"""
 
 
-LOG_EXPORT_JOB_SQL = f"""
+LOG_EXPORT_SQL = f"""
 SELECT '{{"unix_time": ' || coalesce(CAST({sql.seconds_of("unix_time")} AS VARCHAR), 'null')
     || ', "category_id": ' || coalesce(CAST(category_id AS VARCHAR), 'null')
     || ', "ip": ' || {_json_string("ip")} || ', "type": ' || {_json_string("type")} || '}}' AS value
@@ -135,6 +135,15 @@ FROM ad_events
 """
 
 
+def log_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the events as a log of JSON lines and return the lines as read back."""
+    events = read_table(spark, data_dir, "ad_events")
+    return jobs.export_log(events, new_folder(spark, "export")).read()
+
+
+LOG_EXPORT_JOB_SQL = LOG_EXPORT_SQL
+
+
 def log_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that the parser drops, each with the reason."""
     return jobs.quarantine_rejects(_lines(spark, data_dir), new_folder(spark, "quarantine")).read()
@@ -177,10 +186,12 @@ def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOG_FILE_AUDIT_SQL = """
 WITH placed AS (
-    SELECT *, line_no = min(line_no) OVER file AS is_first, line_no = max(line_no) OVER file AS is_last
+    SELECT *, line_no = min(line_no) OVER file AS is_first,
+           line_no = max(line_no) OVER file AS is_last
     FROM log_lines WINDOW file AS (PARTITION BY file_name))
 SELECT file_name, count(*) AS line_count,
-       bool_or(is_first AND value LIKE '[%') AS opens, bool_or(is_last AND value LIKE '%]') AS closes,
+       bool_or(is_first AND value LIKE '[%') AS opens,
+       bool_or(is_last AND value LIKE '%]') AS closes,
        count(*) FILTER (NOT is_last AND value NOT LIKE '%,') AS unseparated,
        count(*) FILTER (value = '') AS empty_lines, opens AND closes AND unseparated = 0 AS intact
 FROM placed GROUP BY file_name

@@ -187,12 +187,13 @@ FROM minutes
 """
 
 _HASH_ENTRIES = """fields AS (
-    SELECT *, if(regexp_full_match(field_value, '[0-9]{1,18}'), TRY_CAST(field_value AS BIGINT), NULL)
-           AS number
+    SELECT *, CASE WHEN regexp_full_match(field_value, '[0-9]{1,18}')
+                   THEN TRY_CAST(field_value AS BIGINT) END AS number
     FROM registry_hashes WHERE hash_key LIKE 'bots:%' OR hash_key LIKE 'dbots:%'),
 entries AS (
     SELECT split_part(hash_key, ':', 1) AS origin, hash_key[strpos(hash_key, ':') + 1:] AS ip,
-           max(number) FILTER (field_name = if(hash_key LIKE 'bots:%', 'count', 'requests')) AS requests,
+           max(number) FILTER (field_name = if(hash_key LIKE 'bots:%', 'count', 'requests'))
+               AS requests,
            max(number) FILTER (field_name = 'added_time') AS added_time
     FROM fields GROUP BY hash_key)"""
 
@@ -212,7 +213,8 @@ QUALIFY row_number() OVER (PARTITION BY ip ORDER BY added_time DESC, origin = 'd
 
 def registry_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the entries that the two detectors left in the key-value store."""
-    return hashes.compare_origins(hashes.hash_entries(read_table(spark, data_dir, "registry_hashes")))
+    dump = read_table(spark, data_dir, "registry_hashes")
+    return hashes.compare_origins(hashes.hash_entries(dump))
 
 
 REGISTRY_COMPARE_SQL = f"""
@@ -249,7 +251,8 @@ WITH numbered AS (
 filled AS (
     SELECT bits, n >> bits << bits AS s, count(*) AS addresses, max(added_time) AS latest_added
     FROM numbered GROUP BY ALL HAVING addresses = CAST(1 AS BIGINT) << bits)
-SELECT printf('%d.%d.%d.%d/%d', s >> 24, (s >> 16) % 256, (s >> 8) % 256, s % 256, 32 - bits) AS cidr,
+SELECT printf('%d.%d.%d.%d/%d', s >> 24, (s >> 16) % 256, (s >> 8) % 256, s % 256, 32 - bits)
+           AS cidr,
        addresses, latest_added
 FROM filled block
 ANTI JOIN filled wider

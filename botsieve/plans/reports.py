@@ -48,7 +48,8 @@ def bot_share_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOT_SHARE_ROLLUP_SQL = f"""
 WITH {sql.OFFENDERS}
-SELECT ['hour_category', 'hour', 'category', 'total'][grouping(hour_start, category_id) + 1] AS grain,
+SELECT ['hour_category', 'hour', 'category', 'total'][grouping(hour_start, category_id) + 1]
+           AS grain,
        hour_start, category_id, count(*) AS events, count(o.ip) AS bot_events,
        count(DISTINCT o.ip) AS bots, bot_events / events AS bot_share
 FROM (SELECT *, date_trunc('hour', event_time) AS hour_start FROM timed) e
@@ -59,7 +60,8 @@ GROUP BY CUBE (hour_start, category_id) HAVING events > 0
 
 def category_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily click rate, before and after removing bots."""
-    return traffic.category_click_rates(read_events(spark, data_dir), read_registry(spark, data_dir))
+    events, registry = read_events(spark, data_dir), read_registry(spark, data_dir)
+    return traffic.category_click_rates(events, registry)
 
 
 CATEGORY_CLICK_RATES_SQL = f"""
@@ -70,7 +72,8 @@ SELECT CAST(event_time AS DATE) AS event_date, category_id,
        count(*) FILTER (type = 'view' AND NOT bot) AS clean_views,
        all_clicks / nullif(all_views, 0) AS raw_rate,
        clean_clicks / nullif(clean_views, 0) AS clean_rate
-FROM (SELECT *, ip IN (SELECT ip FROM offenders UNION SELECT ip FROM bot_registry) AS bot FROM timed)
+FROM (SELECT *, ip IN (SELECT ip FROM offenders UNION SELECT ip FROM bot_registry) AS bot
+      FROM timed)
 WHERE category_id IS NOT NULL AND type IN ('click', 'view') GROUP BY event_date, category_id
 """
 

@@ -64,10 +64,10 @@ OFFENDERS = f"""{COUNTS},
 offenders AS (SELECT ip, max(n) AS requests FROM counts WHERE n >= 20 GROUP BY ip)"""
 
 MARKED = """marks AS (
-    SELECT clock,
-           max(max(t)) OVER (ORDER BY clock ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
-    FROM timed GROUP BY clock),
-marked AS (SELECT *, coalesce(w + 10 + 20 <= newest, false) AS late FROM timed JOIN marks USING (clock))"""
+    SELECT clock, max(max(t)) OVER earlier AS newest FROM timed GROUP BY clock
+    WINDOW earlier AS (ORDER BY clock ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+marked AS (
+    SELECT *, coalesce(w + 10 + 20 <= newest, false) AS late FROM timed JOIN marks USING (clock))"""
 
 
 def updates(source: str, name: str = "updates") -> str:
@@ -78,17 +78,18 @@ def updates(source: str, name: str = "updates") -> str:
     FROM {source} GROUP BY ip, w, clock)"""
 
 
-def numbered_events(order: str) -> str:
+def numbered_events(order: str, condition: str = "true") -> str:
     """A statement that numbers the events of each address and window in the given order."""
     return f"""
-WITH {TIMED}
-SELECT {at("w")} AS time_from, {at("w + 9")} AS time_to, event_time AS unix_time,
-       category_id, ip, type, row_number() OVER (PARTITION BY ip, w ORDER BY {order}) AS running_count
-FROM timed
+WITH {TIMED}, {MARKED}
+SELECT {at("w")} AS time_from, {at("w + 9")} AS time_to, event_time AS unix_time, category_id, ip,
+       type, row_number() OVER (PARTITION BY ip, w ORDER BY {order}) AS running_count
+FROM marked WHERE {condition}
 """
 
 
-NUMBERED_BY_ARRIVAL = numbered_events("arrival, t, category_id NULLS FIRST, type NULLS FIRST")
+EVENT_ORDER = "t, category_id NULLS FIRST, type NULLS FIRST"
+ARRIVAL_ORDER = f"arrival, {EVENT_ORDER}"
 
 WINDOWED_HITS = f"""{MARKED},
 {updates("marked WHERE NOT late", "timely_updates")},

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.plans import sql
+from botsieve.rules import WINDOWED
 from botsieve.sources.captures import read_events
 from botsieve.sources.replay import TableReplay
 from botsieve.streaming import counts, monitors
@@ -10,8 +11,11 @@ from botsieve.streaming.alerts import BotAlerts
 from botsieve.streaming.base import StreamJob
 
 
-def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job.in_new_folder(spark).play(TableReplay(read_events(spark, data_dir))).result()
+def _replayed(
+    job: type[StreamJob], spark: SparkSession, data_dir: str, **settings: object
+) -> DataFrame:
+    capture = TableReplay(read_events(spark, data_dir))
+    return job.in_new_folder(spark, **settings).play(capture).result()
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,15 @@ def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(counts.RunningCounts, spark, data_dir)
 
 
-STREAM_RUNNING_COUNTS_SQL = sql.NUMBERED_BY_ARRIVAL
+STREAM_RUNNING_COUNTS_SQL = sql.numbered_events(sql.ARRIVAL_ORDER)
+
+
+def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts with bounded state, which leaves out the events that miss their window."""
+    return _replayed(counts.RunningCounts, spark, data_dir, rule=WINDOWED)
+
+
+STREAM_LATE_DATA_SQL = sql.numbered_events(sql.ARRIVAL_ORDER, "NOT late")
 
 
 def stream_bot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +147,8 @@ hourly AS (
     SELECT date_trunc('hour', event_time) AS hour_start, ip, count(*) AS requests
     FROM timed GROUP BY ALL)
 SELECT hour_start,
-       CAST(row_number() OVER (PARTITION BY hour_start ORDER BY requests DESC, ip) AS INTEGER) AS place,
+       CAST(row_number() OVER (PARTITION BY hour_start ORDER BY requests DESC, ip) AS INT)
+           AS place,
        ip, requests, requests / sum(requests) OVER (PARTITION BY hour_start) AS traffic_share
 FROM hourly QUALIFY place <= 10
 """

@@ -17,6 +17,7 @@ WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _SESSION_DEFAULTS = {
     **WRITE_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # A trigger runs the same few dozen stages every time, more than the default cache can hold.

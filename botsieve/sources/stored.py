@@ -61,8 +61,11 @@ class _NumberedFolders:
         found = Folder(self._spark, self._path).numbered(self._label)
         return [number for number in found if before is None or number < before]
 
+    def holds(self, number: int) -> bool:
+        return Folder(self._spark, self.path_of(number)).exists()
+
     def commit(self, rows: DataFrame, number: int) -> None:
-        if Folder(self._spark, self.path_of(number)).exists():
+        if self.holds(number):
             return
         pending = Folder(self._spark, f"{self._path}/_pending-{uuid.uuid4().hex}")
         writer = rows.select(*self.columns).write.format(self._format)
@@ -73,11 +76,17 @@ class _NumberedFolders:
 
     def load(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given folders, each with its folder's number under the label."""
+        return self._read([self.path_of(number) for number in numbers])
+
+    def load_all(self) -> DataFrame:
+        return self._read([self._path] if Folder(self._spark, self._path).exists() else [])
+
+    def _read(self, paths: list[str]) -> DataFrame:
         schema = f"{self._schema}, {self._label} BIGINT"
-        if not numbers:
+        if not paths:
             return no_rows(self._spark, schema)
         reader = self._spark.read.format(self._format).schema(schema)
-        return reader.option("basePath", self._path).load([self.path_of(n) for n in numbers])
+        return reader.option("basePath", self._path).load(paths)
 
     def release(self, before: int) -> None:
         """Remove the superseded folders that this run wrote. Those of earlier runs stay."""
@@ -98,12 +107,15 @@ class AppendTable:
         """Append a batch, unless it is already there."""
         self._batches.commit(rows, batch_id)
 
-    def newest(self, before: int | None = None) -> int | None:
-        """The id of the last batch, or of the last one ahead of batch ``before``."""
-        return max(self._batches.numbers(before), default=None)
+    def holds(self, batch_id: int) -> bool:
+        return self._batches.holds(batch_id)
+
+    def newest(self) -> int | None:
+        """The id of the last batch, if there is one."""
+        return max(self._batches.numbers(), default=None)
 
     def read(self) -> DataFrame:
-        return self._batches.load(self._batches.numbers()).select(*self._batches.columns)
+        return self._batches.load_all().select(*self._batches.columns)
 
 
 class SnapshotTable:

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from botsieve import schemas
+from botsieve.sources.replay import folder_stream
+from botsieve.sources.stored import SnapshotTable
+
 DEFAULT_TOPIC = "user-click-data"
 
 
@@ -33,6 +37,22 @@ def topic_scan(spark: SparkSession, subscription: Subscription) -> DataFrame:
     return as_records(spark.readStream.format("kafka").options(**subscription.options()).load())
 
 
+def folder_scan(spark: SparkSession, folder: str, bookmark: str | None = None) -> DataFrame:
+    """A stream of the records in a folder of Parquet files that stands in for the broker.
+
+    With a ``bookmark`` it starts at the latest offsets: the first call stores there where each
+    partition ends, and this and all later calls skip what lies before.
+    """
+    records = folder_stream(spark, folder, schemas.TOPIC_RECORD)
+    if bookmark is None:
+        return records
+    present = spark.read.schema(schemas.TOPIC_RECORD).parquet(folder, recursiveFileLookup=True)
+    ends = SnapshotTable(spark, bookmark, "partition_id BIGINT, last_skipped BIGINT")
+    ends.seed(present.groupBy("partition_id").agg(F.max("record_offset").alias("last_skipped")))
+    marked = records.join(ends.read(), "partition_id", "left")
+    return marked.where("last_skipped IS NULL OR record_offset > last_skipped").drop("last_skipped")
+
+
 def as_records(messages: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the column names of a captured topic."""
     return messages.select(

@@ -8,7 +8,7 @@ from botsieve.operators.detection import offences
 from botsieve.operators.ordered import with_chain_number
 from botsieve.rules import RUNNING, Rule
 from botsieve.sources.stored import AppendTable, KeyedTable
-from botsieve.streaming.base import TriggerCache
+from botsieve.streaming.base import Trigger
 from botsieve.streaming.counts import CountingJob
 
 
@@ -24,26 +24,27 @@ class BotAlerts(CountingJob):
             spark, f"{work}/alerted", "ip STRING, last BIGINT, alerts BIGINT", ["ip"]
         )
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
-        detections = offences(self.updates(batched, totals, batch_id), self.rule)
-        known = self._alerted.read(before=batch_id).join(totals, "ip", "left_semi")
-        listings = cache.keep(self._listings(detections, known))
-        new = listings.where("alerts IS NULL").withColumn("alerted_at", F.timestamp_seconds("first"))
-        self.output.write(new, batch_id)
+    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
+        detections = offences(self.updates(batched, totals, trigger), self.rule)
+        known = self._alerted.read(before=trigger.id).join(totals, "ip", "left_semi")
+        listings = trigger.keep(self._listings(detections, known))
+        new = listings.where("alerts IS NULL")
+        self.output.write(new.withColumn("alerted_at", F.timestamp_seconds("first")), trigger.id)
         latest = listings.groupBy("ip").agg(
             F.max("last").alias("last"), F.max("alert_no").alias("alerts")
         )
-        self._alerted.merge(latest, batch_id)
+        self._alerted.merge(latest, trigger.id)
 
     def _listings(self, detections: DataFrame, known: DataFrame) -> DataFrame:
-        """Chain detections into numbered listings. One that began earlier has its ``alerts`` set."""
+        """Chain detections into numbered listings. One that began earlier has ``alerts`` set."""
         ttl = self.rule.ttl_seconds
         pieces = detections.groupBy("ip", floor_to("clock", ttl).alias("piece")).agg(
             F.min("clock").alias("first"),
             F.max("clock").alias("last"),
             F.min_by("requests", F.struct("clock", -F.col("requests"))).alias("requests"),
         )
-        pieces = pieces.unionByName(known.withColumn("first", F.col("last")), allowMissingColumns=True)
+        continued = known.withColumn("first", F.col("last"))
+        pieces = pieces.unionByName(continued, allowMissingColumns=True)
         earlier_alerts = F.coalesce(F.max("alerts").over(Window.partitionBy("ip")) - 1, F.lit(0))
         return (
             with_chain_number(pieces, ["ip"], ttl, "listing")

@@ -63,13 +63,14 @@ def catch_up(query: StreamingQuery) -> None:
         raise query.exception() or RuntimeError("the query was stopped before it had caught up")
 
 
-class TriggerCache:
-    """Holds the intermediate results of one trigger on the executors until the trigger ends.
+class Trigger:
+    """One run of a streaming query: its id, and the intermediate results cached until it ends.
 
-    They keep their lineage, so Spark recomputes whatever is lost with an executor.
+    Those keep their lineage, so Spark recomputes whatever is lost with an executor.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, trigger_id: int):
+        self.id = trigger_id
         self._held: list[DataFrame] = []
 
     def __enter__(self) -> Self:
@@ -179,7 +180,7 @@ class BatchwiseJob(StreamJob):
         return stream
 
     @abstractmethod
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
         """Handle one trigger's rows. Doing so twice must leave the same tables."""
 
     def published_tables(self) -> list[Table]:
@@ -201,9 +202,9 @@ class BatchwiseJob(StreamJob):
             if table.newest() not in (None, SEED_VERSION):
                 raise ValueError(f"{table.path} was not written under {self.checkpoint}")
 
-    def _on_trigger(self, rows: DataFrame, batch_id: int) -> None:
-        with overriding(rows.sparkSession, _TRIGGER_SETTINGS), TriggerCache() as cache:
+    def _on_trigger(self, rows: DataFrame, trigger_id: int) -> None:
+        with overriding(rows.sparkSession, _TRIGGER_SETTINGS), Trigger(trigger_id) as trigger:
             if self.stateful:
                 # Spark fails to cache the rows of a sorting aggregation unless they are projected.
-                rows = cache.keep(rows.withColumn("_projected", F.lit(True))).drop("_projected")
-            self.process(rows, batch_id, cache)
+                rows = trigger.keep(rows.withColumn("_projected", F.lit(True))).drop("_projected")
+            self.process(rows, trigger)

@@ -7,7 +7,7 @@ from botsieve.operators.counting import with_clock
 from botsieve.operators.tagging import clock_span
 from botsieve.rules import WINDOWED, Rule
 from botsieve.sources.stored import AppendTable, SnapshotTable
-from botsieve.streaming.base import BatchwiseJob, TriggerCache
+from botsieve.streaming.base import BatchwiseJob, Trigger
 
 
 class WholeBatches(BatchwiseJob):
@@ -28,19 +28,19 @@ class WholeBatches(BatchwiseJob):
         self.rule = rule
         self._held = SnapshotTable(spark, f"{work}/held", schema, retained=2)
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
-        part = 2 * batch_id
-        flushed = self.output.newest(before=part) == part - 1
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
+        part = 2 * trigger.id
+        flushed = self.output.holds(part - 1)
         if not flushed:
-            rows = rows.unionByName(self._held.read(before=batch_id))
+            rows = rows.unionByName(self._held.read(before=trigger.id))
         batched = with_clock(rows, self.rule)
         span = clock_span(batched)
         complete = F.lit(True) if span is None else F.col("clock") < span.last
         self.output.write(batched.where(complete), part)
-        self._held.replace(batched.where(~complete), batch_id)
+        self._held.replace(batched.where(~complete), trigger.id)
 
     def flush(self) -> None:
         """Release the batch held back. Call it on the drained job once that batch is complete."""
-        batch_id = self._held.newest()
-        if batch_id is not None:
-            self.output.write(self._held.read(), 2 * batch_id + 1)
+        last_trigger = self._held.newest()
+        if last_trigger is not None:
+            self.output.write(self._held.read(), 2 * last_trigger + 1)

@@ -17,7 +17,7 @@ from botsieve.operators import counting, lateness
 from botsieve.operators.joins import fits_broadcast
 from botsieve.rules import RUNNING, WINDOWED, Rule
 from botsieve.sources.stored import AppendTable, KeyedTable, SnapshotTable, Table
-from botsieve.streaming.base import BatchwiseJob, TriggerCache
+from botsieve.streaming.base import BatchwiseJob, Trigger
 
 
 def window_totals(events: DataFrame, rule: Rule) -> DataFrame:
@@ -42,11 +42,11 @@ class HighWaterMarks:
     def __init__(self, spark: SparkSession, work: str):
         self._stored = SnapshotTable(spark, f"{work}/marks", lateness.MARK, retained=2)
 
-    def advance(self, batched: DataFrame, batch_id: int) -> DataFrame:
+    def advance(self, batched: DataFrame, trigger: Trigger) -> DataFrame:
         """The marks of a trigger's batches."""
-        earlier = self._stored.read(before=batch_id)
-        self._stored.replace(lateness.continued_marks(batched, earlier), batch_id)
-        return self._stored.read(before=batch_id + 1)
+        earlier = self._stored.read(before=trigger.id)
+        self._stored.replace(lateness.continued_marks(batched, earlier), trigger.id)
+        return self._stored.read(before=trigger.id + 1)
 
 
 class CountingJob(BatchwiseJob):
@@ -68,16 +68,16 @@ class CountingJob(BatchwiseJob):
             totals = totals.where(F.col("total") >= self.rule.least_offence)
         return events.unionByName(totals, allowMissingColumns=True)
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
         events = rows.where("total IS NULL").select(*self.event_columns)
         totals = rows.where("total IS NOT NULL").select("ip", "window", "total")
-        self.count(counting.in_batches(events, self.rule), totals, batch_id, cache)
+        self.count(counting.in_batches(events, self.rule), totals, trigger)
 
     @abstractmethod
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
         """Handle one trigger's events, given the totals at its end."""
 
-    def updates(self, batched: DataFrame, totals: DataFrame, batch_id: int) -> DataFrame:
+    def updates(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> DataFrame:
         """The count updates of a trigger's batches, without those that came too late.
 
         A closed window never reopens, so no late event is part of an update that is on time.
@@ -88,7 +88,7 @@ class CountingJob(BatchwiseJob):
         updates = counting.count_updates(relevant, totals)
         if self.rule.lateness_seconds is None:
             return updates
-        return lateness.on_time(updates, self._marks.advance(batched, batch_id), self.rule)
+        return lateness.on_time(updates, self._marks.advance(batched, trigger), self.rule)
 
 
 class WindowCounts(CountingJob):
@@ -96,11 +96,12 @@ class WindowCounts(CountingJob):
 
     def __init__(self, spark: SparkSession, output: str, work: str, rule: Rule = WINDOWED):
         schema = "window_start TIMESTAMP, window_end TIMESTAMP, ip STRING, requests BIGINT"
-        super().__init__(spark, KeyedTable(spark, output, schema, ["window_start", "ip"]), work, rule)
+        table = KeyedTable(spark, output, schema, ["window_start", "ip"])
+        super().__init__(spark, table, work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
         if self.rule.lateness_seconds is not None:
-            batched = lateness.with_marks(batched, self._marks.advance(batched, batch_id))
+            batched = lateness.with_marks(batched, self._marks.advance(batched, trigger))
         # A window that gained an event on time had no late ones in its total before this trigger.
         latest = (
             batched.select("ip", "window", lateness.is_late(self.rule).alias("late"))
@@ -109,7 +110,7 @@ class WindowCounts(CountingJob):
             .agg(F.expr("max(total) - count_if(late) AS requests"), F.every("late").alias("closed"))
             .where("NOT closed")
         )
-        self.output.merge(latest.select("*", *counting.window_edges(self.rule)), batch_id)
+        self.output.merge(latest.select("*", *counting.window_edges(self.rule)), trigger.id)
 
 
 class CountUpdates(CountingJob):
@@ -121,10 +122,10 @@ class CountUpdates(CountingJob):
         )
         super().__init__(spark, AppendTable(spark, output, schema), work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
         batch_time = F.timestamp_seconds("clock").alias("batch_time")
-        updates = self.updates(batched, totals, batch_id)
-        self.output.write(updates.select("*", batch_time, *counting.window_edges(self.rule)), batch_id)
+        times = [batch_time, *counting.window_edges(self.rule)]
+        self.output.write(self.updates(batched, totals, trigger).select("*", *times), trigger.id)
 
 
 class RunningCounts(CountingJob):
@@ -140,11 +141,10 @@ class RunningCounts(CountingJob):
         schema = f"time_from TIMESTAMP, time_to TIMESTAMP, {schemas.EVENT}, running_count BIGINT"
         super().__init__(spark, AppendTable(spark, output, schema), work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
-        if self.rule.lateness_seconds is not None:
-            batched = lateness.on_time(batched, self._marks.advance(batched, batch_id), self.rule)
-        ranked = cache.keep(counting.ranked_by_arrival(batched, totals))
-        self.output.write(counting.numbered_events(ranked, self.rule), batch_id)
+    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
+        updates = self.updates(batched, totals, trigger)
+        ranked = trigger.keep(counting.ranked_by_arrival(batched, updates))
+        self.output.write(counting.numbered_events(ranked, self.rule), trigger.id)
 
 
 class LateEvents(BatchwiseJob):
@@ -161,6 +161,6 @@ class LateEvents(BatchwiseJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return counting.in_batches(stream, self.rule)
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
-        marks = self._marks.advance(rows, batch_id)
-        self.output.write(lateness.late_events(rows, marks, self.rule), batch_id)
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
+        marks = self._marks.advance(rows, trigger)
+        self.output.write(lateness.late_events(rows, marks, self.rule), trigger.id)

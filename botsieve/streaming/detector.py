@@ -9,7 +9,7 @@ from botsieve.operators.parsing import parse_records
 from botsieve.operators.registry import age_at, age_at_last_visit, registry_upsert
 from botsieve.rules import WINDOWED, Expiry, Rule
 from botsieve.sources.stored import AppendTable, Sink, SnapshotTable, Table
-from botsieve.streaming.base import TriggerCache
+from botsieve.streaming.base import Trigger
 from botsieve.streaming.counts import CountingJob
 
 
@@ -34,20 +34,15 @@ class RegistryKeeper(CountingJob):
         self.mirror = mirror
         super().__init__(spark, self.registry, work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
         span = tagging.clock_span(batched)
         if span is not None:
-            updates = self.updates(batched, totals, batch_id)
-            found = cache.keep(detection.offences(updates, self.rule))
-            self.apply(batched, found, span, batch_id, cache)
+            updates = self.updates(batched, totals, trigger)
+            found = trigger.keep(detection.offences(updates, self.rule))
+            self.apply(batched, found, span, trigger)
 
     def apply(
-        self,
-        batched: DataFrame,
-        detections: DataFrame,
-        span: tagging.ClockSpan,
-        batch_id: int,
-        cache: TriggerCache,
+        self, batched: DataFrame, detections: DataFrame, span: tagging.ClockSpan, trigger: Trigger
     ) -> None:
         """Bring the registry to where a trigger's batches, taken one by one, would leave it.
 
@@ -55,16 +50,16 @@ class RegistryKeeper(CountingJob):
         is also too old for the last one. So one upsert and one expiry stand for all the batches.
         """
         bots = detection.latest_detections(detections)
-        entries = registry_upsert(self.registry.read(before=batch_id), bots)
+        entries = registry_upsert(self.registry.read(before=trigger.id), bots)
         if self.rule.expiry == Expiry.SWEEP:
             aged = age_at(entries, span.last, self.rule)
         else:
             aged = age_at_last_visit(entries, batched, self.rule)
-        self.registry.replace(aged.where("NOT expired"), batch_id)
+        self.registry.replace(aged.where("NOT expired"), trigger.id)
         if self.mirror is not None:
             listed = aged.where("NOT expired").join(bots, "ip", "left_semi")
             changed = listed.unionByName(aged.where("expired")).drop("age_seconds")
-            self.mirror.write(changed.withColumnRenamed("expired", "deleted"), batch_id)
+            self.mirror.write(changed.withColumnRenamed("expired", "deleted"), trigger.id)
 
 
 class BotDetector(RegistryKeeper):
@@ -91,21 +86,16 @@ class BotDetector(RegistryKeeper):
         self.tagged = AppendTable(spark, output, schemas.TAGGED_EVENT) if is_path else output
 
     def apply(
-        self,
-        batched: DataFrame,
-        detections: DataFrame,
-        span: tagging.ClockSpan,
-        batch_id: int,
-        cache: TriggerCache,
+        self, batched: DataFrame, detections: DataFrame, span: tagging.ClockSpan, trigger: Trigger
     ) -> None:
-        super().apply(batched, detections, span, batch_id, cache)
-        entries = self.registry.read(before=batch_id)
+        super().apply(batched, detections, span, trigger)
+        entries = self.registry.read(before=trigger.id)
         periods = tagging.detection_periods(detections, self.rule).unionByName(
             tagging.entry_periods(entries, detections, span, self.rule)
         )
-        schedule = cache.keep(tagging.listing_schedule(periods, self.rule))
+        schedule = trigger.keep(tagging.listing_schedule(periods, self.rule))
         flagged = tagging.with_listed_at_clock(batched, schedule, self.rule)
-        self.tagged.write(flagged.select(*tagging.TAGGED_COLUMNS), batch_id)
+        self.tagged.write(flagged.select(*tagging.TAGGED_COLUMNS), trigger.id)
 
     def published_tables(self) -> list[Table]:
         return [table for table in (self.registry, self.tagged) if isinstance(table, Table)]

@@ -8,7 +8,7 @@ from botsieve.functions.times import utc_date
 from botsieve.operators.parsing import parse_lines, parse_records
 from botsieve.sources.stored import AppendTable
 from botsieve.sources.topic import DEFAULT_TOPIC, as_messages
-from botsieve.streaming.base import AppendingJob, BatchwiseJob, TriggerCache
+from botsieve.streaming.base import AppendingJob, BatchwiseJob, Trigger
 
 
 class LogForwarder(AppendingJob):
@@ -64,7 +64,7 @@ class TopicArchive(BatchwiseJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("received_date", utc_date("received_at"))
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
         arrival = F.unix_micros("received_at")
         bounds = rows.agg(F.min(arrival), F.max(arrival)).collect()[0]
         first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
@@ -73,4 +73,4 @@ class TopicArchive(BatchwiseJob):
             & F.col("received_at").between(first, last)
         )
         fresh = rows.dropDuplicates(self._KEY).join(archived, self._KEY, "left_anti")
-        self.output.write(fresh, batch_id)
+        self.output.write(fresh, trigger.id)

@@ -14,7 +14,7 @@ from botsieve.operators.detection import offends
 from botsieve.operators.ordered import with_chain_number
 from botsieve.rules import WINDOWED, Rule
 from botsieve.sources.stored import KeyedTable, SnapshotTable
-from botsieve.streaming.base import BatchwiseJob, TriggerCache
+from botsieve.streaming.base import BatchwiseJob, Trigger
 from botsieve.streaming.counts import CountingJob
 
 
@@ -66,8 +66,9 @@ class SustainedRates(BatchwiseJob):
         sliding = counts.select("ip", F.inline(F.array(*windows)))
         return sliding.where(F.col("requests") >= self.least_requests)
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
-        self.output.merge(rows.withColumn("deleted", offends(self.rule, "peak_requests")), batch_id)
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
+        has_burst = offends(self.rule, "peak_requests")
+        self.output.merge(rows.withColumn("deleted", has_burst), trigger.id)
 
 
 class Sessions(CountingJob):
@@ -98,10 +99,10 @@ class Sessions(CountingJob):
         super().__init__(spark, table, work, replace(rule, lateness_seconds=None))
         self.gap_seconds = gap_seconds
 
-    def count(self, batched: DataFrame, totals: DataFrame, batch_id: int, cache: TriggerCache) -> None:
-        pieces = cache.keep(self._pieces(batched, totals))
+    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
+        pieces = trigger.keep(self._pieces(batched, totals))
         stored = (
-            self.output.read(before=batch_id)
+            self.output.read(before=trigger.id)
             .join(pieces, "ip", "left_semi")
             .withColumn("first", F.unix_seconds("session_start"))
             .withColumn("last", F.unix_seconds("session_end"))
@@ -123,7 +124,7 @@ class Sessions(CountingJob):
         )
         keys = F.explode(F.array_union("old_starts", F.array("start")))
         rows = changed.withColumn("session_start", keys)
-        self.output.merge(rows.withColumn("deleted", F.expr("session_start != start")), batch_id)
+        self.output.merge(rows.withColumn("deleted", F.expr("session_start != start")), trigger.id)
 
     def _pieces(self, batched: DataFrame, bursts: DataFrame) -> DataFrame:
         """Stretches of whole windows that are too short to hold a gap."""
@@ -159,10 +160,11 @@ class ClicksWithoutView(BatchwiseJob):
         self.within_seconds = within_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = countable(stream).where(F.col("category_id").isNotNull() & (is_click() | is_view()))
+        events = countable(stream).where("category_id IS NOT NULL").where(is_click() | is_view())
         second = F.unix_seconds("unix_time")
         reach = F.when(is_view(), second + self.within_seconds).otherwise(second)
-        stretches = F.sequence(floor_to(second, self.within_seconds), reach, F.lit(self.within_seconds))
+        own_stretch = floor_to(second, self.within_seconds)
+        stretches = F.sequence(own_stretch, reach, F.lit(self.within_seconds))
         in_stretch = second >= F.col("stretch")
         views = (
             events.withColumn("stretch", F.explode(stretches))
@@ -177,10 +179,10 @@ class ClicksWithoutView(BatchwiseJob):
         clicks = events.where(is_click()).select(*self._CLICK)
         return clicks.unionByName(views.drop("clicked"), allowMissingColumns=True)
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
         views = rows.where("stretch IS NOT NULL").drop("unix_time")
         clicks = rows.where("stretch IS NULL").select(*self._CLICK, F.lit(1).alias("click_count"))
-        reported = self.output.read(before=batch_id).withColumn("reported", F.lit(True))
+        reported = self.output.read(before=trigger.id).withColumn("reported", F.lit(True))
         second = F.unix_seconds("unix_time")
         backed = (F.col("first_view") <= second) | (
             F.col("view_before") >= second - self.within_seconds
@@ -193,7 +195,7 @@ class ClicksWithoutView(BatchwiseJob):
             .join(views, self._STRETCH)
             .withColumn("deleted", F.coalesce(backed, F.lit(False)))
         )
-        self.output.merge(judged.where("reported OR NOT deleted"), batch_id)
+        self.output.merge(judged.where("reported OR NOT deleted"), trigger.id)
 
 
 class TopTalkers(BatchwiseJob):
@@ -215,9 +217,9 @@ class TopTalkers(BatchwiseJob):
         events = countable(stream).select(utc_hour("unix_time").alias("hour_start"), sender_and_all)
         return events.groupBy("hour_start", "ip").agg(F.count("*").alias("requests"))
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
         hours = rows.where("ip IS NULL").select("hour_start", F.col("requests").alias("traffic"))
-        ranking = self.output.read(before=batch_id)
+        ranking = self.output.read(before=trigger.id)
         contenders = (
             self._leaders(rows.where("ip IS NOT NULL"))
             .unionByName(ranking.drop("traffic_share"))
@@ -227,7 +229,7 @@ class TopTalkers(BatchwiseJob):
         revised = self._leaders(contenders).join(hours, "hour_start")
         revised = revised.withColumn("traffic_share", F.expr("requests / traffic")).drop("traffic")
         untouched = ranking.join(hours, "hour_start", "left_anti")
-        self.output.replace(revised.unionByName(untouched), batch_id)
+        self.output.replace(revised.unionByName(untouched), trigger.id)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         """Spark applies the limit in every task before the shuffle, so no hour is sorted whole."""

@@ -9,7 +9,7 @@ from botsieve.operators import changes, tagging
 from botsieve.operators.counting import with_clock
 from botsieve.rules import WINDOWED, Rule
 from botsieve.sources.stored import AppendTable, SnapshotTable
-from botsieve.streaming.base import BatchwiseJob, TriggerCache
+from botsieve.streaming.base import BatchwiseJob, Trigger
 
 
 class ChangeFollower(BatchwiseJob):
@@ -26,9 +26,9 @@ class ChangeFollower(BatchwiseJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return changes.last_changes(stream)
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
-        registry = self.output.read(before=batch_id)
-        self.output.replace(changes.apply_last_changes(registry, rows), batch_id)
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
+        registry = self.output.read(before=trigger.id)
+        self.output.replace(changes.apply_last_changes(registry, rows), trigger.id)
 
 
 class RegistryTagger(BatchwiseJob):
@@ -45,8 +45,8 @@ class RegistryTagger(BatchwiseJob):
         super().__init__(spark, AppendTable(spark, output, schemas.TAGGED_EVENT), work)
         self.read_registry = read_registry
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
-        self.output.write(tagging.tag_events(rows, self.read_registry()), batch_id)
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
+        self.output.write(tagging.tag_events(rows, self.read_registry()), trigger.id)
 
 
 class ChangeLogTagger(RegistryTagger):
@@ -72,10 +72,10 @@ class ChangeLogTagger(RegistryTagger):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_clock(stream, self.rule)
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
         span = tagging.clock_span(rows)
         if span is None:
             return
         periods = changes.change_periods(self.read_registry(), self.read_changes(), span, self.rule)
-        schedule = cache.keep(tagging.listing_schedule(periods, self.rule))
-        self.output.write(tagging.with_listed_at_clock(rows, schedule, self.rule), batch_id)
+        schedule = trigger.keep(tagging.listing_schedule(periods, self.rule))
+        self.output.write(tagging.with_listed_at_clock(rows, schedule, self.rule), trigger.id)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from botsieve.models import features
 from botsieve.models.classifier import Classifier
 from botsieve.sources.stored import AppendTable, KeyedTable
-from botsieve.streaming.base import BatchwiseJob, TriggerCache
+from botsieve.streaming.base import BatchwiseJob, Trigger
 
 
 class EarlyScores(BatchwiseJob):
@@ -25,17 +25,17 @@ class EarlyScores(BatchwiseJob):
             spark, f"{work}/openings", f"{features.OPENING_SCHEMA}, scored BOOLEAN", ["ip"]
         )
 
-    def process(self, rows: DataFrame, batch_id: int, cache: TriggerCache) -> None:
-        seen = self._seen.read(before=batch_id).withColumnRenamed("opening", "earlier")
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
+        seen = self._seen.read(before=trigger.id).withColumnRenamed("opening", "earlier")
         continued = F.slice(F.sort_array(F.concat("earlier", "opening")), 1, self.length)
-        grown = cache.keep(
+        grown = trigger.keep(
             features.openings(rows, self.length)
             .join(seen, "ip", "left")
             .where("scored IS NOT TRUE")
             .select("ip", F.coalesce(continued, "opening").alias("opening"))
         )
         scores = self._classifier.score(features.opening_features(grown, self.length))
-        self.output.write(scores.withColumnRenamed("completed_at", "scored_at"), batch_id)
+        self.output.write(scores.withColumnRenamed("completed_at", "scored_at"), trigger.id)
         scored = F.size("opening") == self.length
         remembered = {"scored": scored, "opening": F.when(~scored, F.col("opening"))}
-        self._seen.merge(grown.withColumns(remembered), batch_id)
+        self._seen.merge(grown.withColumns(remembered), trigger.id)

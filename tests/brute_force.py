@@ -69,7 +69,8 @@ def detect(events: Iterable[Event], entries: Iterable[tuple], rule: Rule) -> tup
             if window_end > closed_until:
                 counts[event.ip, window_end] += 1
                 highest[event.ip] = max(highest[event.ip], counts[event.ip, window_end])
-        registry |= {ip: (n, clock) for ip, n in highest.items() if n >= rule.threshold + rule.strict}
+        least = rule.threshold + rule.strict
+        registry |= {ip: (count, clock) for ip, count in highest.items() if count >= least}
         checked = set(registry) if rule.expiry == Expiry.SWEEP else {event.ip for event in batch}
         for ip in checked & set(registry):
             if clock - registry[ip][1] > rule.ttl_seconds:

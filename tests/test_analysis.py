@@ -91,7 +91,7 @@ def test_ranges_equal_the_standard_librarys_also_beyond_a_slash_16(spark):
 
 
 def bursts_in(spark, windows_by_ip):
-    events = [e for ip, windows in windows_by_ip.items() for w in windows for e in burst(ip, 1, 10 * w)]
+    events = [burst(ip, 1, 10 * w)[0] for ip, windows in windows_by_ip.items() for w in windows]
     return frame(spark, events, schemas.RECEIVED_EVENT)
 
 
@@ -110,7 +110,8 @@ def test_pairs_and_rings_equal_a_check_of_all_pairs(spark, least_shared):
             rings.update(dict.fromkeys(ring, ring))
     arguments = (bursts_in(spark, windows), least_shared, EVERY_EVENT_OFFENDS)
     assert_rows(coordination.coordinated_pairs(*arguments), pairs)
-    assert_rows(coordination.bot_rings(*arguments), [(ip, min(r), len(r)) for ip, r in rings.items()])
+    members = [(ip, min(ring), len(ring)) for ip, ring in rings.items()]
+    assert_rows(coordination.bot_rings(*arguments), members)
 
 
 def test_a_whole_network_bursting_together_is_not_paired_off(spark):

@@ -26,7 +26,7 @@ def logs(tmp_path):
 def records(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.TOPIC_RECORD)
     inbox.deliver(as_records(EVENTS))
-    return inbox.folder
+    return inbox
 
 
 def run(command: str) -> None:
@@ -62,11 +62,23 @@ def test_backfill_takes_rule_settings(spark, logs, tmp_path):
 def test_replay_starts_from_a_seed_registry(spark, records, tmp_path):
     pq.write_table(arrow_table([("c", None, T0)], schemas.REGISTRY), tmp_path / "seed.parquet")
     run(
-        f"replay {records} --output {tmp_path}/out --work {tmp_path}/work --rule running "
+        f"replay {records.folder} --output {tmp_path}/out --work {tmp_path}/work --rule running "
         f"--threshold 4 --seed {tmp_path}/seed.parquet --registry {tmp_path}/bots"
     )
     assert_rows(flagged(spark, tmp_path / "out"), [("a", 5), ("c", 1)])
-    assert_rows(open_registry(spark, f"{tmp_path}/bots").read(), [("a", 5, T0 + 5), ("c", None, T0)])
+    registry = open_registry(spark, f"{tmp_path}/bots")
+    assert_rows(registry.read(), [("a", 5, T0 + 5), ("c", None, T0)])
+
+
+def serve_command(records, home) -> str:
+    return f"serve --records {records.folder} --output {home}/out --work {home}/work --threshold 5"
+
+
+def test_serve_starts_at_the_latest_offsets_and_then_misses_nothing(spark, records, tmp_path):
+    run(f"{serve_command(records, tmp_path)} --drain")
+    records.deliver(as_records(EVENTS + burst("later", 1, 0))[-1:])
+    run(f"{serve_command(records, tmp_path)} --drain")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("ip"), [("later",)])
 
 
 def test_serve_runs_until_it_is_told_to_stop(spark, records, tmp_path):
@@ -80,7 +92,7 @@ def test_serve_runs_until_it_is_told_to_stop(spark, records, tmp_path):
 
     threading.Thread(target=stop_after_first_trigger, daemon=True).start()
     try:
-        run(f"serve --records {records} --output {tmp_path}/out --work {tmp_path}/work --threshold 5")
+        run(f"{serve_command(records, tmp_path)} --starting-offsets earliest")
     finally:
         ended.set()
     assert spark.streams.active == []

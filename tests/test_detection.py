@@ -32,7 +32,8 @@ def test_running_counts_climb_to_the_window_count(bot_and_user):
     expected = [(BOT, n) for n in range(1, 31)] + [(USER, n) for n in range(1, 11)]
     assert_rows(numbered.select("ip", "running_count"), expected)
     peaks = counting.peak_per_window(numbered, ["running_count", *counting.EVENT_ORDER])
-    assert_rows(peaks.select("ip", "requests", "unix_time"), [(BOT, 30, T0 + 9), (USER, 10, T0 + 9)])
+    reached = [(BOT, 30, T0 + 9), (USER, 10, T0 + 9)]
+    assert_rows(peaks.select("ip", "requests", "unix_time"), reached)
 
 
 @pytest.mark.parametrize("rule", [WINDOWED, RUNNING])

@@ -132,7 +132,8 @@ def recording_client(folder: Path):
 
 
 def recorded_hashes(folder: Path) -> dict:
-    commands = [c for file in sorted(folder.glob("*.commands")) for c in json.loads(file.read_text())]
+    files = sorted(folder.glob("*.commands"))
+    commands = [command for file in files for command in json.loads(file.read_text())]
     return {key: fields for key, fields in dict(commands).items() if fields is not None}
 
 
@@ -188,7 +189,8 @@ def test_the_live_service_runs_both_detectors(spark, tmp_path):
     records = as_records(burst("20", 20, 0) + burst("21", 21, 0) + burst("listed-long-ago", 1, 0))
     records += [(1, 0, T0, None, None), (1, 1, T0, None, b"\xff")]
     tables = {"topic_records": records, "bot_registry": [("listed-long-ago", None, T0)]}
-    flags = live_bot_service(spark, write_tables(tmp_path, tables)).groupBy("detector", "ip", "is_bot")
+    stored = live_bot_service(spark, write_tables(tmp_path, tables))
+    flags = stored.groupBy("detector", "ip", "is_bot")
     expected = [
         ("windowed", "20", True, 20),
         ("running", "20", False, 20),

@@ -42,7 +42,8 @@ def test_sketches_of_overlapping_loads_merge_and_stay_small(spark, tmp_path):
     stored = sketches.ReachSketches(spark, str(tmp_path))
     columns = ["string(id) AS ip", "1 AS category_id", "timestamp_seconds(0) AS unix_time"]
     for load_id in (0, 1, 1):
-        stored.add(spark.range(100_000 * load_id, 200_000 * (1 + load_id)).selectExpr(*columns), load_id)
+        load = spark.range(100_000 * load_id, 200_000 * (1 + load_id))
+        stored.add(load.selectExpr(*columns), load_id)
     [(_, _, events, addresses)] = rows_of(stored.reach().where("period_name = 'all'"))
     assert (events, addresses) == (500_000, pytest.approx(400_000, rel=0.03))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 50_000
@@ -50,7 +51,8 @@ def test_sketches_of_overlapping_loads_merge_and_stay_small(spark, tmp_path):
 
 def assert_heavy_addresses(result, counts):
     total, found = counts.total(), rows_of(result)
-    assert {ip for ip, count in counts.items() if count > 0.002 * total} <= {row[0] for row in found}
+    heavy = {ip for ip, count in counts.items() if count > 0.002 * total}
+    assert heavy <= {row[0] for row in found}
     for ip, requests, total_events in found:
         assert counts[ip] >= 0.001 * total
         assert abs(requests - counts[ip]) <= 0.001 * total
@@ -63,7 +65,8 @@ def test_heavy_addresses(spark, data_dir, events):
 
 
 def test_heavy_addresses_among_far_more_than_the_sketch_tracks(spark):
-    senders = [f"heavy-{n}" for n in range(100) for _ in range(10 * n)] + [*map(str, range(300_000))]
+    senders = [f"heavy-{n}" for n in range(100) for _ in range(10 * n)]
+    senders += map(str, range(300_000))
     random.Random(0).shuffle(senders)
     events = frame(spark, [(ip,) for ip in senders], "ip STRING")
     assert_heavy_addresses(sketches.heavy_addresses(events), Counter(senders))
@@ -119,7 +122,7 @@ def test_lookalikes_right_at_the_limit_are_found(spark, no_broadcast):
         categories = draw.sample(range(240), 10)
         events += burst(f"bot-{n}", 20, 0, category=None)
         for ip, size in ((f"bot-{n}", 10), (f"alike-{n}", 7), (f"twin-{n}", 7), (f"unlike-{n}", 6)):
-            events += [e for category in categories[:size] for e in burst(ip, 1, 0, category=category)]
+            events += [burst(ip, 1, 0, category=category)[0] for category in categories[:size]]
     result = lookalikes.bot_lookalikes(frame(spark, events, schemas.RECEIVED_EVENT))
     assert assert_lookalikes(result, events) == 600
 

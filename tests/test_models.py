@@ -45,7 +45,8 @@ def test_the_classifier_scores_odd_addresses_and_ignores_held_out_labels(spark,
     result = models.bot_classifier(spark, odd_dir)
     valid = result.where("score BETWEEN 0 AND 1 AND is_bot = (score >= 0.5)")
     assert_rows(valid.select("ip", "events"), event_counts().items())
-    flipped = labels_of(spark, odd_dir).selectExpr("ip", "bot_label != holdout AS bot_label", "holdout")
+    labels = labels_of(spark, odd_dir)
+    flipped = labels.selectExpr("ip", "bot_label != holdout AS bot_label", "holdout")
     again = classifier.classify_addresses(read_events(spark, odd_dir), flipped, str(tmp_path))
     assert scores_of(again) == pytest.approx(scores_of(result), abs=1e-9)
 
@@ -73,7 +74,8 @@ def test_an_early_score_depends_on_the_first_ten_events_alone(spark, odd_dir, tm
     result = scored(events, 14).where("score BETWEEN 0 AND 1")
     tenths = [(ip, first[9].received_at) for ip, first in openings.items() if len(first) == 10]
     assert_rows(result.select("ip", "scored_at"), tenths)
-    only_first = frame(spark, [e for first in openings.values() for e in first], schemas.RECEIVED_EVENT)
+    first_events = [event for opening in openings.values() for event in opening]
+    only_first = frame(spark, first_events, schemas.RECEIVED_EVENT)
     renamed = {f"renamed-{ip}": score for ip, score in scores_of(result).items()}
     assert scores_of(scored(only_first, 1)) == renamed
 
@@ -124,9 +126,11 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_many_starts(spark, request,
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assigned = np.array([row[5] for row in found])
     assert set(assigned) == set(range(6))
-    distances = squared_distances(points, np.array([points[assigned == k].mean(axis=0) for k in range(6)]))
+    means = np.array([points[assigned == k].mean(axis=0) for k in range(6)])
+    distances = squared_distances(points, means)
     assert (distances.argmin(axis=1) == assigned).mean() >= 0.97
-    assert distances[np.arange(len(points)), assigned].sum() <= 1.2 * tightest_of_many_starts(points)
+    cost = distances[np.arange(len(points)), assigned].sum()
+    assert cost <= 1.2 * tightest_of_many_starts(points)
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 6])

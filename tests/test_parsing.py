@@ -33,7 +33,8 @@ def numbered(spark, lines):
 
 
 def test_framing_names_and_extra_fields_do_not_matter(spark):
-    lines = [LINE, f"[{LINE},", f"{LINE}]", LINE[:-1] + ', "x": 1}', "a:1000,b:9,c:10.0.0.1,d:click:"]
+    lines = [LINE, f"[{LINE},", f"{LINE}]", LINE[:-1] + ', "x": 1}']
+    lines.append("a:1000,b:9,c:10.0.0.1,d:click:")
     assert_rows(parsing.parse_lines(numbered(spark, lines)).drop("n"), [EVENT] * 5)
 
 
@@ -71,7 +72,8 @@ def json_rows(keyed_lines):
     for *key, line in keyed_lines:
         if event := brute_force.read_by_name(line):
             other = brute_force.read_by_position(line)
-            result = "dropped" if isinstance(other, str) else "same" if other == event else "different"
+            agreement = "same" if other == event else "different"
+            result = "dropped" if isinstance(other, str) else agreement
             yield (*key, *event, result)
 
 
@@ -88,7 +90,7 @@ def test_json_ingest_of_odd_logs(spark, odd_dir):
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     # Made up for the test: a stray byte, cut sequences, an overlong form and a surrogate.
     kinds = [b"\xff", b"a\xe2\x82b", b"\xf0\x9f\x98", b"\xc0\xaf", b"\xed\xa0\x80"]
-    records = [(0, n, 0, None, LINE.encode().replace(b"click", kind)) for n, kind in enumerate(kinds)]
+    records = [(0, 0, 0, None, LINE.encode().replace(b"click", kind)) for kind in kinds]
     events = parsing.parse_records(frame(spark, records, schemas.TOPIC_RECORD))
     assert_rows(events.select("type"), [(kind.decode(errors="replace"),) for kind in kinds])
 
@@ -114,4 +116,5 @@ def test_every_character_survives_an_export(spark):
 
 def test_clean_events_come_back_from_their_own_log(spark):
     events = [(second, second % 7, f"10.0.0.{second % 5}", "view") for second in range(-20, 20)]
-    assert_rows(parsing.parse_lines(parsing.render_lines(frame(spark, events, schemas.EVENT))), events)
+    lines = parsing.render_lines(frame(spark, events, schemas.EVENT))
+    assert_rows(parsing.parse_lines(lines), events)

@@ -60,7 +60,9 @@ CASES = {
     "alerts": Case(BotAlerts, streams.STREAM_BOT_ALERTS_SQL),
     "rates": Case(monitors.SustainedRates, streams.STREAM_SUSTAINED_RATES_SQL, any_order=True),
     "sessions": Case(monitors.Sessions, streams.STREAM_SESSIONS_SQL, any_order=True),
-    "clicks": Case(monitors.ClicksWithoutView, streams.STREAM_CLICKS_WITHOUT_VIEW_SQL, any_order=True),
+    "clicks": Case(
+        monitors.ClicksWithoutView, streams.STREAM_CLICKS_WITHOUT_VIEW_SQL, any_order=True
+    ),
     "talkers": Case(monitors.TopTalkers, streams.STREAM_TOP_TALKERS_SQL, any_order=True),
     "archive": Case(TopicArchive, topic.TOPIC_ARCHIVE_ONCE_SQL, "topic_records", True),
     "follower": Case(ChangeFollower, registry.REGISTRY_APPLY_CHANGES_SQL, "registry_changes", True),

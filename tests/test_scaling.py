@@ -21,7 +21,8 @@ def plan_of(rows) -> str:
 
 def largest_task_share(rows) -> float:
     with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        sizes = [size for _, size in rows_of(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+        tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = [size for _, size in rows_of(tasks)]
     return max(sizes) / sum(sizes)
 
 
@@ -33,7 +34,9 @@ def skewed(spark):
 
 @pytest.fixture
 def entries(spark):
-    return frame(spark, [(7, "hot"), (7, "twice"), (10, "cold"), (99, "unused")], "key BIGINT, note STRING")
+    """Their key is narrower than that of the rows, so equal keys hash differently."""
+    notes = [(7, "hot"), (7, "twice"), (10, "cold"), (99, "unused")]
+    return frame(spark, notes, "key INT, note STRING")
 
 
 def test_small_entries_are_broadcast(skewed, entries):
@@ -69,14 +72,16 @@ def test_segmented_sums_and_maxima_equal_one_window(spark, keys, lengths):
     rows = spark.range(-200, 200).selectExpr("id", "id % 3 AS key", "nullif(hash(id) % 5, 0) AS v")
     segments = [F.floor(F.col("id") / length) for length in lengths]
     earlier = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    expected = rows.select("*", F.coalesce(F.sum("v").over(earlier), F.lit(0)), F.max("v").over(earlier))
+    total = F.coalesce(F.sum("v").over(earlier), F.lit(0))
+    expected = rows.select("*", total, F.max("v").over(earlier))
     scanned = ordered.with_preceding(rows, keys, segments, ["id"], {"sum": "v"}, {"max": "v"})
     assert_rows(scanned, rows_of(expected))
 
 
 def test_equal_scores_share_a_rank(spark):
     scores = [5.0, 5.0, 1e300, -2.5, -2.5000001, 0.0, 5.0000001, 1e-12]
-    ranked = ordered.with_rank(frame(spark, [(s,) for s in scores], "score DOUBLE"), "score", "rank")
+    rows = frame(spark, [(score,) for score in scores], "score DOUBLE")
+    ranked = ordered.with_rank(rows, "score", "rank")
     assert_rows(ranked, [(s, 1 + sum(other > s for other in scores)) for s in scores])
 
 

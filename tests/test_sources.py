@@ -21,11 +21,13 @@ def test_kafka_rows_become_topic_records(spark):
 
 
 def test_the_cassandra_sink_names_its_table():
-    assert external.cassandra_sink("ads", "events").options == {"keyspace": "ads", "table": "events"}
+    sink = external.cassandra_sink("ads", "events")
+    assert sink.options == {"keyspace": "ads", "table": "events"}
 
 
 def test_restored_logs_keep_their_lines_in_order(spark, tmp_path):
-    lines = frame(spark, [("a", 10, "]"), ("b", 1, "é"), ("a", 1, "["), ("a", 2, "")], schemas.LOG_LINE)
+    captured = [("a", 10, "]"), ("b", 1, "é"), ("a", 1, "["), ("a", 2, "")]
+    lines = frame(spark, captured, schemas.LOG_LINE)
     logs.restore_log_files(lines, f"{tmp_path}/logs")
     files = {file.parent.name: file.read_text("utf-8") for file in tmp_path.glob("logs/*/part-*")}
     assert files == {"file_name=a": "[\n\n]\n", "file_name=b": "é\n"}

@@ -57,7 +57,8 @@ def test_a_keyed_table_follows_a_dictionary_through_folds_and_retries(spark, tmp
     draw, expected = random.Random(0), {}
     for batch_id in range(10):
         before = dict(expected)
-        changes = [(k, draw.choice([None, 1, 2]), draw.random() < 0.3) for k in draw.sample(range(8), 4)]
+        keys = draw.sample(range(8), 4)
+        changes = [(key, draw.choice([None, 1, 2]), draw.random() < 0.3) for key in keys]
         for key, value, deleted in changes:
             expected[key] = value
             if deleted:

@@ -30,7 +30,9 @@ def test_a_closed_window_takes_no_more_events(spark, inbox):
 
 
 @pytest.mark.parametrize(
-    ("settings", "late"), [({}, [(2, 3), (3, 4)]), ({"rule": WINDOWED}, [])], ids=["never", "bounded"]
+    ("settings", "late"),
+    [({}, [(2, 3), (3, 4)]), ({"rule": WINDOWED}, [])],
+    ids=["never", "bounded"],
 )
 def test_running_counts_time_out_only_on_request(spark, inbox, settings, late):
     result = drain_stragglers(counts.RunningCounts.in_new_folder(spark, **settings), inbox)
@@ -54,13 +56,15 @@ def test_a_listing_that_spans_triggers_raises_one_alert(spark, inbox):
     job = BotAlerts.in_new_folder(spark)
     for at in (0, 600, 1205, 1210, 3000):
         job.drain(inbox.deliver(burst("a", 21, at) + burst("a", 23, at - 20, arrives=at)))
-    assert_rows(job.result(), [("a", 1, T0 + 5, 23), ("a", 2, T0 + 1210, 23), ("a", 3, T0 + 3005, 23)])
+    expected = [("a", 1, T0 + 5, 23), ("a", 2, T0 + 1210, 23), ("a", 3, T0 + 3005, 23)]
+    assert_rows(job.result(), expected)
 
 
 def test_a_late_event_joins_two_sessions(spark, inbox):
     job = monitors.Sessions.in_new_folder(spark)
     job.drain(inbox.deliver(burst("a", 1, 0) + burst("a", 19, 1200, kind="view")))
-    assert_rows(job.result(), [("a", T0, T0, 1, 1, False), ("a", T0 + 1200, T0 + 1200, 19, 0, False)])
+    apart = [("a", T0, T0, 1, 1, False), ("a", T0 + 1200, T0 + 1200, 19, 0, False)]
+    assert_rows(job.result(), apart)
     job.drain(inbox.deliver(burst("a", 1, 600) + burst("a", 1, 1209)))
     assert_rows(job.result(), [("a", T0, T0 + 1209, 22, 3, True)])
 
@@ -82,7 +86,8 @@ def test_a_steady_sender_that_bursts_is_no_longer_steady(spark, inbox):
 
 
 def test_an_old_put_does_not_undo_a_newer_delete(spark, tmp_path):
-    job, changes = ChangeFollower.in_new_folder(spark), Inbox(spark, tmp_path, schemas.REGISTRY_CHANGE)
+    job = ChangeFollower.in_new_folder(spark)
+    changes = Inbox(spark, tmp_path, schemas.REGISTRY_CHANGE)
     job.drain(changes.deliver([(1, 50, "del", "a", None)]))
     job.drain(changes.deliver([(2, 40, "put", "a", 5), (3, 40.5, "put", "b", None)]))
     assert_rows(job.result(), [("b", None, 40)])

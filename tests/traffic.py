@@ -138,13 +138,16 @@ ODD_LINES = [
     _GOOD.replace("ip", "IP"),
     *(_GOOD.replace("1741651200", time) for time in ("-1", "+5", "007", "-0", "1.0", "1e3", '"5"')),
     *(_GOOD.replace("1741651200", time) for time in ("-62135596800", "-62135596801", "9" * 30)),
-    *(_GOOD.replace("1741651200", time) for time in ("253402300799", "253402300800", "١", "")),
+    *(_GOOD.replace("1741651200", time) for time in ("253402300799", "253402300800", "")),
+    _GOOD.replace("1741651200", "\N{ARABIC-INDIC DIGIT ONE}"),
     *(_GOOD.replace(" 7,", f" {n},") for n in (2**31 - 1, 2**31, -(2**31), "null", "true", "[7]")),
-    *(_GOOD.replace('"10.0.0.1"', ip) for ip in ('"2001:db8::1"', "null", '""', "5", '"a b"', "{}")),
-    *(_GOOD.replace("view", kind) for kind in ("click:", ":x", "a,b", "}", "é\U0001f600 ")),
-    *(_GOOD.replace("view", kind) for kind in (r"vué", r"😀", r"\"", r"\x", "a\tb")),
-    *(_GOOD[:-1] + extra for extra in (', "x": 1}', ', "x": {"y": 1}}', ', "x": NaN}', ",}", ', "x"}')),
-    *(_GOOD[:-1] + extra for extra in (', "ip": "b"}', ', "ip": null}', ', "x": 01}', ', "x": "\t"}')),
+    *(_GOOD.replace('"10.0.0.1"', ip) for ip in ('"2001:db8::1"', '""', '"a b"')),
+    *(_GOOD.replace('"10.0.0.1"', ip) for ip in ("null", "5", "{}")),
+    *(_GOOD.replace("view", kind) for kind in (r"vu\u00e9", r"\ud83d\ude00", r"\u12")),
+    *(_GOOD.replace("view", kind) for kind in ("click:", ":x", "a,b", "}", "é\U0001f600\u2028")),
+    *(_GOOD.replace("view", kind) for kind in (r"\"", r"\x", "a\tb")),
+    *(f'{_GOOD[:-1]}, "x": {extra}}}' for extra in ("1", '{"y": 1}', "NaN", "01", '"\t"')),
+    *(_GOOD[:-1] + ending for ending in (', "ip": "b"}', ', "ip": null}', ",}", ', "x"}')),
     '{"unix_time": "x", ' + _GOOD[1:],
     _GOOD[:-1] + ', "x": 1' * 5000 + "}",
     _GOOD.replace("view", "v" * 50_000),
@@ -160,8 +163,8 @@ ODD_LINES = [
     "null",
 ]
 
-_ODD_ADDRESSES = ["", " 10.1.0.1", "010.1.0.1", "10.1.0.256", "2001:db8::1", "￮", "\U0001f600"]
-ODD_TYPES = ["", "CLICK", " view", 'a"b\\c/', "\b\f\n\r\t\x00\x1f\x7f", "é￮", "\U0001f600"]
+_ODD_ADDRESSES = ["", " 10.1.0.1", "010.1.0.1", "10.1.0.256", "2001:db8::1", "\uffee", "\U0001f600"]
+ODD_TYPES = ["", "CLICK", " view", 'a"b\\c/', "\b\f\n\r\t\x00\x1f\x7f", "é\uffee", "\U0001f600"]
 
 
 @cache
@@ -195,7 +198,8 @@ def odd_events() -> list[Event]:
         for at in range(100 * link, 100 * link + 30, 10):
             events += burst(f"10.4.0.{link + 8}", 20, at) + burst(f"10.4.0.{link + 9}", 20, at)
     events += burst("stamped-ahead", 1, -900) + burst("stamped-ahead", 21, -800)
-    events += burst("stamped-ahead", 1, 0) + burst("on-the-edge", 1, -1) + burst("on-the-edge", 1, 0)
+    events += burst("stamped-ahead", 1, 0)
+    events += burst("on-the-edge", 1, -1) + burst("on-the-edge", 1, 0)
     draw.shuffle(events)
     return events
 
@@ -288,6 +292,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "registry_changes": odd_changes(),
         "registry_hashes": _odd_hashes(),
         "ip_labels": [
-            (ip, draw.choice([True, False, None]), draw.random() < 0.3) for ip in [*senders, "silent"]
+            (ip, draw.choice([True, False, None]), draw.random() < 0.3)
+            for ip in [*senders, "silent"]
         ],
     }
