@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from botsieve.operators.counting import countable
 from botsieve.operators.detection import offenders
-from botsieve.operators.joins import lookup, shuffle_partitions, tiled_join
+from botsieve.operators.joins import lookup, tiled_join
 from botsieve.rules import WINDOWED, Rule
-from botsieve.session import materialize
+from botsieve.session import materialize, shuffle_partitions
 
 # How alike two unrelated profiles tend to be, given that a few categories are popular with all.
 _BACKGROUND_SIMILARITY = 0.2

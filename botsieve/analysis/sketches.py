@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.times import DAY, HOUR, utc_date, utc_hour
 from botsieve.operators.counting import countable
-from botsieve.operators.joins import lookup, shuffle_partitions
+from botsieve.operators.joins import lookup
 from botsieve.sources.stored import AppendTable, SnapshotTable
 
+_SKETCH_MERGERS = 512
+
 
 class ReachSketches:
     """Stored HyperLogLog sketches of the addresses that each category reached in each hour.
@@ -63,7 +65,7 @@ def heavy_addresses(events: DataFrame, share: float = 0.002) -> DataFrame:
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
         events.where("ip IS NOT NULL")
-        .select("ip", (F.spark_partition_id() % shuffle_partitions(events)).alias("merger"))
+        .select("ip", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("seen"))
         # A constant key, because combining fails in a global aggregation that has no input.

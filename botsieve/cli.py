@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
@@ -30,6 +31,8 @@ _ORIGINS = {"windowed": WINDOWED_ORIGIN, "running": RUNNING_ORIGIN}
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("botsieve").setLevel(logging.INFO)
     args.run(args)
 
 

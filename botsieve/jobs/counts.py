@@ -5,9 +5,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.times import HOUR, slot_start
+from botsieve.functions.times import HOUR, floor_to, slot_start
 from botsieve.operators.counting import window_counts
+from botsieve.operators.joins import broadcast_if_small
 from botsieve.rules import WINDOWED, Rule
+from botsieve.session import materialize
 from botsieve.sources.folders import Folder
 from botsieve.sources.stored import KeyedTable
 
@@ -47,7 +49,7 @@ class IncrementalCounts:
         newest = self._table.newest()
         if newest is not None and start < newest:
             raise ValueError(f"load {start} is older than load {newest}, which is already merged")
-        stored = self._table.read(before=start).selectExpr(*_KEY, "requests AS old", "loads")
+        stored = self._within_reach(start, events).selectExpr(*_KEY, "requests AS old", "loads")
         merged = (
             window_counts(events, self._rule)
             .join(stored, _KEY, "left")
@@ -60,3 +62,16 @@ class IncrementalCounts:
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _within_reach(self, start: int, events: DataFrame) -> DataFrame:
+        """The stored counts that a load can add to, found without shuffling the whole history.
+
+        They are the old windows of its late events, and those that fast clocks opened early.
+        """
+        if self._table.newest() is None:
+            return self._table.read()
+        boundary = F.timestamp_seconds(floor_to(F.lit(start), self._rule.window_seconds))
+        late = window_counts(events.where(F.col("unix_time") < boundary), self._rule).select(*_KEY)
+        old = self._table.read(before=start, among=broadcast_if_small(materialize(late)))
+        early = self._table.read(before=start).where(F.col("window_start") >= boundary)
+        return old.unionByName(early)

@@ -1,5 +1,6 @@
 """Learning from labelled addresses to recognise bots, including those under the threshold."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,6 +12,8 @@ from botsieve.models import features
 from botsieve.operators.ordered import with_preceding
 from botsieve.session import materialize
 
+_LOG = logging.getLogger(__name__)
+
 _REGULARISATION = 0.01
 _SCORE_SEGMENTS = 10_000
 
@@ -71,7 +74,9 @@ def classify_addresses(events: DataFrame, labels: DataFrame, folder: str) -> Dat
     columns = list(features.BEHAVIOUR)
     Classifier.train(described, labels, f"{folder}/model", columns)
     scores = Classifier(f"{folder}/model", columns).score(described)
-    ranking_quality(scores, labels.where("holdout")).write.json(f"{folder}/quality")
+    quality = materialize(ranking_quality(scores, labels.where("holdout")))
+    quality.write.json(f"{folder}/quality")
+    _LOG.info("model saved under %s; on held-out labels: %s", folder, quality.first().asDict())
     return scores.select("ip", "events", "score", (F.col("score") >= 0.5).alias("is_bot"))
 
 

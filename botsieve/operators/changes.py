@@ -58,10 +58,10 @@ def change_periods(
     before anything is sorted.
     """
     seen_from = F.greatest(slot_end("changed_at", rule.batch_seconds), F.lit(span.first))
+    made = changes.where(F.col("changed_at") < F.timestamp_seconds(F.lit(span.last)))
     states = (
-        _from_the_start(registry, changes)
+        _from_the_start(registry, made)
         .withColumn("listed_from", seen_from)
-        .where(F.col("listed_from") <= span.last)
         .groupBy("ip", "listed_from")
         .agg(F.max_by(_is_put(), F.struct(*_ORDER)).alias("listed"))
     )

@@ -70,8 +70,10 @@ def window_bounds(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
 
 def window_counts(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     """``(window_start, window_end, ip, requests)`` for every address and window with an event."""
-    counts = in_windows(events, rule).groupBy("window", "ip").agg(F.count("*").alias("requests"))
-    return counts.select(*window_edges(rule), "ip", "requests")
+    start = F.timestamp_seconds(slot_start("unix_time", rule.window_seconds)).alias("window_start")
+    end = F.timestamp_seconds(slot_end("window_start", rule.window_seconds)).alias("window_end")
+    counts = countable(events).groupBy(start, "ip").agg(F.count("*").alias("requests"))
+    return counts.select("window_start", end, "ip", "requests")
 
 
 def second_counts(events: DataFrame) -> DataFrame:

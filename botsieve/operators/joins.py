@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from botsieve.session import materialize
+from botsieve.session import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.botsieve.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -32,6 +32,11 @@ def lookup(
     return _salted_join(rows, entries, keys, how)
 
 
+def broadcast_if_small(entries: DataFrame) -> DataFrame:
+    """Ask for a broadcast if the rows fit one, for a join whose other side has no hot key."""
+    return F.broadcast(entries) if fits_broadcast(entries) else entries
+
+
 def fits_broadcast(entries: DataFrame) -> bool:
     """Whether the rows' measured size in memory is within ``spark.botsieve.broadcastBytes``.
 
@@ -41,7 +46,7 @@ def fits_broadcast(entries: DataFrame) -> bool:
     if _known_bytes(entries) <= spark._jconf.autoBroadcastJoinThreshold():
         return True
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = sum(_field_bytes(field) for field in entries.schema)
+    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in entries.schema)
     return (entries.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
 
 
@@ -54,19 +59,17 @@ def _known_bytes(entries: DataFrame) -> float:
     return math.inf
 
 
-def _field_bytes(field: StructField) -> Column:
-    """A generous size for a value in a hash table. Arrays here hold numbers or pairs of them."""
-    overhead = F.lit(16).cast("long")
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return overhead + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return overhead * (1 + 2 * F.coalesce(F.array_size(field.name), F.lit(0)))
-    return overhead
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """A generous size for a value in a hash table."""
+    size = F.lit(16).cast("bigint")
+    if isinstance(data_type, StructType):
+        return size + sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        items = F.transform(value, lambda item: _value_bytes(item, data_type.elementType))
+        return F.coalesce(F.aggregate(items, size, lambda total, item: total + item), size)
+    if isinstance(data_type, (StringType, BinaryType)):
+        return size + F.coalesce(F.octet_length(value), F.lit(0))
+    return size
 
 
 def _salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.times import HOUR
-from botsieve.operators.joins import lookup, shuffle_partitions
+from botsieve.operators.joins import lookup
+from botsieve.session import shuffle_partitions
 
 _SEGMENT_SECONDS = 12 * HOUR
 _COPIES_PER_CHUNK = 10_000

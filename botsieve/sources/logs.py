@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from botsieve.session import shuffle_partitions
+
 _LINES_PER_FILE = 250_000
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def log_scan(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -19,14 +22,22 @@ def log_scan(spark: SparkSession, folder: str, streaming: bool = False) -> DataF
 
 
 def restore_log_files(lines: DataFrame, folder: str, grouped_by: Sequence[str] = ()) -> None:
-    """Write captured ``(file_name, line_no, value)`` rows back as text, one subfolder per log.
+    """Write captured ``(file_name, line_no, value)`` rows as text that :func:`log_scan` reads back.
 
-    A long log is rotated into several files, so that no task has to write all of it.
-    ``grouped_by`` names further columns that become folder levels above the logs.
+    Each log gets a subfolder, and a long one is rotated into several so that no task has to write
+    all of it. ``grouped_by`` names further columns that become folder levels above the logs.
     """
-    levels = [*grouped_by, "file_name"]
+    # A log's own name may be too long for a folder, or one that Spark skips when it lists files.
+    safe_name = F.regexp_replace(F.substring("file_name", 1, 100), "[^A-Za-z0-9.-]", "_")
+    rotation = F.floor(F.col("line_no") / _LINES_PER_FILE)
+    # Readers drop a byte order mark, so a file whose text starts with that character needs another.
+    opens_file = F.row_number().over(Window.partitionBy("log").orderBy("line_no")) == 1
+    mark = F.when(opens_file & F.col("value").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    levels = [*grouped_by, "log"]
     (
-        lines.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_FILE))
+        lines.withColumn("log", F.concat_ws("-", safe_name, F.crc32("file_name"), rotation))
+        .repartition(shuffle_partitions(lines), "log")
+        .withColumn("value", F.concat_ws("", mark, "value"))
         .sortWithinPartitions(*levels, "line_no")
         .select(*levels, "value")
         .write.partitionBy(*levels)

@@ -197,21 +197,29 @@ class KeyedTable:
             self._snapshot.replace(self.read(), unfolded[-1])
             self._changes.release(before=unfolded[0])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that batch ``before`` found."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that batch ``before`` found.
+
+        ``among`` holds values of some key columns. All other rows are then left out ahead of the
+        shuffle that finds each key's latest row.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if among is None:
+                return rows
+            return rows.join(among, among.columns, "left_semi").select(*rows.columns)
+
         folded = self._snapshot.newest(before)
+        snapshot = wanted(self._snapshot.read(before if folded is None else folded + 1))
         unfolded = self._batches_after(folded, before)
         if not unfolded:
-            return self._snapshot.read(before)
-        rows = self._changes.load(unfolded)
+            return snapshot
+        rows = wanted(self._changes.load(unfolded))
         if len(unfolded) > 1:
             values = [name for name in self._changes.columns if name not in self._keys]
             rows = rows.groupBy(*self._keys).agg(*(F.max_by(v, "batch").alias(v) for v in values))
         changed = rows.where("NOT deleted").select(*self._changes.columns).drop("deleted")
-        if folded is None:
-            return changed
-        untouched = self._snapshot.read(folded + 1).join(rows, self._keys, "left_anti")
-        return changed.unionByName(untouched)
+        return changed.unionByName(snapshot.join(rows, self._keys, "left_anti"))
 
     def _batches_after(self, folded: int | None, before: int | None = None) -> list[int]:
         return [n for n in self._changes.numbers(before) if folded is None or n > folded]

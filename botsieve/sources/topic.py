@@ -21,12 +21,15 @@ class Subscription:
     topic: str = DEFAULT_TOPIC
     starting_offsets: str = "latest"
     records_per_task: int = 1_000_000
+    records_per_trigger: int = 1_000_000_000
 
     def options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": self.starting_offsets,
+            # Takes a backlog in several triggers.
+            "maxOffsetsPerTrigger": str(self.records_per_trigger),
             # Splits the offsets of a busy partition over several tasks.
             "maxRecordsPerPartition": str(self.records_per_task),
         }

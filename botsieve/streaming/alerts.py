@@ -26,7 +26,7 @@ class BotAlerts(CountingJob):
 
     def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
         detections = offences(self.updates(batched, totals, trigger), self.rule)
-        known = self._alerted.read(before=trigger.id).join(totals, "ip", "left_semi")
+        known = self._alerted.read(before=trigger.id, among=totals.select("ip"))
         listings = trigger.keep(self._listings(detections, known))
         new = listings.where("alerts IS NULL")
         self.output.write(new.withColumn("alerted_at", F.timestamp_seconds("first")), trigger.id)

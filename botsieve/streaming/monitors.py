@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.times import floor_to, utc_hour
 from botsieve.operators.counting import countable, in_windows, is_click, is_view
 from botsieve.operators.detection import offends
+from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.ordered import with_chain_number
 from botsieve.rules import WINDOWED, Rule
 from botsieve.sources.stored import KeyedTable, SnapshotTable
@@ -102,8 +103,7 @@ class Sessions(CountingJob):
     def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
         pieces = trigger.keep(self._pieces(batched, totals))
         stored = (
-            self.output.read(before=trigger.id)
-            .join(pieces, "ip", "left_semi")
+            self.output.read(before=trigger.id, among=broadcast_if_small(pieces.select("ip")))
             .withColumn("first", F.unix_seconds("session_start"))
             .withColumn("last", F.unix_seconds("session_end"))
         )
@@ -182,13 +182,14 @@ class ClicksWithoutView(BatchwiseJob):
     def process(self, rows: DataFrame, trigger: Trigger) -> None:
         views = rows.where("stretch IS NOT NULL").drop("unix_time")
         clicks = rows.where("stretch IS NULL").select(*self._CLICK, F.lit(1).alias("click_count"))
-        reported = self.output.read(before=trigger.id).withColumn("reported", F.lit(True))
+        touched = broadcast_if_small(views.select("ip", "category_id"))
+        reported = self.output.read(trigger.id, touched).withColumn("reported", F.lit(True))
         second = F.unix_seconds("unix_time")
         backed = (F.col("first_view") <= second) | (
             F.col("view_before") >= second - self.within_seconds
         )
         judged = (
-            clicks.unionByName(reported.join(views, "ip", "left_semi"), allowMissingColumns=True)
+            clicks.unionByName(reported, allowMissingColumns=True)
             .groupBy(*self._CLICK)
             .agg(F.sum("click_count").alias("click_count"), F.bool_or("reported").alias("reported"))
             .withColumn("stretch", floor_to(second, self.within_seconds))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from botsieve.models import features
 from botsieve.models.classifier import Classifier
+from botsieve.operators.joins import broadcast_if_small
 from botsieve.sources.stored import AppendTable, KeyedTable
 from botsieve.streaming.base import BatchwiseJob, Trigger
 
@@ -26,11 +27,11 @@ class EarlyScores(BatchwiseJob):
         )
 
     def process(self, rows: DataFrame, trigger: Trigger) -> None:
-        seen = self._seen.read(before=trigger.id).withColumnRenamed("opening", "earlier")
+        arrived = trigger.keep(features.openings(rows, self.length))
+        seen = self._seen.read(before=trigger.id, among=broadcast_if_small(arrived.select("ip")))
         continued = F.slice(F.sort_array(F.concat("earlier", "opening")), 1, self.length)
         grown = trigger.keep(
-            features.openings(rows, self.length)
-            .join(seen, "ip", "left")
+            arrived.join(seen.withColumnRenamed("opening", "earlier"), "ip", "left")
             .where("scored IS NOT TRUE")
             .select("ip", F.coalesce(continued, "opening").alias("opening"))
         )

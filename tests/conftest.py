@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,8 @@ from botsieve.operators.joins import BROADCAST_LIMIT_SETTING
 from botsieve.session import build_session, overriding
 from tests import traffic
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -51,3 +54,23 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     settings = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with overriding(spark, settings):
         yield
+
+
+@pytest.fixture
+def side_by_side(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[..., None]:
+    """Runs ``check(session, **parameters)`` for all selected cases of a test at the same time.
+
+    On tiny inputs Spark mostly plans, on one thread, so this saves most of a slow test's time.
+    Each case has a session of its own and still passes or fails on its own.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        if _OUTCOME not in request.node.stash:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                for case in cases:
+                    session = spark.newSession()
+                    case.stash[_OUTCOME] = pool.submit(check, session, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run

@@ -52,9 +52,12 @@ def odd_replay(spark, **settings):
     ("rule", "deliveries"),
     [(WINDOWED, 1), (WINDOWED, 12), (RUNNING, 1), (RUNNING, 12), (UNEVEN, 7), (SHORT_LIVED, 7)],
 )
-def test_trigger_sizes_do_not_matter(spark, rule, deliveries):
-    replay = odd_replay(spark, deliveries=deliveries, batch_seconds=rule.batch_seconds)
-    assert_detected_batch_by_batch(seeded_detector(spark, rule=rule).play(replay))
+def test_trigger_sizes_do_not_matter(side_by_side, rule, deliveries):
+    def check(spark, rule, deliveries):
+        replay = odd_replay(spark, deliveries=deliveries, batch_seconds=rule.batch_seconds)
+        assert_detected_batch_by_batch(seeded_detector(spark, rule=rule).play(replay))
+
+    side_by_side(check)
 
 
 def test_a_stream_cut_inside_batches_is_put_together_first(spark, tmp_path):

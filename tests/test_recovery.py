@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from botsieve import RUNNING
-from botsieve.plans import detectors, registry, streams, topic
+from botsieve.plans import detectors, models, registry, reports, streams, topic
+from botsieve.plans.catalog import sql_of
 from botsieve.sources.captures import TABLES, read_registry, read_table
 from botsieve.sources.folders import Folder
 from botsieve.streaming import counts, monitors
 from botsieve.streaming.alerts import BotAlerts
-from botsieve.streaming.base import BatchwiseJob
+from botsieve.streaming.base import BatchwiseJob, Trigger
 from botsieve.streaming.detector import RegistryKeeper, TopicDetector
 from botsieve.streaming.ingest import TopicArchive
 from botsieve.streaming.registry import ChangeFollower, ChangeLogTagger
@@ -69,36 +70,86 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("case", CASES.values(), ids=CASES)
+@pytest.fixture
+def crashing(monkeypatch) -> set[str]:
+    """While a folder is in this set, every write under it is followed by a crash."""
+    folders, publish = set(), Folder.move_to
+
+    def publish_and_crash(source: Folder, target: Folder) -> None:
+        publish(source, target)
+        if target.path.startswith(tuple(folders)):
+            raise OSError("crash made up for the test")
+
+    monkeypatch.setattr(Folder, "move_to", publish_and_crash)
+    return folders
+
+
+def crashes_until_done(run: Callable[[], None]) -> int:
+    for crashes in range(10):
+        try:
+            run()
+            return crashes
+        except StreamingQueryException as error:
+            assert "crash made up" in str(error)
+    raise AssertionError("the job repeats writes that it has already made")
+
+
+@pytest.mark.parametrize("name", CASES)
 def test_a_crash_after_each_write_of_a_trigger_changes_nothing(
-    spark, odd_dir, tmp_path, monkeypatch, case
+    side_by_side, odd_dir, tmp_path, crashing, name
 ):
-    inbox = Inbox(spark, tmp_path, TABLES[case.table])
-    first, second, third = case.deliveries()
-    publish = Folder.move_to
-
-    def resume():
-        case.build(spark, odd_dir, tmp_path).drain(inbox.stream)
-
-    def publish_and_crash(folder, target):
-        publish(folder, target)
-        raise OSError("crash made up for the test")
-
-    inbox.deliver(first)
-    resume()
-    inbox.deliver(second)
-    crashes = 0
-    with monkeypatch.context() as patch:
-        patch.setattr(Folder, "move_to", publish_and_crash)
-        while crashes < 10:
-            try:
-                resume()
-                break
-            except StreamingQueryException as error:
-                assert "crash made up" in str(error)
-                crashes += 1
-    assert 0 < crashes < 10
-    for rows in ([], third):
-        inbox.deliver(rows)
+    def check(spark, name):
+        case, home = CASES[name], tmp_path / name
+        inbox = Inbox(spark, tmp_path, TABLES[case.table])
+        first, second, third = case.deliveries()
+
+        def resume():
+            case.build(spark, odd_dir, home).drain(inbox.stream)
+
+        inbox.deliver(first)
         resume()
-    assert_matches_sql(case.build(spark, odd_dir, tmp_path).result(), case.sql, odd_dir)
+        inbox.deliver(second)
+        crashing.add(f"{home}/")
+        assert crashes_until_done(resume) > 0
+        crashing.remove(f"{home}/")
+        for rows in ([], third):
+            inbox.deliver(rows)
+            resume()
+        assert_matches_sql(case.build(spark, odd_dir, home).result(), case.sql, odd_dir)
+
+    side_by_side(check)
+
+
+def lose_executor(spark) -> None:
+    """Drop all that an executor holds: its cached blocks and its shuffle files."""
+    context = spark.sparkContext._jsc
+    runtime = context.sc().env()
+    for rdd_id in context.getPersistentRDDs():
+        runtime.blockManager().master().removeRdd(rdd_id, True)
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+
+
+@pytest.mark.parametrize("name", ["detector", "numbers", "sessions"])
+def test_losing_the_executor_in_the_middle_of_triggers_changes_nothing(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
+    keep = Trigger.keep
+
+    def keep_and_lose(trigger, rows):
+        kept = keep(trigger, rows)
+        lose_executor(spark)
+        return kept
+
+    monkeypatch.setattr(Trigger, "keep", keep_and_lose)
+    case = CASES[name]
+    job, inbox = case.build(spark, odd_dir, tmp_path), Inbox(spark, tmp_path, TABLES[case.table])
+    for rows in case.deliveries():
+        job.drain(inbox.deliver(rows))
+    assert_matches_sql(job.result(), case.sql, odd_dir)
+
+
+@pytest.mark.parametrize("query", [reports.bot_rings, models.suspicion_spread])
+def test_an_iterative_result_outlives_its_executor(spark, odd_dir, query):
+    result = query(spark, odd_dir)
+    lose_executor(spark)
+    assert_matches_sql(result, sql_of(query), odd_dir)

@@ -30,7 +30,15 @@ def test_restored_logs_keep_their_lines_in_order(spark, tmp_path):
     lines = frame(spark, captured, schemas.LOG_LINE)
     logs.restore_log_files(lines, f"{tmp_path}/logs")
     files = {file.parent.name: file.read_text("utf-8") for file in tmp_path.glob("logs/*/part-*")}
-    assert files == {"file_name=a": "[\n\n]\n", "file_name=b": "é\n"}
+    assert [text for _, text in sorted(files.items())] == ["[\n\n]\n", "é\n"]
+
+
+def test_any_log_comes_back_unchanged_whatever_its_name(spark, tmp_path):
+    names = ["_hidden", ".hidden", "open._COPYING_", "é" * 200, "a b", "a_b", "[*]"]
+    texts = ["\N{BYTE ORDER MARK}x", "\N{BYTE ORDER MARK}", " \t\x00\x85", ""]
+    captured = [(name, 200_000 * n, text) for name in names for n, text in enumerate(texts)]
+    logs.restore_log_files(frame(spark, captured, schemas.LOG_LINE), f"{tmp_path}/logs")
+    assert_rows(logs.log_scan(spark, f"{tmp_path}/logs"), [row[2:] for row in captured])
 
 
 class ClusterContext:

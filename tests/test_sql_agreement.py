@@ -18,11 +18,16 @@ JOINING = [
 ]
 
 
+@pytest.mark.parametrize("tables", ["odd", "captured", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+def test_query_matches_its_sql(side_by_side, odd_dir, small_dir, empty_dir, name, tables):
+    folders = {"odd": odd_dir, "captured": small_dir, "empty": empty_dir}
+
+    def check(spark, name, tables):
+        query, data_dir = QUERIES[name], folders[tables]
+        assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", JOINING)

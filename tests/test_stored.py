@@ -67,6 +67,8 @@ def test_a_keyed_table_follows_a_dictionary_through_folds_and_retries(spark, tmp
             table.merge(frame(spark, changes, f"{SCHEMA}, deleted BOOLEAN"), batch_id)
         assert_rows(table.read(), expected.items())
         assert_rows(table.read(before=batch_id), before.items())
+    low_keys = frame(spark, [(0,), (1,), (1,), (2,), (3,)], "key INT")
+    assert_rows(table.read(among=low_keys), [row for row in expected.items() if row[0] < 4])
     assert len(list(tmp_path.glob("*/*=*"))) <= 2 + 2 * 3
 
 
