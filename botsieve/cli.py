@@ -58,7 +58,7 @@ def replay(args: argparse.Namespace) -> None:
 
 
 def backfill(args: argparse.Namespace) -> None:
-    """Judge a folder of logs as one batch."""
+    """Detect the bots in a folder of logs, as one batch."""
     log_jobs.backfill(build_session(), args.logs, args.registry, args.output, _rule(args))
 
 

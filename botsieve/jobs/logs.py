@@ -20,7 +20,7 @@ def backfill(
     rule: Rule = WINDOWED,
     now: int | None = None,
 ) -> SnapshotTable:
-    """Judge all logs in a folder as one batch: list the offenders, then flag every event.
+    """Treat all logs in a folder as one batch: list the offenders, then flag every event.
 
     Nothing is late and nothing expires. The lines are parsed once, and a rerun replaces both
     tables. Returns the table of tagged events.

@@ -23,6 +23,11 @@ class ClockSpan(NamedTuple):
     first: int
     last: int
 
+    @property
+    def is_one_batch(self) -> bool:
+        """True of every live trigger, which then has no states in between to work out."""
+        return self.first == self.last
+
 
 def clock_span(batched: DataFrame) -> ClockSpan | None:
     """The span of the rows' batches, or ``None`` if there are no rows."""

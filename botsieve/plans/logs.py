@@ -99,7 +99,7 @@ LOG_INGEST_JOB_SQL = f"WITH {_PARSED} SELECT unix_time, category_id, ip, type FR
 
 
 def log_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all logs as one batch and store each event with whether its address ever offends."""
+    """Treat all logs as one batch and store each event with whether its address ever offends."""
     home = new_folder(spark, "backfill")
     folder = _log_folder(spark, data_dir)
     return jobs.backfill(spark, folder, f"{home}/registry", f"{home}/tagged").read()

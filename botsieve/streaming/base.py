@@ -194,12 +194,17 @@ class BatchwiseJob(StreamJob):
         self._refuse_foreign_tables()
         return self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_trigger)
 
+    def last_write(self, trigger_id: int) -> int:
+        """The highest number that the job can have given a write by the end of a trigger."""
+        return trigger_id
+
     def _refuse_foreign_tables(self) -> None:
-        """A new checkpoint counts from 0 again, and a used table would take that for retries."""
-        if Folder(self.spark, f"{self.checkpoint}/offsets").children():
-            return
+        """A table that is ahead of the checkpoint would take new writes for retries."""
+        names = Folder(self.spark, f"{self.checkpoint}/offsets").children()
+        begun = max((int(name) for name in names if name.isdigit()), default=SEED_VERSION)
         for table in self.published_tables():
-            if table.newest() not in (None, SEED_VERSION):
+            newest = table.newest()
+            if newest is not None and newest > self.last_write(begun):
                 raise ValueError(f"{table.path} was not written under {self.checkpoint}")
 
     def _on_trigger(self, rows: DataFrame, trigger_id: int) -> None:

@@ -13,7 +13,7 @@ from botsieve.streaming.base import BatchwiseJob, Trigger
 class WholeBatches(BatchwiseJob):
     """Passes a stream in arrival order on to a folder in which batches only appear complete.
 
-    The detectors judge the rows of one arrival slot together and so need them in one trigger. A
+    The detectors take the rows of one arrival slot together and so need them in one trigger. A
     replay and the live service see to that themselves. For any other source, such as capture files
     of a fixed size, put this job in front and stream its output folder. It holds the newest batch
     back until a later one begins or :meth:`flush` is called.
@@ -39,8 +39,11 @@ class WholeBatches(BatchwiseJob):
         self.output.write(batched.where(complete), part)
         self._held.replace(batched.where(~complete), trigger.id)
 
+    def last_write(self, trigger_id: int) -> int:
+        return 2 * trigger_id + 1
+
     def flush(self) -> None:
         """Release the batch held back. Call it on the drained job once that batch is complete."""
         last_trigger = self._held.newest()
         if last_trigger is not None:
-            self.output.write(self._held.read(), 2 * last_trigger + 1)
+            self.output.write(self._held.read(), self.last_write(last_trigger))

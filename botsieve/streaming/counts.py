@@ -50,7 +50,15 @@ class HighWaterMarks:
 
 
 class CountingJob(BatchwiseJob):
-    """A job that needs each trigger's events and the window totals that they changed."""
+    """A job that needs each trigger's events and the window totals that they changed.
+
+    Triggers must come in order of arrival and must not split a batch. For a source that does, see
+    :class:`~botsieve.streaming.batching.WholeBatches`.
+
+    Attributes:
+        event_columns: The columns of an event that the job needs.
+        offending_totals_only: Whether totals under the threshold can be left in the state store.
+    """
 
     stateful = True
     event_columns: ClassVar[list[str]] = ["received_at", "unix_time", "ip"]
@@ -78,14 +86,14 @@ class CountingJob(BatchwiseJob):
         """Handle one trigger's events, given the totals at its end."""
 
     def updates(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> DataFrame:
-        """The count updates of a trigger's batches, without those that came too late.
-
-        A closed window never reopens, so no late event is part of an update that is on time.
-        """
+        """The count updates of a trigger's batches, without those that came too late."""
         relevant = batched
         if self.offending_totals_only and fits_broadcast(totals):
             relevant = batched.join(F.broadcast(totals), ["ip", "window"], "left_semi")
-        updates = counting.count_updates(relevant, totals)
+        return self.on_time(counting.count_updates(relevant, totals), batched, trigger)
+
+    def on_time(self, updates: DataFrame, batched: DataFrame, trigger: Trigger) -> DataFrame:
+        """The updates to open windows. A closed one never reopens, so they hold no late event."""
         if self.rule.lateness_seconds is None:
             return updates
         return lateness.on_time(updates, self._marks.advance(batched, trigger), self.rule)

@@ -36,10 +36,15 @@ class RegistryKeeper(CountingJob):
 
     def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
         span = tagging.clock_span(batched)
-        if span is not None:
+        if span is None:
+            return
+        if span.is_one_batch:
+            counts = totals.selectExpr("*", "total AS requests", f"{span.last}L AS clock")
+            found = detection.offences(self.on_time(counts, batched, trigger), self.rule)
+        else:
             updates = self.updates(batched, totals, trigger)
             found = trigger.keep(detection.offences(updates, self.rule))
-            self.apply(batched, found, span, trigger)
+        self.apply(batched, found, span, trigger)
 
     def apply(
         self, batched: DataFrame, detections: DataFrame, span: tagging.ClockSpan, trigger: Trigger
@@ -89,12 +94,15 @@ class BotDetector(RegistryKeeper):
         self, batched: DataFrame, detections: DataFrame, span: tagging.ClockSpan, trigger: Trigger
     ) -> None:
         super().apply(batched, detections, span, trigger)
-        entries = self.registry.read(before=trigger.id)
-        periods = tagging.detection_periods(detections, self.rule).unionByName(
-            tagging.entry_periods(entries, detections, span, self.rule)
-        )
-        schedule = trigger.keep(tagging.listing_schedule(periods, self.rule))
-        flagged = tagging.with_listed_at_clock(batched, schedule, self.rule)
+        if span.is_one_batch:
+            flagged = tagging.with_listed(batched, self.registry.read(before=trigger.id + 1))
+        else:
+            entries = self.registry.read(before=trigger.id)
+            periods = tagging.detection_periods(detections, self.rule).unionByName(
+                tagging.entry_periods(entries, detections, span, self.rule)
+            )
+            schedule = trigger.keep(tagging.listing_schedule(periods, self.rule))
+            flagged = tagging.with_listed_at_clock(batched, schedule, self.rule)
         self.tagged.write(flagged.select(*tagging.TAGGED_COLUMNS), trigger.id)
 
     def published_tables(self) -> list[Table]:

@@ -38,8 +38,8 @@ def seeded_detector(spark, **settings):
     return job
 
 
-def assert_detected_batch_by_batch(job):
-    tagged, registry = brute_force.detect(odd_events(), odd_registry(), job.rule)
+def assert_detected_batch_by_batch(job, events=None):
+    tagged, registry = brute_force.detect(events or odd_events(), odd_registry(), job.rule)
     assert_rows(job.result(), tagged)
     assert_rows(job.registry.read(), registry)
 
@@ -60,6 +60,26 @@ def test_trigger_sizes_do_not_matter(side_by_side, rule, deliveries):
     side_by_side(check)
 
 
+@pytest.mark.parametrize("rule", [WINDOWED, RUNNING])
+def test_triggers_of_one_batch_each(side_by_side, tmp_path, rule):
+    batches = [
+        burst("a", 19, 0) + burst("b", 19, 0) + burst("on-the-edge", 1, 0),
+        burst("a", 2, 5) + burst("c", 20, 30, arrives=5) + burst("stamped-ahead", 1, 5),
+        burst("a", 1, 10) + burst("b", 2, 9, arrives=10),
+        burst("a", 1, 605) + burst("c", 1, 605),
+        burst("a", 1, 610),
+    ]
+
+    def check(spark, rule):
+        job = seeded_detector(spark, rule=rule)
+        inbox = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT)
+        for batch in batches:
+            job.drain(inbox.deliver(batch))
+        assert_detected_batch_by_batch(job, [event for batch in batches for event in batch])
+
+    side_by_side(check)
+
+
 def test_a_stream_cut_inside_batches_is_put_together_first(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT)
     batcher = WholeBatches.in_new_folder(spark, schema=schemas.RECEIVED_EVENT)
@@ -96,6 +116,22 @@ def test_a_used_output_is_refused_under_a_new_checkpoint(spark, tmp_path):
         RegistryKeeper(spark, f"{tmp_path}/registry", f"{tmp_path}/second").drain(stream)
 
 
+def test_a_registry_changed_behind_a_stopped_job_is_refused(spark, tmp_path):
+    stream = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT).deliver(burst("a", 20, 0))
+    job = RegistryKeeper.in_new_folder(spark)
+    job.drain(stream)
+    job.registry.replace(frame(spark, [], schemas.REGISTRY))
+    with pytest.raises(ValueError, match="was not written under"):
+        job.drain(stream)
+
+
+def test_events_and_totals_are_cut_at_the_same_source_offsets(spark, tmp_path):
+    stream = Inbox(spark, tmp_path, schemas.TOPIC_RECORD).deliver(as_records(burst("a", 1, 0)))
+    query = LiveDetector.in_new_folder(spark).start(stream, every_seconds=None)
+    query.awaitTermination()
+    assert len(query.lastProgress.sources) == 1
+
+
 def test_detecting_and_tagging_can_be_separate_queries(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT)
     keeper = RegistryKeeper.in_new_folder(spark)
