@@ -19,6 +19,8 @@ from botsieve.session import materialize, shuffle_partitions
 # How alike two unrelated profiles tend to be, given that a few categories are popular with all.
 _BACKGROUND_SIMILARITY = 0.2
 
+_GROWTH_PER_PASS = 64
+
 
 def bot_lookalikes(
     events: DataFrame,
@@ -40,23 +42,39 @@ def bot_lookalikes(
         .repartition(shuffle_partitions(events), "ip")
         .withColumn("buckets", _buckets(hashes, bands))
     )
-    bucket = F.explode("buckets").alias("bucket")
-    bots = profiles.where("offender").select(bucket, F.struct("ip", "profile").alias("bot"))
-    suspects = profiles.where("NOT offender")
-
-    # One bot per bucket settles most members of a large botnet. Only the rest meet all the bots.
-    delegates = materialize(bots.groupBy("bucket").agg(F.min("bot").alias("bot")))
-    tried = lookup(suspects.select("profile", bucket), delegates, ["bucket"], "inner")
-    settled = materialize(_best_matches(tried, least_similarity))
-    remaining = suspects.join(settled, "profile", "left_anti").select("profile", bucket)
-    others = _best_matches(tiled_join(remaining, bots, ["bucket"]), least_similarity)
-
-    matches = materialize(settled.unionByName(others))
+    matches = _search(profiles, least_similarity)
     found = lookup(addresses.where("NOT offender"), matches, ["profile"], "inner")
     size = F.size("profile").cast("bigint")
     return found.select("ip", size.alias("categories"), "bot_ip", "similarity")
 
 
+def _search(profiles: DataFrame, least_similarity: float) -> DataFrame:
+    """``(profile, similarity, bot_ip)`` for the profiles that match a bot in one of their buckets.
+
+    One match is enough, so a profile first meets one bot per bucket and then ever larger shares of
+    them, until it has matched or met them all. A large botnet is therefore never paired off.
+    """
+    bucket = F.explode("buckets").alias("bucket")
+    suspects = profiles.where("NOT offender")
+    bots = profiles.where("offender").select(bucket, F.struct("ip", "profile").alias("bot"))
+    buckets = bots.groupBy("bucket").agg(F.min("bot").alias("bot"), F.count("*").alias("size"))
+    buckets = materialize(buckets)
+    tried = lookup(suspects.select("profile", bucket), buckets, ["bucket"], "inner")
+    matches = materialize(_best_matches(tried, least_similarity))
+
+    turn = F.pmod(F.xxhash64("bucket", "bot.ip"), F.col("size"))
+    met, largest = 0, buckets.where("size > 1").agg(F.max("size")).collect()[0][0] or 0
+    while met < largest:
+        until = max(met, 1) * _GROWTH_PER_PASS
+        unfinished = buckets.where(F.col("size") > max(met, 1)).drop("bot")
+        due = lookup(bots, unfinished, ["bucket"], "inner").where(turn.between(met, until - 1))
+        unmatched = suspects.join(matches, "profile", "left_anti").select("profile", bucket)
+        waiting = materialize(lookup(unmatched, unfinished, ["bucket"], "left_semi"))
+        found = _best_matches(tiled_join(waiting, due, ["bucket"]), least_similarity)
+        matches, met = materialize(matches.unionByName(found)), until
+    return matches
+
+
 def band_shape(bots: int, least_similarity: float, recall: float) -> tuple[int, int]:
     """Hashes per band and number of bands.
 

@@ -32,7 +32,9 @@ class Classifier:
         verdicts = verdicts.select("ip", F.col("bot_label").cast("double").alias("label"))
         examples = materialize(_with_vector(rows.join(verdicts, "ip"), columns))
         if examples.isEmpty():
-            raise ValueError("there is no labelled address to learn from")
+            _LOG.warning("no labelled address to learn from: the model will suspect nobody")
+            nobody = rows.sparkSession.range(1).select(F.lit(0.0).alias("label"))
+            examples = _with_vector(nobody.withColumns(dict.fromkeys(columns, F.lit(0.0))), columns)
         LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(examples).save(path)
 
     def score(self, rows: DataFrame) -> DataFrame:

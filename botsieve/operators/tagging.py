@@ -50,18 +50,24 @@ def with_listed_at_clock(
     rows: DataFrame, schedule: DataFrame, rule: Rule = WINDOWED, name: str = "is_bot"
 ) -> DataFrame:
     """Add whether each row's address is listed at its ``clock``, by a :func:`listing_schedule`."""
-    batch = f"(clock DIV {rule.batch_seconds})"
-    paged = rows.withColumn("page", F.expr(f"shiftright({batch}, {_PAGE_SHIFT})"))
-    place = f"CAST({batch} & {_PAGE_BITS - 1} AS INT)"
+    place = f"CAST((clock DIV {rule.batch_seconds}) & {_PAGE_BITS - 1} AS INT)"
     listed = F.expr(f"getbit(words[shiftright({place}, 6)], {place} & 63) <=> 1")
-    return lookup(paged, schedule, ["ip", "page"]).select(*rows.columns, listed.alias(name))
+    found = lookup(rows.withColumn("page", _page(rule)), schedule, ["ip", "page"])
+    return found.select(*rows.columns, listed.alias(name))
 
 
-def listing_schedule(periods: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
+def _page(rule: Rule) -> Column:
+    return F.expr(f"shiftright(clock DIV {rule.batch_seconds}, {_PAGE_SHIFT})")
+
+
+def listing_schedule(
+    periods: DataFrame, rule: Rule = WINDOWED, needed_by: DataFrame | None = None
+) -> DataFrame:
     """``(ip, listed_from, listed_until)`` periods as pages of a bitmap with one bit per batch.
 
     That turns a range join into an equi-join with one small row per key, and an event costs the
-    same to look up however often its address is listed and unlisted.
+    same to look up however often its address is listed and unlisted. Where periods are long, pass
+    the rows to be tagged as ``needed_by``, and only the pages that they consult are built.
     """
 
     def word(start: int) -> Column:
@@ -74,9 +80,12 @@ def listing_schedule(periods: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     last = F.floor(F.col("listed_until") / rule.batch_seconds)
     pages = F.sequence(F.shiftright(first, _PAGE_SHIFT), F.shiftright(last, _PAGE_SHIFT))
     page_start = F.col("page") * _PAGE_BITS
+    paged = periods.withColumn("page", F.explode(pages))
+    if needed_by is not None:
+        consulted = needed_by.select("ip", _page(rule).alias("page")).distinct()
+        paged = paged.join(consulted, ["ip", "page"], "left_semi")
     return (
-        periods.withColumn("page", F.explode(pages))
-        .withColumns({"first": first - page_start, "last": last - page_start})
+        paged.withColumns({"first": first - page_start, "last": last - page_start})
         .groupBy("ip", "page")
         .agg(F.array(*map(word, range(0, _PAGE_BITS, 64))).alias("words"))
     )

@@ -53,6 +53,7 @@ parsed AS (
 
 TIMED = timed("ad_events")
 
+# DuckDB replaces bad bytes by "?", so this agrees only while they occur in rejected payloads.
 DECODED = """decoded AS (
     SELECT partition_id, record_offset, received_at, decode(payload, 'replace') AS value
     FROM topic_records)"""

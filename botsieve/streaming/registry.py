@@ -77,5 +77,5 @@ class ChangeLogTagger(RegistryTagger):
         if span is None:
             return
         periods = changes.change_periods(self.read_registry(), self.read_changes(), span, self.rule)
-        schedule = trigger.keep(tagging.listing_schedule(periods, self.rule))
+        schedule = trigger.keep(tagging.listing_schedule(periods, self.rule, needed_by=rows))
         self.output.write(tagging.with_listed_at_clock(rows, schedule, self.rule), trigger.id)

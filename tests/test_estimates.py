@@ -127,6 +127,16 @@ def test_lookalikes_right_at_the_limit_are_found(spark, no_broadcast):
     assert assert_lookalikes(result, events) == 600
 
 
+def test_lookalikes_in_a_large_botnet_of_similar_profiles(spark):
+    draw, events = random.Random(0), []
+    for n in range(2400):
+        events += burst(str(n), 20 * (n % 2), 0, category=None)
+        categories = [*range(7), *draw.sample(range(7, 240), 4)]
+        events += [burst(str(n), 1, 0, category=category)[0] for category in categories]
+    result = lookalikes.bot_lookalikes(frame(spark, events, schemas.RECEIVED_EVENT))
+    assert 0 < assert_lookalikes(result, events) < 1200
+
+
 @pytest.mark.parametrize("bots", [0, 1000, 10**9])
 def test_bands_reach_the_wanted_recall_at_any_size(bots):
     hashes, bands = lookalikes.band_shape(bots, 0.7, 0.99)

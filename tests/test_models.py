@@ -51,6 +51,14 @@ def test_the_classifier_scores_odd_addresses_and_ignores_held_out_labels(spark,
     assert scores_of(again) == pytest.approx(scores_of(result), abs=1e-9)
 
 
+@pytest.mark.parametrize(("verdict", "score"), [(None, 0.0), (False, 0.0), (True, 1.0)])
+def test_without_both_kinds_of_label_every_address_gets_one_score(spark, tmp_path, verdict, score):
+    events = frame(spark, burst("a", 3, 0) + burst("b", 30, 0), schemas.RECEIVED_EVENT)
+    labels = frame(spark, [("a", verdict, False)], schemas.LABEL)
+    result = classifier.classify_addresses(events, labels, str(tmp_path))
+    assert scores_of(result) == {"a": score, "b": score}
+
+
 def test_early_scores_rank_held_out_bots_first(spark, medium_dir):
     result = models.stream_early_bot_scores(spark, medium_dir)
     assert area_under_curve(result, labels_of(spark, medium_dir).where("holdout")) >= 0.85

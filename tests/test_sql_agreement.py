@@ -4,6 +4,7 @@ import pytest
 
 from botsieve.plans.catalog import all_queries, sql_of
 from tests.compare import assert_matches_sql
+from tests.traffic import assert_rows
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
@@ -33,3 +34,8 @@ def test_query_matches_its_sql(side_by_side, odd_dir, small_dir, empty_dir, name
 @pytest.mark.parametrize("name", JOINING)
 def test_query_matches_its_sql_when_nothing_fits_a_broadcast(spark, odd_dir, no_broadcast, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), sql_of(QUERIES[name]), odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(set(all_queries()) - set(QUERIES)))
+def test_any_other_query_makes_no_rows_of_empty_tables(side_by_side, empty_dir, name):
+    side_by_side(lambda spark, name: assert_rows(all_queries()[name](spark, empty_dir), []))
