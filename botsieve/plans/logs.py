@@ -10,6 +10,7 @@ from botsieve.plans import sql
 from botsieve.session import new_folder
 from botsieve.sources import logs, topic
 from botsieve.sources.captures import read_table
+from botsieve.sources.folders import Scratch
 from botsieve.sources.replay import LogReplay
 from botsieve.streaming.ingest import LogForwarder, LogIngest
 
@@ -20,16 +21,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_lines")
 
 
-def _log_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the captured logs as the text files they once were."""
+def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the logs, read from the text files that they once were."""
     folder = new_folder(spark, "logs")
     logs.restore_log_files(_lines(spark, data_dir), folder)
-    return folder
-
-
-def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of a folder of log files."""
-    return logs.log_scan(spark, _log_folder(spark, data_dir))
+    return logs.log_scan(spark, folder)
 
 
 LOG_SCAN_SQL = "SELECT value FROM log_lines"
@@ -101,8 +97,9 @@ LOG_INGEST_JOB_SQL = f"WITH {_PARSED} SELECT unix_time, category_id, ip, type FR
 def log_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat all logs as one batch and store each event with whether its address ever offends."""
     home = new_folder(spark, "backfill")
-    folder = _log_folder(spark, data_dir)
-    return jobs.backfill(spark, folder, f"{home}/registry", f"{home}/tagged").read()
+    with Scratch(spark) as scratch:
+        logs.restore_log_files(_lines(spark, data_dir), scratch.path)
+        return jobs.backfill(spark, scratch.path, f"{home}/registry", f"{home}/tagged").read()
 
 
 LOG_BACKFILL_JOB_SQL = f"""

@@ -11,13 +11,17 @@ _LINES_PER_FILE = 250_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def log_scan(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def log_scan(
+    spark: SparkSession, folder: str, streaming: bool = False, files_per_trigger: int = 50_000
+) -> DataFrame:
     """Every line of every file under ``folder``, as the column ``value``.
 
     A stream picks up files that appear later but not lines added to a file it has read, so
     finished logs must be moved into the folder.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.read
+    if streaming:
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
     return reader.option("recursiveFileLookup", "true").text(folder)
 
 

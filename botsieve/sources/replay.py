@@ -18,12 +18,9 @@ from botsieve.sources.logs import log_scan, restore_log_files
 
 _LEAST_DELIVERIES = 2
 _ROWS_PER_CORE_AND_DELIVERY = 5_000_000
-_LEAST_ROWS_PER_FILE = 30_000
+_LEAST_ROWS_PER_FILE = 50_000
 _DELIVERY = "delivery"
 
-# With a few files open at once, a task need not sort its rows by delivery.
-_STAGING_DEFAULTS = {**WRITE_DEFAULTS, "spark.sql.maxConcurrentOutputFileWriters": "4"}
-
 
 def folder_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``, as a stream."""
@@ -108,7 +105,7 @@ class TableReplay(Replay):
         delivery = F.floor((self._slot - first) / math.ceil((last - first + 1) / deliveries))
         file_rows = max(_LEAST_ROWS_PER_FILE, math.ceil(rows_per_core / deliveries))
         writer = self.rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
-        with defaulting(self.spark, _STAGING_DEFAULTS):
+        with defaulting(self.spark, WRITE_DEFAULTS):
             writer.option("maxRecordsPerFile", file_rows).parquet(folder)
 
     def _stream(self, inbox: str) -> DataFrame:
