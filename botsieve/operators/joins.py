@@ -73,7 +73,7 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
 
 
 def _salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread the rows of the heaviest keys over all tasks and copy their entries to each.
+    """Spread the rows of the heaviest keys over many tasks and copy their entries to each.
 
     The salt is the row's input partition. That separates even identical rows, and a task that is
     run again sends every row where it went before.
@@ -81,11 +81,14 @@ def _salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how:
     ways = shuffle_partitions(rows)
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     heaviest = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count")).take(_SALTED_KEYS)
-    is_heavy = key.isin([row.key for row in heaviest])
+    # As text, because building a thousand literals one by one takes seconds.
+    hashes = ", ".join(f"{row.key}L" for row in heaviest)
+    is_heavy = F.expr(f"_key IN ({hashes or 'NULL'})")
     salt = F.when(is_heavy, F.spark_partition_id() % ways).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_heavy, ways - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(entries.withColumn("_salt", salts), [*keys, "_salt"], how).drop("_salt")
+    left = rows.withColumn("_key", key).select(*rows.columns, salt.alias("_salt"))
+    right = entries.withColumn("_key", key).select(*entries.columns, salts.alias("_salt"))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
