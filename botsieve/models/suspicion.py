@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from botsieve.operators.counting import is_click
 from botsieve.operators.joins import lookup
 from botsieve.operators.tagging import with_listed
-from botsieve.session import materialize
+from botsieve.session import defaulting, materialize
+
+_COALESCE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def spread_suspicion(
@@ -25,8 +27,10 @@ def spread_suspicion(
         .groupBy("ip", "listed", "category_id")
         .agg(F.count("*").alias("clicks"))
         .withColumn("click_count", F.sum("clicks").over(address))
-        .persist()
     )
+    # Every step runs one task per cached partition, so let Spark merge the small ones.
+    with defaulting(events.sparkSession, {_COALESCE_CACHE: "true"}):
+        edges.persist()
     prior = F.col("listed").cast("double")
     mean_risk = F.expr("sum(clicks * risk)").over(address) / F.col("click_count")
     score = prior_weight * prior + (1 - prior_weight) * mean_risk

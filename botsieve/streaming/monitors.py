@@ -183,7 +183,8 @@ class ClicksWithoutView(BatchwiseJob):
         views = rows.where("stretch IS NOT NULL").drop("unix_time")
         clicks = rows.where("stretch IS NULL").select(*self._CLICK, F.lit(1).alias("click_count"))
         touched = broadcast_if_small(views.select("ip", "category_id"))
-        reported = self.output.read(trigger.id, touched).withColumn("reported", F.lit(True))
+        stored = self.output.read(before=trigger.id, among=touched)
+        reported = stored.withColumn("reported", F.lit(True))
         second = F.unix_seconds("unix_time")
         backed = (F.col("first_view") <= second) | (
             F.col("view_before") >= second - self.within_seconds
