@@ -102,6 +102,8 @@ def test_serve_runs_until_it_is_told_to_stop(spark, records, tmp_path):
 def test_queries_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys):
     run("queries")
     assert "log_file_audit" in capsys.readouterr().out
+    run(f"query log_file_audit {odd_dir}")
+    assert "whole.json" in capsys.readouterr().out
     run(f"query log_file_audit {odd_dir} --output {tmp_path}/out")
     intact = spark.read.parquet(f"{tmp_path}/out").where("intact").select("file_name")
     assert_rows(intact, [("whole.json",), ("single.json",)])

@@ -9,28 +9,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from botsieve import RUNNING
+from botsieve.models.classifier import train_opening_model
 from botsieve.plans import detectors, models, registry, reports, streams, topic
 from botsieve.plans.catalog import sql_of
 from botsieve.sources.captures import TABLES, read_registry, read_table
 from botsieve.sources.folders import Folder
+from botsieve.sources.replay import TableReplay
 from botsieve.streaming import counts, monitors
 from botsieve.streaming.alerts import BotAlerts
-from botsieve.streaming.base import BatchwiseJob, Trigger
+from botsieve.streaming.base import StreamJob, Trigger
 from botsieve.streaming.detector import RegistryKeeper, TopicDetector
-from botsieve.streaming.ingest import TopicArchive
+from botsieve.streaming.ingest import TopicArchive, TopicIngest
 from botsieve.streaming.registry import ChangeFollower, ChangeLogTagger
+from botsieve.streaming.scores import EarlyScores
 from tests.compare import assert_matches_sql
-from tests.traffic import T0, Inbox, odd_tables
+from tests.traffic import T0, Inbox, assert_rows, odd_tables, rows_of
 
 
 @dataclass(frozen=True)
 class Case:
-    job: Callable[..., BatchwiseJob]
+    job: Callable[..., StreamJob]
     sql: str
     table: str = "ad_events"
     any_order: bool = False
 
-    def build(self, spark, data_dir, home) -> BatchwiseJob:
+    def build(self, spark, data_dir, home) -> StreamJob:
         folders = (f"{home}/output", f"{home}/work")
         if self.job is ChangeLogTagger:
             changes = partial(read_table, spark, data_dir, "registry_changes")
@@ -120,6 +123,28 @@ def test_a_crash_after_each_write_of_a_trigger_changes_nothing(
     side_by_side(check)
 
 
+def test_early_scores_are_appended_once_despite_crashes(spark, odd_dir, tmp_path, crashing):
+    events, model = read_table(spark, odd_dir, "ad_events"), f"{tmp_path}/model"
+    train_opening_model(events, read_table(spark, odd_dir, "ip_labels"), model)
+    undisturbed = EarlyScores.in_new_folder(spark, model=model).play(TableReplay(events)).result()
+    inbox = Inbox(spark, tmp_path, TABLES["ad_events"])
+    job = EarlyScores(spark, f"{tmp_path}/output", f"{tmp_path}/work", model)
+    crashing.add(f"{tmp_path}/")
+    for rows in CASES["counts"].deliveries():
+        assert crashes_until_done(partial(job.drain, inbox.deliver(rows))) > 0
+    assert_rows(job.result(), rows_of(undisturbed))
+
+
+def test_topic_ingest_resumes_with_no_row_lost_or_doubled(spark, odd_dir, tmp_path):
+    case = Case(TopicIngest, topic.TOPIC_INGEST_STREAM_SQL, "topic_records")
+    inbox = Inbox(spark, tmp_path, TABLES[case.table])
+    for rows in case.deliveries():
+        inbox.deliver(rows)
+        for _ in range(2):
+            case.build(spark, odd_dir, tmp_path).drain(inbox.stream)
+    assert_matches_sql(case.build(spark, odd_dir, tmp_path).result(), case.sql, odd_dir)
+
+
 def lose_executor(spark) -> None:
     """Drop all that an executor holds: its cached blocks and its shuffle files."""
     context = spark.sparkContext._jsc

@@ -1,3 +1,4 @@
+import sys
 from types import SimpleNamespace
 
 import pytest
@@ -25,6 +26,12 @@ def test_the_cassandra_sink_names_its_table():
     assert sink.options == {"keyspace": "ads", "table": "events"}
 
 
+def test_the_redis_sink_says_which_package_it_lacks(monkeypatch):
+    monkeypatch.setitem(sys.modules, "redis", None)
+    with pytest.raises(RuntimeError, match="redis package"):
+        external.redis_sink("redis://example.invalid", "bots:")
+
+
 def test_restored_logs_keep_their_lines_in_order(spark, tmp_path):
     captured = [("a", 10, "]"), ("b", 1, "é"), ("a", 1, "["), ("a", 2, "")]
     lines = frame(spark, captured, schemas.LOG_LINE)
