@@ -19,6 +19,11 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
@@ -42,6 +47,14 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a small file into the folder. It must not exist yet."""
+        stream = self._system.create(self.child(name)._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, so that its content appears at ``target`` all at once."""
         if not self._system.rename(self._path, target._path):
@@ -77,6 +90,14 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a table that survives the loss of an executor."""
         self._tables += 1
-        path = f"{self.path}/table-{self._tables}"
-        rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return _written(rows, f"{self.path}/table-{self._tables}")
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, and leave it there."""
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
