@@ -8,14 +8,13 @@ edges.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.session import materialize
+from botsieve.session import materialize, shuffle_partitions
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every end of the two-column ``edges``; the root is the least node.
 
-    A node's neighbours meet in one task, so this suits graphs whose components have a bounded
-    size, however many edges and components there are.
+    The neighbours of a hub are spread over all tasks, so one component may hold most of the nodes.
     """
     pairs = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = materialize(pairs.where("node != root").distinct())
@@ -35,15 +34,21 @@ def _all_stars(links: DataFrame) -> bool:
     return degrees.where("degree > 1 AND least < centre").isEmpty()
 
 
+def _with_least(pairs: DataFrame, centre: str, neighbour: str) -> DataFrame:
+    """Add the ``least`` neighbour of each centre, of which only one row per salt meets."""
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64(neighbour), shuffle_partitions(pairs)))
+    parts = salted.groupBy(centre, "salt").agg(F.min(neighbour).alias("least"))
+    parts = parts.withColumn("least", F.min("least").over(Window.partitionBy(centre)))
+    return salted.join(parts, [centre, "salt"]).drop("salt")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the least node around it."""
-    least = F.least("centre", F.min("neighbour").over(Window.partitionBy("centre")))
-    attached = _neighbours(links).withColumn("root", least).where("neighbour > centre")
-    return attached.select(F.col("neighbour").alias("node"), "root").distinct()
+    attached = _with_least(_neighbours(links), "centre", "neighbour").where("neighbour > centre")
+    return attached.selectExpr("neighbour AS node", "least(centre, least) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
-    least = F.min("root").over(Window.partitionBy("node"))
     moved = "CASE WHEN root = least THEN node ELSE root END AS node"
-    return links.withColumn("least", least).selectExpr(moved, "least AS root").distinct()
+    return _with_least(links, "node", "root").selectExpr(moved, "least AS root").distinct()

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # Any key outside the heaviest thousand holds less than a thousandth of the rows.
 _SALTED_KEYS = 1000
+_UNHASHABLE = re.compile("map<|variant")
 
 _ROWS_PER_TILE_SIDE = 1000
 
@@ -75,8 +77,9 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
 def _salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread the rows of the heaviest keys over many tasks and copy their entries to each.
 
-    The salt is the row's input partition. That separates even identical rows, and a task that is
-    run again sends every row where it went before.
+    The salt mixes the row's values, which splits a key that lies in one input partition, with that
+    partition, which splits identical rows. A task that is run again sends every row where it went
+    before.
     """
     ways = shuffle_partitions(rows)
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
@@ -84,7 +87,8 @@ def _salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how:
     # As text, because building a thousand literals one by one takes seconds.
     hashes = ", ".join(f"{row.key}L" for row in heaviest)
     is_heavy = F.expr(f"_key IN ({hashes or 'NULL'})")
-    salt = F.when(is_heavy, F.spark_partition_id() % ways).otherwise(0)
+    values = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+    salt = F.when(is_heavy, F.pmod(F.hash(F.spark_partition_id(), *values), ways)).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_heavy, ways - 1).otherwise(0)))
     left = rows.withColumn("_key", key).select(*rows.columns, salt.alias("_salt"))
     right = entries.withColumn("_key", key).select(*entries.columns, salts.alias("_salt"))
