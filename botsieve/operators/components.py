@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.session import materialize, shuffle_partitions
+from botsieve.sources.folders import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The neighbours of a hub are spread over all tasks, so one component may hold most of the nodes.
     """
     pairs = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = materialize(pairs.where("node != root").distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    # Tables rather than checkpoints, whose size estimates the joins would square in every step.
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.keep(pairs.where("node != root").distinct())
+        while not _all_stars(links):
+            links = scratch.keep(_small_star(scratch.keep(_large_star(links))))
+        links = materialize(links)
     return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
 
 
