@@ -1,7 +1,10 @@
 """Writing JSON as pure ASCII, and reading it more strictly than Spark does by default."""
 
+import json
+import re
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": _ERROR,
 }
 
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.?)*+"?|[\[\]{}])', re.DOTALL)
+# No integer of 64 bits is written with more characters.
+_LONGEST_INTEGER = 20
+
 
 def json_string(text: Column) -> Column:
     """Text as a quoted JSON string in which everything but printable ASCII is escaped."""
@@ -77,3 +84,44 @@ def is_one_object(text: Column, members: Column) -> Column:
 def member_of_type(member: Column, sql_type: str) -> Column:
     """A member's value if it was written as that type (``BIGINT`` or ``STRING``), else null."""
     return F.when(F.schema_of_variant(member) == sql_type, member.try_cast(sql_type))
+
+
+def reduced_object(text: Column, names: Sequence[str]) -> Column:
+    """A valid object cut down to the named members, or null for anything else.
+
+    Spark's reader gives up on huge numbers, names and depths, and on repeated names inside a value,
+    even in members that do not matter. This runs in Python and has no such limits.
+    """
+
+    @F.arrow_udf("string")
+    def reduce(texts: pa.Array) -> pa.Array:
+        return pa.array([text and _reduced(text, names) for text in texts.to_pylist()], pa.string())
+
+    return reduce(text)
+
+
+def _reduced(text: str, names: Sequence[str]) -> str | None:
+    """Each nested value is checked when it closes and then stands as null, so nothing recurses."""
+    levels = [[]]
+    try:
+        for piece in _STRING_OR_BRACKET.split(text):
+            if piece in ("[", "{"):
+                levels.append([])
+            levels[-1].append(piece)
+            if piece in ("]", "}") and len(levels) > 2:
+                _read_flat(levels.pop())
+                levels[-1].append(" null ")
+        found = _read_flat(levels[0] + levels[1]) if len(levels) == 2 else None
+    except ValueError:
+        return None
+    return json.dumps({name: found.get(name) for name in names}) if type(found) is dict else None
+
+
+def _read_flat(pieces: list[str]) -> object:
+    """Numbers that fit no integer column are null. ``int`` refuses NaN and the infinities."""
+    return json.loads(
+        "".join(pieces),
+        parse_int=lambda digits: int(digits) if len(digits) <= _LONGEST_INTEGER else None,
+        parse_float=lambda digits: None,
+        parse_constant=int,
+    )

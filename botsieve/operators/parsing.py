@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions import json_text, positional
 from botsieve.functions.times import checked_timestamp
+from botsieve.shipping import ship_library
 
 EVENT_COLUMNS = ["unix_time", "category_id", "ip", "type"]
 
@@ -58,6 +59,16 @@ def parse_records(records: DataFrame) -> DataFrame:
     return parse_lines(decode_value(records))
 
 
+def parse_records_or_null(records: DataFrame) -> DataFrame:
+    """Like :func:`parse_records`, but a record without an event stays, with nulls for it."""
+    typed = with_columns_once(
+        parse_fields(decode_value(records)), **positional.event_columns("fields")
+    )
+    readable = F.expr("unix_time IS NOT NULL AND category_id IS NOT NULL")
+    event = {name: F.when(readable, F.col(name)) for name in EVENT_COLUMNS}
+    return typed.withColumns(event).drop("value", "fields")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Exactly the lines that :func:`parse_lines` drops, each with the first ``reason`` found."""
     event = positional.event_columns("fields")
@@ -86,14 +97,19 @@ def _read_both_ways(lines: DataFrame) -> DataFrame:
     text, members = F.col("_text"), F.col("_members")
     bare = with_columns_once(lines, _text=F.regexp_replace("value", r"\A\[|[,\]]\z", ""))
     objects = with_columns_once(bare, _members=json_text.read_members(text, EVENT_COLUMNS))
+    ship_library(lines.sparkSession)
+    judged = with_columns_once(objects, _read=json_text.is_one_object(text, members))
+    # Only what the built-in reader turns down goes to Python for a second look.
+    reduced = json_text.reduced_object(F.expr("if(_read, NULL, _text)"), EVENT_COLUMNS)
+    reread = json_text.read_members(reduced, EVENT_COLUMNS)
     events = with_columns_once(
-        objects.where(json_text.is_one_object(text, members)),
+        with_columns_once(judged, _members=F.when(F.col("_read"), members).otherwise(reread)),
         unix_time=checked_timestamp(json_text.member_of_type(members.unix_time, "BIGINT")),
         category_id=json_text.member_of_type(members.category_id, "BIGINT").try_cast("int"),
         ip=json_text.member_of_type(members.ip, "STRING"),
         type=json_text.member_of_type(members.type, "STRING"),
     )
-    events = events.dropna(subset=EVENT_COLUMNS).drop("_text", "_members")
+    events = events.dropna(subset=EVENT_COLUMNS).drop("_text", "_members", "_read")
     by_position = positional.event_columns("fields")
     same = F.struct(*(by_position[name].alias(name) for name in EVENT_COLUMNS))
     result = (
