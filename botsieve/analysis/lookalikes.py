@@ -7,7 +7,7 @@ same set of categories are searched for only once.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.counting import countable
@@ -16,9 +16,6 @@ from botsieve.operators.joins import lookup, tiled_join
 from botsieve.rules import WINDOWED, Rule
 from botsieve.session import materialize, shuffle_partitions
 
-# How alike two unrelated profiles tend to be, given that a few categories are popular with all.
-_BACKGROUND_SIMILARITY = 0.2
-
 _GROWTH_PER_PASS = 64
 
 
@@ -28,64 +25,56 @@ def bot_lookalikes(
     least_categories: int = 5,
     recall: float = 0.99,
     rule: Rule = WINDOWED,
+    band_length: int = 5,
 ) -> DataFrame:
     """Each non-offender whose categories have at least that Jaccard similarity to an offender's.
 
     ``recall`` is the chance of finding an address whose only match is right at the limit.
+    ``band_length`` is the number of hashes that must agree for a candidate. Each further one makes
+    unrelated candidates about five times as rare, and needs about half as many bands again.
     """
+    bands = bands_needed(band_length, least_similarity, recall)
     addresses = materialize(_profiles(events, least_categories, rule))
-    bot_count = addresses.where("offender").count()
-    hashes, bands = band_shape(bot_count, least_similarity, recall)
-    profiles = materialize(
-        addresses.groupBy("offender", "profile")
-        .agg(F.min("ip").alias("ip"))
-        .repartition(shuffle_partitions(events), "ip")
-        .withColumn("buckets", _buckets(hashes, bands))
-    )
-    matches = _search(profiles, least_similarity)
+    profiles = materialize(addresses.groupBy("offender", "profile").agg(F.min("ip").alias("ip")))
+    members = materialize(_bucket_members(profiles, band_length, bands))
+    matches = _search(members, profiles, least_similarity).drop("ip")
     found = lookup(addresses.where("NOT offender"), matches, ["profile"], "inner")
     size = F.size("profile").cast("bigint")
     return found.select("ip", size.alias("categories"), "bot_ip", "similarity")
 
 
-def _search(profiles: DataFrame, least_similarity: float) -> DataFrame:
-    """``(profile, similarity, bot_ip)`` for the profiles that match a bot in one of their buckets.
+def _search(members: DataFrame, profiles: DataFrame, least_similarity: float) -> DataFrame:
+    """``(ip, profile, similarity, bot_ip)`` for the profiles that match a bot in their buckets.
 
     One match is enough, so a profile first meets one bot per bucket and then ever larger shares of
     them, until it has matched or met them all. A large botnet is therefore never paired off.
     """
-    bucket = F.explode("buckets").alias("bucket")
-    suspects = profiles.where("NOT offender")
-    bots = profiles.where("offender").select(bucket, F.struct("ip", "profile").alias("bot"))
-    buckets = bots.groupBy("bucket").agg(F.min("bot").alias("bot"), F.count("*").alias("size"))
-    buckets = materialize(buckets)
-    tried = lookup(suspects.select("profile", bucket), buckets, ["bucket"], "inner")
-    matches = materialize(_best_matches(tried, least_similarity))
-
-    turn = F.pmod(F.xxhash64("bucket", "bot.ip"), F.col("size"))
+    suspects = members.where("NOT offender").select("bucket", "ip")
+    bots = members.where("offender").selectExpr("bucket", "ip AS bot_ip")
+    first_and_size = [F.min("bot_ip").alias("bot_ip"), F.count("*").alias("size")]
+    buckets = materialize(bots.groupBy("bucket").agg(*first_and_size))
+    tried = lookup(suspects, buckets, ["bucket"], "inner")
+    matches = materialize(_best_matches(tried, profiles, least_similarity))
+
+    turn = F.pmod(F.xxhash64("bucket", "bot_ip"), F.col("size"))
     met, largest = 0, buckets.where("size > 1").agg(F.max("size")).collect()[0][0] or 0
     while met < largest:
         until = max(met, 1) * _GROWTH_PER_PASS
-        unfinished = buckets.where(F.col("size") > max(met, 1)).drop("bot")
+        unfinished = buckets.where(F.col("size") > max(met, 1)).drop("bot_ip")
         due = lookup(bots, unfinished, ["bucket"], "inner").where(turn.between(met, until - 1))
-        unmatched = suspects.join(matches, "profile", "left_anti").select("profile", bucket)
+        unmatched = suspects.join(matches, "ip", "left_anti")
         waiting = materialize(lookup(unmatched, unfinished, ["bucket"], "left_semi"))
-        found = _best_matches(tiled_join(waiting, due, ["bucket"]), least_similarity)
+        found = _best_matches(tiled_join(waiting, due, ["bucket"]), profiles, least_similarity)
         matches, met = materialize(matches.unionByName(found)), until
     return matches
 
 
-def band_shape(bots: int, least_similarity: float, recall: float) -> tuple[int, int]:
-    """Hashes per band and number of bands.
-
-    Bands lengthen with the number of bots, so that a profile meets only a few unrelated ones per
-    band at any scale, and multiply until the wanted recall is reached.
-    """
-    if not (0 < least_similarity <= 1 and 0 < recall < 1):
-        raise ValueError("least_similarity must lie in (0, 1] and recall in (0, 1)")
-    hashes = max(3, math.floor(math.log(max(bots, 1), 1 / _BACKGROUND_SIMILARITY)))
-    band_misses = 1 - least_similarity**hashes
-    return hashes, math.ceil(math.log(1 - recall, band_misses)) if band_misses else 1
+def bands_needed(band_length: int, least_similarity: float, recall: float) -> int:
+    """How many bands it takes for a match right at the limit to be found with that chance."""
+    if not (band_length > 0 and 0 < least_similarity <= 1 and 0 < recall < 1):
+        raise ValueError("need band_length > 0, least_similarity in (0, 1] and recall in (0, 1)")
+    band_misses = 1 - least_similarity**band_length
+    return math.ceil(math.log(1 - recall, band_misses)) if band_misses else 1
 
 
 def _profiles(events: DataFrame, least_categories: int, rule: Rule) -> DataFrame:
@@ -102,23 +91,30 @@ def _profiles(events: DataFrame, least_categories: int, rule: Rule) -> DataFrame
     )
 
 
-def _buckets(hashes: int, bands: int) -> Column:
-    return F.expr(
-        f"""
-        transform(sequence(1, {bands}), band -> xxhash64(band,
-            transform(sequence(1, {hashes}), draw ->
-                array_min(transform(profile, category -> xxhash64(band, draw, category))))))
-        """
+def _bucket_members(profiles: DataFrame, band_length: int, bands: int) -> DataFrame:
+    """``(offender, ip, bucket)`` per profile and band. The hashes never leave their task."""
+    minima = [F.min(F.xxhash64("band", F.lit(draw), "category")) for draw in range(band_length)]
+    return (
+        profiles.repartition(shuffle_partitions(profiles), "ip")
+        .select("*", F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"))
+        .select("offender", "ip", "band", F.explode("profile").alias("category"))
+        .groupBy("offender", "ip", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
 
 
-def _best_matches(candidates: DataFrame, least_similarity: float) -> DataFrame:
-    shared = F.size(F.array_intersect("profile", "bot.profile"))
-    similarity = shared / (F.size("profile") + F.size("bot.profile") - shared)
+def _best_matches(candidates: DataFrame, profiles: DataFrame, least_similarity: float) -> DataFrame:
+    """Fetch the two profiles of each distinct pair, and keep every address's closest bot."""
+    pairs = materialize(candidates.select("ip", "bot_ip").distinct())
+    bots = profiles.where("offender").selectExpr("ip AS bot_ip", "profile AS bot_profile")
+    suspects = profiles.where("NOT offender").select("ip", "profile")
+    shared = F.size(F.array_intersect("profile", "bot_profile"))
     return (
-        candidates.withColumns({"bot_ip": F.col("bot.ip"), "similarity": similarity})
+        lookup(lookup(pairs, suspects, ["ip"], "inner"), bots, ["bot_ip"], "inner")
+        .withColumn("similarity", shared / (F.size("profile") + F.size("bot_profile") - shared))
         .where(F.col("similarity") >= least_similarity)
-        .groupBy("profile")
+        .groupBy("ip", "profile")
         .agg(F.max(F.struct("similarity", "bot_ip")).alias("best"))
-        .select("profile", "best.*")
+        .select("ip", "profile", "best.*")
     )

@@ -137,8 +137,7 @@ def test_lookalikes_in_a_large_botnet_of_similar_profiles(spark):
     assert 0 < assert_lookalikes(result, events) < 1200
 
 
-@pytest.mark.parametrize("bots", [0, 1000, 10**9])
-def test_bands_reach_the_wanted_recall_at_any_size(bots):
-    hashes, bands = lookalikes.band_shape(bots, 0.7, 0.99)
-    assert 1 - (1 - 0.7**hashes) ** bands >= 0.99
-    assert bots * 0.2**hashes <= 5
+@pytest.mark.parametrize("band_length", [1, 5, 12])
+def test_bands_of_any_length_reach_the_wanted_recall(band_length):
+    bands = lookalikes.bands_needed(band_length, 0.7, 0.99)
+    assert 1 - (1 - 0.7**band_length) ** bands >= 0.99
