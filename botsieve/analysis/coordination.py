@@ -4,9 +4,11 @@ Two addresses are linked if they share at least ``least_shared`` offending windo
 overlap join of window sets, answered exactly with a prefix filter (Chaudhuri et al., "A Primitive
 Operator for Similarity Joins in Data Cleaning", ICDE 2006): linked addresses still meet after each
 has set aside its ``least_shared - 1`` most crowded windows, so a flash crowd yields no candidates.
+Two addresses with few windows each meet only if they share a pair of them, which is far rarer.
 A network has at most 65,536 addresses, which bounds every crowd and every ring.
 """
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -21,16 +23,23 @@ from botsieve.rules import WINDOWED, Rule
 from botsieve.session import materialize
 
 _CROWD = ["network", "window"]
+_SIGNATURE = ["network", "first", "second"]
+
+# Says, for rows that meet under the given columns, which of them are passive.
+_Roles = Callable[[DataFrame, list[str]], DataFrame]
 
 # How many windows beyond ``least_shared`` an address contributes to the search for obvious links.
 _SPARE_WINDOWS = 2
 
+# An address with more offending windows than this has too many pairs of them, and is "busy".
+_FEW_WINDOWS = 16
+
 
 def coordinated_pairs(events: DataFrame, least_shared: int = 3, rule: Rule = WINDOWED) -> DataFrame:
     """Every linked pair once, with its shared windows and their share of the windows of either."""
     bursts = materialize(_bursts(events, least_shared, rule))
-    everyone = bursts.withColumns({"band": F.col("ip"), "passive": F.lit(False)})
-    return _links_between_bands(everyone, least_shared).selectExpr(
+    everyone = bursts.withColumn("band", F.col("ip"))
+    return _links_between_bands(everyone, least_shared, _all_active).selectExpr(
         "a.ip AS ip_a",
         "b.ip AS ip_b",
         "shared_windows",
@@ -46,16 +55,10 @@ def bot_rings(events: DataFrame, least_shared: int = 3, rule: Rule = WINDOWED) -
     """
     bursts = materialize(_bursts(events, least_shared, rule))
     members = connected_components(_obvious_links(bursts, least_shared))
-    band_size = F.count("*").over(Window.partitionBy(*_CROWD, "band"))
-    largest_band = F.max(F.struct("band_size", "band")).over(Window.partitionBy(*_CROWD)).band
-    banded = materialize(
-        bursts.join(members.toDF("ip", "band"), "ip", "left")
-        .withColumn("band", F.coalesce("band", "ip"))
-        .repartition(*_CROWD)
-        .withColumn("band_size", band_size)
-        .withColumn("passive", F.col("band") == largest_band)
-    )
-    bridges = materialize(_links_between_bands(banded, least_shared).select("a.ip", "b.ip"))
+    banded = bursts.join(members.toDF("ip", "band"), "ip", "left")
+    banded = materialize(banded.withColumn("band", F.coalesce("band", "ip")))
+    links = _links_between_bands(banded, least_shared, _largest_band_passive)
+    bridges = materialize(links.select("a.ip", "b.ip"))
     if not bridges.isEmpty():
         members = connected_components(members.union(bridges))
     ring_size = F.count("*").over(Window.partitionBy("ring"))
@@ -78,6 +81,7 @@ def _bursts(events: DataFrame, least_shared: int, rule: Rule) -> DataFrame:
         .withColumn("crowd", F.count("*").over(Window.partitionBy(*_CROWD)))
         .withColumn("rank", F.row_number().over(address.orderBy(F.desc("crowd"), "window")))
         .withColumns({"offences": F.count("*").over(address), "aside": F.sort_array(aside)})
+        .withColumn("busy", F.col("offences") > (_FEW_WINDOWS if least_shared > 1 else 0))
         .where("crowd > 1")
     )
 
@@ -97,17 +101,68 @@ def _obvious_links(bursts: DataFrame, least_shared: int) -> DataFrame:
     )
 
 
-def _links_between_bands(bursts: DataFrame, least_shared: int) -> DataFrame:
-    """``(a, b, shared_windows)`` for the linked addresses whose ``band`` differs.
+def _all_active(rows: DataFrame, crowd: list[str]) -> DataFrame:
+    return rows.withColumn("passive", F.lit(False))
 
-    In each crowd the members of one band may be ``passive``. They are found but do not search.
-    """
-    member = F.struct("ip", "offences", "aside", "band")
-    prefix = bursts.where(F.col("rank") >= least_shared)
-    seekers = prefix.where("NOT passive").select(*_CROWD, member.alias("seeker"))
-    candidates = (
-        tiled_join(seekers, prefix.select(*_CROWD, "passive", member.alias("found")), _CROWD)
+
+def _largest_band_passive(rows: DataFrame, crowd: list[str]) -> DataFrame:
+    """In each crowd, the members of one band can be ``passive``: found, but not searching."""
+    band_size = F.count("*").over(Window.partitionBy(*crowd, "band"))
+    largest = F.max(F.struct("band_size", "band")).over(Window.partitionBy(*crowd)).band
+    sized = rows.repartition(*crowd).withColumn("band_size", band_size)
+    return materialize(sized.withColumn("passive", F.col("band") == largest))
+
+
+def _links_between_bands(bursts: DataFrame, least_shared: int, roles: _Roles) -> DataFrame:
+    """``(a, b, shared_windows)`` for the linked addresses whose ``band`` differs."""
+    ends = [f"struct({end}.ip, {end}.offences) AS {end}" for end in "ab"]
+    with_busy, among_few = (
+        search(bursts, least_shared, roles).selectExpr(*ends, "shared_windows")
+        for search in (_links_with_busy, _links_among_few)
+    )
+    return with_busy.union(among_few)
+
+
+def _links_among_few(bursts: DataFrame, least_shared: int, roles: _Roles) -> DataFrame:
+    """Two addresses are linked where they meet under the two rarest windows that they share."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("rank", "window")), asc=False).window
+    member = F.struct("ip", "offences", "windows", "band")
+    signatures = materialize(
+        bursts.where("NOT busy")
+        .groupBy("network", "ip", "offences", "band")
+        .agg(rarest_first.alias("windows"))
+        .where(F.size("windows") >= least_shared)
+        .selectExpr("*", "posexplode(windows) AS (i, first)")
+        .selectExpr("*", "posexplode(windows) AS (j, second)")
+        .where(f"i < j AND j < size(windows) - {least_shared - 2}")
+        .select(*_SIGNATURE, "band", member.alias("found"))
+    )
+    found = roles(signatures, _SIGNATURE).select(*_SIGNATURE, "passive", "found")
+    seekers = found.where("NOT passive").selectExpr(*_SIGNATURE, "found AS seeker")
+    return (
+        tiled_join(seekers, found, _SIGNATURE)
         .where("seeker.band != found.band AND (passive OR seeker.ip < found.ip)")
+        .withColumn("shared", F.array_intersect("seeker.windows", "found.windows"))
+        .where(f"size(shared) >= {least_shared} AND slice(shared, 1, 2) = array(first, second)")
+        .selectExpr(
+            "least(seeker, found) AS a",
+            "greatest(seeker, found) AS b",
+            "size(shared) AS shared_windows",
+        )
+    )
+
+
+def _links_with_busy(bursts: DataFrame, least_shared: int, roles: _Roles) -> DataFrame:
+    """Everybody looks for the busy addresses, and those also for the others that are passive."""
+    member = F.struct("ip", "offences", "aside", "band", "busy")
+    prefix = roles(bursts.where(F.col("rank") >= least_shared), _CROWD)
+    sought = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("busy")))).alias("sought")
+    seekers = prefix.where("NOT passive").select(*_CROWD, sought, member.alias("seeker"))
+    found = prefix.where("busy OR passive").withColumn("sought", F.col("busy"))
+    found = found.select(*_CROWD, "sought", "passive", member.alias("found"))
+    candidates = (
+        tiled_join(seekers, found, [*_CROWD, "sought"])
+        .where("seeker.band != found.band AND (passive OR NOT seeker.busy OR seeker.ip < found.ip)")
         .groupBy(F.least("seeker", "found").alias("a"), F.greatest("seeker", "found").alias("b"))
         .agg(F.count("*").alias("met"))
     )

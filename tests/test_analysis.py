@@ -10,9 +10,12 @@ import pytest
 
 from botsieve import Rule, schemas
 from botsieve.analysis import coordination, networks, offenders, rates
+from botsieve.analysis.backtests import rule_disagreement
+from botsieve.models.suspicion import spread_suspicion
+from botsieve.operators.changes import version_history
 from botsieve.plans import backtests
 from tests import brute_force
-from tests.traffic import assert_rows, burst, frame, odd_events, odd_tables, rows_of
+from tests.traffic import T0, assert_rows, burst, frame, odd_events, odd_tables, rows_of
 
 EVERY_EVENT_OFFENDS = Rule(threshold=1)
 
@@ -101,6 +104,7 @@ def test_pairs_and_rings_equal_a_check_of_all_pairs(spark, least_shared):
     windows = {
         f"10.{n % 2}.0.{n}": {0, *draw.sample(range(90), draw.randrange(1, 12))} for n in range(160)
     }
+    windows |= {f"10.2.0.{n}": set(draw.sample(range(400), 10 + n % 14)) for n in range(70)}
     pairs, rings = [], defaultdict(set)
     for a, b in combinations(sorted(windows), 2):
         shared = len(windows[a] & windows[b])
@@ -122,3 +126,53 @@ def test_a_whole_network_bursting_together_is_not_paired_off(spark):
     botnet = bursts_in(spark, {ip: draw.sample(range(8), 6) for ip in network})
     rings = coordination.bot_rings(botnet, rule=EVERY_EVENT_OFFENDS)
     assert_rows(rings, [(ip, "10.1.0.0", 30_000) for ip in network])
+
+
+@pytest.mark.parametrize("search", [coordination.coordinated_pairs, coordination.bot_rings])
+def test_a_loose_botnet_is_not_joined_on_single_windows(spark, monkeypatch, search):
+    draw, joined, join = random.Random(0), [], coordination.tiled_join
+
+    def counted_join(*arguments):
+        joined.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(coordination, "tiled_join", counted_join)
+    botnet = {f"10.1.{n // 256}.{n % 256}": draw.sample(range(200), 8) for n in range(2000)}
+    assert search(bursts_in(spark, botnet), rule=EVERY_EVENT_OFFENDS).count() > 1900
+    on_single_windows = (2000 * 6) ** 2 / 200
+    assert sum(joined) < on_single_windows / 4
+
+
+def events_frame(spark, events):
+    return frame(spark, events, schemas.RECEIVED_EVENT)
+
+
+def test_the_rules_disagree_at_exactly_twenty_and_on_late_bursts(spark):
+    events = burst("twenty", 20, 100) + burst("both", 21, 100) + burst("late", 21, 0, arrives=105)
+    found = rule_disagreement(events_frame(spark, events + burst("twenty", 1, 800)))
+    assert_rows(found, [("twenty", 21, 20, 0), ("late", 21, 0, 21)])
+
+
+def test_a_fast_clock_is_charged_with_the_punctual_events_that_it_makes_late(spark):
+    events = burst("fast", 1, 100, arrives=0) + burst("punctual", 3, 5) + burst("punctual", 2, 60)
+    events += burst("late-anyway", 4, 0, arrives=50) + burst("caught-up", 1, 80)
+    found = offenders.watermark_pushers(events_frame(spark, events))
+    assert_rows(found, [("fast", 5, T0 + 10, T0 + 65, 90)])
+
+
+def test_suspicion_reaches_only_those_who_click_what_a_bot_clicks(spark):
+    events = burst("bot", 1, 0) + burst("alike", 1, 0) + burst("apart", 2, 0, category=2)
+    registry = frame(spark, [("bot", 20, 0)], schemas.REGISTRY)
+    events += burst("idle", 1, 0, kind="view")
+    found = spread_suspicion(events_frame(spark, events), registry)
+    assert_rows(found, [("bot", True, 1, 0.75), ("alike", False, 1, 0.25), ("apart", False, 2, 0)])
+
+
+def test_each_put_opens_a_version_and_the_next_change_ends_it(spark):
+    changes = [(2, 10, "put", "a", 30), (3, 20, "del", "a", None), (1, 20, "put", "a", 40)]
+    changes += [(4, 25, "del", "a", None), (5, 30, "put", "a", None), (6, 5, "del", "b", None)]
+    registry = frame(spark, [("a", 20, 0)], schemas.REGISTRY)
+    found = version_history(registry, frame(spark, changes * 2, schemas.REGISTRY_CHANGE))
+    versions = [(20, None, 10, "put"), (30, 10, 20, "put"), (40, 20, 20, "del")]
+    versions += [(None, 30, None, None)]
+    assert_rows(found, [("a", number, *version) for number, version in enumerate(versions, 1)])
