@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.times import HOUR
 from botsieve.operators.joins import lookup
-from botsieve.session import shuffle_partitions
+from botsieve.session import materialize, shuffle_partitions
 
 _SEGMENT_SECONDS = 12 * HOUR
 _COPIES_PER_CHUNK = 10_000
@@ -32,12 +32,14 @@ def with_preceding(
     ``order``, and neither they nor the keys may be null. Each stretch is sorted on its own, and
     only one summary row per stretch is carried on to the later ones. Where nothing precedes, a
     sum is 0 and a maximum is null. The maximum of a struct that starts with the order columns is
-    the previous row.
+    the previous row. With several segments, the finest summaries are computed now and stored, so
+    that the coarser levels do not each compute ``rows`` again.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
     cuts = {f"_segment{depth}": segment for depth, segment in enumerate(segments)}
     values = {name: F.col(v) if isinstance(v, str) else v for name, v in (sums | maxima).items()}
-    scanned = _scan(rows.withColumns(cuts | values), keys, list(cuts), order, [*sums], [*maxima])
+    marked = rows.withColumns(cuts | values)
+    scanned = _scan(marked, keys, list(cuts), order, [*sums], [*maxima], store=len(cuts) > 1)
     return scanned.select(*rows.columns, *values)
 
 
@@ -48,6 +50,7 @@ def _scan(
     order: Sequence[Column | str],
     sums: Sequence[str],
     maxima: Sequence[str],
+    store: bool = False,
 ) -> DataFrame:
     """Replace each of the named columns by its sum or maximum over the preceding rows."""
     stretch = [*keys, *cuts]
@@ -62,6 +65,8 @@ def _scan(
     summaries = rows.groupBy(*stretch).agg(
         *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)
     )
+    if store:
+        summaries = materialize(summaries)
     carried = _scan(summaries, keys, cuts[:-1], cuts[-1:], sums, maxima)
     carried = carried.withColumnsRenamed({name: f"_carried_{name}" for name in [*sums, *maxima]})
     combined = {name: F.col(name) + F.col(f"_carried_{name}") for name in sums}
