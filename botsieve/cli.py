@@ -8,25 +8,27 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve import schemas
 from botsieve.jobs import logs as log_jobs
-from botsieve.operators.hashes import RUNNING_ORIGIN, WINDOWED_ORIGIN
+from botsieve.operators.hashes import ORIGINS
 from botsieve.plans.catalog import all_queries
 from botsieve.rules import PRESETS, Rule
 from botsieve.session import build_session
 from botsieve.sources import external, topic
+from botsieve.sources.change_log import edits_of
 from botsieve.sources.logs import log_scan
 from botsieve.sources.replay import TableReplay
-from botsieve.streaming.base import TRIGGER_SECONDS, start_query
+from botsieve.sources.stored import Sink, SnapshotTable
+from botsieve.streaming.base import TRIGGER_SECONDS
+from botsieve.streaming.concurrent import ConcurrentDetector
 from botsieve.streaming.detector import BotDetector, TopicDetector
-from botsieve.streaming.ingest import LogForwarder, LogIngest
+from botsieve.streaming.ingest import LogForwarder, LogIngest, LogPublisher
 from botsieve.streaming.live import LiveDetector
 
 _RULE_OPTIONS = ("window_seconds", "threshold", "lateness_seconds", "ttl_seconds")
-_ORIGINS = {"windowed": WINDOWED_ORIGIN, "running": RUNNING_ORIGIN}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,14 +41,33 @@ def main(argv: Sequence[str] | None = None) -> None:
 def serve(args: argparse.Namespace) -> None:
     """Run a detector live on the topic, by the wall clock."""
     spark = build_session()
-    if args.servers:
-        subscription = topic.Subscription(args.servers, args.topic, args.starting_offsets)
-        records = topic.topic_scan(spark, subscription)
-    else:
-        bookmark = f"{args.work}/bookmark" if args.starting_offsets == "latest" else None
-        records = topic.folder_scan(spark, args.records, bookmark)
     job = _detector(LiveDetector, spark, args)
-    _run_until_stopped(job.start(records, args.every_seconds))
+    _run_until_stopped(job.start(_subscribe(spark, args), args.every_seconds))
+
+
+def concurrent(args: argparse.Namespace) -> None:
+    """Detect and tag as two queries that share only the registry, by the records' arrival times."""
+    spark = build_session()
+    settings = (_rule(args), args.registry, _mirror(spark, args))
+    job = ConcurrentDetector(spark, args.output, args.work, *settings).holding(args.held_batches)
+    _seed(job.registry, args)
+    if args.every_seconds is None:
+        job.drain(_subscribe(spark, args))
+    else:
+        with job.running(_subscribe(spark, args), args.every_seconds) as both:
+            _run_until_stopped(*both)
+    if args.flush:
+        job.flush()
+
+
+def put(args: argparse.Namespace) -> None:
+    """List an address. The registry's detector applies this in its next batch."""
+    edits_of(build_session(), args.registry).put(args.ip, args.requests, args.at)
+
+
+def delete(args: argparse.Namespace) -> None:
+    """Unlist an address. The registry's detector applies this in its next batch."""
+    edits_of(build_session(), args.registry).delete(args.ip)
 
 
 def replay(args: argparse.Namespace) -> None:
@@ -65,14 +86,12 @@ def backfill(args: argparse.Namespace) -> None:
 def forward(args: argparse.Namespace) -> None:
     """Follow a folder of logs and send every raw line to the topic."""
     spark = build_session()
-    lines = log_scan(spark, args.logs, streaming=True)
     if args.servers:
-        writer = topic.topic_publish(lines, args.servers, args.topic)
-        query = start_query(spark, writer, f"{args.work}/checkpoint", args.every_seconds)
+        broker = topic.kafka_sink(args.servers, dict(args.kafka_option))
+        job = LogPublisher(spark, broker, args.work, args.topic)
     else:
         job = LogForwarder(spark, args.output, args.work, args.topic)
-        query = job.start(lines, args.every_seconds)
-    _run_until_stopped(query)
+    _run_until_stopped(job.start(log_scan(spark, args.logs, streaming=True), args.every_seconds))
 
 
 def ingest(args: argparse.Namespace) -> None:
@@ -108,27 +127,48 @@ def _rule(args: argparse.Namespace) -> Rule:
     return replace(PRESETS[args.rule], **given)
 
 
+def _subscribe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.servers:
+        start, extra = args.starting_offsets, dict(args.kafka_option)
+        return topic.topic_scan(spark, topic.Subscription(args.servers, args.topic, start, extra))
+    bookmark = f"{args.work}/bookmark" if args.starting_offsets == "latest" else None
+    return topic.folder_scan(spark, args.records, bookmark)
+
+
 def _detector(
     kind: type[BotDetector], spark: SparkSession, args: argparse.Namespace
 ) -> BotDetector:
     output = external.cassandra_sink(*args.cassandra) if args.cassandra else args.output
-    mirror = external.redis_sink(args.redis, f"{_ORIGINS[args.rule]}:") if args.redis else None
-    job = kind(spark, output, args.work, _rule(args), args.registry, mirror)
-    if args.seed:
-        job.registry.seed(spark.read.schema(schemas.REGISTRY).parquet(args.seed))
+    settings = (_rule(args), args.registry, _mirror(spark, args), args.record_keys)
+    job = kind(spark, output, args.work, *settings)
+    _seed(job.registry, args)
     return job
 
 
-def _run_until_stopped(running: StreamingQuery) -> None:
-    """Wait until the query ends or fails, or stop it on an interrupt or a termination signal."""
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> Sink | None:
+    if args.redis:
+        return external.redis_sink(args.redis, ORIGINS[args.rule])
+    if args.mirror_folder:
+        return external.recording_sink(spark, args.mirror_folder, ORIGINS[args.rule])
+    return None
+
+
+def _seed(registry: SnapshotTable, args: argparse.Namespace) -> None:
+    if args.seed:
+        registry.seed(registry.spark.read.schema(schemas.REGISTRY).parquet(args.seed))
+
+
+def _run_until_stopped(*running: StreamingQuery) -> None:
+    """Stop all queries when one ends or fails, or on an interrupt or a termination signal."""
     stop = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     previous = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
     try:
-        while not (stop.is_set() or running.awaitTermination(1)):
+        while not (stop.is_set() or any(each.awaitTermination(0.5) for each in running)):
             continue
     finally:
-        running.stop()
+        for each in running:
+            each.stop()
         for number, handler in previous.items():
             signal.signal(number, handler)
 
@@ -143,14 +183,27 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     options = command(serve)
-    source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--servers", help="Kafka bootstrap servers")
-    source.add_argument("--records", help="folder of Parquet topic records, in place of a broker")
-    options.add_argument("--topic", default=topic.DEFAULT_TOPIC)
-    options.add_argument("--starting-offsets", choices=["latest", "earliest"], default="latest")
+    _add_subscription_options(options)
     _add_detector_options(options)
     _add_trigger_options(options)
 
+    options = command(concurrent)
+    _add_subscription_options(options)
+    options.add_argument("--output", required=True, help="folder of the tagged events")
+    options.add_argument(
+        "--held-batches", type=int, default=1, help="how many of the newest slots may still grow"
+    )
+    options.add_argument("--flush", action="store_true", help="the input ends; finish those too")
+    _add_registry_options(options)
+    _add_trigger_options(options)
+
+    options = command(put)
+    _add_entry_options(options)
+    options.add_argument("--requests", type=int, help="the count to store with it")
+    options.add_argument("--at", type=int, help="epoch second from which it ages; by default now")
+
+    _add_entry_options(command(delete))
+
     options = command(replay)
     options.add_argument("records", help="Parquet table of topic records")
     _add_detector_options(options)
@@ -166,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     target = options.add_mutually_exclusive_group(required=True)
     target.add_argument("--servers", help="Kafka bootstrap servers")
     target.add_argument("--output", help="folder for the messages, in place of a broker")
-    options.add_argument("--topic", default=topic.DEFAULT_TOPIC)
+    _add_topic_options(options)
     _add_work_option(options)
     _add_trigger_options(options)
 
@@ -193,9 +246,45 @@ def _add_detector_options(options: argparse.ArgumentParser) -> None:
     target = options.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", help="folder of the tagged events")
     target.add_argument("--cassandra", nargs=2, metavar=("KEYSPACE", "TABLE"), help="or this table")
+    options.add_argument(
+        "--record-keys",
+        action="store_true",
+        help="store partition_id and record_offset too, as a primary key that makes retries exact",
+    )
+    _add_registry_options(options)
+
+
+def _add_subscription_options(options: argparse.ArgumentParser) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--servers", help="Kafka bootstrap servers")
+    source.add_argument("--records", help="folder of Parquet topic records, in place of a broker")
+    options.add_argument("--starting-offsets", choices=["latest", "earliest"], default="latest")
+    _add_topic_options(options)
+
+
+def _add_topic_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--topic", default=topic.DEFAULT_TOPIC)
+    options.add_argument(
+        "--kafka-option",
+        action="append",
+        default=[],
+        nargs=2,
+        metavar=("NAME", "VALUE"),
+        help="any option of Spark's Kafka connector, such as kafka.group.id; may be repeated",
+    )
+
+
+def _add_entry_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("registry", help="folder of the registry")
+    options.add_argument("ip")
+
+
+def _add_registry_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--registry", help="folder of the registry; by default under --work")
     options.add_argument("--seed", help="Parquet table of entries for a new registry to start with")
-    options.add_argument("--redis", metavar="URL", help="server to mirror registry changes to")
+    mirror = options.add_mutually_exclusive_group()
+    mirror.add_argument("--redis", metavar="URL", help="server to mirror the registry to")
+    mirror.add_argument("--mirror-folder", help="or a folder that records what it would be sent")
     _add_work_option(options)
     _add_rule_options(options)
 

@@ -5,16 +5,15 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.times import HOUR, floor_to, slot_start
+from botsieve.functions.times import HOUR, slot_start
 from botsieve.operators.counting import window_counts
-from botsieve.operators.joins import broadcast_if_small
 from botsieve.rules import WINDOWED, Rule
-from botsieve.session import materialize
-from botsieve.sources.folders import Folder
-from botsieve.sources.stored import KeyedTable
+from botsieve.sources.folded import KeyedTable
+from botsieve.sources.folders import Folder, Scratch
 
 _SCHEMA = "window_start TIMESTAMP, ip STRING, requests BIGINT, loads BIGINT, last_load TIMESTAMP"
 _KEY = ["window_start", "ip"]
+_LOADS_PER_FOLD = 8
 
 
 def split_into_loads(
@@ -30,12 +29,14 @@ def split_into_loads(
 class IncrementalCounts:
     """Window counts to which every load adds, so that late events correct old windows.
 
-    A load writes only the windows that it touches.
+    A load reads only the hours that it touches, and writes only the windows.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: Rule = WINDOWED):
         self._spark = spark
-        self._table = KeyedTable(spark, path, _SCHEMA, _KEY)
+        self._path = path
+        hour = slot_start("window_start", HOUR)
+        self._table = KeyedTable(spark, path, _SCHEMA, _KEY, hour, _LOADS_PER_FOLD)
         self._rule = rule
 
     def merge_load(self, start: int, events: DataFrame) -> None:
@@ -43,35 +44,23 @@ class IncrementalCounts:
 
         New loads must come in time order.
         """
-        receipt = Folder(self._spark, f"{self._table.path}/loads/{start}")
+        receipt = Folder(self._spark, f"{self._path}/loads/{start}")
         if receipt.exists():
             return
         newest = self._table.newest()
         if newest is not None and start < newest:
             raise ValueError(f"load {start} is older than load {newest}, which is already merged")
-        stored = self._within_reach(start, events).selectExpr(*_KEY, "requests AS old", "loads")
-        merged = (
-            window_counts(events, self._rule)
-            .join(stored, _KEY, "left")
-            .withColumn("requests", F.expr("requests + coalesce(old, 0)"))
-            .withColumn("loads", F.expr("coalesce(loads, 0) + 1"))
-            .withColumn("last_load", F.timestamp_seconds(F.lit(start)))
-        )
-        self._table.merge(merged, start)
+        with Scratch(self._spark) as scratch:
+            counts = scratch.keep(window_counts(events, self._rule))
+            stored = self._table.look_up(counts.select(*_KEY), before=start)
+            merged = (
+                counts.join(stored.selectExpr(*_KEY, "requests AS old", "loads"), _KEY, "left")
+                .withColumn("requests", F.expr("requests + coalesce(old, 0)"))
+                .withColumn("loads", F.expr("coalesce(loads, 0) + 1"))
+                .withColumn("last_load", F.timestamp_seconds(F.lit(start)))
+            )
+            self._table.merge(merged, start)
         receipt.create()
 
     def read(self) -> DataFrame:
         return self._table.read()
-
-    def _within_reach(self, start: int, events: DataFrame) -> DataFrame:
-        """The stored counts that a load can add to, found without shuffling the whole history.
-
-        They are the old windows of its late events, and those that fast clocks opened early.
-        """
-        if self._table.newest() is None:
-            return self._table.read()
-        boundary = F.timestamp_seconds(floor_to(F.lit(start), self._rule.window_seconds))
-        late = window_counts(events.where(F.col("unix_time") < boundary), self._rule).select(*_KEY)
-        old = self._table.read(before=start, among=broadcast_if_small(materialize(late)))
-        early = self._table.read(before=start).where(F.col("window_start") >= boundary)
-        return old.unionByName(early)

@@ -1,10 +1,12 @@
-"""Storing flagged events, and correcting their flags later."""
+"""Storing flagged events, compacting their table, and correcting their flags later."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve import schemas
+from botsieve.functions.times import utc_date
 from botsieve.operators.tagging import tag_events, with_listed
+from botsieve.sources.folded import FoldedTable
 from botsieve.sources.stored import AppendTable, SnapshotTable
 
 
@@ -15,6 +17,30 @@ def append_tagged(events: DataFrame, registry: DataFrame, path: str, load_id: in
     return table
 
 
+class EventTable:
+    """Flagged events that are appended in small batches and compacted into files per event date.
+
+    Events without a time have a null ``event_date`` and form a group of their own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 4_000_000):
+        schema = f"event_date DATE, received_at TIMESTAMP, {schemas.TAGGED_EVENT}"
+        day = F.unix_date("event_date")
+        self._table = FoldedTable(spark, path, schema, day, None, rows_per_file)
+
+    def append(self, events: DataFrame, registry: DataFrame, batch_id: int) -> None:
+        """Flag and add a batch. Ids ascend, and repeating one adds nothing, compacted or not."""
+        dated = events.withColumn("event_date", utc_date("unix_time"))
+        self._table.write(with_listed(dated, registry), batch_id)
+
+    def compact(self) -> None:
+        """Regroup the batches appended since last time. Dates without new rows are not touched."""
+        self._table.fold()
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
 class RevisableTags:
     """A table of flagged events in which ``revised`` marks flags that differ from the first."""
 

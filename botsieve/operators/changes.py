@@ -24,6 +24,12 @@ def effective(changes: DataFrame) -> DataFrame:
     return changes.where("ip IS NOT NULL AND change_kind IN ('put', 'del')")
 
 
+def first_arrivals(changes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each effective change that was delivered, once, with its earliest ``received_at``."""
+    earliest = arrivals.groupBy("change_id").agg(F.min("received_at").alias("received_at"))
+    return effective(changes).distinct().join(earliest, "change_id")
+
+
 def last_changes(changes: DataFrame) -> DataFrame:
     """The deciding change of each address. On a stream, Spark's state remembers deletes too."""
     last = F.max(F.struct(*_ORDER, "change_kind", "requests")).alias("last")

@@ -16,6 +16,8 @@ from botsieve.rules import WINDOWED, Rule
 EVENT_ORDER = ["unix_time", "category_id", "type"]
 ARRIVAL_ORDER = ["received_at", *EVENT_ORDER]
 
+_MOMENT_MICROS = 5000
+
 
 def is_click() -> Column:
     return F.expr("type <=> 'click'")
@@ -45,6 +47,11 @@ def with_clock(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     return events.withColumn("clock", slot_end("received_at", rule.batch_seconds))
 
 
+def with_moment(events: DataFrame) -> DataFrame:
+    """Add the ``moment`` of each arrival, which cuts even one batch into many stretches."""
+    return events.withColumn("moment", F.expr(f"unix_micros(received_at) DIV {_MOMENT_MICROS}"))
+
+
 def in_batches(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     """The countable events with their ``second``, ``window`` and ``clock``."""
     return with_clock(in_windows(events, rule), rule)
@@ -89,21 +96,32 @@ def second_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def count_updates(batched: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """``(ip, window, clock, added, requests)`` for every count that grew in a batch.
+def gains(batched: DataFrame, times: Sequence[str] = ("clock",)) -> DataFrame:
+    """How many events were ``added`` to each count at each of the ``times``."""
+    return batched.groupBy("ip", "window", *times).agg(F.count("*").alias("added"))
+
 
-    ``batched`` comes from :func:`in_batches`. If it is only the latest part of a stream, pass
-    ``(ip, window, total)`` as counted from the stream's start through that part. The updates then
-    continue the earlier counts, and windows without a total are left out.
+def accumulate(
+    added: DataFrame, times: Sequence[str] = ("clock",), totals: DataFrame | None = None
+) -> DataFrame:
+    """Add to :func:`gains` the ``requests`` so far, and whether that is a count's ``latest``.
+
+    If they are only the newest part of a stream, pass ``(ip, window, total)`` as counted from the
+    stream's start through that part. The counts then continue the earlier ones, and windows without
+    a total are left out.
     """
-    gains = batched.groupBy("ip", "window", "clock").agg(F.count("*").alias("added"))
-    one_count = Window.partitionBy("ip", "window").orderBy("clock")
+    one_count = Window.partitionBy("ip", "window").orderBy(*times)
+    whole = one_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     requests = F.sum("added").over(one_count)
+    to_come = F.sum("added").over(whole) - requests
     if totals is not None:
-        gains = gains.join(totals, ["ip", "window"])
-        whole = one_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        requests += F.col("total") - F.sum("added").over(whole)
-    return gains.select("ip", "window", "clock", "added", requests.alias("requests"))
+        added, requests = added.join(totals, ["ip", "window"]), F.col("total") - to_come
+    return added.withColumns({"requests": requests, "latest": to_come == 0}).drop("total")
+
+
+def count_updates(batched: DataFrame) -> DataFrame:
+    """``(ip, window, clock, added, requests)`` for every count that grew in a batch."""
+    return accumulate(gains(batched)).drop("latest")
 
 
 def running_counts(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
@@ -112,12 +130,13 @@ def running_counts(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     return numbered_events(ranked, rule)
 
 
-def ranked_by_arrival(batched: DataFrame, updates: DataFrame) -> DataFrame:
+def ranked_by_arrival(batched: DataFrame, updates: DataFrame, times: Sequence[str]) -> DataFrame:
     """Rank the events behind some count ``updates`` by arrival, for :func:`numbered_events`.
 
-    Each batch of a window is sorted on its own and starts from the count that it found.
+    The events of each update are sorted on their own and start from the count that they found, so
+    fine ``times`` spread even one busy address over all tasks.
     """
-    group = ["ip", "window", "clock"]
+    group = ["ip", "window", *times]
     return (
         _ranked_copies(batched, group, ARRIVAL_ORDER)
         .join(updates, group)

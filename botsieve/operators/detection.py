@@ -35,12 +35,6 @@ def stamp_added_time(bots: DataFrame, now: int | None = None) -> DataFrame:
     return bots.withColumn("added_time", stamp)
 
 
-def latest_detections(detections: DataFrame) -> DataFrame:
-    """From offending count updates, each address's entry: the highest count of its last batch."""
-    last = detections.groupBy("ip").agg(F.max(F.struct("clock", "requests")).alias("last"))
-    return last.selectExpr("ip", "last.requests", "last.clock AS added_time")
-
-
 def listed_seconds(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     """The seconds in which a listed address sent events, judged by event time alone.
 

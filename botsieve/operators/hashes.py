@@ -8,7 +8,8 @@ from botsieve.operators.joins import lookup
 # The key prefixes of the windowed and the running detector, and where each keeps its count.
 WINDOWED_ORIGIN = "bots"
 RUNNING_ORIGIN = "dbots"
-_COUNT_FIELDS = {WINDOWED_ORIGIN: "count", RUNNING_ORIGIN: "requests"}
+ORIGINS = {"windowed": WINDOWED_ORIGIN, "running": RUNNING_ORIGIN}
+COUNT_FIELDS = {WINDOWED_ORIGIN: "count", RUNNING_ORIGIN: "requests"}
 
 _NUMBER = r"\A[0-9]{1,18}\z"
 
@@ -23,7 +24,7 @@ def hash_entries(hashes: DataFrame) -> DataFrame:
     """``(hash_key, origin, ip, requests, added_time)`` for every hash of either detector."""
     key = F.col("hash_key")
     origin = F.substring_index(key, ":", 1)
-    count_field = F.map_from_arrays(F.lit([*_COUNT_FIELDS]), F.lit([*_COUNT_FIELDS.values()]))
+    count_field = F.map_from_arrays(F.lit([*COUNT_FIELDS]), F.lit([*COUNT_FIELDS.values()]))
     return (
         hashes.where(key.startswith(f"{WINDOWED_ORIGIN}:") | key.startswith(f"{RUNNING_ORIGIN}:"))
         .groupBy("hash_key")
@@ -78,7 +79,7 @@ def as_hashes(registry: DataFrame, origin: str = RUNNING_ORIGIN) -> DataFrame:
     """The registry in one detector's hash layout. A null count gives no field."""
     entries = registry.select(
         F.concat(F.lit(f"{origin}:"), "ip").alias("hash_key"),
-        F.col("requests").cast("string").alias(_COUNT_FIELDS[origin]),
+        F.col("requests").cast("string").alias(COUNT_FIELDS[origin]),
         F.col("added_time").cast("string"),
     )
     fields = entries.unpivot("hash_key", None, "field_name", "field_value")

@@ -8,27 +8,25 @@ same answer in a live job, a replay and a backtest.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.times import BEFORE_ALL_TIME, DAY, floor_to
+from botsieve.functions.times import DAY, floor_to
 from botsieve.operators.joins import lookup
 from botsieve.operators.ordered import with_preceding
 from botsieve.rules import WINDOWED, Rule
 
-MARK = "clock BIGINT, newest BIGINT, newest_before BIGINT"
-
 
 def high_water_marks(batched: DataFrame) -> DataFrame:
     """For each ``clock``, the ``newest`` event second in its batch and the ``newest_before`` it."""
     return _marks(batched, segments=[floor_to("clock", DAY)])
 
 
-def continued_marks(batched: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The marks of one trigger's few batches, given those of the trigger before."""
-    history = earlier.selectExpr(f"{BEFORE_ALL_TIME} AS clock", "newest AS second")
-    return _marks(batched.select("clock", "second").unionByName(history), segments=[])
+def marks_after(batched: DataFrame, newest_before: int | None, *figures: Column) -> DataFrame:
+    """The marks, and any other ``figures``, of a few batches that continue a stream."""
+    marks = _marks(batched, [], *figures)
+    return marks.withColumn("newest_before", F.greatest("newest_before", F.lit(newest_before)))
 
 
-def _marks(batched: DataFrame, segments: list[Column]) -> DataFrame:
-    batches = batched.groupBy("clock").agg(F.max("second").alias("newest"))
+def _marks(batched: DataFrame, segments: list[Column], *figures: Column) -> DataFrame:
+    batches = batched.groupBy("clock").agg(F.max("second").alias("newest"), *figures)
     return with_preceding(batches, [], segments, ["clock"], maxima={"newest_before": "newest"})
 
 
@@ -37,23 +35,19 @@ def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return lookup(rows, marks.select("clock", "newest_before"), ["clock"])
 
 
-def is_late(rule: Rule = WINDOWED, newest: str = "newest_before") -> Column:
+def is_late(rule: Rule = WINDOWED, newest: Column | str = "newest_before") -> Column:
     """Whether a row's ``window`` is closed once event time has reached ``newest``."""
     if rule.lateness_seconds is None:
         return F.lit(False)
     closes_at = F.col("window") + (rule.window_seconds + rule.lateness_seconds)
-    return F.coalesce(closes_at <= F.col(newest), F.lit(False))
-
-
-def on_time(rows: DataFrame, marks: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
-    """The events or count updates whose window was still open in their batch."""
-    return with_marks(rows, marks).where(~is_late(rule)).select(*rows.columns)
+    reached = F.col(newest) if isinstance(newest, str) else newest
+    return F.coalesce(closes_at <= reached, F.lit(False))
 
 
-def late_events(batched: DataFrame, marks: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
+def late_events(marked: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     """The late events, each with its batch's watermark and how far behind that it was."""
     watermark = F.col("newest_before") - rule.lateness_seconds
-    late = with_marks(batched, marks).where(is_late(rule))
+    late = marked.where(is_late(rule))
     return late.select(
         "received_at",
         "unix_time",

@@ -103,23 +103,6 @@ def detection_periods(detections: DataFrame, rule: Rule = WINDOWED) -> DataFrame
     )
 
 
-def entry_periods(
-    registry: DataFrame, detections: DataFrame, span: ClockSpan, rule: Rule = WINDOWED
-) -> DataFrame:
-    """The periods for which entries from before ``span`` keep their addresses listed within it.
-
-    A detection replaces an entry, so it also cuts short one that was stamped in the future.
-    """
-    replaced = detections.groupBy("ip").agg(F.min("clock").alias("replaced_at"))
-    alive = registry.where(F.col("added_time") >= span.first - rule.ttl_seconds)
-    stamp = F.least("added_time", "replaced_at", F.lit(span.last))
-    return alive.join(replaced, "ip", "left").select(
-        "ip",
-        F.lit(span.first).cast("bigint").alias("listed_from"),
-        (stamp + rule.ttl_seconds).alias("listed_until"),
-    )
-
-
 def tag_by_event_time(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     """Flag each event by whether its address was listed at the event's own time.
 

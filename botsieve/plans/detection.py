@@ -1,10 +1,13 @@
 """Queries that count, detect and tag over stored events."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve import schemas
+from botsieve.functions.times import DAY, HOUR
 from botsieve.jobs.counts import IncrementalCounts, split_into_loads
-from botsieve.jobs.tagged import RevisableTags, append_tagged
+from botsieve.jobs.tagged import EventTable, RevisableTags, append_tagged
 from botsieve.operators import changes, counting, detection, tagging
 from botsieve.plans import sql
 from botsieve.rules import RUNNING, WINDOWED
@@ -156,14 +159,32 @@ TAG_EVENTS_BY_REGISTRY_SQL = TAG_EVENTS_SQL
 
 def tagged_sink(spark: SparkSession, data_dir: str, connector: str = "orc") -> DataFrame:
     """Append the flagged events through a Spark connector and read them back through it."""
-    options = {"path": new_folder(spark, "tagged")}
-    ConnectorSink(connector, options).write(flagged_events(spark, data_dir), batch_id=0)
-    return spark.read.format(connector).schema(schemas.TAGGED_EVENT).options(**options).load()
+    sink = ConnectorSink(connector, {"path": new_folder(spark, "tagged")})
+    sink.write(flagged_events(spark, data_dir), batch_id=0)
+    return sink.read(spark, schemas.TAGGED_EVENT)
 
 
 TAGGED_SINK_SQL = FLAGGED_EVENTS_SQL
 
 
+def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append flagged events hour by hour, and compact their table by event date every day."""
+    table, registry = EventTable(spark, new_folder(spark, "events")), read_registry(spark, data_dir)
+    hours = split_into_loads(read_events(spark, data_dir), HOUR)
+    for _, day in groupby(hours, key=lambda load: load[0] // DAY):
+        for start, events in day:
+            table.append(events, registry, batch_id=start)
+        table.compact()
+    return table.read()
+
+
+EVENT_TABLE_COMPACTION_SQL = f"""
+SELECT CAST({sql.utc("unix_time")} AS DATE) AS event_date, {sql.utc("received_at")} AS received_at,
+       ip, category_id, {sql.utc("unix_time")} AS unix_time, type, added_time IS NOT NULL AS is_bot
+FROM ad_events LEFT JOIN bot_registry USING (ip)
+"""
+
+
 def tagged_table_retag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store flagged events, apply all registry changes, and correct the stored flags."""
     registry = read_registry(spark, data_dir)

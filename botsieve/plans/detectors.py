@@ -5,18 +5,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve import schemas
+from botsieve.functions.times import HOUR
+from botsieve.jobs.registry import open_registry
+from botsieve.operators import changes
+from botsieve.operators.hashes import ORIGINS
 from botsieve.plans import sql
-from botsieve.plans.detection import TAG_EVENTS_SQL
 from botsieve.rules import PRESETS, RUNNING, WINDOWED, Rule
-from botsieve.session import new_folder
+from botsieve.session import materialize, new_folder
 from botsieve.sources.captures import read_events, read_registry, read_table
-from botsieve.sources.replay import TableReplay
-from botsieve.sources.topic import folder_scan
-from botsieve.streaming.base import catch_up
-from botsieve.streaming.detector import RegistryKeeper, TopicDetector
-from botsieve.streaming.live import LiveDetector, serving
+from botsieve.sources.change_log import ChangeLog, ChangeReplay
+from botsieve.sources.external import ConnectorSink, recording_sink
+from botsieve.sources.replay import PeriodicReplay, TableReplay
+from botsieve.streaming.concurrent import ConcurrentDetector
+from botsieve.streaming.detector import JournalingKeeper, RegistryKeeper, TopicDetector
+from botsieve.streaming.health import DetectorHealth
+from botsieve.streaming.live import LiveDetector, rehearse
 from botsieve.streaming.registry import ChangeLogTagger, RegistryTagger
 
+_RELOAD_SECONDS = 8 * HOUR
+_LEAST_LIVE_TRIGGERS = 3
+
+_TOPIC_EVENTS = ", ".join(
+    [sql.DECODED, sql.parsed("decoded"), sql.timed("parsed", "partition_id, record_offset, ")]
+)
+
 
 def _detect_on_topic(spark: SparkSession, data_dir: str, rule: Rule) -> DataFrame:
     job = TopicDetector.in_new_folder(spark, rule=rule)
@@ -24,11 +37,11 @@ def _detect_on_topic(spark: SparkSession, data_dir: str, rule: Rule) -> DataFram
     return job.play(TableReplay(read_table(spark, data_dir, "topic_records"))).result()
 
 
-def _tagged_topic(tables: str, hits: str) -> str:
+def _tagged_topic(tables: str, hits: str, first_columns: str = "") -> str:
     """An event is flagged while the entry that its address last got is at most 600 seconds old."""
     return f"""
-WITH {sql.DECODED}, {sql.parsed("decoded")}, {sql.timed("parsed")}, {tables}
-SELECT e.ip, category_id, event_time AS unix_time, type,
+WITH {_TOPIC_EVENTS}, {tables}
+SELECT {first_columns} e.ip, category_id, event_time AS unix_time, type,
        coalesce(coalesce(hit.clock, added_time) >= e.clock - 600, false) AS is_bot
 FROM timed e
 ASOF LEFT JOIN {hits} hit ON e.ip = hit.ip AND e.clock >= hit.clock
@@ -52,6 +65,48 @@ def running_bot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 RUNNING_BOT_JOB_SQL = _tagged_topic(sql.RUNNING_HITS, "running_hits")
 
 
+def concurrent_bot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect and tag as two queries that run at the same time and share only the registry."""
+    home = new_folder(spark, "concurrent")
+    job = ConcurrentDetector(spark, f"{home}/output", f"{home}/work")
+    job.registry.seed(read_registry(spark, data_dir))
+    return job.play(TableReplay(read_table(spark, data_dir, "topic_records"))).result()
+
+
+CONCURRENT_BOT_JOB_SQL = _tagged_topic(
+    sql.WINDOWED_HITS,
+    "windowed_hits",
+    f"partition_id, record_offset, {sql.at('e.clock')} AS batch_time,",
+)
+
+
+def stream_detector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch by batch, the records read, dropped and late, and the counters that each rule holds."""
+    capture = TableReplay(read_table(spark, data_dir, "topic_records"))
+    return DetectorHealth.in_new_folder(spark).play(capture).result()
+
+
+STREAM_DETECTOR_HEALTH_SQL = f"""
+WITH {_TOPIC_EVENTS}, {sql.MARKED},
+slots AS (
+    SELECT {sql.floored(sql.seconds_of("received_at"), 5)} + 5 AS clock, count(*) AS records
+    FROM topic_records GROUP BY ALL),
+batches AS (
+    SELECT clock, count(*) AS events, count(*) FILTER (late) AS late_events, max(t) AS newest
+    FROM marked GROUP BY clock),
+watched AS (
+    SELECT *, max(newest) OVER (ORDER BY clock) - 20 AS watermark_second
+    FROM slots LEFT JOIN batches USING (clock)),
+counters AS (SELECT w, min(clock) AS opened FROM timed GROUP BY ip, w)
+SELECT {sql.at("clock")} AS batch_time, records, records - coalesce(events, 0) AS rejected,
+       coalesce(late_events, 0) AS late_events, watermark_second,
+       (SELECT count(*) FROM counters WHERE opened <= clock AND w + 10 > watermark_second)
+           AS windowed_counters,
+       (SELECT count(*) FROM counters WHERE opened <= clock) AS running_counters
+FROM watched
+"""
+
+
 def _keep_registry(spark: SparkSession, data_dir: str, rule: Rule) -> DataFrame:
     job = RegistryKeeper.in_new_folder(spark, rule=rule)
     job.registry.seed(read_registry(spark, data_dir))
@@ -90,31 +145,57 @@ RUNNING_REGISTRY_JOB_SQL = _final_registry(
 )
 
 
-def stream_tag_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag streaming events against the registry as each trigger finds it."""
-    job = RegistryTagger.in_new_folder(spark, read_registry=partial(read_registry, spark, data_dir))
-    return job.play(TableReplay(read_events(spark, data_dir))).result()
-
-
-STREAM_TAG_EVENTS_SQL = TAG_EVENTS_SQL
-
-
-def event_tagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag streaming events against a registry that other writers keep changing."""
-    job = ChangeLogTagger.in_new_folder(
-        spark,
-        read_registry=partial(read_registry, spark, data_dir),
-        read_changes=partial(read_table, spark, data_dir, "registry_changes"),
+def shared_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each registry entry changed and why, while other writers changed the registry too."""
+    job = JournalingKeeper.in_new_folder(spark)
+    job.registry.seed(read_registry(spark, data_dir))
+    arrived = changes.first_arrivals(
+        read_table(spark, data_dir, "registry_changes"),
+        read_table(spark, data_dir, "change_arrivals"),
     )
-    return job.play(TableReplay(read_events(spark, data_dir))).result()
+    writers = ChangeReplay(materialize(arrived), "received_at", job.edits)
+    return job.play(TableReplay(read_events(spark, data_dir)), writers.send_before).result()
+
+
+SHARED_REGISTRY_JOB_SQL = f"""
+WITH {sql.TIMED}, {sql.WINDOWED_HITS}, {sql.CHANGES},
+batches AS (SELECT DISTINCT clock FROM timed),
+arrivals AS (SELECT change_id, min(epoch_us(received_at)) AS came FROM change_arrivals GROUP BY 1),
+writes AS (
+    SELECT *, -(1::BIGINT << 62) AS clock FROM bot_registry
+    UNION ALL BY NAME
+    SELECT ip, clock, came, change_id, change_kind AS cause,
+           CASE WHEN cause = 'put' THEN requests END AS requests,
+           CASE WHEN cause = 'put' THEN {sql.seconds_of("changed")} END AS added_time
+    FROM changes JOIN arrivals USING (change_id) ASOF JOIN batches ON came < clock * 1000000
+    UNION ALL BY NAME
+    SELECT ip, clock, 'detected' AS cause, n AS requests, clock AS added_time FROM windowed_hits),
+lives AS (
+    SELECT w.*, CASE WHEN added_time IS NOT NULL THEN b.clock END AS expires,
+           lead(w.clock) OVER (PARTITION BY ip ORDER BY w.clock, came NULLS LAST, change_id) AS ends
+    FROM writes w ASOF LEFT JOIN batches b ON greatest(added_time + 601, w.clock) <= b.clock),
+states AS (
+    SELECT ip, clock, cause, requests, added_time FROM lives
+    WHERE clock IS DISTINCT FROM ends AND clock IS DISTINCT FROM expires
+    UNION ALL
+    SELECT ip, expires, 'expired', NULL, NULL FROM lives
+    WHERE expires < coalesce(ends, expires + 1))
+SELECT {sql.at("clock")} AS batch_time, ip, cause, requests, added_time
+FROM (
+    FROM states WINDOW entry AS (PARTITION BY ip ORDER BY clock)
+    QUALIFY requests IS DISTINCT FROM lag(requests) OVER entry
+         OR added_time IS DISTINCT FROM lag(added_time) OVER entry)
+WHERE cause IS NOT NULL
+"""
 
 
-EVENT_TAGGING_JOB_SQL = f"""
+def _tagged_by_changes(period_seconds: int) -> str:
+    """An event sees the changes made before the end of the period in which it arrived."""
+    start = sql.floored(sql.seconds_of("received_at"), period_seconds)
+    return f"""
 WITH {sql.CHANGES},
 states AS (SELECT ip, changed, arg_max(change_kind, change_id) AS kind FROM changes GROUP BY ALL),
-clocked AS (
-    SELECT *, {sql.at(sql.floored(sql.seconds_of("received_at"), 5) + " + 5")} AS clock
-    FROM ad_events)
+clocked AS (SELECT *, {sql.at(f"{start} + {period_seconds}")} AS clock FROM ad_events)
 SELECT e.ip, category_id, {sql.utc("unix_time")} AS unix_time, type,
        coalesce(kind = 'put', added_time IS NOT NULL) AS is_bot
 FROM clocked e
@@ -123,23 +204,55 @@ LEFT JOIN bot_registry r ON e.ip = r.ip
 """
 
 
-def live_bot_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tag_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag streaming events against the registry as each trigger finds it.
+
+    The events come in loads of eight hours. Before each, another writer brings the stored registry
+    up to date with the changes made by the end of that load.
+    """
+    registry = open_registry(spark, new_folder(spark, "registry"))
+
+    def amend(clock: int) -> None:
+        made = read_table(spark, data_dir, "registry_changes")
+        deciding = changes.last_changes(made.where(F.unix_seconds("changed_at") < clock))
+        registry.replace(changes.apply_last_changes(read_registry(spark, data_dir), deciding))
+
+    job = RegistryTagger.in_new_folder(spark, read_registry=registry.read)
+    return job.play(PeriodicReplay(read_events(spark, data_dir), _RELOAD_SECONDS), amend).result()
+
+
+STREAM_TAG_EVENTS_SQL = _tagged_by_changes(_RELOAD_SECONDS)
+
+
+def event_tagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag streaming events against a registry that other writers keep changing."""
+    log = ChangeLog(spark, new_folder(spark, "changes"))
+    writers = ChangeReplay(read_table(spark, data_dir, "registry_changes"), "changed_at", log)
+    start = partial(read_registry, spark, data_dir)
+    job = ChangeLogTagger.in_new_folder(spark, read_registry=start, log=log)
+    return job.play(TableReplay(read_events(spark, data_dir)), writers.send_before).result()
+
+
+EVENT_TAGGING_JOB_SQL = _tagged_by_changes(WINDOWED.batch_seconds)
+
+
+def live_bot_service(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Run both detectors live, on timed triggers and the wall clock, until they have caught up.
 
-    A folder stands in for the broker. The detectors subscribe at its latest offsets, and then the
-    whole capture arrives at once. Returns the events that each ``detector`` stored.
+    Folders under ``home`` stand in for the broker, the key-value store and the event stores. The
+    detectors subscribe at the latest offsets, and the capture then arrives over several triggers.
+    Returns what each ``detector`` left in its event store.
     """
-    jobs = {name: LiveDetector.in_new_folder(spark, rule=rule) for name, rule in PRESETS.items()}
-    for job in jobs.values():
-        job.registry.seed(read_registry(spark, data_dir))
-    capture = TableReplay(read_table(spark, data_dir, "topic_records"), deliveries=1)
-    with capture.opened(new_folder(spark, "topic")) as inbox:
-        records = folder_scan(spark, inbox.folder.path, bookmark=new_folder(spark, "bookmark"))
-        inbox.deliver_next()
-        with serving(records, *jobs.values()) as queries:
-            for query in queries:
-                catch_up(query)
+    home, jobs = home or new_folder(spark, "live"), {}
+    for name, rule in PRESETS.items():
+        events = ConnectorSink("orc", {"path": f"{home}/events/{name}"})
+        mirror = recording_sink(spark, f"{home}/hashes", ORIGINS[name])
+        jobs[name] = LiveDetector(spark, events, f"{home}/work/{name}", rule, mirror=mirror)
+        jobs[name].registry.seed(read_registry(spark, data_dir))
+    records = read_table(spark, data_dir, "topic_records")
+    rehearse(TableReplay(records, least_deliveries=_LEAST_LIVE_TRIGGERS), home, *jobs.values())
     windowed, running = (
-        job.result().select(F.lit(name).alias("detector"), "*") for name, job in jobs.items()
+        job.tagged.read(spark, schemas.TAGGED_EVENT).select(F.lit(name).alias("detector"), "*")
+        for name, job in jobs.items()
     )
     return windowed.unionByName(running)

@@ -8,11 +8,12 @@ from botsieve.jobs import logs as jobs
 from botsieve.operators import parsing
 from botsieve.plans import sql
 from botsieve.session import new_folder
-from botsieve.sources import logs, topic
+from botsieve.sources import logs
 from botsieve.sources.captures import read_table
+from botsieve.sources.external import ConnectorSink
 from botsieve.sources.folders import Scratch
 from botsieve.sources.replay import LogReplay
-from botsieve.streaming.ingest import LogForwarder, LogIngest
+from botsieve.streaming.ingest import LogForwarder, LogIngest, LogPublisher
 
 _PARSED = sql.parsed("log_lines")
 
@@ -32,8 +33,10 @@ LOG_SCAN_SQL = "SELECT value FROM log_lines"
 
 
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that Kafka's sink is handed for the logged lines."""
-    return topic.as_messages(_lines(spark, data_dir))
+    """Publish the logs through a connector, with files for the broker, and read the messages."""
+    home = new_folder(spark, "publisher")
+    job = LogPublisher(spark, ConnectorSink("orc", {"path": f"{home}/topic"}), f"{home}/work")
+    return job.play(LogReplay(_lines(spark, data_dir))).result()
 
 
 TOPIC_PUBLISH_SQL = "SELECT 'user-click-data' AS topic, value FROM log_lines"

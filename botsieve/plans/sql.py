@@ -21,10 +21,11 @@ def utc(timestamp: str) -> str:
     return f"make_timestamp(epoch_us({timestamp}))"
 
 
-def timed(source: str) -> str:
+def timed(source: str, carried: str = "") -> str:
     """The table ``timed``: countable events with second ``t``, window ``w`` and ``clock``."""
     return f"""timed AS (
-    SELECT {utc("received_at")} AS arrival, {utc("unix_time")} AS event_time, category_id, ip, type,
+    SELECT {carried}{utc("received_at")} AS arrival, {utc("unix_time")} AS event_time,
+           category_id, ip, type,
            {seconds_of("unix_time")} AS t, {floored("t", 10)} AS w,
            {floored(seconds_of("received_at"), 5)} + 5 AS clock
     FROM {source} WHERE ip IS NOT NULL AND unix_time IS NOT NULL)"""

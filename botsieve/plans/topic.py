@@ -7,7 +7,8 @@ from botsieve.operators import parsing
 from botsieve.plans import sql
 from botsieve.sources.captures import read_table
 from botsieve.sources.replay import TableReplay
-from botsieve.streaming.ingest import TopicArchive, TopicIngest
+from botsieve.streaming.ingest import TopicArchive, TopicCapture, TopicIngest
+from botsieve.streaming.live import rehearse
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,19 @@ def _commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offset_commits")
 
 
+def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribe at the latest offsets of a folder, and store every record that then arrives."""
+    job = TopicCapture.in_new_folder(spark)
+    rehearse(TableReplay(_records(spark, data_dir)), job.work, job, every_seconds=0)
+    return job.result()
+
+
+TOPIC_SCAN_SQL = f"""
+SELECT partition_id, record_offset, {sql.utc("received_at")} AS received_at, record_key, payload
+FROM topic_records
+"""
+
+
 def decode_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its payload as text."""
     return parsing.decode_value(_records(spark, data_dir))

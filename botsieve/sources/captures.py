@@ -11,6 +11,7 @@ TABLES = {
     "offset_commits": schemas.OFFSET_COMMIT,
     "bot_registry": schemas.REGISTRY,
     "registry_changes": schemas.REGISTRY_CHANGE,
+    "change_arrivals": schemas.CHANGE_ARRIVAL,
     "registry_hashes": schemas.REGISTRY_HASH,
     "ip_labels": schemas.LABEL,
 }

@@ -1,28 +1,52 @@
-"""Sinks for stores outside the file system: event databases and the key-value registry."""
+"""Sinks for stores outside the library's own tables: event databases and a key-value registry."""
 
+import json
+import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import islice
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, Row
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from botsieve.operators.hashes import COUNT_FIELDS
+from botsieve.shipping import ship_library
+from botsieve.sources.folders import Folder
+from botsieve.sources.stored import AppendTable
 
 _ENTRIES_PER_REQUEST = 1000
+_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
 
 
 @dataclass(frozen=True)
 class ConnectorSink:
     """Appends batches through any Spark connector.
 
-    A retried batch is sent again. Whether that doubles rows depends on the store's primary key.
+    Files go to a folder named after their batch, so a retry adds no rows. Any other store is sent
+    a retried batch again, and needs a primary key that tells events apart to stay exact.
     """
 
     connector: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.format(self.connector).options(**self.options).mode("append").save()
+        if self.connector.lower() in _FILE_FORMATS:
+            self._files(rows.sparkSession, rows.schema.toDDL()).write(rows, batch_id)
+        else:
+            rows.write.format(self.connector).options(**self.options).mode("append").save()
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        if self.connector.lower() in _FILE_FORMATS:
+            return self._files(spark, schema).read()
+        return spark.read.format(self.connector).options(**self.options).load()
+
+    def _files(self, spark: SparkSession, schema: str) -> AppendTable:
+        options = dict(self.options)
+        return AppendTable(spark, options.pop("path"), schema, self.connector, options)
 
 
 def cassandra_sink(keyspace: str, table: str) -> ConnectorSink:
@@ -32,18 +56,18 @@ def cassandra_sink(keyspace: str, table: str) -> ConnectorSink:
 
 @dataclass(frozen=True)
 class KeyValueSink:
-    """Mirrors registry changes into a key-value store, as one hash ``<prefix><ip>`` per entry.
+    """Mirrors registry changes into a key-value store, as one hash ``<origin>:<ip>`` per entry.
 
     Each task opens its own connection by calling ``connect``, which must return a client with the
     interface of ``redis.Redis``. Sending a batch twice leaves the same hashes.
     """
 
     connect: Callable[[], Any]
-    prefix: str
+    origin: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Apply ``(ip, requests, added_time, deleted)`` rows, at most one per address."""
-        connect, prefix = self.connect, self.prefix
+        connect, prefix, count_field = self.connect, f"{self.origin}:", COUNT_FIELDS[self.origin]
 
         def send(changes: Iterator[Row]) -> None:
             with connect() as client:
@@ -52,18 +76,64 @@ class KeyValueSink:
                     for change in chunk:
                         commands.delete(prefix + change.ip)
                         if not change.deleted:
-                            values = {"requests": change.requests, "added_time": change.added_time}
+                            values = {count_field: change.requests, "added_time": change.added_time}
                             present = {k: v for k, v in values.items() if v is not None}
                             commands.hset(prefix + change.ip, mapping=present)
                     commands.execute()
 
+        ship_library(rows.sparkSession)
         rows.foreachPartition(send)
 
 
-def redis_sink(url: str, prefix: str) -> KeyValueSink:
+def redis_sink(url: str, origin: str) -> KeyValueSink:
     """A Redis server. Needs the ``redis`` package here and on the executors."""
     try:
         import redis
     except ImportError as missing:
         raise RuntimeError("writing the registry to Redis needs the redis package") from missing
-    return KeyValueSink(partial(redis.from_url, url), prefix)
+    return KeyValueSink(partial(redis.from_url, url), origin)
+
+
+def recording_sink(spark: SparkSession, path: str, origin: str) -> KeyValueSink:
+    """Records in a folder what a server would be sent, for :func:`recorded_hashes`."""
+    folder = Folder(spark, path)
+    folder.create()
+    return KeyValueSink(partial(_Recorder, folder.url), origin)
+
+
+def recorded_hashes(spark: SparkSession, path: str) -> DataFrame:
+    """The dump ``(hash_key, field_name, field_value)`` that the recorded commands lead to."""
+    commands = spark.read.json(path, "at BIGINT, hash_key STRING, fields MAP<STRING, STRING>")
+    latest = commands.groupBy("hash_key").agg(F.max_by("fields", "at").alias("fields"))
+    return latest.select("hash_key", F.explode("fields").alias("field_name", "field_value"))
+
+
+class _Recorder:
+    """The calls that :class:`KeyValueSink` makes of a client. Each transaction becomes a file."""
+
+    def __init__(self, url: str):
+        self._system, self._folder = FileSystem.from_uri(url)
+        self._hashes: dict[str, Mapping[str, int]] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._hashes.clear()
+
+    def pipeline(self, transaction: bool) -> Self:
+        self._hashes.clear()
+        return self
+
+    def delete(self, key: str) -> None:
+        self._hashes[key] = {}
+
+    def hset(self, key: str, mapping: Mapping[str, int]) -> None:
+        self._hashes[key] = mapping
+
+    def execute(self) -> None:
+        now, name = time.time_ns(), f"{uuid.uuid4().hex}.json"
+        rows = ({"at": now, "hash_key": k, "fields": v} for k, v in self._hashes.items())
+        with self._system.open_output_stream(f"{self._folder}/_{name}") as file:
+            file.write("\n".join(map(json.dumps, rows)).encode())
+        self._system.move(f"{self._folder}/_{name}", f"{self._folder}/{name}")

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+from contextlib import closing
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,12 @@ class Folder:
         """The absolute path with its file system, which means the same on every machine."""
         return self._system.makeQualified(self._path).toString()
 
+    @property
+    def url(self) -> str:
+        """The same as PyArrow wants it: escaped, and under its own name for the object store."""
+        escaped = self._system.makeQualified(self._path).toUri().toASCIIString()
+        return escaped.replace("s3a://", "s3://", 1)
+
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
@@ -49,11 +56,16 @@ class Folder:
 
     def write_file(self, name: str, content: bytes) -> None:
         """Write a small file into the folder. It must not exist yet."""
-        stream = self._system.create(self.child(name)._path, False)
-        try:
+        with closing(self._system.create(self._path.suffix(f"/{name}"), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    def read_file(self, name: str) -> bytes | None:
+        """The content of a small file in the folder, if it exists."""
+        file = self._path.suffix(f"/{name}")
+        if not self._system.exists(file):
+            return None
+        with closing(self._system.open(file)) as stream:
+            return bytes(stream.readAllBytes())
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, so that its content appears at ``target`` all at once."""
@@ -72,6 +84,12 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
+    def remove_child(self, name: str) -> None:
+        """Remove a folder inside, and this one too once that leaves it empty."""
+        self._system.delete(self._path.suffix(f"/{name}"), True)
+        if not self.children():
+            self.remove()
+
 
 class Scratch:
     """Room in the shared folder for intermediate tables that are needed only inside a block."""

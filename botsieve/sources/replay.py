@@ -3,14 +3,14 @@
 import math
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.times import slot_start
+from botsieve.functions.times import slot_end
 from botsieve.rules import WINDOWED
 from botsieve.session import WRITE_DEFAULTS, defaulting
 from botsieve.sources.folders import Folder, OwnFolder
@@ -35,10 +35,12 @@ class Inbox:
     folder: Folder
     staged: Folder
 
-    def deliver_next(self) -> bool:
-        """Let the next delivery appear all at once. False if there is none left."""
+    def deliver_next(self, announce: Callable[[int], None] | None = None) -> bool:
+        """Let the next delivery appear all at once, after announcing its number, if one is left."""
         waiting = self.staged.numbered(_DELIVERY)
         if waiting:
+            if announce is not None:
+                announce(waiting[0])
             delivery = self.staged.child(f"{_DELIVERY}={waiting[0]}")
             delivery.move_to(self.folder.child(f"{_DELIVERY}-{waiting[0]}"))
         return bool(waiting)
@@ -69,6 +71,10 @@ class Replay(ABC):
         if made_now is not None:
             made_now.remove()
 
+    def keeps_whole(self, batch_seconds: int) -> bool:
+        """Whether no arrival slot of that length is spread over two deliveries."""
+        return False
+
     @abstractmethod
     def _stage(self, folder: str) -> None:
         """Write the rows to ``folder``, partitioned by delivery."""
@@ -79,10 +85,11 @@ class Replay(ABC):
 
 
 class TableReplay(Replay):
-    """Delivers a table in order of ``arrival``, cutting only between batches.
+    """Delivers a table in order of ``arrival``, in parts of about equally many rows.
 
-    By default the number of deliveries grows with the table, which bounds the work and the
-    working state of a trigger.
+    It cuts only between batches, and numbers a delivery by the clock of its last one. By default
+    the number of deliveries grows with the table, which bounds the work and the working state of
+    a trigger.
     """
 
     def __init__(
@@ -91,27 +98,48 @@ class TableReplay(Replay):
         arrival: str = "received_at",
         deliveries: int | None = None,
         batch_seconds: int = WINDOWED.batch_seconds,
+        least_deliveries: int = _LEAST_DELIVERIES,
     ):
         super().__init__(rows)
-        self._slot = slot_start(arrival, batch_seconds)
+        self._clock = slot_end(arrival, batch_seconds)
+        self._batch_seconds = batch_seconds
         self._deliveries = deliveries
+        self._least_deliveries = least_deliveries
+
+    def keeps_whole(self, batch_seconds: int) -> bool:
+        return self._batch_seconds % batch_seconds == 0
 
     def _stage(self, folder: str) -> None:
-        extent = self.rows.agg(F.min(self._slot), F.max(self._slot), F.count("*"))
-        first, last, size = (value or 0 for value in extent.collect()[0])
-        rows_per_core = size / self.spark.sparkContext.defaultParallelism
+        rows_per_core = self.rows.count() / self.spark.sparkContext.defaultParallelism
         needed = math.ceil(rows_per_core / _ROWS_PER_CORE_AND_DELIVERY)
-        deliveries = self._deliveries or max(_LEAST_DELIVERIES, needed)
-        delivery = F.floor((self._slot - first) / math.ceil((last - first + 1) / deliveries))
+        deliveries = self._deliveries or max(self._least_deliveries, needed)
         file_rows = max(_LEAST_ROWS_PER_FILE, math.ceil(rows_per_core / deliveries))
-        writer = self.rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
+        numbered = self.rows.withColumn(_DELIVERY, self._delivery(deliveries))
         with defaulting(self.spark, WRITE_DEFAULTS):
-            writer.option("maxRecordsPerFile", file_rows).parquet(folder)
+            numbered.write.option("maxRecordsPerFile", file_rows).parquet(folder, None, _DELIVERY)
+
+    def _delivery(self, deliveries: int) -> Column:
+        """The first of the deliveries' last clocks that is not before a row's own."""
+        shares = [part / deliveries for part in range(1, deliveries + 1)]
+        batches = self.rows.groupBy(self._clock.alias("clock")).count()
+        quantiles = batches.agg(F.percentile("clock", shares, F.col("count"))).collect()[0][0]
+        ends = sorted({int(at - at % self._batch_seconds) for at in quantiles or [0]})
+        return F.coalesce(*(F.when(self._clock <= end, end) for end in ends))
 
     def _stream(self, inbox: str) -> DataFrame:
         return folder_stream(self.spark, inbox, self.rows.schema.toDDL())
 
 
+class PeriodicReplay(TableReplay):
+    """Delivers a table as a scheduled load would: one aligned period of arrival at a time."""
+
+    def __init__(self, rows: DataFrame, period_seconds: int):
+        super().__init__(rows, batch_seconds=period_seconds)
+
+    def _delivery(self, deliveries: int) -> Column:
+        return self._clock
+
+
 class LogReplay(Replay):
     """Delivers captured log lines as text files, each log whole and in one delivery."""
 

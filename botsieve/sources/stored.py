@@ -1,13 +1,16 @@
 """Tables on plain files whose writes can be repeated safely.
 
 Every write has a number, usually a streaming batch id. It goes to a hidden folder and is then
-renamed to that number, so readers see it whole or not at all, and a retry that finds the number
-taken does nothing. Nothing is ever overwritten. Like Spark's own checkpoints, this needs a file
-system that renames atomically, and one writer per table.
+renamed to that number, so readers see it whole or not at all. A writer that finds its number taken
+by itself is being retried and does nothing; one that finds it taken by another fails. Nothing is
+ever overwritten. Like Spark's own checkpoints, this needs a file system that renames atomically.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from itertools import count
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,12 @@ from botsieve.sources.folders import NO_SUCCESS_MARKER, Folder, OwnFolder
 
 SEED_VERSION = -1
 
+_NOTE = "_note.json"
+
+
+class ForeignWriteError(ValueError):
+    """Somebody else wrote where a job expected its own writes."""
+
 
 class Sink(Protocol):
     """Anything that takes the rows of one batch."""
@@ -33,92 +42,127 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).where("false")
 
 
-class _NumberedFolders:
-    """The folders ``<path>/<label>=<number>`` of one table."""
+class Table:
+    """The folders ``<path>/<label>=<number>``, each with rows and a small note from its writer.
+
+    Attributes:
+        writer: Who makes the numbered writes. A streaming job puts its checkpoint here.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        label: str,
         schema: str,
+        label: str,
         file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ):
-        self._spark = spark
-        self._path = path
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.writer: str | None = None
         self._label = label
-        self._schema = schema
         self._format = file_format
-        self._partition_by = list(partition_by)
+        self._options = dict(options or {})
         self._own: dict[int, OwnFolder] = {}
-        self.columns = StructType.fromDDL(schema).fieldNames()
-
-    def path_of(self, number: int) -> str:
-        return f"{self._path}/{self._label}={number}"
 
     def numbers(self, before: int | None = None) -> list[int]:
-        found = Folder(self._spark, self._path).numbered(self._label)
+        found = Folder(self.spark, self.path).numbered(self._label)
         return [number for number in found if before is None or number < before]
 
+    def newest(self, before: int | None = None) -> int | None:
+        """The last number, or the one that was last when number ``before`` was due."""
+        return max(self.numbers(before), default=None)
+
     def holds(self, number: int) -> bool:
-        return Folder(self._spark, self.path_of(number)).exists()
+        return Folder(self.spark, self._path_of(number)).exists()
 
-    def commit(self, rows: DataFrame, number: int) -> None:
-        if self.holds(number):
-            return
-        pending = Folder(self._spark, f"{self._path}/_pending-{uuid.uuid4().hex}")
-        writer = rows.select(*self.columns).write.format(self._format)
-        with defaulting(rows.sparkSession, WRITE_DEFAULTS):
-            writer.options(**NO_SUCCESS_MARKER).partitionBy(*self._partition_by).save(pending.path)
-        self._own[number] = OwnFolder(self._spark, self.path_of(number))
-        pending.move_to(self._own[number])
+    def note(self, number: int | None) -> dict:
+        """What was noted with a write. No write has no notes."""
+        return {} if number is None else self._record(number).get("note", {})
+
+    def refuse_foreign(self, number: int, writer: str | None) -> None:
+        if self._record(number).get("writer") != writer:
+            raise ForeignWriteError(f"{self._path_of(number)} was not written under {writer}")
 
     def load(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given folders, each with its folder's number under the label."""
-        return self._read([self.path_of(number) for number in numbers])
-
-    def load_all(self) -> DataFrame:
-        return self._read([self._path] if Folder(self._spark, self._path).exists() else [])
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        schema = f"{self._schema}, {self._label} BIGINT"
-        if not paths:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.format(self._format).schema(schema)
-        return reader.option("basePath", self._path).load(paths)
+        return self._read([self._path_of(number) for number in numbers])
 
-    def release(self, before: int) -> None:
+    def _commit(self, rows: DataFrame | None, number: int, writer: str | None, note: dict) -> None:
+        try:
+            target = OwnFolder(self.spark, self._path_of(number))
+        except FileExistsError:
+            self.refuse_foreign(number, writer)
+            return
+        pending = Folder(self.spark, f"{self.path}/_pending-{uuid.uuid4().hex}")
+        if rows is not None:
+            files = rows.select(*self.columns).write.format(self._format)
+            with defaulting(rows.sparkSession, WRITE_DEFAULTS):
+                files.options(**NO_SUCCESS_MARKER, **self._options).save(pending.path)
+        pending.write_file(_NOTE, json.dumps({"writer": writer, "note": note}).encode())
+        pending.move_to(target)
+        # A rename that loses a race succeeds too, but ends up hidden inside the winner's folder.
+        self.refuse_foreign(number, writer)
+        self._own[number] = target
+
+    def _commit_next(self, rows: DataFrame) -> None:
+        self._commit(rows, max(self.numbers(), default=SEED_VERSION) + 1, uuid.uuid4().hex, {})
+
+    def _release(self, before: int) -> None:
         """Remove the superseded folders that this run wrote. Those of earlier runs stay."""
         for number in [number for number in self._own if number < before]:
             self._own.pop(number).remove()
 
+    def _record(self, number: int) -> dict:
+        return json.loads(Folder(self.spark, self._path_of(number)).read_file(_NOTE) or "{}")
+
+    def _path_of(self, number: int) -> str:
+        return f"{self.path}/{self._label}={number}"
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = f"{self.schema}, {self._label} BIGINT"
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.format(self._format).schema(schema)
+        return reader.options(basePath=self.path, **self._options).load(paths)
+
 
-class AppendTable:
+class AppendTable(Table):
     """A table that grows by one folder per batch. Any Spark reader can load its path."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ):
-        self.path = path
-        self._batches = _NumberedFolders(spark, path, "batch", schema, partition_by=partition_by)
+        super().__init__(spark, path, schema, "batch", file_format, options)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, **note: object) -> None:
         """Append a batch, unless it is already there."""
-        self._batches.commit(rows, batch_id)
+        self._commit(rows, batch_id, self.writer, note)
 
-    def holds(self, batch_id: int) -> bool:
-        return self._batches.holds(batch_id)
+    def append(self, rows: DataFrame) -> None:
+        """Append a batch under the next free id. Any number of writers may do so at once."""
+        while True:
+            with suppress(ForeignWriteError):
+                return self._commit_next(rows)
 
-    def newest(self) -> int | None:
-        """The id of the last batch, if there is one."""
-        return max(self._batches.numbers(), default=None)
+    def batches_from(self, first: int) -> range:
+        """The consecutive ids that start at ``first``, found without listing the earlier ones."""
+        return range(first, next(number for number in count(first) if not self.holds(number)))
 
     def read(self) -> DataFrame:
-        return self._batches.load_all().select(*self._batches.columns)
+        paths = [self.path] if Folder(self.spark, self.path).exists() else []
+        return self._read(paths).select(*self.columns)
 
 
-class SnapshotTable:
+class SnapshotTable(Table):
     """A table that is replaced as a whole and stays readable meanwhile.
 
     The last ``retained`` versions are kept for readers that are still at work, and for retries.
@@ -134,95 +178,39 @@ class SnapshotTable:
     ):
         if retained < 2:
             raise ValueError("a retry needs the version before the newest, so retain at least 2")
-        self.path = path
-        self._versions = _NumberedFolders(spark, path, "version", schema, file_format)
+        super().__init__(spark, path, schema, "version", file_format)
         self._retained = retained
-
-    def newest(self, before: int | None = None) -> int | None:
-        """The current version, or the one that was current when version ``before`` was due."""
-        return max(self._versions.numbers(before), default=None)
+        self._trusted = {SEED_VERSION}
 
     def current_path(self) -> str:
         """The folder with the current files, for readers outside this library."""
         version = self.newest()
         if version is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._versions.path_of(version)
+        return self._path_of(version)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._versions.load(self._versions.numbers(before)[-1:]).drop("version")
+        return self.load(self.numbers(before)[-1:]).drop("version")
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table the content that batch 0 will find. A table in use is left alone."""
         if self.newest() is None:
-            self._versions.commit(rows, SEED_VERSION)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the next version, or the given one unless that is already there."""
-        if version is None:
-            version = max(self._versions.numbers(), default=SEED_VERSION) + 1
-        self._versions.commit(rows, version)
-        self._versions.release(before=self._versions.numbers()[-self._retained :][0])
+            self._commit(rows, SEED_VERSION, None, {})
 
+    def replace(self, rows: DataFrame | None, version: int | None = None, **note: object) -> None:
+        """Make ``rows`` the next version, or the given one unless that is already there.
 
-class KeyedTable:
-    """A table with one row per key that is too large to rewrite in every batch.
-
-    A batch writes only the rows that it changes, and a reader takes each key's latest row. Every
-    ``fold_every`` batches the changes are folded into a snapshot, which bounds a reader's work.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = 32
-    ):
-        self.path = path
-        self._keys = list(keys)
-        self._fold_every = fold_every
-        self._snapshot = SnapshotTable(spark, f"{path}/snapshot", schema, retained=2)
-        self._changes = _NumberedFolders(
-            spark, f"{path}/changes", "batch", f"{schema}, deleted BOOLEAN"
-        )
-
-    def newest(self) -> int | None:
-        """The id of the last batch, if there is one."""
-        return max(self._changes.numbers(), default=None)
-
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, one per key. A true ``deleted`` column removes the key."""
-        if "deleted" not in rows.columns:
-            rows = rows.withColumn("deleted", F.lit(False))
-        self._changes.commit(rows, batch_id)
-        unfolded = self._batches_after(self._snapshot.newest())
-        if len(unfolded) >= self._fold_every:
-            self._snapshot.replace(self.read(), unfolded[-1])
-            self._changes.release(before=unfolded[0])
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that batch ``before`` found.
-
-        ``among`` holds values of some key columns. All other rows are then left out ahead of the
-        shuffle that finds each key's latest row.
+        ``None`` stands for no rows, and writing it runs no Spark job.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if among is None:
-                return rows
-            return rows.join(among, among.columns, "left_semi").select(*rows.columns)
-
-        folded = self._snapshot.newest(before)
-        snapshot = wanted(self._snapshot.read(before if folded is None else folded + 1))
-        unfolded = self._batches_after(folded, before)
-        if not unfolded:
-            return snapshot
-        rows = wanted(self._changes.load(unfolded))
-        if len(unfolded) > 1:
-            values = [name for name in self._changes.columns if name not in self._keys]
-            rows = rows.groupBy(*self._keys).agg(*(F.max_by(v, "batch").alias(v) for v in values))
-        changed = rows.where("NOT deleted").select(*self._changes.columns).drop("deleted")
-        return changed.unionByName(snapshot.join(rows, self._keys, "left_anti"))
-
-    def _batches_after(self, folded: int | None, before: int | None = None) -> list[int]:
-        return [n for n in self._changes.numbers(before) if folded is None or n > folded]
-
-
-Table = AppendTable | SnapshotTable | KeyedTable
+        if version is None:
+            self._commit_next(rows)
+        else:
+            self._commit(rows, version, self.writer, note)
+        self._release(before=self.numbers()[-self._retained :][0])
+
+    def refuse_foreign_versions(self) -> None:
+        """Fail unless every version after the seed comes from ``writer``."""
+        versions = {SEED_VERSION, *self.numbers()}
+        for version in versions - self._trusted:
+            self.refuse_foreign(version, self.writer)
+        self._trusted = versions

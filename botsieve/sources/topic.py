@@ -1,37 +1,46 @@
 """The Kafka topic that carries raw log lines. Connecting needs Spark's Kafka package."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from botsieve import schemas
+from botsieve.sources.external import ConnectorSink
 from botsieve.sources.replay import folder_stream
-from botsieve.sources.stored import SnapshotTable
+from botsieve.sources.stored import Sink, SnapshotTable
 
 DEFAULT_TOPIC = "user-click-data"
+MESSAGE = "topic STRING, value STRING"
+
+_SERVERS = "kafka.bootstrap.servers"
 
 
 @dataclass(frozen=True)
 class Subscription:
-    """Which topic to read, and from where on the first start. Later starts use the checkpoint."""
+    """Which topic to read, and from where on the first start. Later starts use the checkpoint.
+
+    ``extra`` holds further options of Spark's Kafka source, such as ``kafka.group.id`` or a login.
+    A trigger takes all that has arrived. Capping it with ``maxOffsetsPerTrigger`` changes a live
+    detector's flags: a backlog then becomes several batches, and an event that is behind an earlier
+    one of them is late and not counted.
+    """
 
     servers: str
     topic: str = DEFAULT_TOPIC
     starting_offsets: str = "latest"
+    extra: Mapping[str, str] = field(default_factory=dict, repr=False)
     records_per_task: int = 1_000_000
-    records_per_trigger: int = 1_000_000_000
 
     def options(self) -> dict[str, str]:
         return {
-            "kafka.bootstrap.servers": self.servers,
+            _SERVERS: self.servers,
             "subscribe": self.topic,
             "startingOffsets": self.starting_offsets,
-            # Takes a backlog in several triggers.
-            "maxOffsetsPerTrigger": str(self.records_per_trigger),
             # Splits the offsets of a busy partition over several tasks.
             "maxRecordsPerPartition": str(self.records_per_task),
+            **self.extra,
         }
 
 
@@ -72,7 +81,13 @@ def as_messages(lines: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return lines.select(F.lit(topic).alias("topic"), "value")
 
 
-def topic_publish(lines: DataFrame, servers: str, topic: str = DEFAULT_TOPIC) -> DataStreamWriter:
-    """A writer that sends each streaming line to the topic, at least once."""
-    writer = as_messages(lines, topic).writeStream.format("kafka")
-    return writer.option("kafka.bootstrap.servers", servers)
+def kafka_sink(servers: str, extra: Mapping[str, str] | None = None) -> ConnectorSink:
+    """The brokers, with further options of Spark's Kafka sink. A retried batch is sent again."""
+    return ConnectorSink("kafka", {_SERVERS: servers, **(extra or {})})
+
+
+def topic_publish(
+    lines: DataFrame, broker: Sink, batch_id: int, topic: str = DEFAULT_TOPIC
+) -> None:
+    """Send a batch of lines to the topic."""
+    broker.write(as_messages(lines, topic), batch_id)

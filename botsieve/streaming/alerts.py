@@ -5,35 +5,40 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.times import floor_to
 from botsieve.operators.detection import offences
+from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.ordered import with_chain_number
 from botsieve.rules import RUNNING, Rule
-from botsieve.sources.stored import AppendTable, KeyedTable
-from botsieve.streaming.base import Trigger
+from botsieve.sources.folded import KeyedTable, address_bucket
+from botsieve.sources.stored import AppendTable
+from botsieve.streaming.batching import Step
 from botsieve.streaming.counts import CountingJob
 
 
 class BotAlerts(CountingJob):
-    """Raises one alert when an address is listed, and none while detections keep it listed."""
+    """Raises one alert when an address is listed, and none while detections keep it listed.
 
-    offending_totals_only = True
+    It remembers one row for each address that has ever offended, and a step opens only the buckets
+    of the addresses that it detects.
+    """
+
+    offences_only = True
 
     def __init__(self, spark: SparkSession, output: str, work: str, rule: Rule = RUNNING):
         schema = "ip STRING, alert_no BIGINT, alerted_at TIMESTAMP, requests BIGINT"
         super().__init__(spark, AppendTable(spark, output, schema), work, rule)
-        self._alerted = KeyedTable(
-            spark, f"{work}/alerted", "ip STRING, last BIGINT, alerts BIGINT", ["ip"]
-        )
+        memory = "ip STRING, last BIGINT, alerts BIGINT"
+        self._alerted = KeyedTable(spark, f"{work}/alerted", memory, ["ip"], address_bucket())
 
-    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
-        detections = offences(self.updates(batched, totals, trigger), self.rule)
-        known = self._alerted.read(before=trigger.id, among=totals.select("ip"))
-        listings = trigger.keep(self._listings(detections, known))
+    def count(self, batched: DataFrame, updates: DataFrame, step: Step) -> None:
+        detections = step.keep(offences(updates, self.rule))
+        known = self._alerted.look_up(broadcast_if_small(detections.select("ip")), before=step.id)
+        listings = step.keep(self._listings(detections, known))
         new = listings.where("alerts IS NULL")
-        self.output.write(new.withColumn("alerted_at", F.timestamp_seconds("first")), trigger.id)
+        self.output.write(new.withColumn("alerted_at", F.timestamp_seconds("first")), step.id)
         latest = listings.groupBy("ip").agg(
             F.max("last").alias("last"), F.max("alert_no").alias("alerts")
         )
-        self._alerted.merge(latest, trigger.id)
+        self._alerted.merge(latest, step.id)
 
     def _listings(self, detections: DataFrame, known: DataFrame) -> DataFrame:
         """Chain detections into numbered listings. One that began earlier has ``alerts`` set."""

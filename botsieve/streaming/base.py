@@ -1,7 +1,8 @@
 """What all streaming jobs share: how they start, stop and resume."""
 
 from abc import ABC, abstractmethod
-from typing import ClassVar, Self
+from collections.abc import Callable
+from typing import ClassVar, Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from botsieve.session import WRITE_DEFAULTS, defaulting, is_local, new_folder, overriding
 from botsieve.sources.folders import Folder
 from botsieve.sources.replay import Replay
-from botsieve.sources.stored import SEED_VERSION, Table, no_rows
+from botsieve.sources.stored import ForeignWriteError, Table, no_rows
 
 TRIGGER_SECONDS = 5
 
+# Called with the number of each delivery of a replay, just before it is made.
+BeforeDelivery = Callable[[int], None]
+
+_POLL_SECONDS = 0.2
 _INTERNALS = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     **WRITE_DEFAULTS,
@@ -24,7 +29,7 @@ _DEFAULTS = {
     # No job emits anything without input, and closed windows are evicted by the next trigger.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-_TRIGGER_SETTINGS = {
+TRIGGER_SETTINGS = {
     # Spark turns adaptive execution off for a stateful query, but what follows the state is batch.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -56,9 +61,21 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def catch_up(query: StreamingQuery) -> None:
-    """Wait until a running query has processed all that its source holds."""
-    query.processAllAvailable()
+def catch_up(*queries: StreamingQuery) -> None:
+    """Wait until running queries have processed all that their sources hold."""
+    for query in queries:
+        query.processAllAvailable()
+        _require_active(query)
+
+
+def await_trigger(query: StreamingQuery, trigger_id: int) -> None:
+    """Wait until a running query has ended that trigger, but not for the next one to begin."""
+    while not any(run.batchId >= trigger_id and run.numInputRows for run in query.recentProgress):
+        query.awaitTermination(_POLL_SECONDS)
+        _require_active(query)
+
+
+def _require_active(query: StreamingQuery) -> None:
     if not query.isActive:
         raise query.exception() or RuntimeError("the query was stopped before it had caught up")
 
@@ -97,6 +114,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.work = work
         self.checkpoint = f"{work}/checkpoint"
+        self._query: StreamingQuery | None = None
+
+    @property
+    def is_running(self) -> bool:
+        return self._query is not None and self._query.isActive
 
     @classmethod
     def in_new_folder(cls, spark: SparkSession, **settings: object) -> Self:
@@ -108,7 +130,9 @@ class StreamJob(ABC):
         self, stream: DataFrame, every_seconds: int | None = TRIGGER_SECONDS
     ) -> StreamingQuery:
         """Run on ``stream`` until stopped or, with no interval, until it has caught up."""
-        return start_query(stream.sparkSession, self.writer(stream), self.checkpoint, every_seconds)
+        writer = self.writer(stream)
+        self._query = start_query(stream.sparkSession, writer, self.checkpoint, every_seconds)
+        return self._query
 
     def drain(self, stream: DataFrame) -> None:
         """Process whatever ``stream`` holds beyond the checkpoint, then stop."""
@@ -118,13 +142,13 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def play(self, capture: Replay) -> Self:
+    def play(self, capture: Replay, before_delivery: BeforeDelivery | None = None) -> Self:
         """Run through a replay, or through the rest of one that was interrupted, then stop."""
         with capture.opened(f"{self.work}/replay") as inbox:
             query = self.start(inbox.stream, every_seconds=0)
             try:
                 catch_up(query)
-                while inbox.deliver_next():
+                while inbox.deliver_next(before_delivery):
                     catch_up(query)
             finally:
                 query.stop()
@@ -164,12 +188,12 @@ class AppendingJob(StreamJob):
 class BatchwiseJob(StreamJob):
     """A job that finishes each trigger with batch operators and writes under the trigger's id.
 
-    A stateful job does its streaming aggregation in :meth:`prepare`. The updated rows are then
-    cached before :meth:`process` sees them, so that Spark's state advances exactly once per
-    trigger however often they are read.
+    A job that keeps state or parses in :meth:`prepare` has its rows ``cached`` before
+    :meth:`process` sees them, so that this happens exactly once per trigger however often they are
+    read.
     """
 
-    stateful: ClassVar[bool] = False
+    cached: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, output: Table, work: str):
         super().__init__(spark, work)
@@ -191,25 +215,29 @@ class BatchwiseJob(StreamJob):
         return self.output.read()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        self._refuse_foreign_tables()
+        self._claim_tables()
         return self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_trigger)
 
     def last_write(self, trigger_id: int) -> int:
         """The highest number that the job can have given a write by the end of a trigger."""
         return trigger_id
 
-    def _refuse_foreign_tables(self) -> None:
-        """A table that is ahead of the checkpoint would take new writes for retries."""
-        names = Folder(self.spark, f"{self.checkpoint}/offsets").children()
-        begun = max((int(name) for name in names if name.isdigit()), default=SEED_VERSION)
+    def last_trigger(self, log: Literal["offsets", "commits"]) -> int:
+        """The id of the last trigger that was begun, or that ended. Before the first it is -1."""
+        names = Folder(self.spark, f"{self.checkpoint}/{log}").children()
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
+    def _claim_tables(self) -> None:
+        """Sign all writes from now on, and refuse a table that is ahead of the checkpoint."""
+        reached = self.last_write(self.last_trigger("offsets"))
         for table in self.published_tables():
-            newest = table.newest()
-            if newest is not None and newest > self.last_write(begun):
-                raise ValueError(f"{table.path} was not written under {self.checkpoint}")
+            table.writer, newest = Folder(self.spark, self.checkpoint).uri, table.newest()
+            if newest is not None and newest > reached:
+                raise ForeignWriteError(f"{table.path} was not written under {self.checkpoint}")
 
     def _on_trigger(self, rows: DataFrame, trigger_id: int) -> None:
-        with overriding(rows.sparkSession, _TRIGGER_SETTINGS), Trigger(trigger_id) as trigger:
-            if self.stateful:
+        with overriding(rows.sparkSession, TRIGGER_SETTINGS), Trigger(trigger_id) as trigger:
+            if self.cached:
                 # Spark fails to cache the rows of a sorting aggregation unless they are projected.
                 rows = trigger.keep(rows.withColumn("_projected", F.lit(True))).drop("_projected")
             self.process(rows, trigger)

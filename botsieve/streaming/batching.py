@@ -1,49 +1,149 @@
-"""Cutting a stream at batch boundaries, for sources that cut it elsewhere."""
+"""Jobs that judge a stream batch by batch, wherever their triggers happen to cut it.
 
-from pyspark.sql import DataFrame, SparkSession
+A batch is the rows that arrive in one slot of time. A trigger may end inside a slot, so such a job
+holds its newest batch back until a later one begins or the input is declared complete. The whole
+batches that a trigger is left with are handled together, as one *step*.
+"""
+
+from abc import abstractmethod
+from dataclasses import asdict, dataclass, replace
+from typing import ClassVar, Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.operators.counting import with_clock
-from botsieve.operators.tagging import clock_span
-from botsieve.rules import WINDOWED, Rule
-from botsieve.sources.stored import AppendTable, SnapshotTable
-from botsieve.streaming.base import BatchwiseJob, Trigger
+from botsieve.functions.times import slot_end
+from botsieve.operators.tagging import ClockSpan
+from botsieve.rules import Rule
+from botsieve.session import overriding
+from botsieve.sources.folders import Folder
+from botsieve.sources.replay import Replay
+from botsieve.sources.stored import SnapshotTable, Table
+from botsieve.streaming.base import TRIGGER_SETTINGS, BatchwiseJob, BeforeDelivery, Trigger
+
+
+class Step(Trigger):
+    """Whole batches that are handled together. Steps are numbered from 0 without gaps.
+
+    Attributes:
+        span: The clocks of the first and the last batch.
+        newest_before: The greatest event second of all earlier steps, if they had an event.
+        newest: The same, including this step.
+    """
 
+    def __init__(self, step_id: int, span: ClockSpan, newest_before: int | None, own: int | None):
+        super().__init__(step_id)
+        self.span = span
+        self.newest_before = newest_before
+        self.newest = max({newest_before, own} - {None}, default=None)
 
-class WholeBatches(BatchwiseJob):
-    """Passes a stream in arrival order on to a folder in which batches only appear complete.
 
-    The detectors take the rows of one arrival slot together and so need them in one trigger. A
-    replay and the live service see to that themselves. For any other source, such as capture files
-    of a fixed size, put this job in front and stream its output folder. It holds the newest batch
-    back until a later one begins or :meth:`flush` is called.
+@dataclass(frozen=True)
+class _Progress:
+    steps: int = 0
+    finished: int | None = None
+    newest: int | None = None
+    holding: bool = False
 
-    Trigger ``n`` writes part ``2n`` of the output, which leaves ``2n + 1`` for a flush after it.
+
+class SlotJob(BatchwiseJob):
+    """A job whose result depends on the rows' ``received_at`` and not on its triggers.
+
+    Rows must come in order of arrival. One that belongs to a finished batch fails the job.
+
+    Attributes:
+        held_batches: How many of the newest slots wait for more rows. See :meth:`holding`.
+        in_order: Whether to insist on that order.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, work: str, schema: str, rule: Rule = WINDOWED
-    ):
-        super().__init__(spark, AppendTable(spark, output, schema), work)
+    cached = True
+    held_batches = 1
+    in_order: ClassVar[bool] = True
+
+    def __init__(self, spark: SparkSession, output: Table, work: str, rule: Rule, schema: str):
+        super().__init__(spark, output, work)
         self.rule = rule
-        self._held = SnapshotTable(spark, f"{work}/held", schema, retained=2)
+        # Trigger n writes version 2n, which leaves 2n + 1 for a flush after it.
+        self._held = SnapshotTable(spark, f"{work}/held", schema, retained=3)
+
+    def holding(self, batches: int) -> Self:
+        """Hold none back if triggers bring whole batches, or several to allow for disorder."""
+        self.held_batches = batches
+        return self
+
+    def play(self, capture: Replay, before_delivery: BeforeDelivery | None = None) -> Self:
+        if capture.keeps_whole(self.rule.batch_seconds):
+            self.holding(0)
+        super().play(capture, before_delivery)
+        self.flush()
+        return self
+
+    def flush(self) -> None:
+        """Finish what is held back. Call it on the drained job when the input has ended."""
+        begun, ended = self.last_trigger("offsets"), self.last_trigger("commits")
+        if self.is_running or begun != ended:
+            raise RuntimeError("drain the job before flushing it")
+        version = 2 * ended + 1
+        if self._progress(before=version + 1).holding:
+            self._claim_tables()
+            self._flush_marker(version).create()
+            with overriding(self.spark, TRIGGER_SETTINGS):
+                self._advance(None, version, held_batches=0)
+
+    @abstractmethod
+    def finish(self, rows: DataFrame, step: Step) -> None:
+        """Handle the rows of whole batches. Doing so twice must leave the same tables."""
+
+    def split(self, rows: DataFrame, waits: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows to finish now, and those to hold back."""
+        return rows.where(~waits), rows.where(waits)
 
     def process(self, rows: DataFrame, trigger: Trigger) -> None:
-        part = 2 * trigger.id
-        flushed = self.output.holds(part - 1)
-        if not flushed:
-            rows = rows.unionByName(self._held.read(before=trigger.id))
-        batched = with_clock(rows, self.rule)
-        span = clock_span(batched)
-        complete = F.lit(True) if span is None else F.col("clock") < span.last
-        self.output.write(batched.where(complete), part)
-        self._held.replace(batched.where(~complete), trigger.id)
+        # A flush that was interrupted may have published some of its step, so it has to stand.
+        if self._flush_marker(2 * trigger.id - 1).exists():
+            self._advance(None, 2 * trigger.id - 1, held_batches=0)
+        self._advance(rows, 2 * trigger.id, self.held_batches)
 
     def last_write(self, trigger_id: int) -> int:
-        return 2 * trigger_id + 1
+        return self._progress().steps if trigger_id >= 0 else trigger_id
 
-    def flush(self) -> None:
-        """Release the batch held back. Call it on the drained job once that batch is complete."""
-        last_trigger = self._held.newest()
-        if last_trigger is not None:
-            self.output.write(self._held.read(), self.last_write(last_trigger))
+    def _advance(self, rows: DataFrame | None, version: int, held_batches: int) -> None:
+        if self._held.holds(version):
+            return
+        progress, waiting = self._progress(before=version), None
+        if progress.holding:
+            held = self._held.read(before=version)
+            rows = held if rows is None else rows.unionByName(held)
+        step = self._step_of(rows, progress)
+        if step and (held_batches or progress.holding):
+            complete = step.span.last - held_batches * self.rule.batch_seconds
+            rows, rest = self.split(rows, self._clock() > complete)
+            if held_batches:
+                step, waiting = self._step_of(rows, progress), rest
+        if step:
+            with step:
+                self.finish(rows, step)
+            progress = _Progress(step.id + 1, step.span.last, step.newest)
+        progress = replace(progress, holding=waiting is not None)
+        self._held.replace(waiting, version, **asdict(progress))
+
+    def _step_of(self, rows: DataFrame, progress: _Progress) -> Step | None:
+        extent = [F.min(self._clock()), F.max(self._clock()), F.max(F.unix_seconds("unix_time"))]
+        first, last, newest = rows.agg(*extent).collect()[0]
+        if first is None:
+            return None
+        if self.in_order and progress.finished is not None and first <= progress.finished:
+            raise ValueError(
+                f"a row arrived for the batch that ends at {first}, "
+                f"but all batches up to {progress.finished} are finished"
+            )
+        return Step(progress.steps, ClockSpan(first, last), progress.newest, newest)
+
+    def _clock(self) -> Column:
+        return slot_end("received_at", self.rule.batch_seconds)
+
+    def _progress(self, before: int | None = None) -> _Progress:
+        return _Progress(**self._held.note(self._held.newest(before)))
+
+    def _flush_marker(self, version: int) -> Folder:
+        return Folder(self.spark, f"{self.work}/flushes/{version}")

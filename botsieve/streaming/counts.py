@@ -1,102 +1,75 @@
-"""Request counts carried across triggers.
-
-Spark's state store keeps one total per address and window. A trigger delivers its events together
-with the totals that they changed, and from the two the count after each of the trigger's batches
-follows by subtraction. So a trigger may hold one batch or a whole day with the same result, and
-its cost depends on its own rows only.
-"""
+"""Jobs that publish request counts, and the events that come too late for them."""
 
 from abc import abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from botsieve import schemas
+from botsieve.functions.times import HOUR, slot_start
 from botsieve.operators import counting, lateness
-from botsieve.operators.joins import fits_broadcast
 from botsieve.rules import RUNNING, WINDOWED, Rule
-from botsieve.sources.stored import AppendTable, KeyedTable, SnapshotTable, Table
-from botsieve.streaming.base import BatchwiseJob, Trigger
-
-
-def window_totals(events: DataFrame, rule: Rule) -> DataFrame:
-    """The streaming count ``(ip, window, total)``, forgetting the windows that the rule closes.
-
-    Spark's watermark only frees state here. It trails the rule's own, so whatever it drops is late
-    by the rule too. It starts at the epoch, which is why earlier windows are moved just past it.
-    """
-    windowed = counting.in_windows(events, rule)
-    keys = ["ip", "window"]
-    if rule.lateness_seconds is not None:
-        open_for = f"{rule.window_seconds + rule.lateness_seconds} seconds"
-        opened = F.timestamp_seconds(F.greatest("window", F.lit(1)))
-        windowed = windowed.withColumn("opened", opened).withWatermark("opened", open_for)
-        keys.append("opened")
-    return windowed.groupBy(*keys).agg(F.count("*").alias("total")).drop("opened")
-
-
-class HighWaterMarks:
-    """The newest event time before each batch, remembered from one trigger to the next."""
-
-    def __init__(self, spark: SparkSession, work: str):
-        self._stored = SnapshotTable(spark, f"{work}/marks", lateness.MARK, retained=2)
-
-    def advance(self, batched: DataFrame, trigger: Trigger) -> DataFrame:
-        """The marks of a trigger's batches."""
-        earlier = self._stored.read(before=trigger.id)
-        self._stored.replace(lateness.continued_marks(batched, earlier), trigger.id)
-        return self._stored.read(before=trigger.id + 1)
+from botsieve.sources.folded import KeyedTable
+from botsieve.sources.stored import AppendTable, Table
+from botsieve.streaming import counters
+from botsieve.streaming.batching import SlotJob, Step
 
 
-class CountingJob(BatchwiseJob):
-    """A job that needs each trigger's events and the window totals that they changed.
-
-    Triggers must come in order of arrival and must not split a batch. For a source that does, see
-    :class:`~botsieve.streaming.batching.WholeBatches`.
+class CountingJob(SlotJob):
+    """A job that needs each step's events and the changes that they make to the window counts.
 
     Attributes:
-        event_columns: The columns of an event that the job needs.
-        offending_totals_only: Whether totals under the threshold can be left in the state store.
+        event_schema: The columns of an event that the job needs.
+        offences_only: Whether counts under the threshold may be left out of the updates.
+        times: The columns by whose order the updates of one count follow each other.
     """
 
-    stateful = True
-    event_columns: ClassVar[list[str]] = ["received_at", "unix_time", "ip"]
-    offending_totals_only: ClassVar[bool] = False
+    event_schema = "received_at TIMESTAMP, unix_time TIMESTAMP, ip STRING"
+    offences_only: ClassVar[bool] = False
+    times: ClassVar[list[str]] = ["clock"]
 
     def __init__(self, spark: SparkSession, output: Table, work: str, rule: Rule):
-        super().__init__(spark, output, work)
-        self.rule = rule
-        self._marks = HighWaterMarks(spark, work)
+        schema = f"{self.event_schema}, window BIGINT, total BIGINT"
+        super().__init__(spark, output, work, rule, schema)
+        least = rule.least_offence if self.offences_only else 1
+        if rule.lateness_seconds is None:
+            self.counter = counters.LastingCounter(least)
+        else:
+            self.counter = counters.ClosingCounter(spark, f"{work}/open-windows", rule, least)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        events = counting.countable(stream).select(*self.event_columns)
-        totals = window_totals(events, self.rule)
-        if self.offending_totals_only:
-            totals = totals.where(F.col("total") >= self.rule.least_offence)
-        return events.unionByName(totals, allowMissingColumns=True)
+    def events_in(self, stream: DataFrame) -> DataFrame:
+        """The rows that make up the batches."""
+        return counting.countable(stream)
 
-    def process(self, rows: DataFrame, trigger: Trigger) -> None:
-        events = rows.where("total IS NULL").select(*self.event_columns)
-        totals = rows.where("total IS NOT NULL").select("ip", "window", "total")
-        self.count(counting.in_batches(events, self.rule), totals, trigger)
+    def read_once(self, events: DataFrame) -> DataFrame:
+        """Spare events that are costly to read and parse a second pass for the state store.
+
+        Both passes then start from the same shuffle, which Spark computes once. Shuffling each
+        event as one value keeps the optimizer from tailoring it to either pass.
+        """
+        if self.rule.lateness_seconds is not None:
+            return events
+        return events.select(F.struct("*").alias("event")).repartition("event").select("event.*")
 
     @abstractmethod
-    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
-        """Handle one trigger's events, given the totals at its end."""
+    def count(self, batched: DataFrame, updates: DataFrame, step: Step) -> None:
+        """Handle a step, given its timely ``(ip, window, clock, added, requests, latest)``."""
 
-    def updates(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> DataFrame:
-        """The count updates of a trigger's batches, without those that came too late."""
-        relevant = batched
-        if self.offending_totals_only and fits_broadcast(totals):
-            relevant = batched.join(F.broadcast(totals), ["ip", "window"], "left_semi")
-        return self.on_time(counting.count_updates(relevant, totals), batched, trigger)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        columns = StructType.fromDDL(self.event_schema).fieldNames()
+        window = slot_start("unix_time", self.rule.window_seconds).alias("window")
+        return self.counter.prepare(self.events_in(stream).select(*columns, window))
+
+    def split(self, rows: DataFrame, waits: Column) -> tuple[DataFrame, DataFrame]:
+        return self.counter.split(rows, waits)
 
-    def on_time(self, updates: DataFrame, batched: DataFrame, trigger: Trigger) -> DataFrame:
-        """The updates to open windows. A closed one never reopens, so they hold no late event."""
-        if self.rule.lateness_seconds is None:
-            return updates
-        return lateness.on_time(updates, self._marks.advance(batched, trigger), self.rule)
+    def finish(self, rows: DataFrame, step: Step) -> None:
+        events, totals = counters.events_and_totals(rows)
+        timed = events.withColumn("second", F.unix_seconds("unix_time"))
+        batched = counting.with_moment(counting.with_clock(timed, self.rule))
+        self.count(batched, self.counter.updates(batched, totals, self.times, step), step)
 
 
 class WindowCounts(CountingJob):
@@ -104,21 +77,13 @@ class WindowCounts(CountingJob):
 
     def __init__(self, spark: SparkSession, output: str, work: str, rule: Rule = WINDOWED):
         schema = "window_start TIMESTAMP, window_end TIMESTAMP, ip STRING, requests BIGINT"
-        table = KeyedTable(spark, output, schema, ["window_start", "ip"])
+        hour = slot_start("window_start", HOUR)
+        table = KeyedTable(spark, output, schema, ["window_start", "ip"], hour)
         super().__init__(spark, table, work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
-        if self.rule.lateness_seconds is not None:
-            batched = lateness.with_marks(batched, self._marks.advance(batched, trigger))
-        # A window that gained an event on time had no late ones in its total before this trigger.
-        latest = (
-            batched.select("ip", "window", lateness.is_late(self.rule).alias("late"))
-            .unionByName(totals, allowMissingColumns=True)
-            .groupBy("ip", "window")
-            .agg(F.expr("max(total) - count_if(late) AS requests"), F.every("late").alias("closed"))
-            .where("NOT closed")
-        )
-        self.output.merge(latest.select("*", *counting.window_edges(self.rule)), trigger.id)
+    def count(self, batched: DataFrame, updates: DataFrame, step: Step) -> None:
+        latest = updates.where("latest").select("*", *counting.window_edges(self.rule))
+        self.output.merge(latest, step.id)
 
 
 class CountUpdates(CountingJob):
@@ -130,10 +95,10 @@ class CountUpdates(CountingJob):
         )
         super().__init__(spark, AppendTable(spark, output, schema), work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
+    def count(self, batched: DataFrame, updates: DataFrame, step: Step) -> None:
         batch_time = F.timestamp_seconds("clock").alias("batch_time")
         times = [batch_time, *counting.window_edges(self.rule)]
-        self.output.write(self.updates(batched, totals, trigger).select("*", *times), trigger.id)
+        self.output.write(updates.select("*", *times), step.id)
 
 
 class RunningCounts(CountingJob):
@@ -143,32 +108,32 @@ class RunningCounts(CountingJob):
     leaves out the events that miss their window.
     """
 
-    event_columns = ["ip", *counting.ARRIVAL_ORDER]
+    event_schema = schemas.RECEIVED_EVENT
+    times = ["clock", "moment"]
 
     def __init__(self, spark: SparkSession, output: str, work: str, rule: Rule = RUNNING):
         schema = f"time_from TIMESTAMP, time_to TIMESTAMP, {schemas.EVENT}, running_count BIGINT"
         super().__init__(spark, AppendTable(spark, output, schema), work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
-        updates = self.updates(batched, totals, trigger)
-        ranked = trigger.keep(counting.ranked_by_arrival(batched, updates))
-        self.output.write(counting.numbered_events(ranked, self.rule), trigger.id)
+    def count(self, batched: DataFrame, updates: DataFrame, step: Step) -> None:
+        ranked = step.keep(counting.ranked_by_arrival(batched, updates, self.times))
+        self.output.write(counting.numbered_events(ranked, self.rule), step.id)
 
 
-class LateEvents(BatchwiseJob):
+class LateEvents(SlotJob):
     """Sets aside the events that arrive after their window has closed."""
 
     def __init__(self, spark: SparkSession, output: str, work: str, rule: Rule = WINDOWED):
         if rule.lateness_seconds is None:
             raise ValueError("no event is late under a rule without lateness_seconds")
         schema = f"{schemas.RECEIVED_EVENT}, watermark_time TIMESTAMP, seconds_behind BIGINT"
-        super().__init__(spark, AppendTable(spark, output, schema), work)
-        self.rule = rule
-        self._marks = HighWaterMarks(spark, work)
+        table = AppendTable(spark, output, schema)
+        super().__init__(spark, table, work, rule, schemas.RECEIVED_EVENT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return counting.in_batches(stream, self.rule)
+        return counting.countable(stream).select("ip", *counting.ARRIVAL_ORDER)
 
-    def process(self, rows: DataFrame, trigger: Trigger) -> None:
-        marks = self._marks.advance(rows, trigger)
-        self.output.write(lateness.late_events(rows, marks, self.rule), trigger.id)
+    def finish(self, rows: DataFrame, step: Step) -> None:
+        batched = counting.in_batches(rows, self.rule)
+        marked = counters.with_step_marks(batched, batched, step)
+        self.output.write(lateness.late_events(marked, self.rule), step.id)

@@ -1,26 +1,33 @@
 """The detectors: from a stream of events to a current registry and a table of flagged events."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from botsieve import schemas
-from botsieve.operators import detection, tagging
-from botsieve.operators.counting import ARRIVAL_ORDER
+from botsieve.operators import journal, tagging
+from botsieve.operators.detection import offences
 from botsieve.operators.parsing import parse_records
-from botsieve.operators.registry import age_at, age_at_last_visit, registry_upsert
-from botsieve.rules import WINDOWED, Expiry, Rule
-from botsieve.sources.stored import AppendTable, Sink, SnapshotTable, Table
-from botsieve.streaming.base import Trigger
+from botsieve.rules import WINDOWED, Rule
+from botsieve.sources.change_log import LogFollower, edits_of
+from botsieve.sources.stored import SEED_VERSION, AppendTable, Sink, SnapshotTable, Table
+from botsieve.streaming.batching import Step
 from botsieve.streaming.counts import CountingJob
 
 
 class RegistryKeeper(CountingJob):
-    """Keeps the registry at ``output`` current: each batch lists its offenders, then expires.
+    """Keeps the registry at ``output`` current.
 
-    Seed ``registry`` before the first start to begin with known bots. ``mirror`` receives each
-    trigger's ``(ip, requests, added_time, deleted)`` changes, to keep another store in step.
+    Each batch applies the changes that have arrived, lists its offenders and then expires entries.
+    The job is the registry's only writer. Everybody else sends puts and deletes to ``edits``, at
+    any time, and a version written past the job makes it fail rather than lose either side's work.
+
+    Seed ``registry`` before the first start to begin with known bots. ``mirror`` keeps another
+    store in step: it gets ``(ip, requests, added_time, deleted)`` for all entries at each start,
+    and for the changed ones after each step.
     """
 
-    offending_totals_only = True
+    offences_only = True
 
     def __init__(
         self,
@@ -31,40 +38,69 @@ class RegistryKeeper(CountingJob):
         mirror: Sink | None = None,
     ):
         self.registry = SnapshotTable(spark, output, schemas.REGISTRY)
+        self.edits = edits_of(spark, output)
         self.mirror = mirror
+        self._pending = LogFollower(self.edits, f"{work}/pending-edits")
         super().__init__(spark, self.registry, work, rule)
 
-    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
-        span = tagging.clock_span(batched)
-        if span is None:
-            return
-        if span.is_one_batch:
-            counts = totals.selectExpr("*", "total AS requests", f"{span.last}L AS clock")
-            found = detection.offences(self.on_time(counts, batched, trigger), self.rule)
-        else:
-            updates = self.updates(batched, totals, trigger)
-            found = trigger.keep(detection.offences(updates, self.rule))
-        self.apply(batched, found, span, trigger)
-
-    def apply(
-        self, batched: DataFrame, detections: DataFrame, span: tagging.ClockSpan, trigger: Trigger
-    ) -> None:
-        """Bring the registry to where a trigger's batches, taken one by one, would leave it.
-
-        Only an address's last detection survives, and an entry that an early batch would expire
-        is also too old for the last one. So one upsert and one expiry stand for all the batches.
-        """
-        bots = detection.latest_detections(detections)
-        entries = registry_upsert(self.registry.read(before=trigger.id), bots)
-        if self.rule.expiry == Expiry.SWEEP:
-            aged = age_at(entries, span.last, self.rule)
-        else:
-            aged = age_at_last_visit(entries, batched, self.rule)
-        self.registry.replace(aged.where("NOT expired"), trigger.id)
-        if self.mirror is not None:
-            listed = aged.where("NOT expired").join(bots, "ip", "left_semi")
-            changed = listed.unionByName(aged.where("expired")).drop("age_seconds")
-            self.mirror.write(changed.withColumnRenamed("expired", "deleted"), trigger.id)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = super().writer(stream)
+        self.registry.refuse_foreign_versions()
+        if self.mirror is not None and self.registry.newest() is not None:
+            entries = self.registry.read().withColumn("deleted", F.lit(False))
+            self.mirror.write(entries, SEED_VERSION)
+        return writer
+
+    def count(self, batched: DataFrame, updates: DataFrame, step: Step) -> None:
+        self.registry.refuse_foreign_versions()
+        entries = journal.entry_writes(self.registry.read(before=step.id), step.span, self.rule)
+        writes = journal.detection_writes(offences(updates, self.rule))
+        arrived = F.expr(f"(unix_seconds(received_at) < {step.span.last}) IS NOT FALSE")
+        if (changes := self._pending.take(step.id, due=arrived)) is not None:
+            writes = writes.unionByName(journal.change_writes(changes, step.span, self.rule))
+        writes = step.keep(writes)
+        outcome = step.keep(journal.outcome(entries, writes, batched, step.span, self.rule))
+        changed = outcome.where("changed").drop("changed")
+        if not changed.isEmpty():
+            self.registry.replace(outcome.where("NOT deleted"), step.id)
+            if self.mirror is not None:
+                self.mirror.write(changed, step.id)
+        self.report(batched, writes.unionByName(entries), step)
+
+    def report(self, batched: DataFrame, writes: DataFrame, step: Step) -> None:
+        """Publish whatever else follows from the step's writes. A plain keeper has nothing."""
+
+
+class JournalingKeeper(RegistryKeeper):
+    """Keeps a registry and appends to ``output`` how each batch changed each entry, and why.
+
+    The journal's first batch also holds the starting entries, so that it tells the registry's whole
+    history. Each batch is noted with the ``clock`` that it reaches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        work: str,
+        rule: Rule = WINDOWED,
+        registry: str | None = None,
+        mirror: Sink | None = None,
+    ):
+        super().__init__(spark, registry or f"{work}/registry", work, rule, mirror)
+        self.journal = AppendTable(spark, output, schemas.JOURNAL)
+
+    def report(self, batched: DataFrame, writes: DataFrame, step: Step) -> None:
+        rows = journal.differences(writes, batched, step.span, self.rule, step.keep)
+        if step.id > 0:
+            rows = rows.where(F.col("cause") != journal.SEEDED)
+        self.journal.write(rows, step.id, clock=step.span.last)
+
+    def published_tables(self) -> list[Table]:
+        return [self.registry, self.journal]
+
+    def result(self) -> DataFrame:
+        return self.journal.read().where(F.col("cause") != journal.SEEDED)
 
 
 class BotDetector(RegistryKeeper):
@@ -73,9 +109,12 @@ class BotDetector(RegistryKeeper):
     A batch is tagged after its own detections and expiries, so all events of an address in one
     batch share a flag. Late events are not counted but still tagged. ``output`` is the path of a
     table or any other sink, and the registry lies under ``work`` unless ``registry`` says where.
+
+    With ``record_keys`` each event keeps its ``partition_id`` and ``record_offset``. As a store's
+    primary key, they neither collapse identical events nor double those of a retried batch.
     """
 
-    event_columns = ["ip", *ARRIVAL_ORDER]
+    event_schema = schemas.RECEIVED_EVENT
 
     def __init__(
         self,
@@ -85,25 +124,24 @@ class BotDetector(RegistryKeeper):
         rule: Rule = WINDOWED,
         registry: str | None = None,
         mirror: Sink | None = None,
+        record_keys: bool = False,
     ):
+        schema, self._columns = schemas.TAGGED_EVENT, tagging.TAGGED_COLUMNS
+        if record_keys:
+            self.event_schema = f"{schemas.RECORD_KEY}, {self.event_schema}"
+            schema = f"{schemas.RECORD_KEY}, {schema}"
+            self._columns = ["partition_id", "record_offset", *self._columns]
         super().__init__(spark, registry or f"{work}/registry", work, rule, mirror)
-        is_path = isinstance(output, str)
-        self.tagged = AppendTable(spark, output, schemas.TAGGED_EVENT) if is_path else output
-
-    def apply(
-        self, batched: DataFrame, detections: DataFrame, span: tagging.ClockSpan, trigger: Trigger
-    ) -> None:
-        super().apply(batched, detections, span, trigger)
-        if span.is_one_batch:
-            flagged = tagging.with_listed(batched, self.registry.read(before=trigger.id + 1))
+        self.tagged = AppendTable(spark, output, schema) if isinstance(output, str) else output
+
+    def report(self, batched: DataFrame, writes: DataFrame, step: Step) -> None:
+        if step.span.is_one_batch:
+            flagged = tagging.with_listed(batched, self.registry.read(before=step.id + 1))
         else:
-            entries = self.registry.read(before=trigger.id)
-            periods = tagging.detection_periods(detections, self.rule).unionByName(
-                tagging.entry_periods(entries, detections, span, self.rule)
-            )
-            schedule = trigger.keep(tagging.listing_schedule(periods, self.rule))
+            periods = journal.listed_periods(writes, step.span, self.rule)
+            schedule = step.keep(tagging.listing_schedule(periods, self.rule))
             flagged = tagging.with_listed_at_clock(batched, schedule, self.rule)
-        self.tagged.write(flagged.select(*tagging.TAGGED_COLUMNS), trigger.id)
+        self.tagged.write(flagged.select(*self._columns), step.id)
 
     def published_tables(self) -> list[Table]:
         return [table for table in (self.registry, self.tagged) if isinstance(table, Table)]
@@ -117,5 +155,5 @@ class BotDetector(RegistryKeeper):
 class TopicDetector(BotDetector):
     """The whole detector on raw topic records, timed by their arrival at the broker."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(parse_records(stream))
+    def events_in(self, stream: DataFrame) -> DataFrame:
+        return self.read_once(parse_records(stream))

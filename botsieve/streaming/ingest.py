@@ -2,22 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from botsieve import schemas
-from botsieve.functions.times import utc_date
+from botsieve.functions.times import HOUR, slot_start, utc_date
 from botsieve.operators.parsing import parse_lines, parse_records
-from botsieve.sources.stored import AppendTable
-from botsieve.sources.topic import DEFAULT_TOPIC, as_messages
-from botsieve.streaming.base import AppendingJob, BatchwiseJob, Trigger
+from botsieve.sources.external import ConnectorSink
+from botsieve.sources.folded import FoldedTable
+from botsieve.sources.topic import DEFAULT_TOPIC, MESSAGE, as_messages, topic_publish
+from botsieve.streaming.base import AppendingJob, BatchwiseJob, StreamJob, Trigger
 
 
 class LogForwarder(AppendingJob):
     """Forwards every raw log line as a message, into a folder that stands in for the broker.
 
-    :func:`botsieve.sources.topic.topic_publish` sends the same messages to Kafka.
+    :class:`LogPublisher` sends the same messages to Kafka.
     """
 
-    schema = "topic STRING, value STRING"
+    schema = MESSAGE
 
     def __init__(self, spark: SparkSession, output: str, work: str, topic: str = DEFAULT_TOPIC):
         super().__init__(spark, output, work)
@@ -27,6 +29,34 @@ class LogForwarder(AppendingJob):
         return as_messages(stream, self.topic)
 
 
+class LogPublisher(StreamJob):
+    """Sends every raw log line as a message through a connector, such as Kafka's."""
+
+    def __init__(
+        self, spark: SparkSession, broker: ConnectorSink, work: str, topic: str = DEFAULT_TOPIC
+    ):
+        super().__init__(spark, work)
+        self.broker = broker
+        self.topic = topic
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(
+            lambda lines, trigger_id: topic_publish(lines, self.broker, trigger_id, self.topic)
+        )
+
+    def result(self) -> DataFrame:
+        return self.broker.read(self.spark, MESSAGE)
+
+
+class TopicCapture(AppendingJob):
+    """Stores every record as a subscription delivers it, repeats included, for later replays."""
+
+    schema = schemas.TOPIC_RECORD
+
+    def convert(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+
 class LogIngest(AppendingJob):
     """Parses log files into a table of events. A rerun reads only the files that are new."""
 
@@ -49,17 +79,18 @@ class TopicArchive(BatchwiseJob):
     """Archives each raw topic record once, in whatever order and however often it is delivered.
 
     The archive is its own memory, so no state grows. Copies of a record share their arrival time,
-    so only the stretch of the archive that a trigger's records fall in has to be searched.
+    so only the hours of the archive that a trigger's records fall in are opened.
     """
 
     _KEY = ["partition_id", "record_offset"]
 
     def __init__(self, spark: SparkSession, output: str, work: str):
         schema = (
-            "partition_id BIGINT, record_offset BIGINT, received_at TIMESTAMP, "
+            f"{schemas.RECORD_KEY}, received_at TIMESTAMP, "
             "received_date DATE, record_key BINARY, payload BINARY"
         )
-        super().__init__(spark, AppendTable(spark, output, schema, ["received_date"]), work)
+        archive = FoldedTable(spark, output, schema, slot_start("received_at", HOUR))
+        super().__init__(spark, archive, work)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("received_date", utc_date("received_at"))
@@ -68,9 +99,7 @@ class TopicArchive(BatchwiseJob):
         arrival = F.unix_micros("received_at")
         bounds = rows.agg(F.min(arrival), F.max(arrival)).collect()[0]
         first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
-        archived = self.output.read().where(
-            F.col("received_date").between(utc_date(first), utc_date(last))
-            & F.col("received_at").between(first, last)
-        )
+        archived = self.output.read(before=trigger.id, parts=self.output.parts_of(rows))
+        archived = archived.where(F.col("received_at").between(first, last))
         fresh = rows.dropDuplicates(self._KEY).join(archived, self._KEY, "left_anti")
         self.output.write(fresh, trigger.id)

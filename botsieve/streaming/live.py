@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.rules import WINDOWED, Rule
+from botsieve.sources.replay import Replay
 from botsieve.sources.stored import Sink
-from botsieve.streaming.base import TRIGGER_SECONDS, StreamJob
+from botsieve.sources.topic import folder_scan
+from botsieve.streaming.base import TRIGGER_SECONDS, StreamJob, await_trigger
 from botsieve.streaming.detector import TopicDetector
 
 
@@ -21,6 +23,10 @@ class LiveDetector(TopicDetector):
     the checkpoint, so a retried trigger sees the same time and gives the same flags.
     """
 
+    held_batches = 0
+    # Two triggers may start in the same second, and each is still a batch of its own.
+    in_order = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -29,11 +35,13 @@ class LiveDetector(TopicDetector):
         rule: Rule = WINDOWED,
         registry: str | None = None,
         mirror: Sink | None = None,
+        record_keys: bool = False,
     ):
-        super().__init__(spark, output, work, replace(rule, batch_seconds=1), registry, mirror)
+        rule = replace(rule, batch_seconds=1)
+        super().__init__(spark, output, work, rule, registry, mirror, record_keys)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream.withColumn("received_at", F.current_timestamp()))
+    def events_in(self, stream: DataFrame) -> DataFrame:
+        return super().events_in(stream.withColumn("received_at", F.current_timestamp()))
 
 
 @contextmanager
@@ -49,3 +57,15 @@ def serving(
     finally:
         for query in queries:
             query.stop()
+
+
+def rehearse(
+    capture: Replay, folder: str, *jobs: StreamJob, every_seconds: int = TRIGGER_SECONDS
+) -> None:
+    """Serve new jobs without a broker: they subscribe, and each trigger then finds one delivery."""
+    with capture.opened(f"{folder}/topic") as inbox:
+        records = folder_scan(capture.spark, inbox.folder.path, bookmark=f"{folder}/bookmark")
+        with serving(records, *jobs, every_seconds=every_seconds) as queries:
+            for trigger_id, _ in enumerate(iter(inbox.deliver_next, False)):
+                for query in queries:
+                    await_trigger(query, trigger_id)

@@ -3,20 +3,22 @@
 None of these jobs drops a late event, so their results do not depend on the order of arrival.
 """
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.times import floor_to, utc_hour
+from botsieve.functions.times import HOUR, floor_to, slot_start, utc_hour
 from botsieve.operators.counting import countable, in_windows, is_click, is_view
 from botsieve.operators.detection import offends
 from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.ordered import with_chain_number
 from botsieve.rules import WINDOWED, Rule
-from botsieve.sources.stored import KeyedTable, SnapshotTable
+from botsieve.sources.folded import KeyedTable
+from botsieve.sources.stored import SnapshotTable
 from botsieve.streaming.base import BatchwiseJob, Trigger
-from botsieve.streaming.counts import CountingJob
+from botsieve.streaming.counters import events_and_totals, with_totals
+
+# A session is filed under the shortest of these that it fits in. The last exceeds 10,000 years.
+_SESSION_LENGTHS = [HOUR * 16**level for level in range(8)]
 
 
 class SustainedRates(BatchwiseJob):
@@ -26,7 +28,7 @@ class SustainedRates(BatchwiseJob):
     consecutive sliding windows, so an event updates at most two rows instead of one per window.
     """
 
-    stateful = True
+    cached = True
 
     def __init__(
         self,
@@ -38,7 +40,9 @@ class SustainedRates(BatchwiseJob):
         least_requests: int = 30,
     ):
         schema = "window_start TIMESTAMP, ip STRING, requests BIGINT, peak_requests BIGINT"
-        super().__init__(spark, KeyedTable(spark, output, schema, ["window_start", "ip"]), work)
+        hour = slot_start("window_start", HOUR)
+        table = KeyedTable(spark, output, schema, ["window_start", "ip"], hour)
+        super().__init__(spark, table, work)
         self.rule = rule
         self.slices = slices
         self.least_requests = least_requests
@@ -72,15 +76,15 @@ class SustainedRates(BatchwiseJob):
         self.output.merge(rows.withColumn("deleted", has_burst), trigger.id)
 
 
-class Sessions(CountingJob):
+class Sessions(BatchwiseJob):
     """Groups each address's events into visits and marks those that hold an offending window.
 
     A trigger's events collapse to one piece per address and ``gap_seconds``, which are chained to
     the stored sessions of the same addresses. A late event can thereby join two sessions.
+    Sessions are filed by length and start, so a trigger opens only those that can reach its events.
     """
 
-    event_columns = ["received_at", "unix_time", "ip", "type"]
-    offending_totals_only = True
+    cached = True
 
     def __init__(
         self,
@@ -96,35 +100,59 @@ class Sessions(CountingJob):
             "ip STRING, session_start TIMESTAMP, session_end TIMESTAMP, "
             "events BIGINT, click_count BIGINT, has_burst BOOLEAN"
         )
-        table = KeyedTable(spark, output, schema, ["ip", "session_start"])
-        super().__init__(spark, table, work, replace(rule, lateness_seconds=None))
+        keys = ["ip", "session_start", "session_end"]
+        super().__init__(spark, KeyedTable(spark, output, schema, keys, self._filed_under()), work)
+        self.rule = rule
         self.gap_seconds = gap_seconds
 
-    def count(self, batched: DataFrame, totals: DataFrame, trigger: Trigger) -> None:
-        pieces = trigger.keep(self._pieces(batched, totals))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        events = in_windows(stream, self.rule).select("ip", "window", "second", "type")
+        return with_totals(events, self.rule.least_offence)
+
+    def process(self, rows: DataFrame, trigger: Trigger) -> None:
+        pieces = trigger.keep(self._pieces(*events_and_totals(rows)))
+        addresses = broadcast_if_small(pieces.select("ip"))
         stored = (
-            self.output.read(before=trigger.id, among=broadcast_if_small(pieces.select("ip")))
+            self.output.look_up(addresses, trigger.id, self._parts_within_reach(pieces))
             .withColumn("first", F.unix_seconds("session_start"))
             .withColumn("last", F.unix_seconds("session_end"))
+            .withColumn("key", F.struct("session_start", "session_end"))
         )
         spans = pieces.unionByName(stored, allowMissingColumns=True)
         changed = (
             with_chain_number(spans, ["ip"], self.gap_seconds, "session")
             .groupBy("ip", "session")
             .agg(
-                F.timestamp_seconds(F.min("first")).alias("start"),
-                F.timestamp_seconds(F.max("last")).alias("session_end"),
+                F.struct(
+                    F.timestamp_seconds(F.min("first")).alias("session_start"),
+                    F.timestamp_seconds(F.max("last")).alias("session_end"),
+                ).alias("new_key"),
                 F.sum("events").alias("events"),
                 F.sum("click_count").alias("click_count"),
                 F.bool_or("has_burst").alias("has_burst"),
-                F.collect_list("session_start").alias("old_starts"),
+                F.collect_list("key").alias("old_keys"),
                 F.count("piece").alias("new_pieces"),
             )
             .where("new_pieces > 0")
+            .withColumn("key", F.explode(F.array_union("old_keys", F.array("new_key"))))
         )
-        keys = F.explode(F.array_union("old_starts", F.array("start")))
-        rows = changed.withColumn("session_start", keys)
-        self.output.merge(rows.withColumn("deleted", F.expr("session_start != start")), trigger.id)
+        self.output.merge(changed.selectExpr("*", "key.*", "key != new_key AS deleted"), trigger.id)
+
+    @staticmethod
+    def _filed_under() -> Column:
+        """The aligned stretch of its own length class that a session starts in, plus that class."""
+        start, end = F.unix_seconds("session_start"), F.unix_seconds("session_end")
+        classes = enumerate(_SESSION_LENGTHS)
+        return F.coalesce(*(F.when(end - start <= n, floor_to(start, n) + i) for i, n in classes))
+
+    def _parts_within_reach(self, pieces: DataFrame) -> DataFrame:
+        """A piece is at most one gap long, and chains to whatever comes within another of it."""
+        earliest, latest = (F.col("piece") + gaps * self.gap_seconds for gaps in (-1, 2))
+        parts = [
+            F.sequence(floor_to(earliest - length, length) + level, latest + level, F.lit(length))
+            for level, length in enumerate(_SESSION_LENGTHS)
+        ]
+        return pieces.select("piece").distinct().select(F.explode(F.concat(*parts)))
 
     def _pieces(self, batched: DataFrame, bursts: DataFrame) -> DataFrame:
         """Stretches of whole windows that are too short to hold a gap."""
@@ -150,13 +178,14 @@ class ClicksWithoutView(BatchwiseJob):
     two times and clicks are never paired with views. A late view withdraws a reported click.
     """
 
-    stateful = True
+    cached = True
     _STRETCH = ["ip", "category_id", "stretch"]
     _CLICK = ["ip", "category_id", "unix_time"]
 
     def __init__(self, spark: SparkSession, output: str, work: str, within_seconds: int = 600):
         schema = "ip STRING, category_id INT, unix_time TIMESTAMP, click_count BIGINT"
-        super().__init__(spark, KeyedTable(spark, output, schema, self._CLICK), work)
+        table = KeyedTable(spark, output, schema, self._CLICK, slot_start("unix_time", HOUR))
+        super().__init__(spark, table, work)
         self.within_seconds = within_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -183,7 +212,10 @@ class ClicksWithoutView(BatchwiseJob):
         views = rows.where("stretch IS NOT NULL").drop("unix_time")
         clicks = rows.where("stretch IS NULL").select(*self._CLICK, F.lit(1).alias("click_count"))
         touched = broadcast_if_small(views.select("ip", "category_id"))
-        stored = self.output.read(before=trigger.id, among=touched)
+        hours = F.sequence(
+            floor_to("stretch", HOUR), F.col("stretch") + (self.within_seconds - 1), F.lit(HOUR)
+        )
+        stored = self.output.look_up(touched, trigger.id, views.select(F.explode(hours)))
         reported = stored.withColumn("reported", F.lit(True))
         second = F.unix_seconds("unix_time")
         backed = (F.col("first_view") <= second) | (
@@ -206,7 +238,7 @@ class TopTalkers(BatchwiseJob):
     Counts only grow, so the new ranking is found among the old one and the counts that changed.
     """
 
-    stateful = True
+    cached = True
 
     def __init__(self, spark: SparkSession, output: str, work: str, places: int = 10):
         schema = "hour_start TIMESTAMP, place INT, ip STRING, requests BIGINT, traffic_share DOUBLE"

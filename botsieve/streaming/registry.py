@@ -3,11 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from botsieve import schemas
 from botsieve.operators import changes, tagging
 from botsieve.operators.counting import with_clock
+from botsieve.operators.joins import broadcast_if_small
 from botsieve.rules import WINDOWED, Rule
+from botsieve.sources.change_log import ChangeLog, LogFollower
+from botsieve.sources.folded import KeyedTable, address_bucket
 from botsieve.sources.stored import AppendTable, SnapshotTable
 from botsieve.streaming.base import BatchwiseJob, Trigger
 
@@ -18,7 +22,7 @@ class ChangeFollower(BatchwiseJob):
     The state holds each address's deciding change, so an old put cannot undo a newer delete.
     """
 
-    stateful = True
+    cached = True
 
     def __init__(self, spark: SparkSession, output: str, work: str):
         super().__init__(spark, SnapshotTable(spark, output, schemas.REGISTRY), work)
@@ -49,11 +53,46 @@ class RegistryTagger(BatchwiseJob):
         self.output.write(tagging.tag_events(rows, self.read_registry()), trigger.id)
 
 
+class FollowedRegistry:
+    """A tagger's own view of a registry: the deciding change of each address, folded so far."""
+
+    def __init__(self, spark: SparkSession, path: str, rule: Rule):
+        self._deciding = KeyedTable(spark, path, schemas.REGISTRY_CHANGE, ["ip"], address_bucket())
+        self._rule = rule
+
+    def tag(
+        self,
+        rows: DataFrame,
+        start: DataFrame,
+        fresh: DataFrame | None,
+        span: tagging.ClockSpan,
+        trigger: Trigger,
+    ) -> DataFrame:
+        """Flag ``rows`` at their ``clock``, and fold in the ``fresh`` changes up to the last one.
+
+        ``start`` is the registry before any change. Only the addresses that the rows or the fresh
+        changes name are shuffled, and only those of the changes are written.
+        """
+        senders = broadcast_if_small(trigger.keep(rows.select("ip").distinct()))
+        history = self._deciding.look_up(senders, before=trigger.id)
+        if fresh is not None:
+            fresh = changes.effective(fresh).select(*history.columns)
+            changed = broadcast_if_small(fresh.select("ip"))
+            earlier = self._deciding.look_up(changed, before=trigger.id)
+            self._deciding.merge(changes.last_changes(fresh.unionByName(earlier)), trigger.id)
+            history = history.unionByName(fresh)
+        entries = start.join(senders, "ip", "left_semi")
+        periods = changes.change_periods(entries, history, span, self._rule)
+        schedule = trigger.keep(tagging.listing_schedule(periods, self._rule, needed_by=rows))
+        return tagging.with_listed_at_clock(rows, schedule, self._rule)
+
+
 class ChangeLogTagger(RegistryTagger):
     """Tags each batch against a starting registry and exactly the changes made before its clock.
 
-    Both are read afresh for every trigger, so new changes take effect without a restart. The flags
-    depend on the times in the data and not on when the job happens to run.
+    Other writers send their changes to ``log``, in any order, and each is read once, by the next
+    trigger. The flags depend on the times in the data and not on where triggers end, as long as the
+    events come in order of arrival. A trigger that goes back in time fails the job.
     """
 
     def __init__(
@@ -62,12 +101,14 @@ class ChangeLogTagger(RegistryTagger):
         output: str,
         work: str,
         read_registry: Callable[[], DataFrame],
-        read_changes: Callable[[], DataFrame],
+        log: ChangeLog,
         rule: Rule = WINDOWED,
     ):
         super().__init__(spark, output, work, read_registry)
-        self.read_changes = read_changes
         self.rule = rule
+        self._pending = LogFollower(log, f"{work}/pending")
+        self._registry = FollowedRegistry(spark, f"{work}/registry", rule)
+        self._reached = SnapshotTable(spark, f"{work}/reached", "clock BIGINT", retained=2)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_clock(stream, self.rule)
@@ -76,6 +117,10 @@ class ChangeLogTagger(RegistryTagger):
         span = tagging.clock_span(rows)
         if span is None:
             return
-        periods = changes.change_periods(self.read_registry(), self.read_changes(), span, self.rule)
-        schedule = trigger.keep(tagging.listing_schedule(periods, self.rule, needed_by=rows))
-        self.output.write(tagging.with_listed_at_clock(rows, schedule, self.rule), trigger.id)
+        reached = self._reached.note(self._reached.newest(trigger.id)).get("clock", span.first)
+        if span.first < reached:
+            raise ValueError(f"a row arrived for the batch of {span.first} after that of {reached}")
+        fresh = self._pending.take(trigger.id, due=F.unix_seconds("changed_at") < span.last)
+        flagged = self._registry.tag(rows, self.read_registry(), fresh, span, trigger)
+        self.output.write(flagged, trigger.id)
+        self._reached.replace(None, trigger.id, clock=span.last)

@@ -1,42 +1,94 @@
 """Scoring addresses as they first appear, before any count could catch them."""
 
+import heapq
+import json
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from botsieve.models import features
 from botsieve.models.classifier import Classifier
-from botsieve.operators.joins import broadcast_if_small
-from botsieve.sources.stored import AppendTable, KeyedTable
+from botsieve.operators.counting import ARRIVAL_ORDER, countable
+from botsieve.shipping import ship_library
+from botsieve.sources.stored import AppendTable
 from botsieve.streaming.base import BatchwiseJob, Trigger
 
+# Events cross into Python as JSON with times in microseconds, which pandas leaves as it is.
+_ENCODED = "received_at BIGINT, unix_time BIGINT, category_id INT, type STRING"
+_DECODED = f"""
+    transform(transform(opening, text -> from_json(text, '{_ENCODED}')), e -> struct(
+        timestamp_micros(e.received_at) AS received_at, timestamp_micros(e.unix_time) AS unix_time,
+        e.category_id AS category_id, e.type AS type))
+"""
+
 
 class EarlyScores(BatchwiseJob):
     """Appends one score per address, as soon as its first ``length`` events have arrived.
 
-    ``model`` is the path given to :func:`botsieve.models.classifier.train_opening_model`. The job
-    remembers the events of incomplete openings, and of a scored address only that it is done.
+    ``model`` is the path given to :func:`botsieve.models.classifier.train_opening_model`. Spark's
+    state store remembers the events of incomplete openings, and of a scored address only that it
+    is done, so a trigger touches no address but its own.
     """
 
+    cached = True
+
     def __init__(self, spark: SparkSession, output: str, work: str, model: str, length: int = 10):
         schema = "ip STRING, scored_at TIMESTAMP, score DOUBLE"
         super().__init__(spark, AppendTable(spark, output, schema), work)
         self.length = length
         self._classifier = Classifier(model, list(features.OPENING))
-        self._seen = KeyedTable(
-            spark, f"{work}/openings", f"{features.OPENING_SCHEMA}, scored BOOLEAN", ["ip"]
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        ship_library(self.spark)
+        times = {name: F.unix_micros(name) for name in ("received_at", "unix_time")}
+        events = countable(stream).select("ip", *ARRIVAL_ORDER).withColumns(times)
+        return (
+            events.mapInArrow(partial(_earliest, length=self.length), events.schema)
+            .select("ip", F.to_json(F.struct(*ARRIVAL_ORDER)).alias("event"))
+            .groupBy("ip")
+            .applyInPandasWithState(
+                partial(_extend_opening, self.length),
+                outputStructType="ip STRING, opening ARRAY<STRING>",
+                stateStructType="opening ARRAY<STRING>",
+                outputMode="update",
+                timeoutConf="NoTimeout",
+            )
         )
 
     def process(self, rows: DataFrame, trigger: Trigger) -> None:
-        arrived = trigger.keep(features.openings(rows, self.length))
-        seen = self._seen.read(before=trigger.id, among=broadcast_if_small(arrived.select("ip")))
-        continued = F.slice(F.sort_array(F.concat("earlier", "opening")), 1, self.length)
-        grown = trigger.keep(
-            arrived.join(seen.withColumnRenamed("opening", "earlier"), "ip", "left")
-            .where("scored IS NOT TRUE")
-            .select("ip", F.coalesce(continued, "opening").alias("opening"))
-        )
-        scores = self._classifier.score(features.opening_features(grown, self.length))
+        openings = rows.withColumn("opening", F.expr(_DECODED))
+        scores = self._classifier.score(features.opening_features(openings, self.length))
         self.output.write(scores.withColumnRenamed("completed_at", "scored_at"), trigger.id)
-        scored = F.size("opening") == self.length
-        remembered = {"scored": scored, "opening": F.when(~scored, F.col("opening"))}
-        self._seen.merge(grown.withColumns(remembered), trigger.id)
+
+
+def _earliest(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Drop, ahead of the shuffle, the events of a busy address that cannot be among its first."""
+    order = [(name, "ascending") for name in ARRIVAL_ORDER]
+    for batch in batches:
+        ordered = batch.sort_by(order, null_placement="at_start")
+        turns = ordered.select(["ip"]).to_pandas().groupby("ip", sort=False).cumcount()
+        yield ordered.filter(turns.to_numpy() < length)
+
+
+def _extend_opening(
+    length: int, key: tuple[str], arrived: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    [opening] = state.getOption or [[]]
+    if opening is None:
+        return
+    for events in arrived:
+        opening = heapq.nsmallest(length, [*opening, *events["event"]], key=_turn)
+    complete = len(opening) == length
+    state.update((None if complete else opening,))
+    if complete:
+        yield pd.DataFrame({"ip": key, "opening": [opening]})
+
+
+def _turn(event: str) -> list[tuple]:
+    values = json.loads(event)
+    return [(name in values, values.get(name)) for name in ARRIVAL_ORDER]

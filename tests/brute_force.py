@@ -2,8 +2,9 @@
 
 import json
 import re
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from botsieve import Expiry, Rule
 from tests.traffic import Event
@@ -55,30 +56,49 @@ def peaks(events: Iterable[Event]) -> dict[str, int]:
     return dict(highest)
 
 
-def detect(events: Iterable[Event], entries: Iterable[tuple], rule: Rule) -> tuple[list, list]:
-    """The tagged events and the final registry of a detector that takes one batch at a time."""
+class Detected(NamedTuple):
+    tagged: list[tuple]
+    registry: list[tuple]
+    journal: list[tuple]
+
+
+def detect(
+    events: Iterable[Event], entries: Iterable[tuple], rule: Rule, changes: Iterable[tuple] = ()
+) -> Detected:
+    """What a detector leaves that takes one batch at a time. A change ends with its arrival."""
     batches = defaultdict(list)
     for event in countable(events):
         batches[int(event.received_at // rule.batch_seconds + 1) * rule.batch_seconds].append(event)
     registry = {ip: (requests, added) for ip, requests, added in entries}
-    counts, closed_until, tagged = Counter(), float("-inf"), []
+    pending = deque(sorted(changes, key=lambda change: (change[-1], change[0])))
+    counts, closed_until, tagged, journal = Counter(), float("-inf"), [], []
     for clock, batch in sorted(batches.items()):
-        highest = Counter()
+        before, causes, highest = dict(registry), {}, Counter()
+        while pending and pending[0][-1] < clock:
+            _, changed_at, kind, ip, requests, _ = pending.popleft()
+            if ip is not None and kind == "put":
+                registry[ip], causes[ip] = (requests, int(changed_at // 1)), kind
+            elif kind == "del" and registry.pop(ip, None):
+                causes[ip] = kind
         for event in batch:
             window_end = (event.unix_time // rule.window_seconds + 1) * rule.window_seconds
             if window_end > closed_until:
                 counts[event.ip, window_end] += 1
                 highest[event.ip] = max(highest[event.ip], counts[event.ip, window_end])
-        least = rule.threshold + rule.strict
-        registry |= {ip: (count, clock) for ip, count in highest.items() if count >= least}
+        for ip, count in highest.items():
+            if count >= rule.threshold + rule.strict:
+                registry[ip], causes[ip] = (count, clock), "detected"
         checked = set(registry) if rule.expiry == Expiry.SWEEP else {event.ip for event in batch}
         for ip in checked & set(registry):
             if clock - registry[ip][1] > rule.ttl_seconds:
                 del registry[ip]
+                causes[ip] = "expired"
         tagged += [(e.ip, e.category_id, e.unix_time, e.type, e.ip in registry) for e in batch]
+        changed = (ip for ip in causes if registry.get(ip) != before.get(ip))
+        journal += [(clock, ip, causes[ip], *registry.get(ip, (None, None))) for ip in changed]
         if rule.lateness_seconds is not None:
             closed_until = max(closed_until, *(e.unix_time - rule.lateness_seconds for e in batch))
-    return tagged, [(ip, *entry) for ip, entry in registry.items()]
+    return Detected(tagged, [(ip, *entry) for ip, entry in registry.items()], journal)
 
 
 def area_under_curve(bot_scores: Sequence[float], human_scores: Sequence[float]) -> float:

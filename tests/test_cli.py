@@ -9,6 +9,7 @@ import pytest
 from botsieve import schemas
 from botsieve.cli import main
 from botsieve.jobs.registry import open_registry
+from botsieve.sources import topic
 from tests.traffic import T0, Inbox, arrow_table, as_records, assert_rows, burst, log_line
 
 EVENTS = burst("a", 5, 0) + burst("b", 4, 0) + burst("c", 1, 0)
@@ -99,6 +100,27 @@ def test_serve_runs_until_it_is_told_to_stop(spark, records, tmp_path):
     assert_rows(flagged(spark, tmp_path / "out"), [("a", 5)])
 
 
+def test_two_concurrent_queries_see_the_entries_put_and_deleted_by_hand(spark, records, tmp_path):
+    for command in ("put {} b", "put {} c --requests 9", "delete {} b"):
+        run(command.format(tmp_path / "bots"))
+    run(
+        f"concurrent --records {records.folder} --starting-offsets earliest --threshold 5 "
+        f"--output {tmp_path}/out --work {tmp_path}/work --registry {tmp_path}/bots --drain --flush"
+    )
+    assert_rows(flagged(spark, tmp_path / "out"), [("a", 5), ("c", 1)])
+    assert spark.streams.active == []
+
+
+def test_kafka_options_reach_the_subscription(records, tmp_path, monkeypatch):
+    asked = []
+    monkeypatch.setattr(topic, "topic_scan", lambda _, wish: asked.append(wish) or records.stream)
+    run(
+        f"serve --servers broker:9092 --kafka-option kafka.group.id detectors "
+        f"--output {tmp_path}/out --work {tmp_path}/work --drain"
+    )
+    assert [wish.options()["kafka.group.id"] for wish in asked] == ["detectors"]
+
+
 def test_queries_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys):
     run("queries")
     assert "log_file_audit" in capsys.readouterr().out

@@ -1,17 +1,14 @@
-import json
 import time
-import uuid
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from botsieve import RUNNING, WINDOWED, Expiry, Rule, schemas
+from botsieve.operators.hashes import ORIGINS, hash_entries
 from botsieve.plans.detectors import live_bot_service
-from botsieve.sources.external import ConnectorSink, KeyValueSink
-from botsieve.sources.replay import TableReplay, folder_stream
-from botsieve.streaming.batching import WholeBatches
-from botsieve.streaming.detector import BotDetector, RegistryKeeper
+from botsieve.sources.external import ConnectorSink, recorded_hashes, recording_sink
+from botsieve.sources.replay import TableReplay
+from botsieve.streaming.detector import BotDetector, RegistryKeeper, TopicDetector
 from botsieve.streaming.live import LiveDetector, serving
 from botsieve.streaming.registry import RegistryTagger
 from tests import brute_force
@@ -39,7 +36,7 @@ def seeded_detector(spark, **settings):
 
 
 def assert_detected_batch_by_batch(job, events=None):
-    tagged, registry = brute_force.detect(events or odd_events(), odd_registry(), job.rule)
+    tagged, registry, _ = brute_force.detect(events or odd_events(), odd_registry(), job.rule)
     assert_rows(job.result(), tagged)
     assert_rows(job.registry.read(), registry)
 
@@ -71,7 +68,7 @@ def test_triggers_of_one_batch_each(side_by_side, tmp_path, rule):
     ]
 
     def check(spark, rule):
-        job = seeded_detector(spark, rule=rule)
+        job = seeded_detector(spark, rule=rule).holding(0)
         inbox = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT)
         for batch in batches:
             job.drain(inbox.deliver(batch))
@@ -81,21 +78,17 @@ def test_triggers_of_one_batch_each(side_by_side, tmp_path, rule):
 
 
 def test_a_stream_cut_inside_batches_is_put_together_first(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT)
-    batcher = WholeBatches.in_new_folder(spark, schema=schemas.RECEIVED_EVENT)
-    detector = seeded_detector(spark)
+    inbox, detector = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT), seeded_detector(spark)
     events = sorted(odd_events(), key=lambda event: event.received_at)
     for start, end in [(0, 5), (5, 12), (12, 1501), (1501, len(events))]:
-        batcher.drain(inbox.deliver(events[start:end]))
-        if end == len(events):
-            batcher.flush()
-        detector.drain(folder_stream(spark, batcher.output.path, schemas.RECEIVED_EVENT))
+        detector.drain(inbox.deliver(events[start:end]))
+    detector.flush()
     assert_detected_batch_by_batch(detector)
 
     later = burst("a", 1, 20_000)
-    batcher.drain(inbox.deliver(later))
-    batcher.flush()
-    assert_rows(batcher.result(), events + later)
+    detector.drain(inbox.deliver(later))
+    detector.flush()
+    assert_detected_batch_by_batch(detector, events + later)
 
 
 def test_an_interrupted_replay_goes_on_and_a_finished_one_adds_nothing(spark):
@@ -111,7 +104,7 @@ def test_an_interrupted_replay_goes_on_and_a_finished_one_adds_nothing(spark):
 
 def test_a_used_output_is_refused_under_a_new_checkpoint(spark, tmp_path):
     stream = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT).deliver(burst("a", 20, 0))
-    RegistryKeeper(spark, f"{tmp_path}/registry", f"{tmp_path}/first").drain(stream)
+    RegistryKeeper(spark, f"{tmp_path}/registry", f"{tmp_path}/first").holding(0).drain(stream)
     with pytest.raises(ValueError, match="was not written under"):
         RegistryKeeper(spark, f"{tmp_path}/registry", f"{tmp_path}/second").drain(stream)
 
@@ -125,16 +118,31 @@ def test_a_registry_changed_behind_a_stopped_job_is_refused(spark, tmp_path):
         job.drain(stream)
 
 
-def test_events_and_totals_are_cut_at_the_same_source_offsets(spark, tmp_path):
-    stream = Inbox(spark, tmp_path, schemas.TOPIC_RECORD).deliver(as_records(burst("a", 1, 0)))
-    query = LiveDetector.in_new_folder(spark).start(stream, every_seconds=None)
-    query.awaitTermination()
-    assert len(query.lastProgress.sources) == 1
+@pytest.mark.parametrize("rule", [WINDOWED, RUNNING])
+@pytest.mark.parametrize("kind", [TopicDetector, LiveDetector])
+def test_a_trigger_reads_and_parses_its_records_once(side_by_side, tmp_path, kind, rule):
+    def check(spark, kind, rule):
+        stream = Inbox(spark, tmp_path, schemas.TOPIC_RECORD).deliver(as_records(burst("a", 25, 0)))
+        query = kind.in_new_folder(spark, rule=rule).holding(0).start(stream, every_seconds=None)
+        query.awaitTermination()
+        assert [source.numInputRows for source in query.lastProgress.sources] == [25]
+        plan = query._jsq.explainInternal(False)
+        assert (plan.count("FileScan"), plan.count("regexp_extract_all")) == (1, 1)
+
+    side_by_side(check)
+
+
+def test_an_unchanged_registry_is_not_written_again(spark, tmp_path):
+    job = RegistryKeeper.in_new_folder(spark, rule=RUNNING).holding(0)
+    inbox = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT)
+    for events in (burst("a", 21, 0), burst("a", 1, 10) + burst("b", 3, 900)):
+        job.drain(inbox.deliver(events))
+    assert job.registry.numbers() == [0]
 
 
 def test_detecting_and_tagging_can_be_separate_queries(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT)
-    keeper = RegistryKeeper.in_new_folder(spark)
+    keeper = RegistryKeeper.in_new_folder(spark).holding(0)
     tagger = RegistryTagger.in_new_folder(spark, read_registry=keeper.registry.read)
     for events in (burst("a", 20, 0), burst("a", 1, 700), burst("a", 1, 710)):
         tagger.drain(inbox.deliver(events))
@@ -143,52 +151,41 @@ def test_detecting_and_tagging_can_be_separate_queries(spark, tmp_path):
     assert_rows(tagger.result().select("unix_time", "is_bot"), expected)
 
 
-def recording_client(folder: Path):
-    """Stands in for a key-value client. It runs on the executors, so it records to files."""
-
-    class Client:
-        def __enter__(self):
-            return self
-
-        def __exit__(self, *exception):
-            return None
-
-        def pipeline(self, transaction):
-            self.commands = []
-            return self
-
-        def delete(self, key):
-            self.commands.append([key, None])
-
-        def hset(self, key, mapping):
-            self.commands.append([key, mapping])
-
-        def execute(self):
-            name = f"{time.time_ns()}-{uuid.uuid4().hex}.commands"
-            (folder / name).write_text(json.dumps(self.commands))
-
-    return Client
-
-
-def recorded_hashes(folder: Path) -> dict:
-    files = sorted(folder.glob("*.commands"))
-    commands = [command for file in files for command in json.loads(file.read_text())]
-    return {key: fields for key, fields in dict(commands).items() if fields is not None}
-
-
 def test_external_stores_follow_the_detector(spark, tmp_path):
+    def assert_mirrored(key, count, added_time):
+        expected = [(key, "count", str(count)), (key, "added_time", str(added_time))]
+        assert_rows(recorded_hashes(spark, f"{tmp_path}/hashes"), expected)
+
     events = ConnectorSink("json", {"path": f"{tmp_path}/events"})
-    mirror = KeyValueSink(recording_client(tmp_path), "bots:")
-    job = BotDetector(spark, events, f"{tmp_path}/work", mirror=mirror)
+    mirror = recording_sink(spark, f"{tmp_path}/hashes", "bots")
+    job = BotDetector(spark, events, f"{tmp_path}/work", mirror=mirror).holding(0)
     inbox = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT)
     job.drain(inbox.deliver(burst("a", 20, 0) + burst("b", 3, 0)))
-    assert recorded_hashes(tmp_path) == {"bots:a": {"requests": 20, "added_time": T0 + 5}}
+    assert_mirrored("bots:a", 20, T0 + 5)
     job.drain(inbox.deliver(burst("b", 22, 700)))
-    assert recorded_hashes(tmp_path) == {"bots:b": {"requests": 22, "added_time": T0 + 705}}
+    assert_mirrored("bots:b", 22, T0 + 705)
     flags = spark.read.json(f"{tmp_path}/events").groupBy("ip", "is_bot").count()
     assert_rows(flags, [("a", True, 20), ("b", False, 3), ("b", True, 22)])
 
 
+@pytest.mark.parametrize("origin", ORIGINS.values())
+def test_importing_the_mirror_gives_back_the_seeded_registry(spark, tmp_path, origin):
+    seeds = [("a", 25, T0), ("2001:db8::1", None, 7)]
+    mirror = recording_sink(spark, f"{tmp_path}/hashes", origin)
+    job = RegistryKeeper.in_new_folder(spark, mirror=mirror)
+    job.registry.seed(frame(spark, seeds, schemas.REGISTRY))
+    job.drain(Inbox(spark, tmp_path, schemas.RECEIVED_EVENT).stream)
+    imported = hash_entries(recorded_hashes(spark, f"{tmp_path}/hashes"))
+    assert_rows(imported["origin", "ip", "requests", "added_time"], [(origin, *s) for s in seeds])
+
+
+def test_record_keys_tell_identical_events_apart(spark, tmp_path):
+    job = TopicDetector.in_new_folder(spark, rule=RUNNING, record_keys=True)
+    job.drain(Inbox(spark, tmp_path, schemas.TOPIC_RECORD).deliver(as_records(burst("a", 21, 0))))
+    job.flush()
+    assert_rows(job.result(), [(0, offset, "a", 1, T0, "click", True) for offset in range(21)])
+
+
 def test_the_live_detector_keeps_time_by_the_wall_clock(spark, tmp_path):
     now = int(time.time())
     job = LiveDetector.in_new_folder(spark)
@@ -221,20 +218,24 @@ def test_a_retried_live_trigger_sees_the_same_clock(spark, tmp_path):
         job.drain(stream)
     job.drain(stream)
     assert len(sent[0]) == 1
-    assert sent[0] == sent[1]
+    assert sent == [sent[0]] * 3
 
 
-def test_the_live_service_runs_both_detectors(spark, tmp_path):
-    records = as_records(burst("20", 20, 0) + burst("21", 21, 0) + burst("listed-long-ago", 1, 0))
-    records += [(1, 0, T0, None, None), (1, 1, T0, None, b"\xff")]
+def test_the_live_service_carries_counts_over_triggers_into_both_stores(spark, tmp_path):
+    events = burst("20", 10, 0) + burst("21", 10, 0)
+    events += burst("20", 10, 0, arrives=5) + burst("21", 11, 0, arrives=5)
+    events += burst("listed-long-ago", 19, 0, arrives=10)
+    records = as_records(events) + [(1, 0, T0, None, None), (1, 1, T0, None, b"\xff")]
     tables = {"topic_records": records, "bot_registry": [("listed-long-ago", None, T0)]}
-    stored = live_bot_service(spark, write_tables(tmp_path, tables))
-    flags = stored.groupBy("detector", "ip", "is_bot")
-    expected = [
-        ("windowed", "20", True, 20),
-        ("running", "20", False, 20),
-        *((detector, "21", True, 21) for detector in ("windowed", "running")),
-        *((detector, "listed-long-ago", False, 1) for detector in ("windowed", "running")),
-    ]
-    assert_rows(flags.count(), expected)
+    stored = live_bot_service(spark, write_tables(tmp_path, tables), f"{tmp_path}/live")
+    expected = [("windowed", "20", False, 10), ("windowed", "20", True, 10)]
+    expected += [("running", "20", False, 20)]
+    for name in ORIGINS:
+        expected += [(name, "21", False, 10), (name, "21", True, 11)]
+        expected += [(name, "listed-long-ago", False, 19)]
+        assert len(list(tmp_path.glob(f"live/events/{name}/batch=*"))) == 3
+    assert_rows(stored.groupBy("detector", "ip", "is_bot").count(), expected)
+    mirrored = hash_entries(recorded_hashes(spark, f"{tmp_path}/live/hashes"))
+    listed = [("bots:20", 20), ("bots:21", 21), ("dbots:21", 21)]
+    assert_rows(mirrored["hash_key", "requests"], listed)
     assert spark.streams.active == []

@@ -1,24 +1,30 @@
-"""Streaming jobs give the same result when triggers fail, are repeated or come out of order."""
+"""Streaming jobs give the same result when triggers fail, split a batch or come out of order."""
 
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
-from botsieve import RUNNING
+from botsieve import RUNNING, WINDOWED
 from botsieve.models.classifier import train_opening_model
+from botsieve.operators.changes import first_arrivals
 from botsieve.plans import detectors, models, registry, reports, streams, topic
 from botsieve.plans.catalog import sql_of
 from botsieve.sources.captures import TABLES, read_registry, read_table
+from botsieve.sources.change_log import ChangeLog
 from botsieve.sources.folders import Folder
 from botsieve.sources.replay import TableReplay
 from botsieve.streaming import counts, monitors
 from botsieve.streaming.alerts import BotAlerts
 from botsieve.streaming.base import StreamJob, Trigger
-from botsieve.streaming.detector import RegistryKeeper, TopicDetector
+from botsieve.streaming.batching import SlotJob
+from botsieve.streaming.detector import JournalingKeeper, RegistryKeeper, TopicDetector
+from botsieve.streaming.health import DetectorHealth
 from botsieve.streaming.ingest import TopicArchive, TopicIngest
 from botsieve.streaming.registry import ChangeFollower, ChangeLogTagger
 from botsieve.streaming.scores import EarlyScores
@@ -36,11 +42,16 @@ class Case:
     def build(self, spark, data_dir, home) -> StreamJob:
         folders = (f"{home}/output", f"{home}/work")
         if self.job is ChangeLogTagger:
-            changes = partial(read_table, spark, data_dir, "registry_changes")
-            return self.job(spark, *folders, partial(read_registry, spark, data_dir), changes)
+            log = ChangeLog(spark, f"{home}/changes")
+            if log.newest() is None:
+                log.send(read_table(spark, data_dir, "registry_changes"))
+            return self.job(spark, *folders, partial(read_registry, spark, data_dir), log)
         job = self.job(spark, *folders)
         if isinstance(job, (RegistryKeeper, ChangeFollower)):
             job.output.seed(read_registry(spark, data_dir))
+        if self.job is JournalingKeeper and job.edits.newest() is None:
+            tables = ("registry_changes", "change_arrivals")
+            job.edits.send(first_arrivals(*(read_table(spark, data_dir, n) for n in tables)))
         return job
 
     def deliveries(self) -> list[list[tuple]]:
@@ -49,13 +60,28 @@ class Case:
             shuffled = random.Random(0).sample(rows, len(rows))
             return [shuffled[part::3] for part in range(3)]
         arrival = TABLES[self.table].split(", ").index("received_at TIMESTAMP")
-        spans = [(0, T0 - 295), (T0 - 295, T0 + 5), (T0 + 5, 2 * T0)]
-        return [[row for row in rows if start <= row[arrival] < end] for start, end in spans]
+        ordered = sorted(rows, key=lambda row: row[arrival])
+        # Both cuts fall in the middle of a batch, and of a burst that reaches the threshold.
+        first, second = (sum(row[arrival] < T0 + at for row in rows) + 9 for at in (-300, 0))
+        return [ordered[:first], ordered[first:second], ordered[second:]]
+
+
+def finished(job: StreamJob) -> DataFrame:
+    if isinstance(job, SlotJob):
+        job.flush()
+    return job.result()
 
 
 CASES = {
     "detector": Case(TopicDetector, detectors.WINDOWED_BOT_JOB_SQL, "topic_records"),
     "keeper": Case(partial(RegistryKeeper, rule=RUNNING), detectors.RUNNING_REGISTRY_JOB_SQL),
+    "running": Case(
+        partial(TopicDetector, rule=RUNNING), detectors.RUNNING_BOT_JOB_SQL, "topic_records"
+    ),
+    "sweeper": Case(RegistryKeeper, detectors.WINDOWED_REGISTRY_JOB_SQL),
+    "journal": Case(JournalingKeeper, detectors.SHARED_REGISTRY_JOB_SQL),
+    "health": Case(DetectorHealth, detectors.STREAM_DETECTOR_HEALTH_SQL, "topic_records"),
+    "bounded": Case(partial(counts.RunningCounts, rule=WINDOWED), streams.STREAM_LATE_DATA_SQL),
     "tagger": Case(ChangeLogTagger, detectors.EVENT_TAGGING_JOB_SQL),
     "counts": Case(counts.WindowCounts, streams.STREAM_WINDOW_COUNTS_SQL),
     "updates": Case(counts.CountUpdates, streams.STREAM_COUNT_UPDATES_SQL),
@@ -118,7 +144,7 @@ def test_a_crash_after_each_write_of_a_trigger_changes_nothing(
         for rows in ([], third):
             inbox.deliver(rows)
             resume()
-        assert_matches_sql(case.build(spark, odd_dir, home).result(), case.sql, odd_dir)
+        assert_matches_sql(finished(case.build(spark, odd_dir, home)), case.sql, odd_dir)
 
     side_by_side(check)
 
@@ -130,7 +156,8 @@ def test_early_scores_are_appended_once_despite_crashes(spark, odd_dir, tmp_path
     inbox = Inbox(spark, tmp_path, TABLES["ad_events"])
     job = EarlyScores(spark, f"{tmp_path}/output", f"{tmp_path}/work", model)
     crashing.add(f"{tmp_path}/")
-    for rows in CASES["counts"].deliveries():
+    for start, end in pairwise([0, T0 - 295, T0 + 5, 2 * T0]):
+        rows = [event for event in odd_tables()["ad_events"] if start <= event.received_at < end]
         assert crashes_until_done(partial(job.drain, inbox.deliver(rows))) > 0
     assert_rows(job.result(), rows_of(undisturbed))
 
@@ -170,7 +197,7 @@ def test_losing_the_executor_in_the_middle_of_triggers_changes_nothing(
     job, inbox = case.build(spark, odd_dir, tmp_path), Inbox(spark, tmp_path, TABLES[case.table])
     for rows in case.deliveries():
         job.drain(inbox.deliver(rows))
-    assert_matches_sql(job.result(), case.sql, odd_dir)
+    assert_matches_sql(finished(job), case.sql, odd_dir)
 
 
 @pytest.mark.parametrize("query", [reports.bot_rings, models.suspicion_spread])

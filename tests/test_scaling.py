@@ -3,15 +3,18 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from statistics import median
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from botsieve.operators import joins, ordered
+from botsieve.operators import counting, joins, ordered
 from botsieve.operators.components import connected_components
 from botsieve.plans.detection import window_counts
+from botsieve.plans.topic import consumer_lag, topic_offset_gaps
 from botsieve.session import overriding
+from botsieve.streaming.counts import RunningCounts
 from tests.traffic import assert_rows, frame, rows_of
 
 
@@ -19,13 +22,23 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def largest_task_share(rows) -> float:
+def task_sizes(rows) -> list[int]:
     with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-        sizes = [size for _, size in rows_of(tasks)]
+        return [size for _, size in rows_of(tasks)]
+
+
+def largest_task_share(rows) -> float:
+    sizes = task_sizes(rows)
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def many_tasks(spark, no_broadcast):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "64"}):
+        yield
+
+
 @pytest.fixture
 def skewed(spark):
     """Nine rows in ten are identical, and some keys are null."""
@@ -57,6 +70,38 @@ def test_a_salted_lookup_spreads_the_hot_key(skewed, entries, no_broadcast):
     assert largest_task_share(joins.lookup(skewed, entries, ["key"])) < 0.6
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_too(spark, many_tasks):
+    rows = spark.range(0, 100_000, 1, 10).selectExpr("if(id < 10000, 7, id) AS key", "id")
+    entries = spark.range(0, 100_000, 7).selectExpr("id AS key", "-id AS note")
+    found = joins.lookup(rows, entries, ["key"])
+    sizes = task_sizes(found)
+    assert max(sizes) < 2 * median(sizes)
+    assert_rows(found, rows_of(rows.join(entries, ["key"], "left")))
+
+
+def test_a_hot_address_in_one_batch_is_ranked_by_many_tasks(spark, many_tasks):
+    events = spark.range(100_000).selectExpr(
+        "timestamp_micros(id * 50) AS received_at",
+        "timestamp_seconds(id % 5) AS unix_time",
+        "1 AS category_id",
+        "if(id % 10 = 0, 'hot', string(id % 9999)) AS ip",
+        "'click' AS type",
+    )
+    batched, times = counting.with_moment(counting.in_batches(events)), RunningCounts.times
+    updates = counting.accumulate(counting.gains(batched, times), times)
+    ranked = counting.ranked_by_arrival(batched, updates, times)
+    sizes = task_sizes(ranked.where("before >= 0"))
+    assert max(sizes) < 2 * median(sizes)
+    earlier = F.row_number().over(Window.partitionBy("ip").orderBy("received_at")) - 1
+    expected = rows_of(events.select("ip", "unix_time", earlier))
+    assert_rows(ranked.select("ip", "unix_time", "before"), expected)
+
+
+@pytest.mark.parametrize(("query", "scans"), [(consumer_lag, 2), (topic_offset_gaps, 1)])
+def test_nested_segments_do_not_scan_their_tables_again(spark, small_dir, query, scans):
+    assert plan_of(query(spark, small_dir)).count("FileScan") == scans
+
+
 def test_a_tiled_join_spreads_one_large_key_and_loses_no_match(spark, no_broadcast):
     left = spark.range(3600).selectExpr("if(id < 3500, 0, id % 3) AS key", "id AS a")
     right = spark.range(2300).selectExpr("if(id < 2200, 0, id % 5) AS key", "id AS b")

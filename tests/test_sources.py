@@ -5,13 +5,36 @@ import pytest
 
 from botsieve import schemas, session
 from botsieve.sources import external, logs, topic
-from tests.traffic import assert_rows, frame
+from botsieve.sources.replay import TableReplay
+from tests.traffic import T0, assert_rows, frame, rows_of
 
 
 def test_a_subscription_starts_at_the_latest_offset():
     options = topic.Subscription("broker:9092").options()
     assert options["kafka.bootstrap.servers"] == "broker:9092"
     assert (options["subscribe"], options["startingOffsets"]) == ("user-click-data", "latest")
+    assert "maxOffsetsPerTrigger" not in options
+
+
+def test_further_options_reach_the_source_and_the_sink():
+    extra = {"kafka.group.id": "detectors", "kafka.security.protocol": "SSL"}
+    assert extra.items() <= topic.Subscription("broker:9092", extra=extra).options().items()
+    assert extra.items() <= topic.kafka_sink("broker:9092", extra).options.items()
+
+
+@pytest.mark.parametrize("connector", ["orc", "json"])
+def test_a_retried_write_to_files_adds_no_rows(spark, tmp_path, connector):
+    sink = external.ConnectorSink(connector, {"path": f"{tmp_path}/events"})
+    for batch_id in (0, 0, 1):
+        sink.write(frame(spark, [("same",)] * 2, schemas.LINE), batch_id)
+    assert spark.read.format(connector).load(f"{tmp_path}/events").count() == 4
+
+
+def test_deliveries_stay_even_despite_an_outlying_arrival(spark, tmp_path):
+    rows = frame(spark, [(0,), *((T0 + n,) for n in range(1000))], "received_at TIMESTAMP")
+    with TableReplay(rows, deliveries=10).opened(str(tmp_path)) as inbox:
+        sizes = rows_of(spark.read.parquet(inbox.staged.path).groupBy("delivery").count())
+    assert [size for _, size in sizes] == pytest.approx([100] * 10, abs=6)
 
 
 def test_kafka_rows_become_topic_records(spark):

@@ -1,10 +1,13 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from botsieve.sources.folded import FoldedTable, KeyedTable
 from botsieve.sources.folders import Folder, OwnFolder, Scratch
-from botsieve.sources.stored import AppendTable, KeyedTable, SnapshotTable
+from botsieve.sources.stored import AppendTable, ForeignWriteError, SnapshotTable
 from tests.traffic import assert_rows, frame
 
 SCHEMA = "key INT, value INT"
@@ -53,7 +56,7 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
 
 
 def test_a_keyed_table_follows_a_dictionary_through_folds_and_retries(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fold_every=3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.col("key") % 2, fold_every=3)
     draw, expected = random.Random(0), {}
     for batch_id in range(10):
         before = dict(expected)
@@ -68,8 +71,39 @@ def test_a_keyed_table_follows_a_dictionary_through_folds_and_retries(spark, tmp
         assert_rows(table.read(), expected.items())
         assert_rows(table.read(before=batch_id), before.items())
     low_keys = frame(spark, [(0,), (1,), (1,), (2,), (3,)], "key INT")
-    assert_rows(table.read(among=low_keys), [row for row in expected.items() if row[0] < 4])
+    assert_rows(table.look_up(low_keys, 10), [row for row in expected.items() if row[0] < 4])
     assert len(list(tmp_path.glob("*/*=*"))) <= 2 + 2 * 3
+    assert len(list(tmp_path.glob("folded/*/part=*"))) <= 2 * 2
+
+
+def test_late_rows_are_merged_with_small_files_but_leave_full_ones_alone(spark, tmp_path):
+    table = FoldedTable(spark, str(tmp_path), SCHEMA, F.col("key"), 1, rows_per_file=10)
+    table.write(frame(spark, [(1, 0)] * 25 + [(None, 0)], SCHEMA), 0)
+    full = {file for file in table.read().inputFiles() if "part=1/" in file}
+    for batch_id in (1, 2, 3, 2):
+        table.write(frame(spark, [(1, 1), (None, 1)], SCHEMA), batch_id)
+    assert_rows(table.read(), [(1, 0)] * 25 + [(None, 0)] + [(1, 1), (None, 1)] * 3)
+    assert len(full) == 3
+    assert len(set(table.read().inputFiles()) - full) == 2
+
+
+def test_a_number_taken_by_another_writer_is_not_mistaken_for_a_retry(spark, tmp_path):
+    ours, theirs = (SnapshotTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    ours.writer = "a job"
+    theirs.replace(frame(spark, [(1, 1)], SCHEMA))
+    with pytest.raises(ForeignWriteError):
+        ours.replace(frame(spark, [(2, 2)], SCHEMA), 0)
+
+
+def test_writers_that_append_at_once_lose_nothing(spark, tmp_path):
+    def append(key):
+        AppendTable(spark, str(tmp_path), SCHEMA).append(frame(spark, [(key, 0)], SCHEMA))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(append, range(8)))
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert table.batches_from(3) == range(3, 8)
+    assert_rows(table.read(), [(key, 0) for key in range(8)])
 
 
 def test_scratch_tables_end_with_their_block(spark):

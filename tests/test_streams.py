@@ -1,15 +1,15 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from botsieve import WINDOWED, schemas
-from botsieve.session import overriding
+from botsieve.sources.change_log import ChangeLog
 from botsieve.streaming import counts, monitors
 from botsieve.streaming.alerts import BotAlerts
+from botsieve.streaming.health import DetectorHealth
 from botsieve.streaming.registry import ChangeFollower, ChangeLogTagger
-from tests.traffic import T0, Inbox, assert_rows, burst, frame
-
-COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+from tests.traffic import T0, Inbox, as_records, assert_rows, burst, frame
 
 
 @pytest.fixture
@@ -19,6 +19,7 @@ def inbox(spark, tmp_path):
 
 def drain_stragglers(job, inbox):
     """Four batches. The event at second 45 closes the first window but not the third."""
+    job.holding(0)
     for batch, seconds in enumerate([(0, 1), (45,), (2,), (3, 21)]):
         job.drain(inbox.deliver(e for s in seconds for e in burst("a", 1, s, arrives=5 * batch)))
     return job.result()
@@ -41,19 +42,17 @@ def test_running_counts_time_out_only_on_request(spark, inbox, settings, late):
 
 
 def test_closed_windows_leave_the_state(spark, inbox):
-    job, held = counts.WindowCounts.in_new_folder(spark), []
+    job, held = counts.WindowCounts.in_new_folder(spark).holding(0), []
     crowd = [event for ip in range(50) for event in burst(str(ip), 1, 0)]
     for events in (crowd, burst("a", 1, 100), burst("a", 1, 105)):
-        with overriding(spark, {COUNT_STATE_ROWS: "true"}):
-            query = job.start(inbox.deliver(events), every_seconds=None)
-        query.awaitTermination()
-        held.append(query.lastProgress.stateOperators[0].numRowsTotal)
+        job.drain(inbox.deliver(events))
+        held.append(job.counter.open_windows.read().count())
     assert (held[0], held[-1]) == (50, 1)
     assert job.result().count() == 51
 
 
 def test_a_listing_that_spans_triggers_raises_one_alert(spark, inbox):
-    job = BotAlerts.in_new_folder(spark)
+    job = BotAlerts.in_new_folder(spark).holding(0)
     for at in (0, 600, 1205, 1210, 3000):
         job.drain(inbox.deliver(burst("a", 21, at) + burst("a", 23, at - 20, arrives=at)))
     expected = [("a", 1, T0 + 5, 23), ("a", 2, T0 + 1210, 23), ("a", 3, T0 + 3005, 23)]
@@ -93,20 +92,53 @@ def test_an_old_put_does_not_undo_a_newer_delete(spark, tmp_path):
     assert_rows(job.result(), [("b", None, 40)])
 
 
+def change_log_tagger(spark, folder):
+    log, start = ChangeLog(spark, f"{folder}/changes"), partial(frame, spark, [], schemas.REGISTRY)
+    return ChangeLogTagger.in_new_folder(spark, read_registry=start, log=log), log
+
+
 def test_the_tagger_sees_new_changes_without_a_restart(spark, tmp_path, inbox):
-    changes = Inbox(spark, tmp_path, schemas.REGISTRY_CHANGE)
-    job = ChangeLogTagger.in_new_folder(
-        spark,
-        read_registry=partial(frame, spark, [], schemas.REGISTRY),
-        read_changes=lambda: spark.read.schema(changes.schema).parquet(str(changes.folder)),
-    )
+    job, changes = change_log_tagger(spark, tmp_path)
     query = job.start(inbox.deliver(burst("a", 1, 0)), every_seconds=1)
     try:
         query.processAllAvailable()
-        changes.deliver([(1, T0 + 1, "put", "a", 30)])
+        changes.put("a", 30, at=T0 + 1)
         inbox.deliver(burst("a", 1, 10))
         while job.output.newest() != 1:
             query.processAllAvailable()
     finally:
         query.stop()
     assert_rows(job.result().select("unix_time", "is_bot"), [(T0, False), (T0 + 10, True)])
+
+
+def test_the_tagger_reads_each_change_once_and_ranks_late_ones_by_time(spark, tmp_path, inbox):
+    job, changes = change_log_tagger(spark, tmp_path)
+    changes.delete("a", at=T0)
+    changes.put("b", at=T0 + 20)
+    job.drain(inbox.deliver(burst("b", 1, 0)))
+    for file in tmp_path.glob("changes/batch=*/*.parquet"):
+        file.write_text("damaged for the test, so that reading it again would fail")
+    changes.put("a", at=T0 - 1)
+    changes.put("c", at=T0 - 1)
+    job.drain(inbox.deliver(event for ip in "abc" for event in burst(ip, 1, 20)))
+    expected = [("b", False), ("a", False), ("b", True), ("c", True)]
+    assert_rows(job.result().select("ip", "is_bot"), expected)
+    with pytest.raises(StreamingQueryException, match="a row arrived for the batch"):
+        job.drain(inbox.deliver(burst("b", 1, 0)))
+
+
+def test_the_health_of_four_slots(spark, tmp_path):
+    events = burst("a", 2, 5) + burst("b", 1, 5) + burst("a", 1, 30, arrives=10)
+    records = [(1, 0, T0, None, None), *as_records(events), (1, 1, T0 + 10, None, b"no event")]
+    late = as_records(burst("a", 1, 9, arrives=15) + burst("c", 1, 0, 15) + burst("c", 1, 10, 15))
+    job, inbox = DetectorHealth.in_new_folder(spark), Inbox(spark, tmp_path, schemas.TOPIC_RECORD)
+    for rows in (records[:2], records[2:], late):
+        job.drain(inbox.deliver(rows))
+    job.flush()
+    expected = [
+        (T0 + 5, 1, 1, 0, None, 0, 0),
+        (T0 + 10, 3, 0, 0, T0 - 15, 2, 2),
+        (T0 + 15, 2, 1, 0, T0 + 10, 1, 3),
+        (T0 + 20, 3, 0, 2, T0 + 10, 2, 5),
+    ]
+    assert_rows(job.result(), expected)

@@ -151,6 +151,11 @@ ODD_LINES = [
     '{"unix_time": "x", ' + _GOOD[1:],
     _GOOD[:-1] + ', "x": 1' * 5000 + "}",
     _GOOD.replace("view", "v" * 50_000),
+    *(f'{_GOOD[:-1]}, "x": {big}}}' for big in ("7" * 1200, "1e999", "[" * 1100 + "]" * 1100)),
+    *(f'{_GOOD[:-1]}, "x": {"[" * 1100}{bad}{"]" * 1100}}}' for bad in ("1,", "[", "{]", "[]1")),
+    f'{_GOOD[:-1]}, "{"n" * 60_000}": 1}}',
+    '{"ip": {"a":1,"a":2}, "unix_time": 1, "category_id": 5, "ip": "b", "type": "c"}',
+    r'{"ip": {"a":"]","a":2}, "unix_time": 1, "category_id": 5, "ip": "\"[", "type": "\u00e9"}',
     '{"category_id": 7, "unix_time": 5, "ip": "10.0.0.1", "type": "view"}',
     "t:5,c:7,i:10.0.0.1,k:view",
     ":5,:7,:10.0.0.1,:view,,",
@@ -239,6 +244,18 @@ def odd_changes() -> list[tuple]:
     return changes + draw.sample(changes, 60)
 
 
+@cache
+def odd_arrivals() -> list[tuple]:
+    """Changes arrive at once, on a slot's edge, too late to last, twice or never."""
+    draw = random.Random(6)
+    arrivals = [
+        (change_id, changed_at + draw.choice([0, 0, 0, 2.5, 30, 597.5, 600, 900]))
+        for change_id, changed_at, *_ in odd_changes()
+        for _ in range(draw.choice([0, 1, 1, 2]))
+    ]
+    return [*arrivals, (-1, T0)]
+
+
 def _odd_records(lines: list[str], events: list[Event]) -> list[tuple]:
     draw = random.Random(3)
     broken = [None, b"\xff\xfe\x00", _GOOD.encode() + b"\r\n", _GOOD.encode() + b",\n"]
@@ -290,6 +307,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "offset_commits": [*commits, *commits[:9], ("early", 0, 0, 1), ("lost", 9, T0, 5)],
         "bot_registry": odd_registry(),
         "registry_changes": odd_changes(),
+        "change_arrivals": odd_arrivals(),
         "registry_hashes": _odd_hashes(),
         "ip_labels": [
             (ip, draw.choice([True, False, None]), draw.random() < 0.3)
