@@ -1,16 +1,17 @@
 """Finding passages of a benchmark inside training documents.
 
 For every length that an item has, a window of that many words slides over each document, one word
-at a time. Its SimHash comes from running sums of the words' hash bits. A multi-index search returns
-every item of that length within the Hamming radius, and the exact weighted similarity of the two
-sets of shingles decides. Case, spacing and punctuation play no part.
+at a time. Its SimHash is the majority of each bit of the words' hashes. A multi-index search
+returns every item of that length within the Hamming radius, and the exact weighted similarity of
+the two sets of shingles decides. Case, spacing and punctuation play no part.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from botsieve.llm.survivors import unused_name
 from botsieve.llm.words import Words, bits_of, from_bits
 from botsieve.sources.folders import store
 
-_WINDOWS_PER_RUN = 2**13
+_WINDOWS_PER_RUN = 2**16
 _INDEX_BYTES_PER_ITEM = 64
 
 _LEAKS = pa.list_(
@@ -85,17 +86,19 @@ def weighted_similarity(left: list[str], right: list[str], shingle_words: int) -
     Each occurrence of a shingle weighs its number of letters, so runs of short, common words
     count for less. A sequence shorter than a shingle is one shingle.
     """
+    ours, theirs = _shingles(left, shingle_words), _shingles(right, shingle_words)
+    if set(ours).isdisjoint(theirs):
+        return 0.0
+    shared = _weight((Counter(ours) & Counter(theirs)).elements())
+    return shared / (_weight(ours) + _weight(theirs) - shared)
 
-    def weights(words: list[str]) -> Counter[tuple[str, ...]]:
-        found = Counter()
-        for start in range(max(1, len(words) - shingle_words + 1)):
-            shingle = tuple(words[start : start + shingle_words])
-            found[shingle] += sum(map(len, shingle))
-        return found
 
-    ours, theirs = weights(left), weights(right)
-    shared = (ours & theirs).total()
-    return shared / (ours.total() + theirs.total() - shared)
+def _shingles(words: list[str], size: int) -> list[tuple[str, ...]]:
+    return list(zip(*(words[shift:] for shift in range(min(size, len(words)))), strict=False))
+
+
+def _weight(shingles: Iterable[tuple[str, ...]]) -> int:
+    return sum(map(len, chain.from_iterable(shingles)))
 
 
 class BenchmarkIndex:
@@ -160,15 +163,35 @@ def window_fingerprints(
 ) -> Iterator[tuple[int, int, np.ndarray]]:
     """``(size, start, fingerprints)`` for runs of consecutive windows, until all have been given.
 
-    The 64 vote counters are packed into a few machine words and summed together. What one counter
-    carries into the next cancels in the difference of two sums, as it can hold a window's votes.
+    All windows grow by one word at a time. Each has 64 counters of half its size less a bit's
+    votes, kept as one machine word per binary digit, so the word of signs is its fingerprint.
     """
-    longest = max(sizes, default=0)
-    counter = np.min_scalar_type(longest)
+    longest, wanted = max(sizes, default=0), set(sizes)
     for base in range(0, len(hashes), _WINDOWS_PER_RUN):
-        bits = bits_of(hashes[base : base + _WINDOWS_PER_RUN + longest]).astype(counter, copy=False)
-        sums = np.cumulative_sum(bits.view(np.uint64), axis=0, include_initial=True)
-        for size in sizes:
-            ends = sums[size : size + _WINDOWS_PER_RUN]
-            votes = (ends - sums[: len(ends)]).view(counter)
-            yield size, base, from_bits(votes > size // 2)
+        ahead = hashes[base:]
+        digits = np.zeros((longest.bit_length(), min(len(ahead), _WINDOWS_PER_RUN)), np.uint64)
+        for size in range(1, min(longest, len(ahead)) + 1):
+            votes = ahead[size - 1 :][:_WINDOWS_PER_RUN]
+            digits = digits[:, : len(votes)]
+            if size % 2:
+                _count_down(digits, votes.copy())
+            else:
+                _count_up(digits, ~votes)
+            if size in wanted:
+                yield size, base, digits[-1].copy()
+
+
+def _count_down(digits: np.ndarray, borrow: np.ndarray) -> None:
+    for digit in digits[:-1]:
+        digit ^= borrow
+        borrow &= digit
+    digits[-1] ^= borrow
+
+
+def _count_up(digits: np.ndarray, carry: np.ndarray) -> None:
+    spare = np.empty_like(carry)
+    for digit in digits[:-1]:
+        np.bitwise_and(digit, carry, out=spare)
+        digit ^= carry
+        carry, spare = spare, carry
+    digits[-1] ^= carry

@@ -12,6 +12,9 @@ from botsieve.llm.batches import offsets_of
 _BLOCKS = 4
 _BLOCK_VALUES = 2**16
 
+# The bit by which each block marks the values that it has entries for.
+_FLAGS = np.array([1, 2, 4, 8], np.uint8)
+
 
 class HammingIndex:
     """Enters each block under all values within its radius, so a search needs one probe a block."""
@@ -21,21 +24,29 @@ class HammingIndex:
         self._radius = radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
         values = fingerprints.view("<u2").reshape(-1, _BLOCKS, 1) ^ flips
-        self._occupied = np.zeros(_BLOCK_VALUES, bool)
-        self._occupied[values] = True
+        self._occupied = np.zeros(_BLOCK_VALUES, np.uint8)
+        for block, flag in enumerate(_FLAGS):
+            self._occupied[values[:, block]] |= flag
         keys = (values * _BLOCKS + np.arange(_BLOCKS)[:, None]).ravel()
-        order = np.argsort(keys)
-        self._keys, self._owners = keys[order], order // (_BLOCKS * len(flips))
+        self._owners = np.argsort(keys) // (_BLOCKS * len(flips))
+        self._keys, self._counts = np.unique(keys, return_counts=True)
+        self._starts = offsets_of(self._counts)
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """The positions ``(query, stored)`` of all pairs within the radius."""
-        blocks = queries.view("<u2")
-        probes = np.flatnonzero(self._occupied.take(blocks))
-        keys = blocks[probes].astype(np.int64) * _BLOCKS + probes % _BLOCKS
-        first = self._keys.searchsorted(keys)
-        counts = self._keys.searchsorted(keys, "right") - first
+        asking, buckets = self._probe(queries.view("<u2"))
+        counts = self._counts[buckets]
         offsets = offsets_of(counts)
-        stored = self._owners[np.arange(offsets[-1]) + (first - offsets[:-1]).repeat(counts)]
-        asking = probes.repeat(counts) // _BLOCKS
+        entries = np.arange(offsets[-1]) + (self._starts[buckets] - offsets[:-1]).repeat(counts)
+        asking, stored = asking.repeat(counts), self._owners[entries]
         close = np.bitwise_count(queries[asking] ^ self._fingerprints[stored]) <= self._radius
         return set(zip(asking[close].tolist(), stored[close].tolist(), strict=True))
+
+    def _probe(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The query and the bucket of every block that finds entries. Most queries have none."""
+        hits = self._occupied.take(blocks, mode="wrap").view(np.uint32)
+        hits &= _FLAGS.view(np.uint32)[0]
+        queries = np.flatnonzero(hits != 0)
+        found, block = np.divmod(np.flatnonzero(hits[queries].view(np.uint8) != 0), _BLOCKS)
+        values = blocks[queries[found] * _BLOCKS + block].astype(np.int64)
+        return queries[found], self._keys.searchsorted(values * _BLOCKS + block)
