@@ -12,7 +12,7 @@ bits, and the other bits form a smaller ring. No link is lost, and no bucket out
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -46,8 +46,7 @@ def hamming_components(
     if not 0 <= max_distance <= math.log2(bucket_limit):
         raise ValueError("max_distance must lie between 0 and the logarithm of bucket_limit")
     with Scratch(fingerprints.sparkSession) as scratch:
-        levels = _buckets(fingerprints, max_distance, bucket_limit, scratch)
-        members = reduce(lambda outer, inner: outer.union(inner), levels)
+        members = bucket_members(fingerprints, max_distance, bucket_limit, scratch)
         members = members.repartition(shuffle_partitions(members), *_BUCKET)
         search = partial(_search_buckets, max_distance=max_distance)
         links = scratch.keep(map_batches(members.sortWithinPartitions(*_BUCKET), search, _LINK))
@@ -81,21 +80,22 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[linked], nodes[roots[linked]]
 
 
-def _buckets(
+def bucket_members(
     fingerprints: DataFrame, max_distance: int, limit: int, scratch: Scratch
-) -> Iterator[DataFrame]:
-    """The members of the buckets within ``limit``, from ever smaller rings."""
-    pending = fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("free"))
-    while True:
+) -> DataFrame:
+    """Deal the fingerprints into buckets within ``limit``, by ever smaller rings where needed."""
+
+    def dealt(pending: DataFrame) -> DataFrame:
         members = map_batches(pending, partial(_deal, max_distance=max_distance), _MEMBER)
         sizes = members.groupBy(*_BUCKET).count()
-        crowded = scratch.keep(sizes.where(F.col("count") > limit).drop("count"))
+        crowded = scratch.keep(sizes.where(F.col("count") > limit))
         if crowded.isEmpty():
-            yield members
-            return
-        marked = lookup(members, crowded.withColumn("crowded", F.lit(True)), _BUCKET)
-        yield marked.where("crowded IS NULL").select(members.columns)
-        pending = scratch.keep(marked.where("crowded").select("fingerprint", "free"))
+            return members
+        marked = lookup(members, crowded, _BUCKET)
+        overflow = scratch.keep(marked.where("count IS NOT NULL").select("fingerprint", "free"))
+        return marked.where("count IS NULL").select(members.columns).union(dealt(overflow))
+
+    return dealt(fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("free")))
 
 
 def _deal(batches: Batches, max_distance: int) -> Iterator[list]:
