@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from botsieve.llm.batches import whole_text
 from botsieve.llm.survivors import row_key
 from botsieve.operators.joins import lookup
-from botsieve.sources.folders import Folder, store
+from botsieve.sources.folders import Folder, Scratch, store
 
 
 class DigestIndex:
@@ -41,15 +41,17 @@ class DigestIndex:
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """An entry with the largest ``doc_id`` for each digest that the index lacks."""
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        bucketed = groups.repartition(self.buckets, "digest")
+    def unseen(self, entries: DataFrame) -> DataFrame:
+        """Those of the ``entries``, one per digest, whose digest the index lacks."""
+        bucketed = entries.repartition(self.buckets, "digest")
         return bucketed.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
-        """Append what is :meth:`unseen`. A load that failed halfway can simply be added again."""
-        self.unseen(digests).write.insertInto(self._table)
+        """Append each new digest with its largest ``doc_id``. A failed load can be added again."""
+        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Stored first, or Spark may join before it groups and send a crowd of copies to one task.
+        with Scratch(self._spark) as scratch:
+            self.unseen(scratch.keep(groups)).write.insertInto(self._table)
 
 
 def text_digests(documents: DataFrame) -> DataFrame:
