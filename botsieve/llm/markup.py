@@ -5,6 +5,7 @@ Pages are often served without line breaks, so the lines come from the tags and
 
 import re
 from collections import Counter
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_WORD_IN_NAME = re.compile("(?<=[a-z])(?=[A-Z])")
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 # Elements by what they do to the layout.
@@ -27,38 +29,49 @@ _PARAGRAPHS = set(
 )
 _CONTAINERS = set("aside center details dialog div fieldset form menu section table".split())
 _REGIONS = set("article body footer header html main nav".split())
+_BLOCKS = _PARAGRAPHS | _CONTAINERS | _REGIONS
 
 # Elements, and words in a class, id or role, by which a page marks what is not its content.
 _FURNITURE = set("aside button dialog footer form menu nav select svg template".split())
 _FURNITURE_NAME = re.compile(
     r"""(?<!\S)(?!(?:has|with|no|tag|category)[-_])(?:\S*[-_])?
     (?:ad|advert|advertisement|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie
-    |footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share
-    |sidebar|social|sponsor|sponsored|subscribe)s?(?![a-z])""",
+    |copyright|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination
+    |popup|promo|related|replies|reply|share|sidebar|signup|social|sponsor|sponsored|subscribe
+    |toolbar|topbar)s?(?![a-z])""",
     re.VERBOSE,
 )
 _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:site|page|top)[-_]?)?header(?!\S)")
 
 
 class Line(NamedTuple):
-    """A block of text. Its ``length`` leaves out links, unless it lies inside an article."""
+    """A block of text, and the ``length`` that it adds to the distribution."""
 
     text: str = ""
     length: int = 0
 
 
+class _Region(IntEnum):
+    """How plainly a page says that something is its content."""
+
+    BODY = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 class _Element(NamedTuple):
     name: str = ""
     furniture: bool = False
-    in_article: bool = False
+    region: _Region = _Region.BODY
     in_link: bool = False
 
 
 def strip_markup(html: str, wide_gap: int) -> list[Line]:
     """The page's lines, without scripts, styles and what the page itself marks as furniture.
 
-    The edge of a container leaves one empty line and that of a page region ``wide_gap`` of them.
-    Layout inside an article leaves none.
+    The edge of a container leaves one empty line, and one more if it holds paragraphs. That of a
+    page region leaves ``wide_gap`` of them, and layout inside an article leaves none. Links outside
+    an article have no length, and neither has text outside the content if the page marks that.
     """
     page, position = _Page(wide_gap), 0
     for match in _MARKUP.finditer(html):
@@ -68,10 +81,9 @@ def strip_markup(html: str, wide_gap: int) -> list[Line]:
         if closing:
             page.close(name.lower())
         elif name:
-            page.open(name.lower(), attributes.lower())
+            page.open(name.lower(), _WORD_IN_NAME.sub("-", attributes).lower())
     page.add_text(html[position:])
-    page.end_line()
-    return page.lines
+    return page.finish()
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
@@ -93,52 +105,75 @@ class _Page:
     """The lines so far, and the elements that are still open."""
 
     def __init__(self, wide_gap: int):
-        self.lines: list[Line] = []
         self._wide_gap = wide_gap
+        self._lines: list[tuple[Line, _Region]] = []
         self._stack = [_Element()]
         self._open: Counter[str] = Counter()
+        self._articles = 0
+        self._headline_in_article = False
         self._parts: list[str] = []
         self._length = 0
+        self._gap = 0
+        self._paragraph_in_gap = False
 
     def add_text(self, source: str) -> None:
         inside = self._stack[-1]
         if source and not inside.furniture:
             text = unescape(_OVERLONG_NUMBER.sub("\ufffd", source))
             self._parts.append(text)
-            if inside.in_article or not inside.in_link:
+            if inside.region == _Region.ARTICLE or not inside.in_link:
                 self._length += len(text.strip())
 
-    def end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, min(self._length, len(text))))
-        self._parts, self._length = [], 0
-
     def open(self, name: str, attributes: str) -> None:
-        self._leave_gap(name)
+        if name in _BLOCKS:
+            self._end_line()
         if name in _VOID or (attributes.endswith("/") and name != "a"):
             return
         headline = name == "h1" and self._stack[-1].name == "article"
         if self._stack[-1].furniture and (name == "main" or headline) and not self._open["aside"]:
             # What holds the content is a wrapper or was left unclosed, whatever its name.
             self._stack[-1] = self._stack[-1]._replace(furniture=False)
-        _, furniture, in_article, in_link = self._stack[-1]
-        furniture = furniture or _is_furniture(name, attributes, in_article)
+        _, furniture, region, in_link = self._stack[-1]
+        furniture = furniture or _is_furniture(name, attributes, region == _Region.ARTICLE)
+        if name in ("main", "article"):
+            region = max(region, _Region[name.upper()])
+        if not furniture:
+            self._leave_gap(name)
+            self._articles += name == "article"
+            self._headline_in_article |= name == "h1" and region == _Region.ARTICLE
         in_link = in_link or (name == "a" and "href" in attributes)
-        self._stack.append(_Element(name, furniture, in_article or name == "article", in_link))
+        self._stack.append(_Element(name, furniture, region, in_link))
         self._open[name] += 1
 
     def close(self, name: str) -> None:
         """End the innermost element of that name, and whatever was left open inside it."""
-        closed = None
-        while self._open[name] and closed != name:
-            closed = self._stack.pop().name
-            self._open[closed] -= 1
-        self._leave_gap(name)
+        if name in _BLOCKS:
+            self._end_line()
+        closed = _Element()
+        while self._open[name] and closed.name != name:
+            closed = self._stack.pop()
+            self._open[closed.name] -= 1
+        if not closed.furniture:
+            self._leave_gap(name)
+
+    def finish(self) -> list[Line]:
+        """Several articles without a headline may be mere teasers, so they mark nothing."""
+        self._end_line()
+        content = max((region for line, region in self._lines if line.length), default=_Region.BODY)
+        if self._articles > 1 and not self._headline_in_article:
+            content = _Region.BODY
+        return [line if region >= content else Line(line.text) for line, region in self._lines]
+
+    def _end_line(self) -> None:
+        if text := " ".join("".join(self._parts).split()):
+            if self._gap:
+                self._lines += [(Line(), _Region.BODY)] * (self._gap + self._paragraph_in_gap)
+            self._lines.append((Line(text, min(self._length, len(text))), self._stack[-1].region))
+            self._gap, self._paragraph_in_gap = 0, False
+        self._parts, self._length = [], 0
 
     def _leave_gap(self, name: str) -> None:
         if name in _PARAGRAPHS:
-            self.end_line()
-        elif name in _CONTAINERS or name in _REGIONS:
-            self.end_line()
-            if not self._stack[-1].in_article:
-                self.lines += [Line()] * (self._wide_gap if name in _REGIONS else 1)
+            self._paragraph_in_gap = True
+        elif name in _BLOCKS and self._stack[-1].region != _Region.ARTICLE:
+            self._gap += self._wide_gap if name in _REGIONS else 1
