@@ -92,8 +92,10 @@ def bucket_members(
         if crowded.isEmpty():
             return members
         marked = lookup(members, crowded, _BUCKET)
-        overflow = scratch.keep(marked.where("count IS NOT NULL").select("fingerprint", "free"))
-        return marked.where("count IS NULL").select(members.columns).union(dealt(overflow))
+        # Different rings can leave the same bits free, and repeats would keep a bucket crowded.
+        overflow = marked.where("count IS NOT NULL").select("fingerprint", "free").distinct()
+        settled = marked.where("count IS NULL").select(members.columns)
+        return settled.union(dealt(scratch.keep(overflow)))
 
     return dealt(fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("free")))
 
