@@ -7,6 +7,7 @@ there. See Kiryo, Niu, du Plessis and Sugiyama, "Positive-Unlabeled Learning wit
 Estimator", NeurIPS 2017.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,16 @@ import numpy as np
 from botsieve.llm.training import Adam
 
 
+@dataclass(frozen=True)
+class Fitting:
+    """A weight ``w`` costs as much as ``lasso * w + ridge * w * w / 2`` missed positives."""
+
+    lasso: float = 0.06
+    ridge: float = 0.002
+    steps: int = 300
+    learning_rate: float = 0.1
+
+
 class SparseRows(NamedTuple):
     """A matrix of the given ``shape``, by its entries."""
 
@@ -41,15 +52,15 @@ def log_odds(chance: float) -> float:
 def non_negative_risk(
     margins: np.ndarray, confirmed: np.ndarray, prior: float
 ) -> tuple[float, np.ndarray]:
-    """The clamped risk under the sigmoid loss, and the slope to descend for each margin.
+    """The clamped risk under the sigmoid loss, and its slope for each margin.
 
-    While the risk on negatives is below zero, the slopes raise it again and do nothing else.
+    While the risk on negatives is below zero, pushing unlabelled examples further gains nothing.
     """
     as_positive = prior * confirmed / confirmed.sum()
     as_negative = ~confirmed / (~confirmed).sum() - as_positive
     chances = sigmoid(margins)
     positive_risk, negative_risk = as_positive @ (1 - chances), as_negative @ chances
-    direction = as_negative - as_positive if negative_risk >= 0 else -as_negative
+    direction = as_negative * (negative_risk >= 0) - as_positive
     return positive_risk + max(negative_risk, 0), direction * chances * (1 - chances)
 
 
@@ -57,20 +68,17 @@ def fit_linear(
     examples: SparseRows,
     confirmed: np.ndarray,
     prior: float,
-    penalty: float,
-    steps: int,
-    learning_rate: float,
+    fitting: Fitting,
+    start: tuple[np.ndarray, float] | None = None,
 ) -> tuple[np.ndarray, float]:
-    """The weights, none of them negative, and the bias that minimise the risk.
-
-    Half the squared weights count as much as ``penalty`` positives that are missed.
-    """
-    weights, bias = np.zeros(examples.shape[1]), np.array([log_odds(prior)])
-    decay = penalty * prior / confirmed.sum()
-    optimiser = Adam([weights, bias])
-    for step in range(steps):
+    """The weights, none of them negative, and the bias that minimise the penalised risk."""
+    weights, bias = start or (np.zeros(examples.shape[1]), log_odds(prior))
+    weights, bias = weights.copy(), np.array([bias])
+    optimiser, one_positive = Adam([weights, bias]), prior / confirmed.sum()
+    for step in range(fitting.steps):
         _, slopes = non_negative_risk(examples.times(weights) + bias, confirmed, prior)
-        gradients = [examples.transposed_times(slopes) + decay * weights, slopes.sum()]
-        optimiser.step(gradients, learning_rate * (1 - step / steps))
+        penalties = one_positive * (fitting.lasso + fitting.ridge * weights)
+        gradients = [examples.transposed_times(slopes) + penalties, slopes.sum()]
+        optimiser.step(gradients, fitting.learning_rate * (1 - step / fitting.steps))
         np.maximum(weights, 0, out=weights)
     return weights, bias.item()

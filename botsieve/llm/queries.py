@@ -38,11 +38,11 @@ def held_out() -> Column:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learn from the documents that are not held out. Clean labels only serve to set the prior."""
-    unlabelled, known = documents.where(~held_out()), labels.where(~held_out())
-    prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    toxic_ids = broadcast_if_small(known.where("toxic = 1").select("doc_id"))
-    confirmed = unlabelled.join(toxic_ids, "doc_id", "left_semi")
-    return toxicity.train_toxicity_model(confirmed, unlabelled, prior)
+    unlabelled = documents.where(~held_out()).select("doc_id", "text")
+    known = labels.where(~held_out()).select("doc_id", "toxic")
+    labelled = unlabelled.join(broadcast_if_small(known), "doc_id")
+    prior = toxicity.class_prior(labelled)
+    return toxicity.train_toxicity_model(labelled.where("toxic = 1"), unlabelled, prior)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

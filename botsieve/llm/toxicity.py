@@ -2,7 +2,7 @@
 
 A *cue* is a word or the stem of one. Spark counts the cues of both kinds of text, each confirmed
 text nominates those of its cues that stand out most, and non-negative positive-unlabelled learning
-weighs the nominees. No text is ever presented to the model as clean.
+weighs the nominees. No text is ever labelled as clean for it.
 """
 
 from collections.abc import Iterator
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.llm.batches import Batches, map_batches, offsets_of, per_text, small_batches
-from botsieve.llm.pu_learning import SparseRows, fit_linear, log_odds, sigmoid
+from botsieve.llm.pu_learning import Fitting, SparseRows, fit_linear, log_odds, sigmoid
 from botsieve.llm.training import sample_texts
-from botsieve.llm.words import Words
+from botsieve.llm.words import Words, least_shingle_hashes
 from botsieve.sources.folders import Scratch
 
 THRESHOLD = 0.7
@@ -26,8 +26,8 @@ _STEM_LENGTHS = range(3, 9)
 _USUAL_WORDS = 250
 _COUNTING_BYTES = 2**20
 
-_CUE_COUNT = pa.schema({"cue": pa.int64(), "confirmed": pa.int64(), "unlabelled": pa.int64()})
-_FEATURES = pa.list_(pa.struct({"column": pa.int32(), "value": pa.float64()}))
+_CUE_COUNT = pa.schema(dict.fromkeys(["cue", "confirmed", "unlabelled", "checksum"], pa.int64()))
+_COUNTS = pa.list_(pa.struct({"column": pa.int64(), "count": pa.int64()}))
 
 
 @dataclass(frozen=True)
@@ -37,36 +37,47 @@ class ToxicityTraining:
     The model learns from at most ``sample_size`` confirmed and as many unlabelled texts. A cue is
     a candidate if, by the prior, over ``min_precision`` of the texts that have it are toxic, and
     its log-likelihood ratio exceeds ``min_evidence``. The ``max_candidates`` strongest stand, and
-    each confirmed text makes ``nominations`` of them, so that a crowd of near copies cannot fill
-    the model with its own words.
+    each confirmed text makes ``nominations`` of them.
     """
 
     sample_size: int = 16_000
     min_precision: float = 0.35
-    min_evidence: float = 4.0
+    min_evidence: float = 5.5
     max_candidates: int = 20_000
-    nominations: int = 6
-    penalty: float = 0.01
-    steps: int = 400
-    learning_rate: float = 0.1
+    nominations: int = 2
+    fitting: Fitting = Fitting()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of the ``cues``, and a last one for the brevity of a text."""
+    """A weight for each of the ``cues``, and a last one for the brevity of a text.
+
+    A cue counts as far as it exceeds its ``chance_rates`` per word, so that the stray occurrences
+    in a very long text do not add up.
+    """
 
     cues: np.ndarray
+    chance_rates: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        features = _features(texts, self.cues)
+        features = _features(_counts(texts, self.cues), self.chance_rates)
         margins = features.times(self.weights) + self.bias
         # Brevity makes a cue count for more, but it is no evidence by itself.
         without_cues = np.bincount(features.rows) == 1
         return sigmoid(np.where(without_cues, np.minimum(margins, self.bias), margins))
 
 
+def class_prior(labelled: DataFrame) -> float:
+    """The toxic share of a random sample with ``text`` and a ``toxic`` of 0, 1 or null.
+
+    Copies and near copies count once, as they do in training. Without labels it is 0.
+    """
+    families = labelled.select(_family(labelled), "toxic").groupBy("family")
+    return families.agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def train_toxicity_model(
     confirmed: DataFrame,
     unlabelled: DataFrame,
@@ -75,38 +86,56 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``text`` of both tables. ``prior`` is the toxic share of the unlabelled.
 
-    Copies of a text count once. With nothing to learn from, every text scores the prior.
+    Copies and near copies count once, so that a crowd of them cannot fill the model with its own
+    words. With nothing to learn from, every text scores the prior.
     """
     texts = confirmed.select("text", F.lit(True).alias("confirmed")).union(
         unlabelled.select("text", F.lit(False))
     )
+    drawn = sample_texts(texts, "confirmed", training.sample_size)
+    families = drawn.select("*", _family(drawn)).groupBy("confirmed", "family")
     with Scratch(texts.sparkSession) as scratch:
-        sample = scratch.keep(sample_texts(texts, "confirmed", training.sample_size))
+        sample = scratch.keep(families.agg(F.min("text").alias("text")))
         sizes = dict(sample.groupBy("confirmed").count().collect())
         if len(sizes) < 2:
-            return ToxicityModel(np.empty(0, np.int64), np.zeros(1), log_odds(prior))
+            return ToxicityModel(np.empty(0, np.int64), np.zeros(1), np.zeros(1), log_odds(prior))
         candidates = _candidates(sample, sizes[True] / sizes[False], prior, training)
         cues = _nominees(sample.where("confirmed"), candidates, training.nominations)
-        examples, is_confirmed = _examples(sample, cues)
-    fitted = fit_linear(
-        examples, is_confirmed, prior, training.penalty, training.steps, training.learning_rate
-    )
-    return ToxicityModel(cues, *fitted)
+        return _fit(cues, *_examples(sample, cues), prior, training.fitting)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add a ``score`` from 0 to 1, from each row's whole text alone.
+    """Add a ``score`` from 0 to 1, from each row's whole text alone, whatever its id.
 
     A null or empty text has no cues, and scores like any other short text without them.
     """
     return documents.withColumn("score", per_text(documents, model.scores, pa.float64()))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold=THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below ``threshold``, unchanged and without a shuffle."""
     return documents.where(per_text(documents, model.scores, pa.float64()) < threshold)
 
 
+def _fit(
+    cues: np.ndarray, counts: SparseRows, confirmed: np.ndarray, prior: float, fitting: Fitting
+) -> ToxicityModel:
+    """The unlabelled texts that a first fit lets pass tell how often each cue occurs by chance."""
+    plain = _features(counts, np.zeros(len(cues) + 1))
+    weights, bias = fit_linear(plain, confirmed, prior, fitting)
+    totals = counts.transposed_times(~confirmed & (plain.times(weights) + bias < 0))
+    rates = totals / max(totals[-1], 1)
+    refitted = fit_linear(_features(counts, rates), confirmed, prior, fitting, (weights, bias))
+    return ToxicityModel(cues, rates, *refitted)
+
+
+def _family(rows: DataFrame) -> Column:
+    """A key that two texts share with a chance equal to the similarity of their shingles."""
+    return per_text(rows, least_shingle_hashes, pa.int64()).alias("family")
+
+
 def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every cue. A word and a stem of the same letters are two cues."""
     rows, hashes = [words.rows], [~words.hashes()]
@@ -117,8 +146,8 @@ def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
-def _features(texts: list[str], cues: np.ndarray) -> SparseRows:
-    """The square root of each cue's count and then the text's brevity, sorted by text."""
+def _counts(texts: list[str], cues: np.ndarray) -> SparseRows:
+    """How often each text has each cue and, in a last column, how many words. Sorted by text."""
     words = Words(texts)
     rows, hashes = _occurrences(words)
     columns = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
@@ -127,59 +156,72 @@ def _features(texts: list[str], cues: np.ndarray) -> SparseRows:
     cells = np.append(rows[known] * width + columns[known], last_cells)
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, width)
-    values = np.sqrt(counts)
-    values[columns == len(cues)] = np.log(_USUAL_WORDS / (np.diff(words.first) + 1))
-    return SparseRows(rows, columns, values, (len(texts), width))
+    counts[columns == len(cues)] = np.diff(words.first)
+    return SparseRows(rows, columns, counts, (len(texts), width))
+
+
+def _features(counts: SparseRows, chance_rates: np.ndarray) -> SparseRows:
+    """Under the square root, a count that is due to chance scatters alike at any length."""
+    last = counts.columns == counts.shape[1] - 1
+    n_words = counts.values[last]
+    expected = chance_rates[counts.columns] * n_words[counts.rows]
+    values = np.maximum(np.sqrt(counts.values) - np.sqrt(expected), 0)
+    values[last] = np.log(_USUAL_WORDS / (n_words + 1))
+    return counts._replace(values=values)
 
 
 def _count_cues(batches: Batches) -> Iterator[list]:
-    """How many texts of either kind have each cue, for a few hundred texts at a time."""
+    """How many texts of either kind have each cue, and a checksum of which confirmed ones do."""
     for batch in small_batches(batches, _COUNTING_BYTES):
         rows, hashes = _occurrences(Words(batch["text"].to_pylist()))
         coded = pa.array(hashes).dictionary_encode()
         cells = pc.unique(coded.indices.to_numpy().astype(np.int64) * len(batch) + rows)
         cues, rows = np.divmod(cells.to_numpy(), len(batch))
         confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)[rows]
-        kinds = (cues[confirmed], cues[~confirmed])
-        yield [coded.dictionary, *(np.bincount(k, minlength=len(coded.dictionary)) for k in kinds)]
+        marks = batch["family"].to_numpy()[rows] % 2**30
+        terms = (confirmed, ~confirmed, confirmed * marks)
+        yield [coded.dictionary, *(np.bincount(cues, term).astype(np.int64) for term in terms)]
 
 
 def _candidates(
     sample: DataFrame, confirmed_per_unlabelled: float, prior: float, training: ToxicityTraining
 ) -> np.ndarray:
-    """The cues that more confirmed texts have than chance explains, the strongest first."""
-    counts = map_batches(sample, _count_cues, _CUE_COUNT).groupBy("cue")
-    counts = counts.agg(F.sum("confirmed").alias("seen"), F.sum("unlabelled").alias("elsewhere"))
-    seen, expected = F.col("seen"), (F.col("elsewhere") + 1) * confirmed_per_unlabelled
+    """The cues that more confirmed texts have than chance explains, the strongest first.
+
+    Of cues that mark the very same confirmed texts, as a word and its stems may, one stands.
+    """
+    sums = (F.sum(name).alias(name) for name in _CUE_COUNT.names[1:])
+    counts = map_batches(sample, _count_cues, _CUE_COUNT).groupBy("cue").agg(*sums)
+    seen, expected = F.col("confirmed"), (F.col("unlabelled") + 1) * confirmed_per_unlabelled
     evidence = seen * F.log(seen / expected) - seen + expected
     precise = counts.where(prior * seen / expected > training.min_precision)
     strongest = precise.where(evidence > training.min_evidence).orderBy(evidence.desc(), "cue")
-    return np.array([row.cue for row in strongest.take(training.max_candidates)], np.int64)
+    standing = {}
+    for row in strongest.take(training.max_candidates):
+        standing.setdefault(row.checksum, row.cue)
+    return np.array([*standing.values()], np.int64)
 
 
 def _nominees(confirmed: DataFrame, candidates: np.ndarray, nominations: int) -> np.ndarray:
-    strongest = F.slice(_feature_column(confirmed, candidates)["column"], 1, nominations)
+    strongest = F.slice(_counts_column(confirmed, candidates)["column"], 1, nominations)
     columns = confirmed.select(F.explode(strongest).alias("column")).distinct().collect()
     return candidates[sorted(row.column for row in columns if row.column < len(candidates))]
 
 
-def _feature_column(rows: DataFrame, cues: np.ndarray) -> Column:
+def _counts_column(rows: DataFrame, cues: np.ndarray) -> Column:
     def entries(texts: list[str]) -> pa.Array:
-        features = _features(texts, cues)
-        cells = pa.StructArray.from_arrays(
-            [features.columns.astype(np.int32), features.values], type=_FEATURES.value_type
-        )
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(features.rows)), cells)
+        counts = _counts(texts, cues)
+        cells = pa.StructArray.from_arrays([counts.columns, counts.values], type=_COUNTS.value_type)
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(counts.rows)), cells)
 
-    return per_text(rows, entries, _FEATURES)
+    return per_text(rows, entries, _COUNTS)
 
 
 def _examples(sample: DataFrame, cues: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The sample's features and kinds, in an order that does not depend on its partitions."""
-    features = _feature_column(sample, cues).alias("features")
-    table = sample.select("confirmed", F.xxhash64("text").alias("hash"), features).toArrow()
-    table = table.sort_by([("confirmed", "ascending"), ("hash", "ascending")])
-    lists = table["features"].combine_chunks()
+    """The sample's counts and kinds, in an order that does not depend on its partitions."""
+    counted = sample.select("confirmed", "family", _counts_column(sample, cues).alias("counts"))
+    table = counted.toArrow().sort_by([("confirmed", "ascending"), ("family", "ascending")])
+    lists = table["counts"].combine_chunks()
     parts = (pc.list_parent_indices(lists), *lists.flatten().flatten())
     examples = SparseRows(*(part.to_numpy() for part in parts), (len(table), len(cues) + 1))
     return examples, table["confirmed"].to_numpy()

@@ -72,6 +72,19 @@ class Words:
         return scramble(polynomials * _powers(_INVERSE, len(self._codes))[starts])
 
 
+def least_shingle_hashes(texts: list[str], shingle_words: int = 5) -> np.ndarray:
+    """The MinHash of each text, over the up to ``shingle_words`` words that start at each word."""
+    words = Words(texts)
+    hashes = words.hashes()
+    shingles = hashes.copy()
+    for shift in range(1, shingle_words):
+        inside = words.rows[shift:] == words.rows[:-shift]
+        shingles[:-shift] = shingles[:-shift] * _BASE + hashes[shift:] * inside
+    least = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, words.rows, scramble(shingles).view(np.int64))
+    return least
+
+
 @cache
 def _folding() -> np.ndarray:
     """For each code point its lower case, or a space if it is not part of a word."""
