@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.models import features
+from botsieve.operators.joins import lookup
 from botsieve.operators.ordered import with_preceding
 from botsieve.session import materialize
 
@@ -84,5 +85,6 @@ def classify_addresses(events: DataFrame, labels: DataFrame, folder: str) -> Dat
 
 def train_opening_model(events: DataFrame, labels: DataFrame, path: str, length: int = 10) -> None:
     """Train and save a model that judges an address by its first ``length`` events alone."""
-    described = features.opening_features(features.openings(events, length), length)
+    labelled = lookup(events, labels.select("ip"), ["ip"], "left_semi")
+    described = features.opening_features(features.openings(labelled, length), length)
     Classifier.train(described, labels, path, list(features.OPENING))
