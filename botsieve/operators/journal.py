@@ -64,7 +64,7 @@ def outcome(
     """
     last = F.max(F.struct(*_ORDER, "cause", "added_time")).alias("last")
     latest = writes.groupBy("ip").agg(last).select("ip", "last.*")
-    current = entries.join(writes, "ip", "left_anti").unionByName(latest)
+    current = latest.unionByName(entries.join(writes, "ip", "left_anti"))
     if rule.expiry == Expiry.SWEEP:
         current = current.withColumn("checked", F.lit(span.last).cast("bigint"))
     else:
