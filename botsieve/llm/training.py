@@ -1,32 +1,41 @@
 """What the classifiers share: bounded samples to learn from, and an optimiser."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.llm.batches import whole_text
 from botsieve.operators.joins import lookup
-from botsieve.session import materialize
+from botsieve.operators.ordered import with_preceding
+from botsieve.sources.folders import Scratch, store
 
 _TICKETS = 2**62
+_TICKETS_PER_STRETCH = 128
 
 
 def sample_texts(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """``text`` and ``label`` of at most ``limit`` distinct texts for each non-null label.
 
     The texts with the lowest hashes win, so the sample is the same in every run, and a crowd of
-    copies has one chance. Only tickets likely to win are ranked, and only winners are shuffled.
+    copies has one chance. Only hashes likely to win are ranked, in many short stretches, and only
+    the winning texts are shuffled.
     """
     ticket = F.pmod(F.xxhash64("text"), _TICKETS).alias("ticket")
     texts = rows.select(whole_text().alias("text"), label).dropna().select("*", ticket)
-    tickets = materialize(texts.select(label, "ticket").distinct())
-    sizes = materialize(tickets.groupBy(label).count())
-    likely = lookup(tickets, sizes, [label], "inner").where(
-        F.col("ticket") / _TICKETS < (2 * limit + 100) / F.col("count")
-    )
-    rank = F.row_number().over(Window.partitionBy(label).orderBy("ticket"))
-    winners = materialize(likely.withColumn("rank", rank).where(F.col("rank") <= limit))
-    chosen = lookup(texts, winners.select(label, "ticket"), [label, "ticket"], "left_semi")
+    with Scratch(rows.sparkSession) as scratch:
+        tickets = scratch.keep(texts.select(label, "ticket").distinct())
+        sized = lookup(tickets, scratch.keep(tickets.groupBy(label).count()), [label], "inner")
+        expected_rank = F.col("ticket") / _TICKETS * F.col("count")
+        ranked = with_preceding(
+            sized.where(expected_rank < 2 * limit + _TICKETS_PER_STRETCH),
+            keys=[label],
+            segments=[F.floor(expected_rank / _TICKETS_PER_STRETCH)],
+            order=["ticket"],
+            sums={"rank": F.lit(1)},
+        )
+        winners = ranked.where(F.col("rank") < limit).groupBy(label)
+        bounds = store(winners.agg(F.max("ticket").alias("last_winner")), "sample-bounds")
+    chosen = lookup(texts, bounds, [label], "inner").where("ticket <= last_winner")
     return chosen.select("text", label).distinct()
 
 
