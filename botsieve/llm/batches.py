@@ -1,5 +1,6 @@
 """Running Python over texts in Arrow batches of bounded size."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -9,7 +10,7 @@ from typing import Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -21,6 +22,11 @@ Batches = Iterable[pa.RecordBatch]
 # Arrays with several bytes per character of this much text still fit a processor's cache.
 _SLICE_BYTES = 2**18
 
+# Spark's default sends tens of megabytes of text at a time, and both sides hold several copies
+# outside the heap. This applies unless the session's owner has chosen a size.
+_BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: str = "text") -> Column:
     """The column as valid UTF-8, and empty where it is null."""
@@ -50,10 +56,11 @@ def per_text(
     rows: DataFrame, function: Callable[[list[str]], Iterable], kind: pa.DataType, column="text"
 ) -> Column:
     """The column of values that ``function`` gives, one for each text of a list."""
-    ship_library(rows.sparkSession)
+    operator = _new_operator(rows.sparkSession)
 
     @F.arrow_udf(from_arrow_type(kind))
     def apply(texts: pa.Array) -> pa.Array:
+        _take_over_worker(operator)
         parts = [pa.array(function(texts[part].to_pylist()), kind) for part in text_slices(texts)]
         return pa.chunked_array(parts, kind).combine_chunks()
 
@@ -64,9 +71,10 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[list]], schema: pa.Schema
 ) -> DataFrame:
     """The rows that ``function`` yields, as lists of columns, for each partition's batches."""
-    ship_library(rows.sparkSession)
+    operator = _new_operator(rows.sparkSession)
 
     def apply(batches: Batches) -> Batches:
+        _take_over_worker(operator)
         return (pa.record_batch(columns, schema=schema) for columns in function(batches))
 
     return rows.mapInArrow(apply, from_arrow_schema(schema))
@@ -107,3 +115,23 @@ class PerWorker(Generic[Built]):
 @lru_cache(maxsize=1)
 def _built(recipe: PerWorker[Built]) -> Built:
     return recipe.build()
+
+
+@lru_cache(maxsize=1)
+def _take_over_worker(operator: uuid.UUID) -> None:
+    """Free what the worker's previous operator left behind. The cache runs this once per change.
+
+    On the system's allocator, Arrow and numpy reuse each other's memory and can give it back.
+    """
+    _built.cache_clear()
+    gc.collect()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+
+
+def _new_operator(spark: SparkSession) -> uuid.UUID:
+    """The batch size applies when a result is computed, so it is set for the whole session."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    return uuid.uuid4()

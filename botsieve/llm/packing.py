@@ -25,7 +25,7 @@ from botsieve.llm.batches import (
     small_batches,
 )
 from botsieve.llm.encoding import DocumentEncoder
-from botsieve.llm.word_memo import BATCH_BYTES
+from botsieve.llm.word_memo import BYTES_PER_CALL
 from botsieve.shipping import ship_library
 from botsieve.sources.folders import store
 
@@ -55,7 +55,7 @@ def cut_documents(
     encoders = DocumentEncoder.per_worker(tokenizer_path, end_id)
 
     def cut(batches: Batches) -> Iterator[list]:
-        for batch in small_batches(batches, BATCH_BYTES):
+        for batch in small_batches(batches, BYTES_PER_CALL):
             ids, offsets = encoders.get().encode(batch["text"])
             totals = np.diff(offsets)
             counts = -(-totals // capacity)

@@ -27,7 +27,7 @@ from botsieve.llm.batches import (
     offsets_of,
     small_batches,
 )
-from botsieve.llm.word_memo import BATCH_BYTES, WordMemo, stay_whole
+from botsieve.llm.word_memo import BYTES_PER_CALL, WordMemo, stay_whole
 
 _SPACE_SIGN = "\u2581"
 # A private-use character, which is in no vocabulary and so merges with nothing.
@@ -49,7 +49,7 @@ def prefix_token_counts(documents: DataFrame, model_path: str) -> DataFrame:
     counters = PerWorker(partial(PrefixCounter, Path(model_path).read_bytes()))
 
     def count(batches: Batches) -> Iterator[list]:
-        for batch in small_batches(batches, BATCH_BYTES):
+        for batch in small_batches(batches, BYTES_PER_CALL):
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             yield [batch["doc_id"], n_bytes, counters.get().count(batch["text"])]
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.batches import Batches, binaries, ids_and_texts, map_batches, small_batches
 from botsieve.llm.encoding import DocumentEncoder
-from botsieve.llm.word_memo import BATCH_BYTES
+from botsieve.llm.word_memo import BYTES_PER_CALL
 from botsieve.operators.ordered import with_preceding
 from botsieve.session import shuffle_partitions
 from botsieve.sources.folders import Folder, OwnFolder, Scratch
@@ -58,16 +58,16 @@ def write_token_files(
     spark = documents.sparkSession
     files = OwnFolder(spark, path).child("shards")
     files.create()
-    uri = files.uri
+    url = files.url
     encoders = DocumentEncoder.per_worker(tokenizer_path, end_id)
 
     def write(batches: Batches) -> Iterator[list]:
-        batches = small_batches(batches, BATCH_BYTES)
+        batches = small_batches(batches, BYTES_PER_CALL)
         if (first := next(batches, None)) is None:
             return
         encoder, shard = encoders.get(), TaskContext.get().partitionId()
         name = f"shard-{shard:06}-{uuid.uuid4().hex}.arrows"
-        system, folder = _file_system(uri)
+        system, folder = FileSystem.from_uri(url)
         with system.open_output_stream(f"{folder}/{name}") as file:
             writer = _ShardWriter(file, encoder.dtype, sequence_length)
             for batch in chain([first], batches):
@@ -96,10 +96,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     little-endian unsigned 32-bit integers.
     """
     manifest = spark.read.parquet(f"{path}/manifest")
-    uri = Folder(spark, f"{path}/shards").uri
+    url = Folder(spark, f"{path}/shards").url
 
     def read(batches: Batches) -> Iterator[list]:
-        system, folder = _file_system(uri)
+        system, folder = FileSystem.from_uri(url)
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_stream(f"{folder}/{shard['file']}") as file:
                 yield from _documents(pa.ipc.open_stream(file), shard["first_token"])
@@ -124,11 +124,6 @@ class MappedShard:
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop and Arrow name the same object store differently."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 class _ShardWriter:
     """Cuts documents into record batches that, but for the last, have equally many sequences."""
 

@@ -24,7 +24,6 @@ THRESHOLD = 0.7
 
 _STEM_LENGTHS = range(3, 9)
 _USUAL_WORDS = 250
-_COUNTING_BYTES = 2**20
 
 _CUE_COUNT = pa.schema(dict.fromkeys(["cue", "confirmed", "unlabelled", "checksum"], pa.int64()))
 _COUNTS = pa.list_(pa.struct({"column": pa.int64(), "count": pa.int64()}))
@@ -172,7 +171,7 @@ def _features(counts: SparseRows, chance_rates: np.ndarray) -> SparseRows:
 
 def _count_cues(batches: Batches) -> Iterator[list]:
     """How many texts of either kind have each cue, and a checksum of which confirmed ones do."""
-    for batch in small_batches(batches, _COUNTING_BYTES):
+    for batch in small_batches(batches):
         rows, hashes = _occurrences(Words(batch["text"].to_pylist()))
         coded = pa.array(hashes).dictionary_encode()
         cells = pc.unique(coded.indices.to_numpy().astype(np.int64) * len(batch) + rows)

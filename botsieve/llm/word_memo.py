@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 
 from botsieve.llm.batches import binaries, flat_bytes
 
-# Every batch searches the whole memo, so batches should not be much smaller than this.
-BATCH_BYTES = 4 * 2**20
+# Every call searches the whole memo, so it should get up to this much text.
+BYTES_PER_CALL = 5 * 2**20
 
-_MEMO_BYTES = 40 * 2**20
+_MEMO_BYTES = 28 * 2**20
 _WORDS_PER_CALL = 4096
 
 # The last byte but one of the white space characters beyond ASCII, in UTF-8.
