@@ -1,10 +1,12 @@
 """Removing runs of lines that repeat anywhere in a corpus, by content-defined chunking.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. The boundaries
-inside a shared passage therefore fall on the same lines wherever the passage stands. See
-Muthitacharoen, Chen and Mazieres, "A Low-bandwidth Network File System", SOSP 2001.
+A rolling hash over the hashes of the last few lines decides which lines are boundaries, and a chunk
+runs from one boundary through the next. Inside a shared passage they fall on the same lines
+wherever the passage stands. See Muthitacharoen, Chen and Mazieres, "A Low-bandwidth Network File
+System", SOSP 2001.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,38 +29,49 @@ _CHUNKS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "hash": p
 
 @dataclass(frozen=True)
 class Chunker:
-    """Where chunks of lines end.
-
-    The hash covers ``window_lines`` lines and offers a boundary after one line in ``spacing``. It
-    is taken once the chunk has ``min_lines`` lines, and ``max_lines`` force one. Blank lines are
-    neither hashed nor counted. ``hash_bits`` bits of a chunk's own hash nominate copies.
+    """Which lines are boundaries, and the chunks between them.
+
+    The hash covers ``window_lines`` lines. It picks a line with a chance of its length over
+    ``spacing_bytes``, so chunks hold many lines of a list but few paragraphs. A text's first and
+    last lines are boundaries, and ``max_lines`` force one. A boundary belongs to the chunks on both
+    sides, so a shared passage is covered from its first boundary to its last, whatever surrounds
+    it. A line of over ``passage_words`` words is an unwrapped passage, and a chunk by itself too.
+    Blank lines are neither hashed nor counted. ``hash_bits`` of a chunk's hash nominate copies.
     """
 
     window_lines: int = 2
-    spacing: int = 2
-    min_lines: int = 2
+    spacing_bytes: int = 128
     max_lines: int = 32
+    passage_words: int = 50
     hash_bits: int = 63
 
     def chunks(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """The byte range and the hash of each chunk, without the line feed after it."""
+        """The byte range and the hash of each chunk, in order, without the line feed after it."""
         data = text.encode()
+        end = len(data.rstrip())
+        opening = count = 0
+        for start, line, rolling in self._rolled_lines(data):
+            stop, count = start + len(line), count + 1
+            is_passage = len(line.split(maxsplit=self.passage_words)) > self.passage_words
+            picked = rolling % self.spacing_bytes < len(line)
+            if picked or is_passage or count in (1, self.max_lines) or stop >= end:
+                if count > 1:
+                    yield opening, stop, self._hash(data[opening:stop])
+                if is_passage:
+                    yield start, stop, self._hash(line)
+                opening, count = start, 1
+
+    def _rolled_lines(self, data: bytes) -> Iterator[tuple[int, bytes, int]]:
+        """Each line that is not blank, after its position and before the hash of its window."""
         leaving = pow(_BASE, self.window_lines, _MODULUS)
-        hashes = [0] * self.window_lines
-        rolling = position = start = stop = count = 0
+        window = deque([0] * self.window_lines)
+        rolling = position = 0
         for line in data.split(b"\n"):
             if line.strip():
-                hashes.append(xxh3_64_intdigest(line))
-                oldest = hashes[-1 - self.window_lines]
-                rolling = (rolling * _BASE + hashes[-1] - oldest * leaving) % _MODULUS
-                start, stop, count = start if count else position, position + len(line), count + 1
-                offered = count >= self.min_lines and rolling % self.spacing == 0
-                if offered or count == self.max_lines:
-                    yield start, stop, self._hash(data[start:stop])
-                    count = 0
+                window.append(xxh3_64_intdigest(line))
+                rolling = (rolling * _BASE + window[-1] - window.popleft() * leaving) % _MODULUS
+                yield position, line, rolling
             position += len(line) + 1
-        if count >= self.min_lines:
-            yield start, stop, self._hash(data[start:stop])
 
     def _hash(self, chunk: bytes) -> int:
         return xxh3_64_intdigest(chunk) >> (64 - self.hash_bits)
@@ -68,9 +81,10 @@ def remove_repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -
     """``doc_id, text, removed_chunks, removed_bytes`` for every row.
 
     Of chunks with the same bytes, the first in order of id and position stays, and the others go
-    with their line feed. Hashes only nominate chunks, so a collision removes nothing. A single
-    repeated line is left alone. A null text comes back empty, and so does one that is all copies.
-    Null ids come first. Rows that repeat both id and text are one document and get one result.
+    with their line feed. Hashes only nominate chunks, so a collision removes nothing, and every
+    line stays at least once. A single short line that repeats is left alone. A null text comes back
+    empty, and so does one that is all copies. Null ids come first. Rows that repeat both id and
+    text are one document and get one result.
     """
     texts = documents.select(row_key().alias("row_key"), whole_text().alias("text"))
     chunks = per_text(texts, lambda batch: [[*chunker.chunks(text)] for text in batch], _CHUNKS)
@@ -112,7 +126,7 @@ def _first_places(contents: DataFrame, suspects: DataFrame) -> DataFrame:
 
 
 def _other_lines() -> Column:
-    """The lines of ``data`` outside the sorted ``spans``."""
+    """The lines of ``data`` outside the sorted ``spans``, of which neighbours may overlap."""
     starts = F.array_prepend(F.transform("spans", lambda span: span.stop + 1), 0)
     stops = F.array_append(F.transform("spans", lambda span: span.start - 1), F.length("data"))
     gaps = F.zip_with(

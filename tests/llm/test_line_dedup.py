@@ -56,6 +56,29 @@ def test_boundaries_survive_any_shift():
         assert inner <= set(chunk_texts([*own_lines(shift, shift), *PASSAGE, "the end"]))
 
 
+def test_a_passage_of_few_paragraphs_goes_whole_and_takes_nothing_with_it(spark):
+    passages = [[prose((size, n), 60 // size + 25) for n in range(size)] for size in range(1, 6)]
+    rows, expected = [], []
+    for n in range(60):
+        before, after, passage = own_lines(n, n % 7), own_lines(-n - 1, n % 3), passages[n % 5]
+        rows.append((n, "\n".join([*before, *passage, *after])))
+        expected.append(rows[-1] if n < 5 else (n, "\n".join([*before, *after])))
+    assert_rows(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+def test_a_single_line_goes_only_if_it_is_a_passage(spark):
+    lines = [prose("short", 50), prose("long", 51)]
+    cleaned = remove_repeated_chunks(documents(spark, list(enumerate(lines * 2))))
+    assert_rows(cleaned.select("doc_id", "text"), enumerate([*lines, lines[0], ""]))
+
+
+def test_every_line_stays_at_least_once(spark):
+    draw, lines = random.Random(1), [prose(n, 1 + 7 * n) for n in range(10)]
+    rows = [(n, "\n".join(draw.choices(lines, k=12))) for n in range(50)]
+    cleaned = rows_of(remove_repeated_chunks(documents(spark, rows)).select("text"))
+    assert {line for (text,) in cleaned for line in text.splitlines()} == set(lines)
+
+
 def test_chunks_have_several_lines_but_not_too_many():
     for lines in (PASSAGE, *([f"line {n}"] * 200 for n in range(6))):
         sizes = [chunk.count(b"\n") + 1 for chunk in chunk_texts(lines)]
