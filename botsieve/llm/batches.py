@@ -1,6 +1,7 @@
 """Running Python over texts in Arrow batches of bounded size."""
 
 import gc
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from botsieve.session import shuffle_partitions
 from botsieve.shipping import ship_library
 
 Built = TypeVar("Built")
@@ -37,6 +39,11 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def parts_for(rows: DataFrame, rows_per_part: int) -> int:
+    """How many parts of about that size hold the rows, but no fewer than a shuffle has tasks."""
+    return max(shuffle_partitions(rows), math.ceil(rows.count() / rows_per_part))
+
+
 def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold at most ``limit`` bytes, or else one whole text."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())

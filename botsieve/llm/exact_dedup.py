@@ -2,11 +2,12 @@
 
 import hashlib
 from string import ascii_lowercase, ascii_uppercase
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.llm.batches import whole_text
+from botsieve.llm.batches import parts_for, whole_text
 from botsieve.llm.survivors import row_key
 from botsieve.operators.joins import lookup
 from botsieve.sources.folders import Folder, Scratch, store
@@ -37,6 +38,11 @@ class DigestIndex:
             location=files.uri,
         )
 
+    @classmethod
+    def sized_for(cls, documents: DataFrame, path: str, per_bucket: int = 4_000_000) -> Self:
+        """A new index with a bucket for at least every ``per_bucket`` of the documents."""
+        return cls(documents.sparkSession, path, parts_for(documents, per_bucket))
+
     def entries(self) -> DataFrame:
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)

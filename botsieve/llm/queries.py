@@ -101,8 +101,9 @@ FROM hashed WINDOW copies AS (PARTITION BY text_sha256)
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new digest index in two loads, and name the copy that stays for every document."""
-    index = DigestIndex(spark, new_folder(spark, "digest-index"))
-    return deduplicate(read_corpus_table(spark, data_dir), index, loads=2).drop("row_key")
+    documents = read_corpus_table(spark, data_dir)
+    index = DigestIndex.sized_for(documents, new_folder(spark, "digest-index"))
+    return deduplicate(documents, index, loads=2).drop("row_key")
 
 
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.llm.batches import Batches, binaries, ids_and_texts, map_batches, small_batches
+from botsieve.llm.batches import (
+    Batches,
+    binaries,
+    ids_and_texts,
+    map_batches,
+    parts_for,
+    small_batches,
+)
 from botsieve.llm.encoding import DocumentEncoder
 from botsieve.llm.word_memo import BYTES_PER_CALL
 from botsieve.operators.ordered import with_preceding
-from botsieve.session import shuffle_partitions
 from botsieve.sources.folders import Folder, OwnFolder, Scratch
 
 _TOKENS_PER_BATCH = 2**19
@@ -46,10 +52,11 @@ def write_token_files(
     end_id: int,
     sequence_length: int = 2048,
     shards: int | None = None,
+    documents_per_shard: int = 250_000,
 ) -> None:
     """Write the ids of all texts, each closed by ``end_id``, to a new folder in order of id.
 
-    The ids are cut into about ``shards`` ranges, by default the session's shuffle partitions, and
+    The ids are cut into about ``shards`` ranges, by default enough for ``documents_per_shard``, and
     a task streams each range to its file. Every attempt writes under a name of its own, and the
     manifest lists only attempts that Spark committed, so a lost executor leaves nothing that is
     read. A null or empty text is the end id alone. Null ids come first, equal ids are ordered by
@@ -76,7 +83,7 @@ def write_token_files(
         yield [[shard], [name], [writer.n_tokens], [-(-writer.n_tokens // sequence_length)]]
 
     ranges = ids_and_texts(documents).repartitionByRange(
-        shards or shuffle_partitions(documents), "doc_id"
+        shards or parts_for(documents, documents_per_shard), "doc_id"
     )
     with Scratch(spark) as scratch:
         manifest = with_preceding(
@@ -93,7 +100,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents as ``doc_id, start, n_tokens, token_ids``.
 
     ``start`` counts the ids of all earlier documents, and ``token_ids`` holds a document's own as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers. Each shard is read by a task of its own.
     """
     manifest = spark.read.parquet(f"{path}/manifest")
     url = Folder(spark, f"{path}/shards").url
@@ -104,7 +111,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             with system.open_input_stream(f"{folder}/{shard['file']}") as file:
                 yield from _documents(pa.ipc.open_stream(file), shard["first_token"])
 
-    return map_batches(manifest.repartition(shuffle_partitions(manifest)), read, _DOCUMENT)
+    shards = manifest.repartitionByRange(max(1, manifest.count()), "shard")
+    return map_batches(shards, read, _DOCUMENT)
 
 
 class MappedShard:

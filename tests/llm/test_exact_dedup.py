@@ -67,3 +67,12 @@ def test_a_load_is_merged_with_sorted_buckets_that_are_not_shuffled(spark, tmp_p
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert "Exchange" not in plan[plan.index("Range") :]
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_larger_corpus_gets_more_buckets_and_the_same_decisions(spark, tmp_path):
+    corpus = documents(spark, odd_rows())
+    index = DigestIndex.sized_for(corpus, f"{tmp_path}/large", per_bucket=5)
+    assert index.buckets == -(-len(odd_rows()) // 5)
+    assert DigestIndex(spark, f"{tmp_path}/large").buckets == index.buckets
+    assert DigestIndex.sized_for(documents(spark, []), f"{tmp_path}/empty").buckets < index.buckets
+    assert_rows(deduplicate(corpus, index).drop("row_key"), expected_rows(odd_rows()))

@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from botsieve.llm import queries
 from botsieve.llm.encoding import tokenizer_file
@@ -34,6 +35,14 @@ def test_odd_rows_come_back_exactly(spark, tmp_path, length, shards):
     assert_rows(stored, in_order(odd_rows(), as_bytes))
 
 
+def test_a_larger_corpus_gets_more_shards_and_a_task_to_read_each(spark, tmp_path):
+    rows = [(n, prose(n, 5)) for n in range(120)]
+    stored = write(spark, rows, tmp_path / "tokens", documents_per_shard=10)
+    assert len(list(tmp_path.rglob("*.arrows"))) == 12
+    assert_rows(stored.groupBy(F.spark_partition_id()).count().select("count"), [(10,)] * 12)
+    assert_rows(stored, in_order(rows, as_bytes))
+
+
 def test_an_empty_table_gives_no_files_and_a_used_folder_is_refused(spark, tmp_path):
     assert_rows(write(spark, [], tmp_path / "tokens"), [])
     with pytest.raises(FileExistsError):
