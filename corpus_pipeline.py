@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the one with the largest id."""
-    index = DigestIndex(spark, new_folder(spark, "digest-index"))
+    index = DigestIndex.sized_for(docs, new_folder(spark, "digest-index"))
     return survivors(docs, deduplicate(docs, index))
 
 
