@@ -3,7 +3,8 @@
 A rolling hash over the hashes of the last few lines decides which lines are boundaries, and a chunk
 runs from one boundary through the next. Inside a shared passage they fall on the same lines
 wherever the passage stands. See Muthitacharoen, Chen and Mazieres, "A Low-bandwidth Network File
-System", SOSP 2001.
+System", SOSP 2001. Boundaries can miss a passage or its ends, so the shortest passages that start
+and end at each line are chunks as well.
 """
 
 from collections import deque
@@ -35,7 +36,9 @@ class Chunker:
     ``spacing_bytes``, so chunks hold many lines of a list but few paragraphs. A text's first and
     last lines are boundaries, and ``max_lines`` force one. A boundary belongs to the chunks on both
     sides, so a shared passage is covered from its first boundary to its last, whatever surrounds
-    it. A line of over ``passage_words`` words is an unwrapped passage, and a chunk by itself too.
+    it. A passage is a run of one or more lines with over ``passage_words`` words. The shortest
+    one from each line and the shortest one up to it are chunks too, however many lines they take.
+    These cover every passage from its first line to its last, wherever the boundaries fall.
     Blank lines are neither hashed nor counted. ``hash_bits`` of a chunk's hash nominate copies.
     """
 
@@ -46,20 +49,31 @@ class Chunker:
     hash_bits: int = 63
 
     def chunks(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """The byte range and the hash of each chunk, in order, without the line feed after it."""
+        """Each chunk's byte range, without the line feed after it, and hash, in order of ends."""
         data = text.encode()
         end = len(data.rstrip())
-        opening = count = 0
+        opening = count = total = 0
+        # The lines that start no passage yet, each with the number of words before it.
+        waiting: deque[tuple[int, int]] = deque()
+        nearest = None
         for start, line, rolling in self._rolled_lines(data):
             stop, count = start + len(line), count + 1
-            is_passage = len(line.split(maxsplit=self.passage_words)) > self.passage_words
+            words = len(line.split(maxsplit=self.passage_words))
+            waiting.append((start, total))
+            total += words
+            starts = set()
+            while waiting and total - waiting[0][1] > self.passage_words:
+                nearest, _ = waiting.popleft()
+                starts.add(nearest)
+            if nearest is not None:
+                starts.add(nearest)
             picked = rolling % self.spacing_bytes < len(line)
-            if picked or is_passage or count in (1, self.max_lines) or stop >= end:
+            if picked or words > self.passage_words or count in (1, self.max_lines) or stop >= end:
                 if count > 1:
-                    yield opening, stop, self._hash(data[opening:stop])
-                if is_passage:
-                    yield start, stop, self._hash(line)
+                    starts.add(opening)
                 opening, count = start, 1
+            for first in sorted(starts):
+                yield first, stop, self._hash(data[first:stop])
 
     def _rolled_lines(self, data: bytes) -> Iterator[tuple[int, bytes, int]]:
         """Each line that is not blank, after its position and before the hash of its window."""
@@ -84,7 +98,7 @@ def remove_repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -
     with their line feed. Hashes only nominate chunks, so a collision removes nothing, and every
     line stays at least once. A single short line that repeats is left alone. A null text comes back
     empty, and so does one that is all copies. Null ids come first. Rows that repeat both id and
-    text are one document and get one result.
+    text are one document and get one result. Chunks overlap, and ``removed_chunks`` counts each.
     """
     texts = documents.select(row_key().alias("row_key"), whole_text().alias("text"))
     chunks = per_text(texts, lambda batch: [[*chunker.chunks(text)] for text in batch], _CHUNKS)
@@ -94,7 +108,7 @@ def remove_repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -
         repeated = scratch.keep(found.groupBy("hash").count().where("count > 1").select("hash"))
         suspects = scratch.keep(_spans_by_row(lookup(found, repeated, ["hash"], "left_semi")))
         places = suspects.select("row_key", F.inline("spans"))
-        copies = places.join(_first_places(contents, suspects), ["row_key", "start"], "left_anti")
+        copies = places.join(_first_places(contents, suspects), places.columns, "left_anti")
         removals = store(_spans_by_row(copies), "repeated-chunks")
     marked = contents.join(broadcast_if_small(removals), "row_key", "left")
     cleaned = F.nvl2("spans", _other_lines(), F.col("data").cast("string"))
@@ -122,12 +136,15 @@ def _first_places(contents: DataFrame, suspects: DataFrame) -> DataFrame:
         "spans", lambda span: span.withField("bytes", _data_between(span.start, span.stop))
     )
     groups = marked.select("row_key", F.inline(chunks)).groupBy("bytes")
-    return groups.agg(F.min(F.struct("row_key", "start")).alias("first")).select("first.*")
+    return groups.agg(F.min(F.struct("row_key", "start", "stop")).alias("first")).select("first.*")
 
 
 def _other_lines() -> Column:
-    """The lines of ``data`` outside the sorted ``spans``, of which neighbours may overlap."""
-    starts = F.array_prepend(F.transform("spans", lambda span: span.stop + 1), 0)
+    """The lines of ``data`` outside the sorted ``spans``, which may overlap or hold each other.
+
+    With their ends sorted on their own, the spans cover the same bytes and none holds another.
+    """
+    starts = F.array_prepend(F.sort_array(F.transform("spans", lambda span: span.stop + 1)), 0)
     stops = F.array_append(F.transform("spans", lambda span: span.start - 1), F.length("data"))
     gaps = F.zip_with(
         starts,

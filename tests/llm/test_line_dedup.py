@@ -66,6 +66,20 @@ def test_a_passage_of_few_paragraphs_goes_whole_and_takes_nothing_with_it(spark)
     assert_rows(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("widths", [[1], range(6, 13), [2, 12, 45, 60]])
+def test_every_later_copy_of_a_passage_goes_whole_however_it_is_wrapped(spark, widths):
+    draw, rows, expected = random.Random(2), [], []
+    for n in range(100):
+        passage = []
+        while len(" ".join(passage).split()) <= 50 + n % 10:
+            passage.append(f"{n}{prose((n, len(passage), 'shared'), draw.choice(widths))}")
+        for doc_id in range(3 * n, 3 * n + 3):
+            before, after = own_lines(doc_id, doc_id % 7), own_lines(-doc_id - 1, doc_id % 4)
+            rows.append((doc_id, "\n".join([*before, *passage, *after])))
+            expected.append((doc_id, "\n".join([*before, *after])) if doc_id % 3 else rows[-1])
+    assert_rows(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_a_single_line_goes_only_if_it_is_a_passage(spark):
     lines = [prose("short", 50), prose("long", 51)]
     cleaned = remove_repeated_chunks(documents(spark, list(enumerate(lines * 2))))
