@@ -1,9 +1,10 @@
 """Finding passages of a benchmark inside training documents.
 
 For every length that an item has, a window of that many words slides over each document, one word
-at a time. Its SimHash is the majority of each bit of the words' hashes. A multi-index search
-returns every item of that length within the Hamming radius, and the exact weighted similarity of
-the two sets of shingles decides. Case, spacing and punctuation play no part.
+at a time. An index of shingles returns every window that can be similar enough to an item, and the
+exact weighted similarity of the two sets of shingles decides. Case, spacing and punctuation play no
+part. On request, windows are nominated by a multi-index search for their SimHash instead, which is
+the majority of each bit of the words' hashes.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.batches import PerWorker, per_text, whole_text
 from botsieve.llm.hamming_index import HammingIndex
+from botsieve.llm.shingle_index import ShingleIndex
 from botsieve.llm.survivors import unused_name
 from botsieve.llm.words import Words, bits_of, from_bits
 from botsieve.sources.folders import store
@@ -36,12 +38,13 @@ _LEAKS = pa.list_(
 class LeakSearch:
     """When a window counts as a copy of an item.
 
-    A window with the item's very words is always found. An edited one is found if its fingerprint
-    stays within ``radius`` bits; one word changed in fifty moves about four. A benchmark beyond
-    ``share_bytes`` is searched in shares of about that size, one pass over the corpus each.
+    Every window that shares a shingle with the item and reaches ``min_similarity`` is found. Giving
+    a ``radius`` also demands a fingerprint within that many bits, which loses some edited copies:
+    no similarity bounds that distance. A benchmark beyond ``share_bytes`` is searched in shares of
+    about that size, one pass over the corpus each.
     """
 
-    radius: int = 7
+    radius: int | None = None
     shingle_words: int = 5
     min_similarity: float = 0.8
     share_bytes: int = 4 * 2**20
@@ -102,21 +105,20 @@ def _weight(shingles: Iterable[tuple[str, ...]]) -> int:
 
 
 class BenchmarkIndex:
-    """The fingerprints of benchmark items, indexed by the items' lengths."""
+    """Benchmark items, with the indexes that nominate the windows to compare with them."""
 
     def __init__(self, item_ids: list[int], texts: list[str], search: LeakSearch):
         self._item_ids = item_ids
         self._search = search
         self._words = Words(texts)
-        self._sizes = np.diff(self._words.first)
-        hashes, first = self._words.hashes(), self._words.first
-        fingerprints = _whole_fingerprints(hashes, first, np.arange(len(texts)))
-        self._all = HammingIndex(fingerprints, search.radius)
-        self._by_size = {}
-        for size in sorted(set(self._sizes.tolist()) - {0}):
-            items = np.flatnonzero(self._sizes == size)
-            self._by_size[size] = items.tolist(), HammingIndex(fingerprints[items], search.radius)
-        self._longest = max(self._by_size, default=0)
+        if search.radius is None:
+            widths = np.minimum(np.diff(self._words.first), search.shingle_words)
+            self._indexes = [
+                ShingleIndex(self._words, widths == width, width, search.min_similarity)
+                for width in set(widths.tolist()) - {0}
+            ]
+        else:
+            self._indexes = [_FingerprintIndex(self._words, search.radius)]
 
     def leaks(self, texts: list[str]) -> list[list[tuple[int, int, float]]]:
         words = Words(texts)
@@ -134,8 +136,25 @@ class BenchmarkIndex:
         return [list(found.values()) for found in best]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The windows ``(start, stop, item)`` whose fingerprints are within the radius."""
         hashes = words.hashes()
+        return chain.from_iterable(index.search(words, hashes) for index in self._indexes)
+
+
+class _FingerprintIndex:
+    """The fingerprints of benchmark items, indexed by the items' lengths."""
+
+    def __init__(self, words: Words, radius: int):
+        self._sizes = np.diff(words.first)
+        fingerprints = _whole_fingerprints(words.hashes(), words.first, np.arange(len(self._sizes)))
+        self._all = HammingIndex(fingerprints, radius)
+        self._by_size = {}
+        for size in sorted(set(self._sizes.tolist()) - {0}):
+            items = np.flatnonzero(self._sizes == size)
+            self._by_size[size] = items.tolist(), HammingIndex(fingerprints[items], radius)
+        self._longest = max(self._by_size, default=0)
+
+    def search(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The windows ``(start, stop, item)`` whose fingerprints are within the radius."""
         for size, base, fingerprints in window_fingerprints(hashes, list(self._by_size)):
             items, index = self._by_size[size]
             for window, stored in index.search(fingerprints):

@@ -69,6 +69,42 @@ def test_the_search_equals_trying_every_window(radius):
     assert [sorted(leaks) for leaks in found] == expected
 
 
+def leaks_by_similarity_alone(text, items, search):
+    words = words_of(text)
+    for item_id, item in items:
+        wanted = words_of(item)
+        scores = [
+            weighted_similarity(words[start : start + len(wanted)], wanted, search.shingle_words)
+            for start in range(max(1, len(words) - len(wanted) + 1))
+        ]
+        if max(scores) >= search.min_similarity:
+            yield item_id, scores.index(max(scores)), max(scores)
+
+
+def assert_nothing_similar_is_missed(texts, items, search):
+    found = BenchmarkIndex(*zip(*items, strict=True), search).leaks(texts)
+    expected = [list(leaks_by_similarity_alone(text, items, search)) for text in texts]
+    assert any(expected)
+    assert [sorted(leaks) for leaks in found] == expected
+
+
+@pytest.mark.parametrize(("size", "lost"), [(15, 1), (25, 2), (35, 3), (40, 3)])
+def test_a_copy_that_lacks_an_end_is_found_whatever_its_fingerprint(size, lost):
+    items, texts = [(n, prose((size, n), size)) for n in range(20)], []
+    for n, item in items:
+        copy = " ".join(item.split()[lost:] if n % 2 else item.split()[:-lost])
+        texts += [copy, f"{prose(n, 6)} {copy} {prose(-n, 6)}"]
+    assert_nothing_similar_is_missed(texts, items, LeakSearch())
+
+
+@pytest.mark.parametrize(("shingle_words", "least"), [(1, 0.8), (2, 0.5), (5, 0.2), (5, 1)])
+def test_short_and_repetitive_texts_are_searched_exactly(shingle_words, least):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(["a", "bb", "cccc"], k=n % 30)) for n in range(90)]
+    search = LeakSearch(shingle_words=shingle_words, min_similarity=least)
+    assert_nothing_similar_is_missed(texts, list(enumerate(texts[:20])), search)
+
+
 @pytest.mark.parametrize("share_bytes", [10**6, 1500])
 def test_odd_rows_and_a_benchmark_in_shares(spark, share_bytes):
     shouted = "!! ".join(ITEMS[3][1].upper().split())
