@@ -20,13 +20,15 @@ from botsieve.llm.markup import Line, strip_markup
 class LineBlocks:
     """How many lines make a block, and how high a block must rise to be a surge.
 
-    A surge reaches ``surge_chars`` characters and ``surge_share`` of the page's fullest block.
-    That block is always a surge, so even the shortest article is found.
+    A surge reaches ``surge_chars`` characters and ``surge_share`` of the page's fullest block, but
+    ``ample_chars`` are enough beside any block. The fullest is always a surge, so even the shortest
+    article is found. Text that the page marks as its main content needs no surge.
     """
 
     block_lines: int = 3
     surge_chars: int = 120
     surge_share: float = 0.4
+    ample_chars: int = 300
 
     def main_text(self, html: str) -> str:
         lines = strip_markup(html, wide_gap=self.block_lines)
@@ -42,11 +44,12 @@ class LineBlocks:
         """The ranges of lines from the foot of each surge to the last text before its dive."""
         blocks = self.distribution(lines)
         fullest = max(blocks, default=0)
-        surge = min(fullest, max(self.surge_chars, self.surge_share * fullest))
+        relative = min(self.surge_share * fullest, self.ample_chars)
+        surge = min(fullest, max(self.surge_chars, relative))
         spans = []
         for raised, run in groupby(range(len(blocks)), key=lambda end: blocks[end] > 0):
             filled = [end for end in run if lines[end].length]
-            if raised and max(blocks[end] for end in filled) >= surge:
+            if raised and any(lines[end].main or blocks[end] >= surge for end in filled):
                 spans.append((filled[0], filled[-1] + 1))
         return spans
 

@@ -45,10 +45,14 @@ _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:site|page|top)[-_]?)?header(?!\S)")
 
 
 class Line(NamedTuple):
-    """A block of text, and the ``length`` that it adds to the distribution."""
+    """A block of text, and the ``length`` that it adds to the distribution.
+
+    ``main`` says that it stands in the page's main element, and in no article of its own.
+    """
 
     text: str = ""
     length: int = 0
+    main: bool = False
 
 
 class _Region(IntEnum):
@@ -168,7 +172,8 @@ class _Page:
         if text := " ".join("".join(self._parts).split()):
             if self._gap:
                 self._lines += [(Line(), _Region.BODY)] * (self._gap + self._paragraph_in_gap)
-            self._lines.append((Line(text, min(self._length, len(text))), self._stack[-1].region))
+            region, length = self._stack[-1].region, min(self._length, len(text))
+            self._lines.append((Line(text, length, region == _Region.MAIN), region))
             self._gap, self._paragraph_in_gap = 0, False
         self._parts, self._length = [], 0
 

@@ -48,6 +48,18 @@ def test_marked_content_is_not_drowned_by_longer_unnamed_text(element):
     assert main_text(f"<{element}><p>Brief.</p></{element}><div>{FIRST}</div>") == "Brief."
 
 
+def test_every_section_of_the_main_element_stays_however_short():
+    sections = ["Opening.", prose(6, 400), FIRST, "End."]
+    body = "".join(f"<section><p>{section}</p></section>" for section in sections)
+    page = f"<div>Site name</div><main>{body}<aside>Buy now!</aside></main><div>{SECOND}</div>"
+    assert main_text(page) == " ".join(sections)
+
+
+def test_a_long_paragraph_does_not_push_out_the_others_on_an_unmarked_page():
+    boxes = ["Site name", prose(6, 4000), FIRST, "Imprint"]
+    assert main_text("".join(f"<div><p>{box}</p></div>" for box in boxes)) == " ".join(boxes[1:3])
+
+
 def test_teasers_do_not_pass_for_the_article():
     assert main_text(f"<div>{STORY}</div>" + "<article>Read this too</article>" * 2) == STORY_TEXT
 
