@@ -18,7 +18,7 @@ from botsieve.functions.addresses import is_ipv4, leading_octets
 from botsieve.operators.components import connected_components
 from botsieve.operators.counting import window_counts
 from botsieve.operators.detection import offends
-from botsieve.operators.joins import tiled_join
+from botsieve.operators.joins import lookup, tiled_join
 from botsieve.rules import WINDOWED, Rule
 from botsieve.session import materialize
 
@@ -61,8 +61,9 @@ def bot_rings(events: DataFrame, least_shared: int = 3, rule: Rule = WINDOWED) -
     bridges = materialize(links.select("a.ip", "b.ip"))
     if not bridges.isEmpty():
         members = connected_components(members.union(bridges))
-    ring_size = F.count("*").over(Window.partitionBy("ring"))
-    return members.toDF("ip", "ring").withColumn("ring_size", ring_size)
+    members = members.toDF("ip", "ring")
+    sizes = materialize(members.groupBy("ring").agg(F.count("*").alias("ring_size")))
+    return lookup(members, sizes, ["ring"], "inner").select("ip", "ring", "ring_size")
 
 
 def _bursts(events: DataFrame, least_shared: int, rule: Rule) -> DataFrame:
@@ -91,14 +92,17 @@ def _obvious_links(bursts: DataFrame, least_shared: int) -> DataFrame:
     considered = least_shared + _SPARE_WINDOWS
     choices = combinations(range(considered), least_shared)
     signatures = F.array(*(F.array(*(F.get("windows", i) for i in choice)) for choice in choices))
-    return (
+    key = ["network", "signature"]
+    signed = materialize(
         bursts.where(F.col("rank") <= considered)
         .groupBy("ip", "network")
         .agg(F.sort_array(F.collect_list("window")).alias("windows"))
         .withColumn("signature", F.explode(signatures))
         .where(F.col("signature")[least_shared - 1].isNotNull())
-        .select("ip", F.min("ip").over(Window.partitionBy("network", "signature")).alias("least"))
+        .select("ip", *key)
     )
+    least = materialize(signed.groupBy(*key).agg(F.min("ip").alias("least")))
+    return lookup(signed, least, key, "inner").select("ip", "least")
 
 
 def _all_active(rows: DataFrame, crowd: list[str]) -> DataFrame:

@@ -128,6 +128,21 @@ def test_a_whole_network_bursting_together_is_not_paired_off(spark):
     assert_rows(rings, [(ip, "10.1.0.0", 30_000) for ip in network])
 
 
+def test_a_botnet_is_not_gathered_by_ring_or_by_signature(spark, monkeypatch, no_broadcast):
+    linked, components = [], coordination.connected_components
+
+    def recorded_components(edges):
+        linked.append(edges)
+        return components(edges)
+
+    monkeypatch.setattr(coordination, "connected_components", recorded_components)
+    botnet = {f"10.1.0.{n}": [0, 1, 2] for n in range(200)}
+    rings = coordination.bot_rings(bursts_in(spark, botnet), rule=EVERY_EVENT_OFFENDS)
+    assert_rows(rings, [(ip, "10.1.0.0", 200) for ip in botnet])
+    for rows in (*linked, rings):
+        assert "Window" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("search", [coordination.coordinated_pairs, coordination.bot_rings])
 def test_a_loose_botnet_is_not_joined_on_single_windows(spark, monkeypatch, search):
     draw, joined, join = random.Random(0), [], coordination.tiled_join
