@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.times import floor_to, slot_start
 from botsieve.operators import counting, detection, lateness, tagging
+from botsieve.operators.spreading import in_bounded_tasks
 from botsieve.rules import RUNNING, WINDOWED, Rule
 from botsieve.session import materialize
 
@@ -39,13 +40,13 @@ def threshold_backtest(
     """Offences, offenders and all the offenders' events, for every window length and threshold."""
     slot = slot_start("unix_time", math.gcd(*window_lengths)).alias("slot")
     lengths, limits = F.lit(list(window_lengths)), F.lit(list(thresholds))
+    block = slot_start("unix_time", math.lcm(*window_lengths)).alias("block")
+    slots = counting.countable(events).select("ip", block, slot)
     addresses = (
-        counting.countable(events)
-        .groupBy("ip", slot)
-        .count()
         # Windows of every length lie within these partitions, so they need no shuffle of their own.
-        .withColumn("block", floor_to("slot", math.lcm(*window_lengths)))
-        .repartition("ip", "block")
+        in_bounded_tasks(slots, ["ip", "block"])
+        .groupBy("ip", "block", "slot")
+        .agg(F.sum("copies").alias("count"))
         .withColumn("window_seconds", F.explode(lengths))
         .groupBy("ip", "block", "window_seconds", floor_to("slot", F.col("window_seconds")))
         .agg(F.sum("count").alias("requests"))
