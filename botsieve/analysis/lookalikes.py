@@ -3,20 +3,26 @@
 Candidates come from MinHash bands (Broder, "On the Resemblance and Containment of Documents",
 1997) and are then checked exactly, so a match can be missed but never invented. Addresses with the
 same set of categories are searched for only once.
+
+Popular categories make unrelated profiles meet, so candidates grow with bots times addresses. They
+are therefore checked in the task that finds them, and only matches are ever shuffled or stored.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.counting import countable
 from botsieve.operators.detection import offenders
 from botsieve.operators.joins import lookup, tiled_join
+from botsieve.operators.spreading import tasks_for
 from botsieve.rules import WINDOWED, Rule
-from botsieve.session import materialize, shuffle_partitions
+from botsieve.session import materialize
 
 _GROWTH_PER_PASS = 64
+_SKETCH = ["word0", "word1", "word2", "word3"]
+_DESCRIPTION = ["ip", "profile", *_SKETCH]
 
 
 def bot_lookalikes(
@@ -36,35 +42,40 @@ def bot_lookalikes(
     bands = bands_needed(band_length, least_similarity, recall)
     addresses = materialize(_profiles(events, least_categories, rule))
     profiles = materialize(addresses.groupBy("offender", "profile").agg(F.min("ip").alias("ip")))
-    members = materialize(_bucket_members(profiles, band_length, bands))
-    matches = _search(members, profiles, least_similarity).drop("ip")
+    matches = _search(materialize(_with_buckets(profiles, band_length, bands)), least_similarity)
+    matches = materialize(matches.join(profiles, "ip").select("profile", "similarity", "bot_ip"))
     found = lookup(addresses.where("NOT offender"), matches, ["profile"], "inner")
     size = F.size("profile").cast("bigint")
     return found.select("ip", size.alias("categories"), "bot_ip", "similarity")
 
 
-def _search(members: DataFrame, profiles: DataFrame, least_similarity: float) -> DataFrame:
-    """``(ip, profile, similarity, bot_ip)`` for the profiles that match a bot in their buckets.
+def _search(profiles: DataFrame, least_similarity: float) -> DataFrame:
+    """``(ip, similarity, bot_ip)`` for the profiles that match a bot in their buckets.
 
-    One match is enough, so a profile first meets one bot per bucket and then ever larger shares of
-    them, until it has matched or met them all. A large botnet is therefore never paired off.
+    One match is enough, so a profile first meets a few bots per bucket and then ever larger shares
+    of them, until it has matched or met them all. A large botnet is therefore never paired off.
     """
-    suspects = members.where("NOT offender").select("bucket", "ip")
-    bots = members.where("offender").selectExpr("bucket", "ip AS bot_ip")
-    first_and_size = [F.min("bot_ip").alias("bot_ip"), F.count("*").alias("size")]
+    suspects = profiles.where("NOT offender")
+    bots = _members(profiles.where("offender"), prefix="bot_")
+    first_and_size = [F.min("bot_ip").alias("first"), F.count("*").alias("size")]
     buckets = materialize(bots.groupBy("bucket").agg(*first_and_size))
-    tried = lookup(suspects, buckets, ["bucket"], "inner")
-    matches = materialize(_best_matches(tried, profiles, least_similarity))
-
     turn = F.pmod(F.xxhash64("bucket", "bot_ip"), F.col("size"))
-    met, largest = 0, buckets.where("size > 1").agg(F.max("size")).collect()[0][0] or 0
+    bots = materialize(
+        lookup(bots, buckets, ["bucket"], "inner")
+        .withColumns({"turn": turn, "first": F.col("bot_ip") == F.col("first")})
+        .drop("size")
+    )
+    met, largest = _GROWTH_PER_PASS, buckets.agg(F.max("size")).collect()[0][0] or 0
+    due = bots.where(F.col("first") | (F.col("turn") < met))
+    matches = materialize(_best_matches(_members(suspects), due, least_similarity))
+
     while met < largest:
-        until = max(met, 1) * _GROWTH_PER_PASS
-        unfinished = buckets.where(F.col("size") > max(met, 1)).drop("bot_ip")
-        due = lookup(bots, unfinished, ["bucket"], "inner").where(turn.between(met, until - 1))
-        unmatched = suspects.join(matches, "ip", "left_anti")
+        until = met * _GROWTH_PER_PASS
+        unfinished = buckets.where(F.col("size") > met).select("bucket")
+        due = bots.where(F.col("turn").between(met, until - 1))
+        unmatched = _members(suspects.join(matches, "ip", "left_anti"))
         waiting = materialize(lookup(unmatched, unfinished, ["bucket"], "left_semi"))
-        found = _best_matches(tiled_join(waiting, due, ["bucket"]), profiles, least_similarity)
+        found = _best_matches(waiting, due, least_similarity)
         matches, met = materialize(matches.unionByName(found)), until
     return matches
 
@@ -91,30 +102,49 @@ def _profiles(events: DataFrame, least_categories: int, rule: Rule) -> DataFrame
     )
 
 
-def _bucket_members(profiles: DataFrame, band_length: int, bands: int) -> DataFrame:
-    """``(offender, ip, bucket)`` per profile and band. The hashes never leave their task."""
+def _with_buckets(profiles: DataFrame, band_length: int, bands: int) -> DataFrame:
+    """Add each profile's sketch and ``buckets``, one per band. The hashes stay in their task."""
     minima = [F.min(F.xxhash64("band", F.lit(draw), "category")) for draw in range(band_length)]
-    return (
-        profiles.repartition(shuffle_partitions(profiles), "ip")
-        .select("*", F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"))
-        .select("offender", "ip", "band", F.explode("profile").alias("category"))
-        .groupBy("offender", "ip", "band")
+    spread = profiles.repartition(tasks_for(profiles.sparkSession, profiles.count() * bands), "ip")
+    buckets = (
+        spread.select("*", F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"))
+        .select("ip", "band", F.explode("profile").alias("category"))
+        .groupBy("ip", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+        .groupBy("ip")
+        .agg(F.collect_list("bucket").alias("buckets"))
     )
+    sketch = {name: _sketch_word(place) for place, name in enumerate(_SKETCH)}
+    return spread.withColumns(sketch).join(buckets.hint("merge"), "ip")
+
 
+def _sketch_word(place: int) -> Column:
+    """Each category flips one bit, so two sketches never differ in more than their profiles do."""
+    own = f"filter(profile, category -> pmod(xxhash64(category), {len(_SKETCH)}) = {place})"
+    return F.expr(f"aggregate({own}, 0L, (bits, category) -> bits ^ shiftleft(1L, hash(category)))")
 
-def _best_matches(candidates: DataFrame, profiles: DataFrame, least_similarity: float) -> DataFrame:
-    """Fetch the two profiles of each distinct pair, and keep every address's closest bot."""
-    pairs = materialize(candidates.select("ip", "bot_ip").distinct())
-    bots = profiles.where("offender").selectExpr("ip AS bot_ip", "profile AS bot_profile")
-    suspects = profiles.where("NOT offender").select("ip", "profile")
+
+def _members(profiles: DataFrame, prefix: str = "") -> DataFrame:
+    """One row per profile and ``bucket``, with all that a comparison needs."""
+    description = [F.col(name).alias(prefix + name) for name in _DESCRIPTION]
+    return profiles.select(F.explode("buckets").alias("bucket"), *description)
+
+
+def _best_matches(suspects: DataFrame, bots: DataFrame, least_similarity: float) -> DataFrame:
+    """Every suspect's closest bot in its buckets, preferring those that are a bucket's ``first``.
+
+    The sketches and sizes rule out most pairs without a look at their categories, and no match.
+    """
+    own, other = F.size("profile"), F.size("bot_profile")
+    differing = F.expr(" + ".join(f"bit_count({word} ^ bot_{word})" for word in _SKETCH))
+    allowed = F.ceil((own + other) * ((1 - least_similarity) / (1 + least_similarity)))
     shared = F.size(F.array_intersect("profile", "bot_profile"))
     return (
-        lookup(lookup(pairs, suspects, ["ip"], "inner"), bots, ["bot_ip"], "inner")
-        .withColumn("similarity", shared / (F.size("profile") + F.size("bot_profile") - shared))
+        tiled_join(suspects, bots.drop("turn"), ["bucket"])
+        .where(F.greatest(differing, F.abs(own - other)) <= allowed)
+        .withColumn("similarity", shared / (own + other - shared))
         .where(F.col("similarity") >= least_similarity)
-        .groupBy("ip", "profile")
-        .agg(F.max(F.struct("similarity", "bot_ip")).alias("best"))
-        .select("ip", "profile", "best.*")
+        .groupBy("ip")
+        .agg(F.max(F.struct("first", "similarity", "bot_ip")).alias("best"))
+        .select("ip", "best.similarity", "best.bot_ip")
     )

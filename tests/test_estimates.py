@@ -137,6 +137,24 @@ def test_lookalikes_in_a_large_botnet_of_similar_profiles(spark):
     assert 0 < assert_lookalikes(result, events) < 1200
 
 
+def test_lookalike_candidates_that_do_not_match_are_never_stored(spark, monkeypatch):
+    draw, events, stored, store = random.Random(0), [], [], lookalikes.materialize
+
+    def counted_store(rows):
+        kept = store(rows)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(lookalikes, "materialize", counted_store)
+    for n in range(1200):
+        events += burst(str(n), 20 * (n % 2), 0, category=None)
+        categories = [*range(12), *draw.sample(range(12, 2000), 4)]
+        events += [burst(str(n), 1, 0, category=category)[0] for category in categories]
+    result = lookalikes.bot_lookalikes(frame(spark, events, schemas.RECEIVED_EVENT))
+    assert_lookalikes(result, events)
+    assert max(stored) <= 1200 * lookalikes.bands_needed(5, 0.7, 0.99)
+
+
 @pytest.mark.parametrize("band_length", [1, 5, 12])
 def test_bands_of_any_length_reach_the_wanted_recall(band_length):
     bands = lookalikes.bands_needed(band_length, 0.7, 0.99)
