@@ -1,16 +1,17 @@
 """Scoring addresses as they first appear, before any count could catch them."""
 
-import heapq
-import json
 from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
+from botsieve.functions.times import BEFORE_ALL_TIME
 from botsieve.models import features
 from botsieve.models.classifier import Classifier
 from botsieve.operators.counting import ARRIVAL_ORDER, countable
@@ -18,13 +19,31 @@ from botsieve.shipping import ship_library
 from botsieve.sources.stored import AppendTable
 from botsieve.streaming.base import BatchwiseJob, Trigger
 
-# Events cross into Python as JSON with times in microseconds, which pandas leaves as it is.
-_ENCODED = "received_at BIGINT, unix_time BIGINT, category_id INT, type STRING"
-_DECODED = f"""
-    transform(transform(opening, text -> from_json(text, '{_ENCODED}')), e -> struct(
-        timestamp_micros(e.received_at) AS received_at, timestamp_micros(e.unix_time) AS unix_time,
-        e.category_id AS category_id, e.type AS type))
-"""
+# Events cross into Python as bytes and as numbers without nulls, which pandas leaves as they are.
+_ENCODED = [
+    "binary(ip) AS ip",
+    f"coalesce(unix_micros(received_at), {BEFORE_ALL_TIME}) AS received_at",
+    "unix_micros(unix_time) AS unix_time",
+    f"coalesce(category_id, {BEFORE_ALL_TIME}) AS category_id",
+    "binary(type) AS type",
+]
+_DECODED = [
+    "string(ip) AS ip",
+    f"timestamp_micros(nullif(received_at, {BEFORE_ALL_TIME})) AS received_at",
+    "timestamp_micros(unix_time) AS unix_time",
+    f"int(nullif(category_id, {BEFORE_ALL_TIME})) AS category_id",
+    "string(type) AS type",
+]
+_EVENTS = pa.schema(
+    {
+        "ip": pa.binary(),
+        "received_at": pa.int64(),
+        "unix_time": pa.int64(),
+        "category_id": pa.int64(),
+        "type": pa.binary(),
+    }
+)
+_ADDRESSES = pa.schema({"ip": pa.binary()})
 
 
 class EarlyScores(BatchwiseJob):
@@ -32,63 +51,86 @@ class EarlyScores(BatchwiseJob):
 
     ``model`` is the path given to :func:`botsieve.models.classifier.train_opening_model`. Spark's
     state store remembers the events of incomplete openings, and of a scored address only that it
-    is done, so a trigger touches no address but its own.
+    is done. A call into Python costs far more than one address's events do, so addresses share
+    their state in hash ``buckets``, and a trigger touches no bucket but its own. Allow a bucket per
+    few thousand addresses, and keep their number for the life of a checkpoint.
     """
 
     cached = True
 
-    def __init__(self, spark: SparkSession, output: str, work: str, model: str, length: int = 10):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        work: str,
+        model: str,
+        length: int = 10,
+        buckets: int = 4096,
+    ):
         schema = "ip STRING, scored_at TIMESTAMP, score DOUBLE"
         super().__init__(spark, AppendTable(spark, output, schema), work)
         self.length = length
+        self.buckets = buckets
         self._classifier = Classifier(model, list(features.OPENING))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ship_library(self.spark)
-        times = {name: F.unix_micros(name) for name in ("received_at", "unix_time")}
-        events = countable(stream).select("ip", *ARRIVAL_ORDER).withColumns(times)
+        events = countable(stream).selectExpr(*_ENCODED)
         return (
             events.mapInArrow(partial(_earliest, length=self.length), events.schema)
-            .select("ip", F.to_json(F.struct(*ARRIVAL_ORDER)).alias("event"))
-            .groupBy("ip")
+            .withColumn("bucket", F.pmod(F.xxhash64("ip"), self.buckets))
+            .groupBy("bucket")
             .applyInPandasWithState(
-                partial(_extend_opening, self.length),
-                outputStructType="ip STRING, opening ARRAY<STRING>",
-                stateStructType="opening ARRAY<STRING>",
+                partial(_extend_openings, self.length),
+                outputStructType=events.schema,
+                stateStructType="waiting BINARY, scored BINARY",
                 outputMode="update",
                 timeoutConf="NoTimeout",
             )
         )
 
     def process(self, rows: DataFrame, trigger: Trigger) -> None:
-        openings = rows.withColumn("opening", F.expr(_DECODED))
+        openings = features.openings(rows.selectExpr(*_DECODED), self.length)
         scores = self._classifier.score(features.opening_features(openings, self.length))
         self.output.write(scores.withColumnRenamed("completed_at", "scored_at"), trigger.id)
 
 
 def _earliest(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Drop, ahead of the shuffle, the events of a busy address that cannot be among its first."""
-    order = [(name, "ascending") for name in ARRIVAL_ORDER]
     for batch in batches:
-        ordered = batch.sort_by(order, null_placement="at_start")
-        turns = ordered.select(["ip"]).to_pandas().groupby("ip", sort=False).cumcount()
-        yield ordered.filter(turns.to_numpy() < length)
+        yield _first_events(batch, length)[0]
 
 
-def _extend_opening(
-    length: int, key: tuple[str], arrived: Iterable[pd.DataFrame], state: GroupState
+def _first_events(events: pa.RecordBatch, length: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Up to ``length`` first events per address, and for each whether its opening is complete."""
+    addresses = events["ip"].dictionary_encode().indices
+    keys = [(name, "ascending") for name in ("address", *ARRIVAL_ORDER)]
+    numbered = events.append_column("address", addresses)
+    order = pc.sort_indices(numbered, keys, null_placement="at_start").to_numpy()
+    sizes = np.bincount(addresses.to_numpy())
+    early = np.arange(len(events)) - np.repeat(sizes.cumsum() - sizes, sizes) < length
+    return events.take(order[early]), np.repeat(sizes >= length, sizes)[early]
+
+
+def _extend_openings(
+    length: int, bucket: tuple[int], arrived: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    [opening] = state.getOption or [[]]
-    if opening is None:
-        return
-    for events in arrived:
-        opening = heapq.nsmallest(length, [*opening, *events["event"]], key=_turn)
-    complete = len(opening) == length
-    state.update((None if complete else opening,))
-    if complete:
-        yield pd.DataFrame({"ip": key, "opening": [opening]})
-
-
-def _turn(event: str) -> list[tuple]:
-    values = json.loads(event)
-    return [(name in values, values.get(name)) for name in ARRIVAL_ORDER]
+    """Add a bucket's new events to its openings, and emit the events of those now complete."""
+    waiting, scored = map(_restored, state.getOption or (None, None), (_EVENTS, _ADDRESSES))
+    complete = np.zeros(len(waiting), dtype=bool)
+    for frame in arrived:
+        events = pa.record_batch([frame[name].to_numpy() for name in _EVENTS.names], schema=_EVENTS)
+        unscored = events.filter(pc.invert(pc.is_in(events["ip"], scored["ip"])))
+        waiting, complete = _first_events(pa.concat_batches([waiting, unscored]), length)
+    finished, waiting = waiting.filter(complete), waiting.filter(~complete)
+    newly_scored = pa.record_batch([finished["ip"].unique()], schema=_ADDRESSES)
+    scored = pa.concat_batches([scored, newly_scored])
+    state.update((waiting.serialize().to_pybytes(), scored.serialize().to_pybytes()))
+    if len(finished):
+        yield finished.to_pandas(use_threads=False)
+
+
+def _restored(saved: bytes | None, schema: pa.Schema) -> pa.RecordBatch:
+    if saved is None:
+        return pa.RecordBatch.from_pylist([], schema)
+    return pa.ipc.read_record_batch(pa.py_buffer(saved), schema)

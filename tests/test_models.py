@@ -1,17 +1,18 @@
 import random
 from collections import Counter, defaultdict
+from statistics import median
 
 import numpy as np
 import pytest
 
 from botsieve import schemas
-from botsieve.models import classifier, clusters
+from botsieve.models import classifier, clusters, features
 from botsieve.plans import models
 from botsieve.sources.captures import read_events, read_table
 from botsieve.sources.replay import TableReplay
 from botsieve.streaming.scores import EarlyScores
 from tests import brute_force
-from tests.traffic import Event, assert_rows, burst, frame, odd_events, rows_of
+from tests.traffic import Event, Inbox, assert_rows, burst, frame, odd_events, rows_of
 
 
 def labels_of(spark, data_dir):
@@ -88,6 +89,22 @@ def test_an_early_score_depends_on_the_first_ten_events_alone(spark, odd_dir, tm
     assert scores_of(scored(only_first, 1)) == renamed
 
 
+def test_early_scores_share_their_state_between_addresses(spark, odd_dir, tmp_path):
+    events, model = read_events(spark, odd_dir), f"{tmp_path}/model"
+    classifier.train_opening_model(events, labels_of(spark, odd_dir), model)
+    job = EarlyScores.in_new_folder(spark, model=model, buckets=2)
+    inbox = Inbox(spark, tmp_path, schemas.RECEIVED_EVENT)
+    middle = median(event.received_at for event in odd_events())
+    for is_early in (True, False):
+        part = [e for e in odd_events() if (e.received_at < middle) == is_early]
+        query = job.start(inbox.deliver(part), every_seconds=None)
+        query.awaitTermination()
+        assert 0 < query.lastProgress.stateOperators[0].numRowsUpdated <= 2
+    described = features.opening_features(features.openings(events, 10), 10)
+    expected = classifier.Classifier(model, list(features.OPENING)).score(described)
+    assert_rows(job.result(), rows_of(expected.select("ip", "completed_at", "score")))
+
+
 def test_unusual_addresses_tend_to_be_bots(spark, medium_dir):
     result = models.address_anomaly_scores(spark, medium_dir)
     assert area_under_curve(result, labels_of(spark, medium_dir)) >= 0.8
