@@ -101,6 +101,18 @@ def gains(batched: DataFrame, times: Sequence[str] = ("clock",)) -> DataFrame:
     return batched.groupBy("ip", "window", *times).agg(F.count("*").alias("added"))
 
 
+def gains_by_arrival(batched: DataFrame, times: Sequence[str], crowded: Column) -> DataFrame:
+    """Like :func:`gains`, but outside ``crowded`` counts each event is a gain of its own.
+
+    Such a gain keeps the event's columns. Accumulating by the ``times`` and then ``ARRIVAL_ORDER``
+    therefore numbers these events too, in the same shuffle.
+    """
+    singles = batched.where(~crowded).selectExpr(
+        "ip", "window", "clock", *ARRIVAL_ORDER, "1L AS added"
+    )
+    return singles.unionByName(gains(batched.where(crowded), times), allowMissingColumns=True)
+
+
 def accumulate(
     added: DataFrame, times: Sequence[str] = ("clock",), totals: DataFrame | None = None
 ) -> DataFrame:
@@ -112,7 +124,7 @@ def accumulate(
     """
     one_count = Window.partitionBy("ip", "window").orderBy(*times)
     whole = one_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    requests = F.sum("added").over(one_count)
+    requests = F.sum("added").over(one_count.rowsBetween(Window.unboundedPreceding, 0))
     to_come = F.sum("added").over(whole) - requests
     if totals is not None:
         added, requests = added.join(totals, ["ip", "window"]), F.col("total") - to_come

@@ -5,7 +5,7 @@ So a step may hold one batch or a whole day with the same result, and its cost d
 how long the job has run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from botsieve.rules import Rule
 from botsieve.sources.stored import SnapshotTable
 from botsieve.streaming.batching import Step
 
+# Turns the events that count into what they ``added`` to each address and window.
+Gains = Callable[[DataFrame], DataFrame]
+
 _KEY = ["ip", "window"]
 
 
@@ -71,11 +74,11 @@ class LastingCounter:
         return part(~waits, ready), part(waits, counts.where("waiting > 0"))
 
     def updates(
-        self, batched: DataFrame, totals: DataFrame, times: Sequence[str], step: Step
+        self, batched: DataFrame, totals: DataFrame, gains: Gains, times: Sequence[str], step: Step
     ) -> DataFrame:
         if self._least > 1 and fits_broadcast(totals):
             batched = batched.join(F.broadcast(totals), _KEY, "left_semi")
-        return counting.accumulate(counting.gains(batched, times), times, totals)
+        return counting.accumulate(gains(batched), times, totals)
 
 
 class ClosingCounter:
@@ -98,13 +101,13 @@ class ClosingCounter:
         return rows.where(~waits), rows.where(waits)
 
     def updates(
-        self, batched: DataFrame, totals: DataFrame, times: Sequence[str], step: Step
+        self, batched: DataFrame, totals: DataFrame, gains: Gains, times: Sequence[str], step: Step
     ) -> DataFrame:
         timely = with_step_marks(batched, batched, step).where(~lateness.is_late(self._rule))
         carried = self.open_windows.read(before=step.id).withColumnRenamed("requests", "added")
-        gains = counting.gains(timely, times).unionByName(carried, allowMissingColumns=True)
+        added = gains(timely).unionByName(carried, allowMissingColumns=True)
         stays = F.col("latest") & ~lateness.is_late(self._rule, F.lit(step.newest))
         needed = stays | (F.col("requests") >= self._least)
-        counts = step.keep(counting.accumulate(gains, times).where(needed))
+        counts = step.keep(counting.accumulate(added, times).where(needed))
         self.open_windows.replace(counts.where(stays), step.id)
         return counts.where("clock IS NOT NULL")

@@ -1,6 +1,7 @@
 """Jobs that publish request counts, and the events that come too late for them."""
 
 from abc import abstractmethod
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql.types import StructType
 from botsieve import schemas
 from botsieve.functions.times import HOUR, slot_start
 from botsieve.operators import counting, lateness
+from botsieve.operators.spreading import measure_spread
 from botsieve.rules import RUNNING, WINDOWED, Rule
+from botsieve.session import overriding, shuffle_partitions
 from botsieve.sources.folded import KeyedTable
 from botsieve.sources.stored import AppendTable, Table
 from botsieve.streaming import counters
@@ -66,10 +69,14 @@ class CountingJob(SlotJob):
         return self.counter.split(rows, waits)
 
     def finish(self, rows: DataFrame, step: Step) -> None:
+        batched, totals = self._batched_and_totals(rows)
+        gains = partial(counting.gains, times=self.times)
+        self.count(batched, self.counter.updates(batched, totals, gains, self.times, step), step)
+
+    def _batched_and_totals(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         events, totals = counters.events_and_totals(rows)
         timed = events.withColumn("second", F.unix_seconds("unix_time"))
-        batched = counting.with_moment(counting.with_clock(timed, self.rule))
-        self.count(batched, self.counter.updates(batched, totals, self.times, step), step)
+        return counting.with_moment(counting.with_clock(timed, self.rule)), totals
 
 
 class WindowCounts(CountingJob):
@@ -106,6 +113,9 @@ class RunningCounts(CountingJob):
 
     By default counts never time out. A rule with an allowed lateness bounds the state instead, and
     leaves out the events that miss their window.
+
+    An event is shuffled once, and numbered where its count is kept up. Only the events of crowded
+    counts are ranked apart, moment by moment, so that no task has to sort a whole flood.
     """
 
     event_schema = schemas.RECEIVED_EVENT
@@ -115,8 +125,23 @@ class RunningCounts(CountingJob):
         schema = f"time_from TIMESTAMP, time_to TIMESTAMP, {schemas.EVENT}, running_count BIGINT"
         super().__init__(spark, AppendTable(spark, output, schema), work, rule)
 
+    def finish(self, rows: DataFrame, step: Step) -> None:
+        batched, totals = self._batched_and_totals(rows)
+        tasks, crowded = measure_spread(batched, ["ip", "window"])
+        gains = partial(counting.gains_by_arrival, times=self.times, crowded=crowded)
+        order = [*self.times, *counting.ARRIVAL_ORDER]
+        sized = {"spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(rows)))}
+        with overriding(rows.sparkSession, sized):
+            updates = self.counter.updates(batched, totals, gains, order, step)
+            self.count(*(part.withColumn("crowded", crowded) for part in (batched, updates)), step)
+
     def count(self, batched: DataFrame, updates: DataFrame, step: Step) -> None:
-        ranked = step.keep(counting.ranked_by_arrival(batched, updates, self.times))
+        singles = updates.where("NOT crowded").selectExpr(
+            "ip", *counting.EVENT_ORDER, "1L AS copies", "requests - 1 AS before"
+        )
+        moments = updates.where("crowded").drop(*counting.ARRIVAL_ORDER)
+        crowds = counting.ranked_by_arrival(batched.where("crowded"), moments, self.times)
+        ranked = singles.unionByName(step.keep(crowds))
         self.output.write(counting.numbered_events(ranked, self.rule), step.id)
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from botsieve.operators import spreading
+from botsieve.operators import counting, spreading
 from botsieve.plans.catalog import all_queries, sql_of
 from botsieve.session import overriding
 from tests.compare import assert_matches_sql
@@ -58,3 +58,21 @@ def test_a_flood_collapses_and_the_other_rows_fill_bounded_tasks(spark):
 
 def test_thresholds_are_backtested_in_bounded_tasks(spark, busy_dir):
     assert_exact_in_bounded_tasks(spark, "threshold_backtest", busy_dir)
+
+
+def assert_only_crowds_are_ranked_apart(spark, name, data_dir, monkeypatch):
+    apart, rank = [], counting.ranked_by_arrival
+
+    def recorded_rank(batched, updates, times):
+        apart.extend(ip for (ip,) in rows_of(batched.select("ip")))
+        return rank(batched, updates, times)
+
+    monkeypatch.setattr(counting, "ranked_by_arrival", recorded_rank)
+    query = all_queries()[name]
+    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+    assert apart.count("flood") > 0.3 * EVENTS
+    assert len(apart) < 0.6 * EVENTS
+
+
+def test_streamed_events_are_numbered_along_with_their_counts(spark, busy_dir, monkeypatch):
+    assert_only_crowds_are_ranked_apart(spark, "stream_running_counts", busy_dir, monkeypatch)
