@@ -76,3 +76,7 @@ def assert_only_crowds_are_ranked_apart(spark, name, data_dir, monkeypatch):
 
 def test_streamed_events_are_numbered_along_with_their_counts(spark, busy_dir, monkeypatch):
     assert_only_crowds_are_ranked_apart(spark, "stream_running_counts", busy_dir, monkeypatch)
+
+
+def test_timely_events_are_numbered_along_with_their_open_windows(spark, busy_dir, monkeypatch):
+    assert_only_crowds_are_ranked_apart(spark, "stream_late_data", busy_dir, monkeypatch)
