@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.times import slot_end, slot_start
 from botsieve.operators.ordered import number_copies
+from botsieve.operators.spreading import in_bounded_tasks
 from botsieve.rules import WINDOWED, Rule
 
 EVENT_ORDER = ["unix_time", "category_id", "type"]
@@ -138,8 +139,9 @@ def count_updates(batched: DataFrame) -> DataFrame:
 
 def running_counts(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     """Number the events of each address and window 1, 2, 3 and so on, by their own time."""
-    ranked = _ranked_copies(in_windows(events, rule), ["ip", "window"], EVENT_ORDER)
-    return numbered_events(ranked, rule)
+    group = ["ip", "window"]
+    spread = in_bounded_tasks(in_windows(events, rule).select(*group, *EVENT_ORDER), group)
+    return numbered_events(_ranked_copies(spread, group, EVENT_ORDER), rule)
 
 
 def ranked_by_arrival(batched: DataFrame, updates: DataFrame, times: Sequence[str]) -> DataFrame:
@@ -149,21 +151,19 @@ def ranked_by_arrival(batched: DataFrame, updates: DataFrame, times: Sequence[st
     fine ``times`` spread even one busy address over all tasks.
     """
     group = ["ip", "window", *times]
+    # Copies collapse ahead of the shuffle, so a flood of identical events costs one row.
+    distinct = batched.groupBy(*group, *ARRIVAL_ORDER).agg(F.count("*").alias("copies"))
     return (
-        _ranked_copies(batched, group, ARRIVAL_ORDER)
+        _ranked_copies(distinct, group, ARRIVAL_ORDER)
         .join(updates, group)
         .selectExpr("ip", *EVENT_ORDER, "copies", "before + requests - added AS before")
     )
 
 
 def _ranked_copies(events: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each distinct event with its ``copies`` and the number of events ``before`` it in its group.
-
-    Copies collapse ahead of the shuffle, so a flood of identical events costs one row.
-    """
+    """Add to events that stand for some ``copies`` the number ``before`` each in its group."""
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    distinct = events.groupBy(*group, *order).agg(F.count("*").alias("copies"))
-    return distinct.withColumn("before", F.coalesce(F.sum("copies").over(earlier), F.lit(0)))
+    return events.withColumn("before", F.coalesce(F.sum("copies").over(earlier), F.lit(0)))
 
 
 def numbered_events(ranked: DataFrame, rule: Rule = WINDOWED) -> DataFrame:

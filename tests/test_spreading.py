@@ -80,3 +80,7 @@ def test_streamed_events_are_numbered_along_with_their_counts(spark, busy_dir, m
 
 def test_timely_events_are_numbered_along_with_their_open_windows(spark, busy_dir, monkeypatch):
     assert_only_crowds_are_ranked_apart(spark, "stream_late_data", busy_dir, monkeypatch)
+
+
+def test_stored_events_are_numbered_in_bounded_tasks(spark, busy_dir):
+    assert_exact_in_bounded_tasks(spark, "running_counts", busy_dir)
