@@ -8,7 +8,7 @@ from botsieve.operators import counting
 from botsieve.operators.detection import offences, offends, one_per_ip
 from botsieve.operators.joins import lookup
 from botsieve.operators.lateness import is_late
-from botsieve.operators.ordered import in_time_segments, with_preceding, with_rank
+from botsieve.operators.ordered import with_preceding, with_rank
 from botsieve.rules import RUNNING, WINDOWED, Rule
 from botsieve.session import materialize
 
@@ -58,7 +58,7 @@ def detection_delay(events: DataFrame, rule: Rule = RUNNING) -> DataFrame:
 def boundary_evaders(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     """The addresses that would offend in a sliding window but never do in an aligned one."""
     reach = rule.window_seconds - 1
-    seconds = in_time_segments(counting.second_counts(events), ["ip"], "second", look_ahead=reach)
+    seconds = counting.segmented_seconds(events, look_ahead=reach)
     sliding = Window.partitionBy("ip", "segment").orderBy("second").rangeBetween(0, reach)
     aligned = Window.partitionBy("ip", "segment", floor_to("second", rule.window_seconds))
     burst = F.when(offends(rule, "sliding"), F.struct(-F.col("sliding"), "second"))

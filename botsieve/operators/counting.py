@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.times import slot_end, slot_start
-from botsieve.operators.ordered import number_copies
-from botsieve.operators.spreading import in_bounded_tasks
+from botsieve.operators.ordered import in_time_segments, number_copies
+from botsieve.operators.spreading import in_bounded_tasks, tasks_for
 from botsieve.rules import WINDOWED, Rule
 
 EVENT_ORDER = ["unix_time", "category_id", "type"]
@@ -86,17 +86,24 @@ def window_counts(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
 
 def second_counts(events: DataFrame) -> DataFrame:
     """``(ip, second, events, clicks, views)``: one row a second, however busy an address is."""
+    timed = countable(events).select("ip", F.unix_seconds("unix_time").alias("second"), "type")
     return (
-        countable(events)
-        .groupBy("ip", F.unix_seconds("unix_time").alias("second"))
+        in_bounded_tasks(timed, ["ip", "second"])
+        .groupBy("ip", "second")
         .agg(
-            F.count("*").alias("events"),
-            F.count_if(is_click()).alias("clicks"),
-            F.count_if(is_view()).alias("views"),
+            F.sum("copies").alias("events"),
+            F.sum(F.when(is_click(), F.col("copies")).otherwise(0)).alias("clicks"),
+            F.sum(F.when(is_view(), F.col("copies")).otherwise(0)).alias("views"),
         )
     )
 
 
+def segmented_seconds(events: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
+    """The :func:`second_counts` in time segments, over as many tasks as the events call for."""
+    tasks = tasks_for(events.sparkSession, events.count())
+    return in_time_segments(second_counts(events), ["ip"], "second", look_back, look_ahead, tasks)
+
+
 def gains(batched: DataFrame, times: Sequence[str] = ("clock",)) -> DataFrame:
     """How many events were ``added`` to each count at each of the ``times``."""
     return batched.groupBy("ip", "window", *times).agg(F.count("*").alias("added"))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.times import floor_to
-from botsieve.operators.counting import second_counts, window_counts
-from botsieve.operators.ordered import in_time_segments, with_chain_number
+from botsieve.operators.counting import segmented_seconds, window_counts
+from botsieve.operators.ordered import with_chain_number
 from botsieve.rules import WINDOWED, Rule
 
 
@@ -42,9 +42,7 @@ def listed_seconds(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     second's ``events`` and ``clicks``, the latest detection up to it as ``detected_at``, and the
     latest one strictly before it as ``detected_before``, null if that has expired.
     """
-    seconds = in_time_segments(
-        second_counts(events), ["ip"], "second", look_back=rule.ttl_seconds + rule.window_seconds
-    )
+    seconds = segmented_seconds(events, look_back=rule.ttl_seconds + rule.window_seconds)
     in_window = Window.partitionBy("ip", "segment", floor_to("second", rule.window_seconds))
     earlier = Window.partitionBy("ip", "segment").orderBy("second")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from botsieve.operators.spreading import tasks_for
 from botsieve.session import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.botsieve.broadcastBytes"
@@ -15,6 +16,9 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # Any key outside the heaviest thousand holds less than a thousandth of the rows.
 _SALTED_KEYS = 1000
+_SALTED_SHARE_OF_TASK = 0.1
+# Keys are counted in this many hash cells, so finding the heavy ones takes little memory.
+_KEY_CELLS = 2**18
 _UNHASHABLE = re.compile("map<|variant")
 
 _ROWS_PER_TILE_SIDE = 1000
@@ -81,18 +85,31 @@ def _salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how:
     partition, which splits identical rows. A task that is run again sends every row where it went
     before.
     """
-    ways = shuffle_partitions(rows)
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    heaviest = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count")).take(_SALTED_KEYS)
+    typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
+    key = F.pmod(F.xxhash64(*typed), _KEY_CELLS)
+    counts = rows.select(key.alias("key")).rollup("key").count()
+    sizes = dict(counts.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
+    total = sizes.pop(None, 0)
+    tasks = tasks_for(rows.sparkSession, total)
+    ways = max(shuffle_partitions(rows), tasks)
+    heaviest = [cell for cell, size in sizes.items() if size > _SALTED_SHARE_OF_TASK * total / ways]
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+            left, right = left.repartition(ways, *on), right.repartition(ways, *on)
+        return left.join(right, on, how)
+
+    if not heaviest:
+        return join(rows, entries, list(keys))
     # As text, because building a thousand literals one by one takes seconds.
-    hashes = ", ".join(f"{row.key}L" for row in heaviest)
-    is_heavy = F.expr(f"_key IN ({hashes or 'NULL'})")
+    hashes = ", ".join(f"{cell}L" for cell in heaviest)
+    is_heavy = F.expr(f"_key IN ({hashes})")
     values = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
     salt = F.when(is_heavy, F.pmod(F.hash(F.spark_partition_id(), *values), ways)).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_heavy, ways - 1).otherwise(0)))
     left = rows.withColumn("_key", key).select(*rows.columns, salt.alias("_salt"))
     right = entries.withColumn("_key", key).select(*entries.columns, salts.alias("_salt"))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return join(left, right, [*keys, "_salt"]).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -92,23 +92,27 @@ def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
 
 
 def in_time_segments(
-    rows: DataFrame, keys: Sequence[str], time: str, look_back: int = 0, look_ahead: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    look_back: int = 0,
+    look_ahead: int = 0,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Partition rows by key and time ``segment``, for window functions of bounded reach.
 
     Rows near a segment's edge are also copied into its neighbour, with ``own`` false. Every row
     whose ``own`` is true then finds all rows up to ``look_back`` seconds before it and
-    ``look_ahead`` seconds after it in its own segment.
+    ``look_ahead`` seconds after it in its own segment. By default Spark picks how many ``tasks``.
     """
 
     def segment(shift: int) -> Column:
         return F.floor((F.col(time) + shift) / _SEGMENT_SECONDS)
 
-    return (
-        rows.withColumn("segment", F.explode(F.sequence(segment(-look_ahead), segment(look_back))))
-        .repartition(*keys, "segment")
-        .withColumn("own", F.col("segment") == segment(0))
-    )
+    segments = F.explode(F.sequence(segment(-look_ahead), segment(look_back)))
+    copied, key = rows.withColumn("segment", segments), [*keys, "segment"]
+    spread = copied.repartition(tasks, *key) if tasks else copied.repartition(*key)
+    return spread.withColumn("own", F.col("segment") == segment(0))
 
 
 def with_chain_number(spans: DataFrame, keys: Sequence[str], gap: int, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from botsieve.operators import counting, spreading
+from botsieve.operators import counting, joins, spreading
 from botsieve.plans.catalog import all_queries, sql_of
 from botsieve.session import overriding
 from tests.compare import assert_matches_sql
@@ -56,6 +56,16 @@ def test_a_flood_collapses_and_the_other_rows_fill_bounded_tasks(spark):
     assert_rows(spread, rows_of(rows.groupBy("key").count()))
 
 
+@pytest.mark.parametrize("key", ["id", "if(id % 3 = 0, 7, id)"], ids=["even", "hot"])
+def test_a_large_lookup_shuffles_once_into_bounded_tasks(spark, no_broadcast, key):
+    rows = spark.range(EVENTS).selectExpr(f"{key} AS key", "id")
+    entries = spark.range(0, EVENTS, 7).selectExpr("id AS key", "-id AS note")
+    found = joins.lookup(rows, entries, ["key"])
+    assert plan_of(found).count("Exchange") == 2
+    assert max(task_sizes(found)) < 1.5 * ROWS_PER_TASK
+    assert_rows(found, rows_of(rows.join(entries, ["key"], "left")))
+
+
 def test_thresholds_are_backtested_in_bounded_tasks(spark, busy_dir):
     assert_exact_in_bounded_tasks(spark, "threshold_backtest", busy_dir)
 
@@ -84,3 +94,7 @@ def test_timely_events_are_numbered_along_with_their_open_windows(spark, busy_di
 
 def test_stored_events_are_numbered_in_bounded_tasks(spark, busy_dir):
     assert_exact_in_bounded_tasks(spark, "running_counts", busy_dir)
+
+
+def test_events_are_tagged_by_their_own_time_in_bounded_tasks(spark, busy_dir, no_broadcast):
+    assert_exact_in_bounded_tasks(spark, "tag_events_by_event_time", busy_dir)
