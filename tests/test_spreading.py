@@ -98,3 +98,7 @@ def test_stored_events_are_numbered_in_bounded_tasks(spark, busy_dir):
 
 def test_events_are_tagged_by_their_own_time_in_bounded_tasks(spark, busy_dir, no_broadcast):
     assert_exact_in_bounded_tasks(spark, "tag_events_by_event_time", busy_dir)
+
+
+def test_listing_periods_are_rebuilt_in_bounded_tasks(spark, busy_dir):
+    assert_exact_in_bounded_tasks(spark, "listing_periods", busy_dir)
