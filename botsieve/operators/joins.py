@@ -17,6 +17,8 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # Any key outside the heaviest thousand holds less than a thousandth of the rows.
 _SALTED_KEYS = 1000
 _SALTED_SHARE_OF_TASK = 0.1
+# Salts fall into tasks at random, so each must be small for the tasks to even out.
+_SALTS_PER_TASK = 25
 # Keys are counted in this many hash cells, so finding the heavy ones takes little memory.
 _KEY_CELLS = 2**18
 _UNHASHABLE = re.compile("map<|variant")
@@ -103,10 +105,12 @@ def _salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how:
         return join(rows, entries, list(keys))
     # As text, because building a thousand literals one by one takes seconds.
     hashes = ", ".join(f"{cell}L" for cell in heaviest)
-    is_heavy = F.expr(f"_key IN ({hashes})")
+    rows_per_salt = math.ceil(total / ways / _SALTS_PER_TASK)
+    cuts = ", ".join(f"{cell}L, {math.ceil(sizes[cell] / rows_per_salt)}" for cell in heaviest)
+    parts = F.expr(f"if(_key IN ({hashes}), map({cuts})[_key], 1)")
     values = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
-    salt = F.when(is_heavy, F.pmod(F.hash(F.spark_partition_id(), *values), ways)).otherwise(0)
-    salts = F.explode(F.sequence(F.lit(0), F.when(is_heavy, ways - 1).otherwise(0)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *values), parts)
+    salts = F.explode(F.sequence(F.lit(0), parts - 1))
     left = rows.withColumn("_key", key).select(*rows.columns, salt.alias("_salt"))
     right = entries.withColumn("_key", key).select(*entries.columns, salts.alias("_salt"))
     return join(left, right, [*keys, "_salt"]).drop("_salt")
