@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.session import shuffle_partitions
+
 ROWS_PER_TASK_SETTING = "spark.botsieve.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 500_000
 
@@ -32,6 +34,20 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / _rows_per_task(spark)))
 
 
+def shuffle_settings(rows: DataFrame, tasks: int) -> dict[str, str]:
+    """Settings that give the shuffles which Spark plans for ``rows`` the ``tasks`` they need.
+
+    Spark may merge tasks only while there is one per core. It would merge more of them by their
+    compressed bytes, into sorts that can spill.
+    """
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return {"spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(rows)))}
+    return {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def _rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 

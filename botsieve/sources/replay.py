@@ -20,6 +20,13 @@ _LEAST_DELIVERIES = 2
 _ROWS_PER_CORE_AND_DELIVERY = 5_000_000
 _LEAST_ROWS_PER_FILE = 50_000
 _DELIVERY = "delivery"
+_STAGING_DEFAULTS = {
+    **WRITE_DEFAULTS,
+    # With one file open at a time, a task sorts its decoded split by delivery and spills it.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # The copy holds the whole table, and only the replay reads it.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -115,7 +122,7 @@ class TableReplay(Replay):
         deliveries = self._deliveries or max(self._least_deliveries, needed)
         file_rows = max(_LEAST_ROWS_PER_FILE, math.ceil(rows_per_core / deliveries))
         numbered = self.rows.withColumn(_DELIVERY, self._delivery(deliveries))
-        with defaulting(self.spark, WRITE_DEFAULTS):
+        with defaulting(self.spark, _STAGING_DEFAULTS):
             numbered.write.option("maxRecordsPerFile", file_rows).parquet(folder, None, _DELIVERY)
 
     def _delivery(self, deliveries: int) -> Column:

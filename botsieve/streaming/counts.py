@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from botsieve import schemas
 from botsieve.functions.times import HOUR, slot_start
 from botsieve.operators import counting, lateness
-from botsieve.operators.spreading import measure_spread
+from botsieve.operators.spreading import measure_spread, shuffle_settings
 from botsieve.rules import RUNNING, WINDOWED, Rule
-from botsieve.session import overriding, shuffle_partitions
+from botsieve.session import overriding
 from botsieve.sources.folded import KeyedTable
 from botsieve.sources.stored import AppendTable, Table
 from botsieve.streaming import counters
@@ -130,8 +130,7 @@ class RunningCounts(CountingJob):
         tasks, crowded = measure_spread(batched, ["ip", "window"])
         gains = partial(counting.gains_by_arrival, times=self.times, crowded=crowded)
         order = [*self.times, *counting.ARRIVAL_ORDER]
-        sized = {"spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(rows)))}
-        with overriding(rows.sparkSession, sized):
+        with overriding(rows.sparkSession, shuffle_settings(rows, tasks)):
             updates = self.counter.updates(batched, totals, gains, order, step)
             self.count(*(part.withColumn("crowded", crowded) for part in (batched, updates)), step)
 

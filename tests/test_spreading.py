@@ -1,12 +1,16 @@
 """More events make more tasks, not larger ones, and the results stay exact."""
 
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from botsieve.operators import counting, joins, spreading
 from botsieve.plans.catalog import all_queries, sql_of
 from botsieve.session import overriding
+from botsieve.sources.replay import TableReplay
+from botsieve.streaming.counts import RunningCounts
 from tests.compare import assert_matches_sql
 from tests.test_scaling import plan_of, task_sizes
 from tests.traffic import assert_rows, rows_of
@@ -92,6 +96,40 @@ def test_timely_events_are_numbered_along_with_their_open_windows(spark, busy_di
     assert_only_crowds_are_ranked_apart(spark, "stream_late_data", busy_dir, monkeypatch)
 
 
+@pytest.mark.parametrize("name", ["stream_late_data", "stream_running_counts"])
+def test_the_tasks_of_a_large_step_are_not_merged_again(spark, busy_dir, monkeypatch, name):
+    sizes, count = [], RunningCounts.count
+
+    def recorded_count(job, batched, updates, step):
+        sizes.extend(task_sizes(step.keep(updates.where("NOT crowded"))))
+        count(job, batched, updates, step)
+
+    monkeypatch.setattr(RunningCounts, "count", recorded_count)
+    query = all_queries()[name]
+    assert_matches_sql(query(spark, busy_dir), sql_of(query), busy_dir)
+    assert max(sizes) <= ROWS_PER_TASK
+
+
+def test_a_replay_starts_writing_before_it_has_read_a_whole_split(spark, tmp_path):
+    @F.udf
+    def note(number):
+        """The last row says whether a file was begun without it."""
+        deadline = time.monotonic() + 20
+        while number == EVENTS - 1 and time.monotonic() < deadline:
+            if any(tmp_path.rglob("*.parquet")):
+                return "begun"
+            time.sleep(0.1)
+        return f"row {number}"
+
+    rows = spark.range(0, EVENTS, 1, 1).selectExpr("id", "timestamp_seconds(id % 60) AS at")
+    capture = TableReplay(rows.withColumn("note", note("id")), "at", deliveries=3)
+    with capture.opened(str(tmp_path)) as inbox:
+        staged = spark.read.parquet(inbox.staged.path)
+        assert staged.where("note = 'begun'").count() == 1
+        assert staged.select("delivery").distinct().count() == 3
+        assert_rows(staged.select(*rows.columns), rows_of(rows))
+
+
 def test_stored_events_are_numbered_in_bounded_tasks(spark, busy_dir):
     assert_exact_in_bounded_tasks(spark, "running_counts", busy_dir)
 
