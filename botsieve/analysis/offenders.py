@@ -58,17 +58,15 @@ def detection_delay(events: DataFrame, rule: Rule = RUNNING) -> DataFrame:
 def boundary_evaders(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     """The addresses that would offend in a sliding window but never do in an aligned one."""
     reach = rule.window_seconds - 1
-    seconds = counting.segmented_seconds(events, look_ahead=reach)
+    seconds = counting.segmented_seconds(events, look_ahead=reach, rule=rule)
     sliding = Window.partitionBy("ip", "segment").orderBy("second").rangeBetween(0, reach)
-    aligned = Window.partitionBy("ip", "segment", floor_to("second", rule.window_seconds))
     burst = F.when(offends(rule, "sliding"), F.struct(-F.col("sliding"), "second"))
+    # A row's copy in a neighbouring segment never counts more than the row, so it moves no peak.
     return (
         seconds.withColumn("sliding", F.sum("events").over(sliding))
-        .withColumn("aligned", F.sum("events").over(aligned))
-        .where("own")
         .groupBy("ip")
         .agg(
-            F.max("aligned").alias("aligned_peak"),
+            F.max("so_far").alias("aligned_peak"),
             F.max("sliding").alias("sliding_peak"),
             F.timestamp_seconds(F.min(burst).second).alias("burst_start"),
         )

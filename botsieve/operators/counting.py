tag_events_by_event_time: count seconds in one shuffle

Symptom: Ten times the events took 10.7 times the CPU (3.3 to 35.4 s) and 11.3 times the shuffle (15 to 169 MB).
Evidence: At 7 million events, 86 MB were shuffled to count seconds that hardly collapse, and 83 MB more to sort those seconds twice.
Fix: Only busy addresses are counted ahead. Other events go straight to their time segment and are counted in its one sort. listing_periods, expiry_backtest and boundary_evaders share this step. Results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 870 -> 885 s, shuffle 3.63 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.65 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 101 -> 118 MB; at 6 GB of input CPU 4741 -> 3236 s, shuffle 23.24 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 9.88 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 671 -> 839 MB; with hot keys, at 1 GB of input CPU 1058 -> 636 s, shuffle 3.27 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 6 -> 15 s, peak JVM execution memory of a task 92 -> 134 MB.

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.times import slot_end, slot_start
+from botsieve.functions.times import floor_to, slot_end, slot_start
 from botsieve.operators.ordered import in_time_segments, number_copies
-from botsieve.operators.spreading import in_bounded_tasks, tasks_for
+from botsieve.operators.spreading import MEASURABLE_TASKS, Spread, in_bounded_tasks, measure_spread
 from botsieve.rules import WINDOWED, Rule
 
 EVENT_ORDER = ["unix_time", "category_id", "type"]
@@ -84,11 +84,11 @@ def window_counts(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     return counts.select("window_start", end, "ip", "requests")
 
 
-def second_counts(events: DataFrame) -> DataFrame:
+def second_counts(events: DataFrame, spread: Spread | None = None) -> DataFrame:
     """``(ip, second, events, clicks, views)``: one row a second, however busy an address is."""
     timed = countable(events).select("ip", F.unix_seconds("unix_time").alias("second"), "type")
     return (
-        in_bounded_tasks(timed, ["ip", "second"])
+        in_bounded_tasks(timed, ["ip", "second"], spread)
         .groupBy("ip", "second")
         .agg(
             F.sum("copies").alias("events"),
@@ -98,10 +98,39 @@ def second_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def segmented_seconds(events: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
-    """The :func:`second_counts` in time segments, over as many tasks as the events call for."""
-    tasks = tasks_for(events.sparkSession, events.count())
-    return in_time_segments(second_counts(events), ["ip"], "second", look_back, look_ahead, tasks)
+def segmented_seconds(
+    events: DataFrame, look_back: int = 0, look_ahead: int = 0, rule: Rule = WINDOWED
+) -> DataFrame:
+    """The :func:`second_counts` in time segments, over as many tasks as the events call for.
+
+    A row also has its ``window``, and the events of that window ``so_far`` in its segment. Busy
+    addresses are counted ahead of the shuffle into segments, so that none of them fills a task.
+    Other events are shuffled once and counted as their segment is sorted, by window and second.
+    """
+    timed = countable(events).withColumn("second", F.unix_seconds("unix_time"))
+    (tasks, busy), by_second = measure_spread(timed, ["ip"], ["ip", "second"])
+    if tasks > MEASURABLE_TASKS:
+        busy = F.lit(True)
+    tallies = {"events": F.lit(1), "clicks": is_click(), "views": is_view()}
+    singles = timed.where(~busy).select(
+        "ip", "second", *(value.cast("bigint").alias(name) for name, value in tallies.items())
+    )
+    parts = singles.unionByName(second_counts(events.where(busy), by_second))
+    in_window = Window.partitionBy("ip", "segment", "window").orderBy("second")
+    in_second = in_window.rangeBetween(Window.currentRow, Window.currentRow)
+    return (
+        in_time_segments(parts, ["ip"], "second", look_back, look_ahead, tasks)
+        .withColumn("window", floor_to("second", rule.window_seconds))
+        .withColumns(
+            {
+                **{name: F.sum(name).over(in_second) for name in tallies},
+                "so_far": F.sum("events").over(in_window),
+                "repeated": F.lag("second").over(in_window).eqNullSafe(F.col("second")),
+            }
+        )
+        .where("NOT repeated")
+        .drop("repeated")
+    )
 
 
 def gains(batched: DataFrame, times: Sequence[str] = ("clock",)) -> DataFrame:

@@ -42,15 +42,13 @@ def listed_seconds(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     second's ``events`` and ``clicks``, the latest detection up to it as ``detected_at``, and the
     latest one strictly before it as ``detected_before``, null if that has expired.
     """
-    seconds = segmented_seconds(events, look_back=rule.ttl_seconds + rule.window_seconds)
-    in_window = Window.partitionBy("ip", "segment", floor_to("second", rule.window_seconds))
-    earlier = Window.partitionBy("ip", "segment").orderBy("second")
+    seconds = segmented_seconds(events, look_back=rule.ttl_seconds + rule.window_seconds, rule=rule)
+    earlier = Window.partitionBy("ip", "segment").orderBy("window", "second")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     detection = F.when(offends(rule, "so_far"), F.col("second"))
     alive = F.col("second") - F.col("previous") <= rule.ttl_seconds
     return (
-        seconds.withColumn("so_far", F.sum("events").over(in_window.orderBy("second")))
-        .withColumn("previous", F.max(detection).over(earlier))
+        seconds.withColumn("previous", F.max(detection).over(earlier))
         .withColumn("detected_before", F.when(alive, F.col("previous")))
         .withColumn("detected_at", F.coalesce(detection, "detected_before"))
         .where("own AND detected_at IS NOT NULL")

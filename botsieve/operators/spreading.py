@@ -20,6 +20,8 @@ _DEFAULT_ROWS_PER_TASK = 500_000
 # Keys are counted in this many hash cells, so measuring takes the same memory at any size.
 _CELLS = 4096
 _CROWD_SHARE_OF_TASK = 0.01
+# With more tasks than this, a key that fills a whole task may not stand out in its cell.
+MEASURABLE_TASKS = _CELLS // 2
 
 
 class Spread(NamedTuple):
@@ -52,25 +54,34 @@ def _rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
-def measure_spread(rows: DataFrame, keys: Sequence[str]) -> Spread:
-    """Read the keys once. Those that share a cell with a heavy key count as crowded too."""
-    cell = F.pmod(F.xxhash64(*keys), _CELLS)
-    sizes = dict(rows.groupBy(cell).count().collect())
-    total = sum(sizes.values())
-    limit = 2 * total / _CELLS + _CROWD_SHARE_OF_TASK * _rows_per_task(rows.sparkSession)
-    crowds = [number for number, size in sizes.items() if size > limit]
-    crowded = cell.isin(crowds) if crowds else F.lit(False)
-    return Spread(tasks_for(rows.sparkSession, total), crowded)
+def measure_spread(rows: DataFrame, *groupings: Sequence[str]) -> list[Spread]:
+    """The spread of each grouping, from one read of the keys.
 
-
-def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    Keys that share a cell with a heavy key count as crowded too.
+    """
+    cells = [F.pmod(F.xxhash64(*keys), _CELLS) for keys in groupings]
+    counts = rows.select(F.posexplode(F.array(*cells))).groupBy("pos", "col").count().collect()
+    spreads = []
+    for grouping, cell in enumerate(cells):
+        sizes = {number: size for position, number, size in counts if position == grouping}
+        total = sum(sizes.values())
+        limit = 2 * total / _CELLS + _CROWD_SHARE_OF_TASK * _rows_per_task(rows.sparkSession)
+        crowds = [number for number, size in sizes.items() if size > limit]
+        crowded = cell.isin(crowds) if crowds else F.lit(False)
+        spreads.append(Spread(tasks_for(rows.sparkSession, total), crowded))
+    return spreads
+
+
+def in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], spread: Spread | None = None
+) -> DataFrame:
     """Partition rows by key, each with the number of ``copies`` that it stands for.
 
     Only under crowded keys do equal rows collapse ahead of the shuffle, so a flood costs one row
-    and the other rows cost no hash table. The rows are measured first, so they should be stored or
-    cheap to compute.
+    and the other rows cost no hash table. Unless their ``spread`` is given, the rows are measured
+    first, so they should be stored or cheap to compute.
     """
-    tasks, crowded = measure_spread(rows, keys)
+    tasks, crowded = spread or measure_spread(rows, keys)[0]
     singles = rows.where(~crowded).withColumn("copies", F.lit(1).cast("bigint"))
     floods = rows.where(crowded).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return singles.unionByName(floods).repartition(tasks, *keys)

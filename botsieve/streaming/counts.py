@@ -127,7 +127,7 @@ class RunningCounts(CountingJob):
 
     def finish(self, rows: DataFrame, step: Step) -> None:
         batched, totals = self._batched_and_totals(rows)
-        tasks, crowded = measure_spread(batched, ["ip", "window"])
+        [(tasks, crowded)] = measure_spread(batched, ["ip", "window"])
         gains = partial(counting.gains_by_arrival, times=self.times, crowded=crowded)
         order = [*self.times, *counting.ARRIVAL_ORDER]
         with overriding(rows.sparkSession, shuffle_settings(rows, tasks)):

@@ -6,14 +6,16 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from botsieve.operators import counting, joins, spreading
+from botsieve import Rule, schemas
+from botsieve.analysis.offenders import boundary_evaders
+from botsieve.operators import counting, detection, joins, spreading
 from botsieve.plans.catalog import all_queries, sql_of
 from botsieve.session import overriding
 from botsieve.sources.replay import TableReplay
 from botsieve.streaming.counts import RunningCounts
 from tests.compare import assert_matches_sql
 from tests.test_scaling import plan_of, task_sizes
-from tests.traffic import assert_rows, rows_of
+from tests.traffic import T0, assert_rows, burst, frame, rows_of
 
 EVENTS = 30_000
 ROWS_PER_TASK = 1000
@@ -140,3 +142,42 @@ def test_events_are_tagged_by_their_own_time_in_bounded_tasks(spark, busy_dir, n
 
 def test_listing_periods_are_rebuilt_in_bounded_tasks(spark, busy_dir):
     assert_exact_in_bounded_tasks(spark, "listing_periods", busy_dir)
+
+
+def test_ordinary_addresses_are_listed_with_one_shuffle_and_one_sort(spark):
+    events = spark.range(300).selectExpr(
+        "string(id DIV 3) AS ip", "timestamp_seconds(id % 3 DIV 2) AS unix_time", "'click' AS type"
+    )
+    listed = detection.listed_seconds(events, Rule(threshold=3))
+    plan = plan_of(listed)
+    assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
+    assert_rows(listed, [(str(ip), 1, 1, 1, 1, None) for ip in range(100)])
+
+
+@pytest.mark.parametrize("measurable_tasks", [0, spreading.MEASURABLE_TASKS])
+def test_busy_and_ordinary_addresses_get_one_row_a_second(spark, monkeypatch, measurable_tasks):
+    shuffled, segment = [], counting.in_time_segments
+
+    def recorded_segments(rows, *arguments):
+        shuffled.extend(ip for (ip,) in rows_of(rows.select("ip")))
+        return segment(rows, *arguments)
+
+    monkeypatch.setattr(counting, "in_time_segments", recorded_segments)
+    monkeypatch.setattr(counting, "MEASURABLE_TASKS", measurable_tasks)
+    events = burst(None, 30, 0) + [burst("user", 1, 0)[0]._replace(unix_time=None)]
+    for ip, copies in (("flood", 500), ("user", 2)):
+        events += burst(ip, copies, -1) + burst(ip, 1, -1, kind=None) + burst(ip, 2, 0, kind="view")
+    seconds = counting.segmented_seconds(frame(spark, events, schemas.RECEIVED_EVENT), 10, 10)
+    assert shuffled.count("flood") == 2
+    expected = [("flood", T0 - 1, 501, 500, 0), ("user", T0 - 1, 3, 2, 0)]
+    expected += [(ip, T0, 2, 0, 2) for ip in ("flood", "user")]
+    assert_rows(seconds.where("own").select("ip", "second", "events", "clicks", "views"), expected)
+
+
+def test_a_window_that_spans_two_segments_counts_whole(spark):
+    start = -(T0 % 11)
+    assert start < 0
+    events = burst("inside", 10, start) + burst("inside", 10, start + 10)
+    events += burst("evader", 8, -1) + burst("evader", 7, 0) + burst("evader", 5, start + 11)
+    found = boundary_evaders(frame(spark, events, schemas.RECEIVED_EVENT), Rule(window_seconds=11))
+    assert_rows(found, [("evader", 15, 20, T0 - 1)])
