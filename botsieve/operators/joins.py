tag_events_by_event_time: keep the lookup from shuffling all events

Symptom: Cost jumped once the listed seconds outgrew a broadcast, because every event was then shuffled and sorted to find its tag.
Evidence: The lookup had a row per listed second. Its broadcast grew from 8 to 92 MB between 0.7 and 7 million events.
Fix: Events look up one row per listed window. When those rows outgrow a broadcast too, only the events of listed addresses are shuffled, for one more scan. Results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 870 -> 885 s, shuffle 3.63 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.65 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 101 -> 118 MB; at 6 GB of input CPU 4741 -> 3236 s, shuffle 23.24 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 9.88 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 671 -> 839 MB; with hot keys, at 1 GB of input CPU 1058 -> 636 s, shuffle 3.27 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 6 -> 15 s, peak JVM execution memory of a task 92 -> 134 MB.

@@ -40,6 +40,22 @@ def lookup(
     return _salted_join(rows, entries, keys, how)
 
 
+def sparse_lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` in ``entries`` that know only some values of the first key.
+
+    Those values fit a broadcast long after the entries have outgrown one. Rows with any other value
+    then bypass the shuffle. That reads the rows once more, so both sides should be stored.
+    """
+    if fits_broadcast(entries):
+        return lookup(rows, entries, keys)
+    known = materialize(entries.select(keys[0]).distinct())
+    if not fits_broadcast(known):
+        return lookup(rows, entries, keys)
+    candidates = rows.join(F.broadcast(known), keys[0], "left_semi")
+    others = rows.join(F.broadcast(known), keys[0], "left_anti")
+    return lookup(candidates, entries, keys).unionByName(others, allowMissingColumns=True)
+
+
 def broadcast_if_small(entries: DataFrame) -> DataFrame:
     """Ask for a broadcast if the rows fit one, for a join whose other side has no hot key."""
     return F.broadcast(entries) if fits_broadcast(entries) else entries

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.times import floor_to
 from botsieve.operators.detection import listed_seconds
-from botsieve.operators.joins import lookup
+from botsieve.operators.joins import lookup, sparse_lookup
 from botsieve.rules import WINDOWED, Rule
 from botsieve.session import materialize
 
@@ -107,13 +107,28 @@ def tag_by_event_time(events: DataFrame, rule: Rule = WINDOWED) -> DataFrame:
     """Flag each event by whether its address was listed at the event's own time.
 
     The result does not depend on arrival order. ``detected_at`` is the detection behind a flag.
+
+    Once a window's count offends, each of its later events is a detection, and all events before
+    that share the detection ``carried`` into the window. So events look up one row per window.
     """
-    listed = listed_seconds(events, rule).select(
-        "ip", "second", F.timestamp_seconds("detected_at").alias("detected_at")
+    is_detection = F.col("detected_at") == F.col("second")
+    listed = (
+        listed_seconds(events, rule)
+        .groupBy("ip", floor_to("second", rule.window_seconds).alias("window"))
+        .agg(
+            F.min(F.when(is_detection, F.col("second"))).alias("offends_from"),
+            F.max(F.when(~is_detection, F.col("detected_at"))).alias("carried"),
+        )
+    )
+    second, carried = F.unix_seconds("unix_time"), F.col("carried")
+    detected_at = F.coalesce(
+        F.when(second >= F.col("offends_from"), second),
+        F.when(second - carried <= rule.ttl_seconds, carried),
     )
-    timed = events.withColumn("second", F.unix_seconds("unix_time"))
+    timed = events.withColumn("window", floor_to(second, rule.window_seconds))
     return (
-        lookup(timed, materialize(listed), ["ip", "second"])
+        sparse_lookup(timed, materialize(listed), ["ip", "window"])
+        .withColumn("detected_at", F.timestamp_seconds(detected_at))
         .withColumn("is_bot", F.col("detected_at").isNotNull())
         .select(*TAGGED_COLUMNS, "detected_at")
     )

@@ -81,6 +81,28 @@ def test_a_flood_of_identical_events_is_numbered_without_gaps(spark):
     assert_rows(ranges, expected)
 
 
+def test_events_are_tagged_by_their_own_time_from_one_entry_per_window(spark, monkeypatch):
+    sizes, materialize = [], tagging.materialize
+
+    def recorded_materialize(entries):
+        sizes.append(entries.count())
+        return materialize(entries)
+
+    monkeypatch.setattr(tagging, "materialize", recorded_materialize)
+    # In the last window a listing first runs out and then begins again.
+    copies = {-9: 19, -8: 1, -7: 2, 0: 1, 9: 1, 593: 1, 594: 1, 595: 18, 599: 1}
+    detections = {-8: -8, -7: -7, 0: -7, 9: -7, 593: -7, 595: 595, 599: 599}
+    rows = burst(None, 25, -8) + [burst(BOT, 1, 0)[0]._replace(unix_time=None)]
+    expected = [(event.ip, event.unix_time, False, None) for event in rows]
+    for at, count in copies.items():
+        rows += burst(BOT, count, at, category=None, kind=None)
+        detected_at = T0 + detections[at] if at in detections else None
+        expected += [(BOT, T0 + at, at in detections, detected_at)] * count
+    tagged = tagging.tag_by_event_time(events_of(spark, rows))
+    assert_rows(tagged.select("ip", "unix_time", "is_bot", "detected_at"), expected)
+    assert sizes == [3]
+
+
 def test_entries_are_stamped_by_the_wall_clock_unless_given_a_time(spark):
     bots = frame(spark, [(BOT, 30)], "ip STRING, requests BIGINT")
     assert_rows(detection.stamp_added_time(bots, NOW), [(BOT, 30, NOW)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from botsieve import Rule, schemas
 from botsieve.analysis.offenders import boundary_evaders
-from botsieve.operators import counting, detection, joins, spreading
+from botsieve.operators import counting, detection, joins, spreading, tagging
 from botsieve.plans.catalog import all_queries, sql_of
 from botsieve.session import overriding
 from botsieve.sources.replay import TableReplay
@@ -181,3 +181,23 @@ def test_a_window_that_spans_two_segments_counts_whole(spark):
     events += burst("evader", 8, -1) + burst("evader", 7, 0) + burst("evader", 5, start + 11)
     found = boundary_evaders(frame(spark, events, schemas.RECEIVED_EVENT), Rule(window_seconds=11))
     assert_rows(found, [("evader", 15, 20, T0 - 1)])
+
+
+def test_events_of_addresses_that_are_never_listed_bypass_a_shuffled_lookup(spark, monkeypatch):
+    shuffled, join = [], joins._salted_join
+
+    def recorded_join(rows, *arguments):
+        shuffled.extend(ip for (ip,) in rows_of(rows.select("ip")))
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(joins, "_salted_join", recorded_join)
+    flagged = [event for at in range(0, 50, 10) for event in burst("bot", 20, at)]
+    clean = burst("user", 19, 0) + burst(None, 20, 0) + burst("bot", 2, 641)
+    clean.append(flagged[0]._replace(unix_time=None))
+    only_addresses_fit = {joins.BROADCAST_LIMIT_SETTING: "100"}
+    with overriding(spark, only_addresses_fit):
+        tagged = tagging.tag_by_event_time(frame(spark, flagged + clean, schemas.RECEIVED_EVENT))
+    expected = [(event.ip, event.unix_time, True, event.unix_time) for event in flagged]
+    expected += [(event.ip, event.unix_time, False, None) for event in clean]
+    assert_rows(tagged.select("ip", "unix_time", "is_bot", "detected_at"), expected)
+    assert set(shuffled) == {"bot"}
