@@ -142,11 +142,14 @@ def gains_by_arrival(batched: DataFrame, times: Sequence[str], crowded: Column)
     """Like :func:`gains`, but outside ``crowded`` counts each event is a gain of its own.
 
     Such a gain keeps the event's columns. Accumulating by the ``times`` and then ``ARRIVAL_ORDER``
-    therefore numbers these events too, in the same shuffle.
+    therefore numbers these events too, in the same shuffle. Rows with a ``total`` are no events,
+    and pass through for :func:`accumulate`.
     """
-    singles = batched.where(~crowded).selectExpr(
-        "ip", "window", "clock", *ARRIVAL_ORDER, "1L AS added"
-    )
+    values = ["1L AS added"]
+    if "total" in batched.columns:
+        values = ["if(total IS NULL, 1L, NULL) AS added", "total"]
+        crowded &= F.col("total").isNull()
+    singles = batched.where(~crowded).selectExpr("ip", "window", "clock", *ARRIVAL_ORDER, *values)
     return singles.unionByName(gains(batched.where(crowded), times), allowMissingColumns=True)
 
 
@@ -157,15 +160,20 @@ def accumulate(
 
     If they are only the newest part of a stream, pass ``(ip, window, total)`` as counted from the
     stream's start through that part. The counts then continue the earlier ones, and windows without
-    a total are left out.
+    a total are left out. The totals may instead be rows among the gains, with a ``total`` and
+    nothing ``added``. They then need no scan, shuffle or sort of their own.
     """
     one_count = Window.partitionBy("ip", "window").orderBy(*times)
     whole = one_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     requests = F.sum("added").over(one_count.rowsBetween(Window.unboundedPreceding, 0))
     to_come = F.sum("added").over(whole) - requests
-    if totals is not None:
+    mixed = totals is None and "total" in added.columns
+    if mixed:
+        requests = F.max("total").over(whole) - to_come
+    elif totals is not None:
         added, requests = added.join(totals, ["ip", "window"]), F.col("total") - to_come
-    return added.withColumns({"requests": requests, "latest": to_come == 0}).drop("total")
+    counts = added.withColumns({"requests": requests, "latest": to_come == 0}).drop("total")
+    return counts.where("added IS NOT NULL AND requests IS NOT NULL") if mixed else counts
 
 
 def count_updates(batched: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from botsieve.streaming.batching import Step
 
 # Turns the events that count into what they ``added`` to each address and window.
 Gains = Callable[[DataFrame], DataFrame]
+# The totals that a step changed, or ``None`` if they are still among its events.
+Totals = DataFrame | None
 
 _KEY = ["ip", "window"]
 
@@ -74,9 +76,9 @@ class LastingCounter:
         return part(~waits, ready), part(waits, counts.where("waiting > 0"))
 
     def updates(
-        self, batched: DataFrame, totals: DataFrame, gains: Gains, times: Sequence[str], step: Step
+        self, batched: DataFrame, totals: Totals, gains: Gains, times: Sequence[str], step: Step
     ) -> DataFrame:
-        if self._least > 1 and fits_broadcast(totals):
+        if totals is not None and self._least > 1 and fits_broadcast(totals):
             batched = batched.join(F.broadcast(totals), _KEY, "left_semi")
         return counting.accumulate(gains(batched), times, totals)
 
@@ -101,11 +103,11 @@ class ClosingCounter:
         return rows.where(~waits), rows.where(waits)
 
     def updates(
-        self, batched: DataFrame, totals: DataFrame, gains: Gains, times: Sequence[str], step: Step
+        self, batched: DataFrame, totals: Totals, gains: Gains, times: Sequence[str], step: Step
     ) -> DataFrame:
         timely = with_step_marks(batched, batched, step).where(~lateness.is_late(self._rule))
         carried = self.open_windows.read(before=step.id).withColumnRenamed("requests", "added")
-        added = gains(timely).unionByName(carried, allowMissingColumns=True)
+        added = gains(timely).drop("total").unionByName(carried, allowMissingColumns=True)
         stays = F.col("latest") & ~lateness.is_late(self._rule, F.lit(step.newest))
         needed = stays | (F.col("requests") >= self._least)
         counts = step.keep(counting.accumulate(added, times).where(needed))

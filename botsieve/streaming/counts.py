@@ -75,8 +75,11 @@ class CountingJob(SlotJob):
 
     def _batched_and_totals(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         events, totals = counters.events_and_totals(rows)
-        timed = events.withColumn("second", F.unix_seconds("unix_time"))
-        return counting.with_moment(counting.with_clock(timed, self.rule)), totals
+        return self._timed(events), totals
+
+    def _timed(self, rows: DataFrame) -> DataFrame:
+        timed = rows.withColumn("second", F.unix_seconds("unix_time"))
+        return counting.with_moment(counting.with_clock(timed, self.rule))
 
 
 class WindowCounts(CountingJob):
@@ -114,8 +117,9 @@ class RunningCounts(CountingJob):
     By default counts never time out. A rule with an allowed lateness bounds the state instead, and
     leaves out the events that miss their window.
 
-    An event is shuffled once, and numbered where its count is kept up. Only the events of crowded
-    counts are ranked apart, moment by moment, so that no task has to sort a whole flood.
+    An event is shuffled once, along with the total of its count, and numbered where they meet. Only
+    the events of crowded counts are ranked apart, moment by moment, so that no task has to sort a
+    whole flood.
     """
 
     event_schema = schemas.RECEIVED_EVENT
@@ -126,12 +130,12 @@ class RunningCounts(CountingJob):
         super().__init__(spark, AppendTable(spark, output, schema), work, rule)
 
     def finish(self, rows: DataFrame, step: Step) -> None:
-        batched, totals = self._batched_and_totals(rows)
+        batched, _ = self._batched_and_totals(rows)
         [(tasks, crowded)] = measure_spread(batched, ["ip", "window"])
         gains = partial(counting.gains_by_arrival, times=self.times, crowded=crowded)
         order = [*self.times, *counting.ARRIVAL_ORDER]
         with overriding(rows.sparkSession, shuffle_settings(rows, tasks)):
-            updates = self.counter.updates(batched, totals, gains, order, step)
+            updates = self.counter.updates(self._timed(rows), None, gains, order, step)
             self.count(*(part.withColumn("crowded", crowded) for part in (batched, updates)), step)
 
     def count(self, batched: DataFrame, updates: DataFrame, step: Step) -> None:

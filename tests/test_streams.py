@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from botsieve import WINDOWED, schemas
+from botsieve.operators.spreading import ROWS_PER_TASK_SETTING
+from botsieve.session import overriding
 from botsieve.sources.change_log import ChangeLog
 from botsieve.streaming import counts, monitors
 from botsieve.streaming.alerts import BotAlerts
@@ -142,3 +144,31 @@ def test_the_health_of_four_slots(spark, tmp_path):
         (T0 + 20, 3, 0, 2, T0 + 10, 2, 5),
     ]
     assert_rows(job.result(), expected)
+
+
+def test_running_counts_read_events_and_totals_in_one_scan(spark, inbox, monkeypatch):
+    scans, count = [], counts.RunningCounts.count
+
+    def recorded_count(job, batched, updates, step):
+        scans.append(updates._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        count(job, batched, updates, step)
+
+    monkeypatch.setattr(counts.RunningCounts, "count", recorded_count)
+    job = counts.RunningCounts.in_new_folder(spark).holding(0)
+    job.drain(inbox.deliver(burst("a", 2, 0)))
+    assert_rows(job.result().select("running_count"), [(1,), (2,)])
+    assert scans == [1]
+
+
+@pytest.mark.parametrize("copies", [2, 40], ids=["ordinary", "crowded"])
+def test_running_counts_continue_over_nulls_copies_and_split_batches(spark, inbox, copies):
+    uncounted = burst(None, 2, 0) + [burst("a", 1, 0)[0]._replace(unix_time=None)]
+    blank = burst("a", copies, 0, category=None, kind=None)
+    job = counts.RunningCounts.in_new_folder(spark)
+    with overriding(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        job.drain(inbox.deliver(uncounted + burst("a", 1, 0) + burst("", 1, 0)))
+        job.drain(inbox.deliver(blank + burst("a", copies, 1, arrives=7, category=2)))
+        job.flush()
+    categories = [None] * copies + [1] + [2] * copies
+    expected = [("", 1, 1), *(("a", category, n) for n, category in enumerate(categories, 1))]
+    assert_rows(job.result().select("ip", "category_id", "running_count"), expected)
