@@ -74,6 +74,12 @@ def fits_broadcast(entries: DataFrame) -> bool:
     return (entries.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
 
 
+def is_broadcast_unasked(entries: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows spares a join with them its shuffle."""
+    size = entries.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= entries.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _known_bytes(entries: DataFrame) -> float:
     """The planner's size for rows of one stored or cached table. For others it only guesses."""
     plan = entries.select("*")._jdf.queryExecution().optimizedPlan()

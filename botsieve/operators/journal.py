@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.times import floor_to, slot_end
 from botsieve.operators.changes import effective
-from botsieve.operators.joins import lookup
+from botsieve.operators.joins import is_broadcast_unasked, lookup
 from botsieve.operators.tagging import ClockSpan
 from botsieve.rules import Expiry, Rule
 
@@ -53,6 +53,18 @@ def detection_writes(offences: DataFrame) -> DataFrame:
     )
 
 
+def shuffles_entries(visits: DataFrame, rule: Rule) -> bool:
+    """Whether :func:`outcome` has to shuffle the entries to find their last visits.
+
+    It then replaces entries in that same shuffle, and reads the writes once instead of twice.
+    """
+    return rule.expiry == Expiry.ON_RETURN and not is_broadcast_unasked(_last_visits(visits))
+
+
+def _last_visits(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("ip").agg(F.max("clock").alias("checked"))
+
+
 def outcome(
     entries: DataFrame, writes: DataFrame, visits: DataFrame, span: ClockSpan, rule: Rule
 ) -> DataFrame:
@@ -64,12 +76,16 @@ def outcome(
     """
     last = F.max(F.struct(*_ORDER, "cause", "added_time")).alias("last")
     latest = writes.groupBy("ip").agg(last).select("ip", "last.*")
-    current = latest.unionByName(entries.join(writes, "ip", "left_anti"))
+    if shuffles_entries(visits, rule):
+        last_turn = F.max("turn").over(Window.partitionBy("ip"))
+        candidates = latest.unionByName(entries).withColumn("last_turn", last_turn)
+        current = candidates.where("turn = last_turn OR ip IS NULL")
+    else:
+        current = latest.unionByName(entries.join(writes, "ip", "left_anti"))
     if rule.expiry == Expiry.SWEEP:
         current = current.withColumn("checked", F.lit(span.last).cast("bigint"))
     else:
-        last_visits = visits.groupBy("ip").agg(F.max("clock").alias("checked"))
-        current = current.join(last_visits, "ip", "left")
+        current = current.join(_last_visits(visits), "ip", "left")
     expired = f"(checked >= clock AND added_time < checked - {rule.ttl_seconds}) IS TRUE"
     deleted = f"added_time IS NULL OR {expired}"
     return current.selectExpr(

@@ -1,5 +1,7 @@
 """The detectors: from a stream of events to a current registry and a table of flagged events."""
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,9 +27,13 @@ class RegistryKeeper(CountingJob):
     Seed ``registry`` before the first start to begin with known bots. ``mirror`` keeps another
     store in step: it gets ``(ip, requests, added_time, deleted)`` for all entries at each start,
     and for the changed ones after each step.
+
+    Attributes:
+        reports_writes: Whether :meth:`report` reads a step's writes, which are then always cached.
     """
 
     offences_only = True
+    reports_writes: ClassVar[bool] = False
 
     def __init__(
         self,
@@ -58,7 +64,8 @@ class RegistryKeeper(CountingJob):
         arrived = F.expr(f"(unix_seconds(received_at) < {step.span.last}) IS NOT FALSE")
         if (changes := self._pending.take(step.id, due=arrived)) is not None:
             writes = writes.unionByName(journal.change_writes(changes, step.span, self.rule))
-        writes = step.keep(writes)
+        if self.reports_writes or not journal.shuffles_entries(batched, self.rule):
+            writes = step.keep(writes)
         outcome = step.keep(journal.outcome(entries, writes, batched, step.span, self.rule))
         changed = outcome.where("changed").drop("changed")
         if not changed.isEmpty():
@@ -78,6 +85,8 @@ class JournalingKeeper(RegistryKeeper):
     history. Each batch is noted with the ``clock`` that it reaches.
     """
 
+    reports_writes = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -115,6 +124,7 @@ class BotDetector(RegistryKeeper):
     """
 
     event_schema = schemas.RECEIVED_EVENT
+    reports_writes = True
 
     def __init__(
         self,

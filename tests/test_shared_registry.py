@@ -5,7 +5,14 @@ from pyspark.errors import StreamingQueryException
 
 from botsieve import RUNNING, WINDOWED, schemas
 from botsieve.jobs.registry import open_registry
-from botsieve.plans.detectors import CONCURRENT_BOT_JOB_SQL
+from botsieve.operators import journal
+from botsieve.operators.tagging import ClockSpan
+from botsieve.plans.detectors import (
+    CONCURRENT_BOT_JOB_SQL,
+    RUNNING_REGISTRY_JOB_SQL,
+    running_registry_job,
+)
+from botsieve.session import overriding
 from botsieve.sources.change_log import edits_of
 from botsieve.streaming.base import await_trigger, catch_up
 from botsieve.streaming.concurrent import ConcurrentDetector
@@ -14,6 +21,7 @@ from botsieve.streaming.live import serving
 from tests import brute_force
 from tests.compare import assert_matches_sql
 from tests.test_detectors import SHORT_LIVED, odd_replay
+from tests.test_scaling import plan_of
 from tests.traffic import (
     T0,
     Inbox,
@@ -102,3 +110,37 @@ def test_the_tagger_does_not_guess_what_a_stopped_detector_would_have_found(spar
         job.tagger.drain(records)
     job.drain(records)
     assert_rows(job.result().groupBy("is_bot").count(), [(True, 20)])
+
+
+@pytest.mark.parametrize(("threshold", "reads"), [("-1", 1), ("10m", 2)], ids=["large", "small"])
+def test_a_step_settles_null_and_repeated_entries_alike_at_any_size(
+    spark, tmp_path, threshold, reads
+):
+    span = ClockSpan(1000, 1005)
+    registry = [(ip, None, 399) for ip in (None, "again", "back", "silent")] * 2
+    entries = journal.entry_writes(frame(spark, registry, schemas.REGISTRY), span, RUNNING)
+    hits = [("again", 1000, 40), *[("again", 1005, 22)] * 2, ("new", 1000, 21), (None, 1000, 30)]
+    frame(spark, hits, "ip STRING, clock BIGINT, requests BIGINT").write.parquet(f"{tmp_path}/hits")
+    writes = journal.detection_writes(spark.read.parquet(f"{tmp_path}/hits"))
+    seen = [(ip, 1005) for ip in (None, "again", "back", "back", "new", "user")]
+    visits = frame(spark, seen, "ip STRING, clock BIGINT")
+    expected = [(ip, None, 399, ip == "back", ip == "back") for ip in (None, "back", "silent")] * 2
+    expected += [(ip, requests, clock, False, True) for ip, clock, requests in hits[2:]]
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        settled = journal.outcome(entries, writes, visits, span, RUNNING)
+        assert plan_of(settled).count("FileScan") == reads
+        assert_rows(settled, expected)
+
+
+def test_a_keeper_does_not_cache_writes_that_it_reads_once(
+    spark, odd_dir, no_broadcast, monkeypatch
+):
+    cached, outcome = [], journal.outcome
+
+    def recorded_outcome(entries, writes, *arguments):
+        cached.append(writes.is_cached)
+        return outcome(entries, writes, *arguments)
+
+    monkeypatch.setattr(journal, "outcome", recorded_outcome)
+    assert_matches_sql(running_registry_job(spark, odd_dir), RUNNING_REGISTRY_JOB_SQL, odd_dir)
+    assert set(cached) == {False}
